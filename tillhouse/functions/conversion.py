@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 _DIGITS_AND_POINT = r"(?:[0-9]++\.?[0-9]*+|\.[0-9]++)"
 _INTEGER = r"\A[+-]?[0-9]++\z"
 _PLAIN_NUMBER = rf"\A[+-]?{_DIGITS_AND_POINT}\z"
-_ANY_NUMBER = rf"\A *[+-]?{_DIGITS_AND_POINT}(?:[eE][+-]?[0-9]{{1,3}})? *\z"
+_ANY_NUMBER = rf"\A\s*[+-]?{_DIGITS_AND_POINT}(?:[eE][+-]?[0-9]{{1,3}})?\s*\z"
 _ISO_DAY = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
@@ -27,10 +27,8 @@ def as_decimal(text: Column, sql_type: str) -> Column:
 def as_number(text: Column, sql_type: str) -> Column:
     """A number in any notation, rounded half away from zero to bigint or to a decimal type."""
     if sql_type == "bigint":
-        number = text.try_cast("decimal(19,0)").try_cast("bigint")
-    else:
-        number = text.try_cast(sql_type)
-    return F.when(text.rlike(_ANY_NUMBER), number)
+        return F.coalesce(text.try_cast("bigint"), as_number(text, "decimal(19,0)").try_cast("bigint"))
+    return F.when(text.rlike(_ANY_NUMBER), text.try_cast(sql_type))
 
 
 def as_date(text: Column) -> Column:

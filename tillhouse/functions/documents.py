@@ -1,41 +1,42 @@
 """Read and write JSON."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tillhouse.functions.conversion import as_date, as_number
 
-_END_MARK = "end of document"
-
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-def parse_document(text: Column) -> Column:
-    """Parse JSON text into a variant for the other functions of this module.
 
-    Spark's parser stops after the first complete value and would accept `{"a": 1} junk`. The text is
-    therefore parsed as the first of two array elements; the second is only reached if nothing
-    stands between them.
-    """
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
+def text_schema(paths: Iterable[str]) -> str:
+    """The struct type that holds the value at each dotted path as text."""
+    below: dict[str, list[str]] = {}
+    for path in paths:
+        key, _, rest = path.partition(".")
+        below.setdefault(key, []).extend([rest] if rest else [])
+    members = (f"`{key}`: {text_schema(inner) if inner else 'string'}" for key, inner in below.items())
+    return f"struct<{', '.join(members)}>"
 
 
-def is_object(text: Column, parsed: Column) -> Column:
-    """Whether `text` is exactly one JSON object. Never null."""
-    opens_object = F.ltrim(text, F.lit(" \t\r\n")).startswith("{")
-    return F.try_variant_get(parsed, "$[1]", "string").eqNullSafe(_END_MARK) & opens_object
+def parse_values(text: Column, schema: str) -> Column:
+    """Parse JSON text for `sole_object`. Keys are case-sensitive; those outside `schema` are skipped.
 
-
-def body(parsed: Column) -> Column:
-    """The document as a plain variant."""
-    return F.try_variant_get(parsed, "$[0]", "variant")
+    Spark's parser stops after the first complete value and would accept `{"a": 1} junk`. The text is
+    therefore parsed as an array element followed by a null, which is only reached if nothing stands
+    between the two.
+    """
+    return F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), f"array<{schema}>", _STRICT_JSON)
 
 
-def text_at(parsed: Column, path: str) -> Column:
-    """The value at a dotted, case-sensitive path as text; null if it is missing or JSON null."""
-    return F.try_variant_get(parsed, f"$[0].{path}", "string")
+def sole_object(values: str) -> Column:
+    """From a column of `parse_values`, the document; null unless the text was exactly one JSON object."""
+    return F.expr(f"CASE WHEN size({values}) = 2 AND get({values}, 1) IS NULL THEN get({values}, 0) END")
 
 
 def typed(text: Column, sql_type: str) -> Column:
-    """A value from `text_at` in its declared type. Quoted and bare numbers are treated alike."""
+    """A document's value in its declared type. Quoted and bare numbers are treated alike."""
     if sql_type == "string":
         return text
     return as_date(text) if sql_type == "date" else as_number(text, sql_type)

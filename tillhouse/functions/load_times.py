@@ -16,7 +16,6 @@ def load_time(day: date | Column) -> Column:
     return F.lit(day).cast("timestamp_ntz") + F.expr(f"INTERVAL {LOAD_HOUR} HOURS")
 
 
-def first_load_seeing(ingested_at: Column) -> Column:
-    """The instant of the first load at or after `ingested_at`."""
-    shift = F.expr(f"INTERVAL {24 - LOAD_HOUR} HOURS - INTERVAL 1 MICROSECOND")
-    return load_time((ingested_at + shift).cast("date"))
+def first_load_day(ingested_at: Column) -> Column:
+    """The day of the first load at or after `ingested_at`."""
+    return (ingested_at + F.expr(f"INTERVAL {24 - LOAD_HOUR} HOURS - INTERVAL 1 MICROSECOND")).cast("date")

@@ -13,7 +13,7 @@ from tillhouse.marts.facts import with_return_flag
 from tillhouse.operators.joins import lookup
 from tillhouse.periods import HALF_YEAR_START, PREVIOUS_HALF_YEAR_START
 from tillhouse.sources.feeds import CUSTOMERS, ORDERS, RETURNS
-from tillhouse.staging.models import Staging
+from tillhouse.staging.layer import Staging
 
 
 def customer_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,8 @@
 """Measures of customers over their orders.
 
-`orders` has one row per order, of any status. `key` is its customer column, the id or the surrogate
-key, and is null where the customer is unknown. Those orders form one group, which has dates and a
-mean like any other but no lifetime value or order total, since it is not one person.
+`orders` has one row per order, of any status, and its `customer_id` is null where the customer is
+unknown. Those orders form one group, which has dates and a mean like any other but no lifetime value
+or order total, since it is not one person.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -10,22 +10,23 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.labels import customer_segment
 from tillhouse.functions.measures import exact_mean, money
-from tillhouse.operators.concurrency import together
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.ranking import dense_ranks, ntile
+from tillhouse.operators.ranking import dense_ranks, ntiles
 from tillhouse.operators.running import Following, Measure, Previous, Sum, with_running
 from tillhouse.operators.scratch import materialize
 
+CUSTOMER = ["customer_id"]
 
-def lifetime_metrics(orders: DataFrame, key: str = "customer_id") -> DataFrame:
+
+def lifetime_metrics(orders: DataFrame) -> DataFrame:
     """One written row per customer: value, orders, mean order, first and last day, and recency.
 
     Recency counts up to the latest day of all orders. `order_rows` is the number of orders for the
     unknown group too.
     """
-    is_known, amount = F.isnotnull(key), F.col("total_amount")
+    is_known, amount = F.isnotnull("customer_id"), F.col("total_amount")
     totals = materialize(
-        orders.groupBy(key).agg(
+        orders.groupBy(CUSTOMER).agg(
             F.count("*").alias("order_rows"),
             F.when(is_known, money(F.sum(amount))).alias("customer_lifetime_value"),
             F.when(is_known, F.count("*")).alias("customer_total_orders"),
@@ -44,7 +45,7 @@ def with_revenue_rank(metrics: DataFrame) -> DataFrame:
     return lookup(metrics, ranked, ["customer_lifetime_value"], match_nulls=True)
 
 
-def with_order_history(orders: DataFrame, key: str = "customer_id", *, timeline: bool = True, totals: bool = True) -> DataFrame:
+def with_order_history(orders: DataFrame, *, timeline: bool = True, totals: bool = True) -> DataFrame:
     """Add to each order where it stands among its customer's, by date (undated last), then by id.
 
     The `timeline` is its number, the days since the previous order and the date of the next. The
@@ -62,21 +63,19 @@ def with_order_history(orders: DataFrame, key: str = "customer_id", *, timeline:
     if totals:
         measures.update(customer_running_revenue=Sum("total_amount"), customer_running_return_count=Sum("is_returned"))
         finishing["customer_running_revenue"] = money(F.col("customer_running_revenue"))
-    in_sequence = with_running(orders, [key], [F.asc_nulls_last("order_date"), "order_id"], **measures)
+    in_sequence = with_running(orders, CUSTOMER, [F.asc_nulls_last("order_date"), "order_id"], **measures)
     return in_sequence.withColumns(finishing).drop("previous_order_date")
 
 
-def order_segment_columns(orders: DataFrame, metrics: DataFrame, key: str = "customer_id") -> dict[str, Column]:
+def order_segment_columns(orders: DataFrame, metrics: DataFrame) -> dict[str, Column]:
     """The quartile and segment columns, by name, for orders that have been joined to their `metrics`.
 
     Quartiles are equal runs of orders, not of customers, with the order id breaking ties; so one
     customer's orders can fall on both sides of a boundary. `orders` should be a written table.
     """
-    rated = lookup(orders.select(key, "order_id"), metrics, [key], match_nulls=True, how="inner")
-    frequency, monetary = together(
-        orders.sparkSession,
-        lambda: ntile(rated, "customer_total_orders", "order_id", 4, counts=(metrics, "order_rows")),
-        lambda: ntile(rated, "customer_lifetime_value", "order_id", 4, counts=(metrics, "order_rows")),
+    rated = lookup(orders.select("customer_id", "order_id"), metrics, CUSTOMER, match_nulls=True, how="inner")
+    frequency, monetary = ntiles(
+        rated, ["customer_total_orders", "customer_lifetime_value"], "order_id", 4, counts=(metrics, "order_rows")
     )
     return {
         "customer_frequency_quartile": frequency,
@@ -85,8 +84,8 @@ def order_segment_columns(orders: DataFrame, metrics: DataFrame, key: str = "cus
     }
 
 
-def with_order_segments(orders: DataFrame, key: str = "customer_id") -> DataFrame:
+def with_order_segments(orders: DataFrame) -> DataFrame:
     """Add to written orders their customer's orders, value and recency, the quartiles and the segment."""
-    metrics = lifetime_metrics(orders, key)
-    scores = metrics.select(key, "customer_total_orders", "customer_lifetime_value", "customer_recency_days")
-    return lookup(orders, scores, [key], match_nulls=True).withColumns(order_segment_columns(orders, metrics, key))
+    metrics = lifetime_metrics(orders)
+    scores = metrics.select("customer_id", "customer_total_orders", "customer_lifetime_value", "customer_recency_days")
+    return lookup(orders, scores, CUSTOMER, match_nulls=True).withColumns(order_segment_columns(orders, metrics))

@@ -15,9 +15,8 @@ CALENDAR_DAYS = 4000
 
 def dim_customer(open_versions: DataFrame) -> DataFrame:
     """One row per customer, from the open versions of the customer satellite."""
-    return open_versions.selectExpr(
-        "customer_hk", "customer_hk AS customer_sk", "customer_id", *SAT_CUSTOMER.attributes, "load_date AS effective_from"
-    )
+    keys = ("customer_hk", "customer_hk AS customer_sk", "customer_id")
+    return open_versions.selectExpr(*keys, *SAT_CUSTOMER.attributes, "load_date AS effective_from")
 
 
 def dim_product(open_versions: DataFrame) -> DataFrame:

@@ -5,13 +5,14 @@ They hold the same rows as the transform job's tables. Each reads only the feeds
 
 from pyspark.sql import DataFrame
 
-from tillhouse.marts import dimensions, facts
-from tillhouse.marts.star import Star, build_star
+from tillhouse.marts import dimensions, facts, wide
+from tillhouse.marts.dimensions import dim_date
+from tillhouse.marts.star import Star
 from tillhouse.operators.concurrency import together
 from tillhouse.operators.joins import null_unless_known
 from tillhouse.operators.scratch import materialize
 from tillhouse.sources.feeds import CUSTOMERS, INVENTORY, ORDERS, PRODUCTS, RETURNS, Feed
-from tillhouse.staging.models import Staging
+from tillhouse.staging.layer import Staging
 from tillhouse.vault.models import SAT_CUSTOMER, SAT_PRODUCT
 
 
@@ -23,31 +24,33 @@ def dim_product(staging: Staging) -> DataFrame:
     return dimensions.dim_product(SAT_PRODUCT.open_versions(staging.versions(PRODUCTS)))
 
 
-def _key_tables(staging: Staging) -> tuple[DataFrame, DataFrame, DataFrame]:
-    return staging.ids(CUSTOMERS), staging.ids(PRODUCTS), dimensions.dim_date(staging.spark)
-
-
 def fact_orders(staging: Staging) -> DataFrame:
-    return facts.fact_orders(staging.latest(ORDERS), staging.latest(RETURNS), *_key_tables(staging))
+    orders = facts.with_return_flag(staging.latest(ORDERS), staging.latest(RETURNS))
+    resolved = facts.resolve(orders, staging.ids(CUSTOMERS), staging.ids(PRODUCTS))
+    return facts.fact_orders(resolved, dim_date(staging.spark))
 
 
 def fact_returns(staging: Staging) -> DataFrame:
-    return facts.fact_returns(staging.latest(RETURNS), staging.latest(ORDERS), *_key_tables(staging))
+    known = staging.ids(CUSTOMERS), staging.ids(PRODUCTS), dim_date(staging.spark)
+    return facts.fact_returns(staging.latest(RETURNS), staging.latest(ORDERS), *known)
 
 
 def fact_inventory(staging: Staging) -> DataFrame:
-    return facts.fact_inventory(staging.latest(INVENTORY), staging.ids(PRODUCTS), dimensions.dim_date(staging.spark))
+    return facts.fact_inventory(staging.latest(INVENTORY), staging.ids(PRODUCTS), dim_date(staging.spark))
+
+
+def orders_enriched(staging: Staging) -> DataFrame:
+    orders = facts.with_latest_return(staging.latest(ORDERS), staging.latest(RETURNS))
+    calendar, counts = dim_date(staging.spark), staging.latest(INVENTORY)
+    return wide.orders_enriched(orders, wide.Context(dim_customer(staging), dim_product(staging), calendar, counts))
 
 
 def star(staging: Staging) -> Star:
-    """All six tables, written as intermediate tables. Orders and returns are staged beside the dimensions."""
-    built, *_ = together(
-        staging.spark,
-        lambda: build_star(staging, dim_customer(staging), dim_product(staging), lambda _, build: materialize(build())),
-        lambda: staging.working_copy(ORDERS),
-        lambda: staging.working_copy(RETURNS),
+    """For the wide table, or for several mart tables at once. The dimensions become intermediate tables."""
+    customers, products = together(
+        staging.spark, lambda: materialize(dim_customer(staging)), lambda: materialize(dim_product(staging))
     )
-    return built
+    return Star(staging, customers, products)
 
 
 def orders_by(staging: Staging, entity: Feed, *, flag_returns: bool = False) -> DataFrame:

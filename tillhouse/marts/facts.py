@@ -1,7 +1,8 @@
 """The order, return and stock facts.
 
 A fact row is never dropped for a reference that leads nowhere; its dimension key is null instead.
-`customers` and `products` may be the dimensions or any table that is unique in the id.
+`customers` and `products` may be the dimensions or any table that is unique in the id. A surrogate key
+is the hash of the id, so only ids travel through the joins, and hashing comes last.
 """
 
 from pyspark.sql import DataFrame
@@ -10,9 +11,8 @@ from pyspark.sql import functions as F
 from tillhouse.functions.hashing import hash_key
 from tillhouse.functions.labels import stock_flags
 from tillhouse.functions.measures import flag
-from tillhouse.operators.joins import lookup, with_presence
+from tillhouse.operators.joins import lookup, null_unless_known
 from tillhouse.operators.latest import latest_per_key
-from tillhouse.operators.merging import merge_action
 
 ORDER_FACT_COLUMNS = (
     "order_id",
@@ -35,82 +35,44 @@ REASON_FLAGS = {
 }
 
 
-def _with_keys(rows: DataFrame, calendar: DataFrame, day: str, **dimensions: DataFrame) -> DataFrame:
-    """Add `date_key`, and `<entity>_sk` for each dimension.
+def resolve(rows: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+    """Replace each `customer_id` and `product_id` that leads nowhere by null."""
+    return null_unless_known(null_unless_known(rows, customers, "customer_id"), products, "product_id")
 
-    A surrogate key is the hash of the id, so only ids travel through the joins and hashing comes last.
-    """
-    surrogates = {}
-    for entity, dimension in dimensions.items():
-        rows = with_presence(rows, dimension, f"{entity}_id", f"{entity}_sk")
-        surrogates[f"{entity}_sk"] = F.when(F.col(f"{entity}_sk"), hash_key(f"{entity}_id"))
-    return lookup(rows, calendar.selectExpr(f"date_key AS {day}", "date_key"), [day]).withColumns(surrogates)
+
+def _with_keys(resolved: DataFrame, calendar: DataFrame, day: str, *entities: str) -> DataFrame:
+    """Add `date_key`, and `<entity>_sk` for each entity."""
+    dated = lookup(resolved, calendar.selectExpr(f"date_key AS {day}", "date_key"), [day])
+    return dated.withColumns({f"{entity}_sk": hash_key(f"{entity}_id") for entity in entities})
 
 
 def with_return_flag(orders: DataFrame, returns: DataFrame) -> DataFrame:
     """Add `is_returned`. An order with several returns still has one row."""
-    returned = returns.select("order_id").distinct().withColumn("is_returned", F.lit(1))
-    return orders.join(returned, "order_id", "left").fillna({"is_returned": 0})
+    return _with_one_return(orders, returns.select("order_id").distinct())
 
 
-def _keyed_orders(flagged: DataFrame, customers: DataFrame, products: DataFrame, calendar: DataFrame) -> DataFrame:
-    keyed = _with_keys(flagged, calendar, "order_date", customer=customers, product=products)
-    return keyed.withColumn("revenue", F.col("total_amount"))
+def with_latest_return(orders: DataFrame, returns: DataFrame) -> DataFrame:
+    """Add `is_returned` and the most recent return. An undated one is the most recent; the id breaks ties."""
+    latest = latest_per_key(returns, ["order_id"], ["return_date", "return_id"])
+    return _with_one_return(orders, latest.select("order_id", "return_date", "return_reason", "refund_amount"))
 
 
-def fact_orders(orders: DataFrame, returns: DataFrame, customers: DataFrame, products: DataFrame, calendar: DataFrame) -> DataFrame:
-    """One row per staged order, with dimension keys and a returned flag."""
-    return _keyed_orders(with_return_flag(orders, returns), customers, products, calendar).select(*ORDER_FACT_COLUMNS)
+def _with_one_return(orders: DataFrame, per_order: DataFrame) -> DataFrame:
+    return orders.join(per_order.withColumn("is_returned", F.lit(1)), "order_id", "left").fillna({"is_returned": 0})
 
 
-def order_fact_changes(
-    stored: DataFrame | None,
-    arrived_orders: DataFrame,
-    returns: DataFrame,
-    customers: DataFrame,
-    products: DataFrame,
-    calendar: DataFrame,
-) -> DataFrame:
-    """The rows to merge into a stored order fact, each with its `merge_action`.
-
-    `arrived_orders` are staged from the documents since the last merge only; the other inputs are
-    whole. Stored rows keep their customer and product id, so that one which arrives late is picked up
-    without reading old order documents again.
-    """
-    stored_columns = (*ORDER_FACT_COLUMNS, "customer_id", "product_id")
-    if stored is None:
-        first_build = _keyed_orders(with_return_flag(arrived_orders, returns), customers, products, calendar)
-        return first_build.select(*stored_columns, F.lit("inserted").alias("merge_action"))
-
-    own_columns = ("customer_id", "product_id", "order_date", "total_amount", "status")
-    whole_row, fact_row = F.struct(*stored_columns), F.struct(*ORDER_FACT_COLUMNS)
-    known_orders = (
-        stored.select("order_id", whole_row.alias("was"))
-        .join(arrived_orders.select("order_id", F.struct(*own_columns).alias("sent")), "order_id", "full")
-        .select(
-            "order_id",
-            "was",
-            F.isnotnull("sent").alias("has_document"),
-            *(F.expr(f"if(sent IS NULL, was.{name}, sent.{name}) AS {name}") for name in own_columns),
-        )
-    )
-    may_have_changed = with_return_flag(known_orders, returns).where(
-        """has_document OR is_returned != was.is_returned
-        OR (was.customer_sk IS NULL AND customer_id IS NOT NULL)
-        OR (was.product_sk IS NULL AND product_id IS NOT NULL)"""
-    )
-    stored_fact_row = F.struct(*(f"was.{name}" for name in ORDER_FACT_COLUMNS))
-    return (
-        _keyed_orders(may_have_changed, customers, products, calendar)
-        .where(~whole_row.eqNullSafe(F.col("was")))
-        .select(*stored_columns, merge_action(F.isnull("was"), fact_row != stored_fact_row))
-    )
+def fact_orders(resolved_orders: DataFrame, calendar: DataFrame, *also: str) -> DataFrame:
+    """One row per order, from resolved orders that have `is_returned`. `also` names further columns to keep."""
+    keyed = _with_keys(resolved_orders, calendar, "order_date", "customer", "product")
+    return keyed.withColumn("revenue", F.col("total_amount")).select(*ORDER_FACT_COLUMNS, *also)
 
 
-def fact_returns(returns: DataFrame, orders: DataFrame, customers: DataFrame, products: DataFrame, calendar: DataFrame) -> DataFrame:
+def fact_returns(
+    returns: DataFrame, orders: DataFrame, customers: DataFrame, products: DataFrame, calendar: DataFrame
+) -> DataFrame:
     """One row per staged return, with reason flags. The product is that of the return's order."""
-    with_product = lookup(returns, orders.select("order_id", "product_id"), ["order_id"])
-    return _with_keys(with_product, calendar, "return_date", customer=customers, product=products).select(
+    resolved = resolve(lookup(returns, orders.select("order_id", "product_id"), ["order_id"]), customers, products)
+    return _with_keys(resolved, calendar, "return_date", "customer", "product").select(
         "return_id",
         "order_id",
         "return_date",
@@ -126,15 +88,20 @@ def fact_returns(returns: DataFrame, orders: DataFrame, customers: DataFrame, pr
 def fact_inventory(counts: DataFrame, products: DataFrame, calendar: DataFrame) -> DataFrame:
     """One row per stock count, with stock flags."""
     flags = stock_flags(F.col("stock_level"))
-    keyed = _with_keys(counts, calendar, "snapshot_date", product=products).withColumns(flags)
-    return keyed.select("snapshot_id", "snapshot_date", "warehouse_location", "stock_level", *flags, "product_sk", "date_key")
+    keyed = _with_keys(null_unless_known(counts, products, "product_id"), calendar, "snapshot_date", "product")
+    return keyed.withColumns(flags).select(
+        "snapshot_id", "snapshot_date", "warehouse_location", "stock_level", *flags, "product_sk", "date_key"
+    )
 
 
-def inventory_latest(inventory: DataFrame) -> DataFrame:
-    """Each product's most recent count. An undated one is the most recent; the id breaks ties."""
-    latest = latest_per_key(inventory.where("product_sk IS NOT NULL"), ["product_sk"], ["snapshot_date", "snapshot_id"])
-    return latest.selectExpr(
-        "product_sk",
+def latest_stock(counts: DataFrame, product_key: str) -> DataFrame:
+    """Each product's most recent count, from staged counts or the stock fact.
+
+    An undated count is the most recent; the id breaks ties.
+    """
+    latest = latest_per_key(counts.where(F.isnotnull(product_key)), [product_key], ["snapshot_date", "snapshot_id"])
+    return latest.withColumns(stock_flags(F.col("stock_level"))).selectExpr(
+        product_key,
         "snapshot_id",
         "snapshot_date",
         "stock_level AS latest_stock_level",
@@ -142,9 +109,3 @@ def inventory_latest(inventory: DataFrame) -> DataFrame:
         "is_out_of_stock",
         "is_low_stock",
     )
-
-
-def latest_return(returns: DataFrame) -> DataFrame:
-    """Each order's most recent return. An undated one is the most recent; the id breaks ties."""
-    latest = latest_per_key(returns.where("order_id IS NOT NULL"), ["order_id"], ["return_date", "return_id"])
-    return latest.select("order_id", "return_date", "return_reason", "refund_amount")

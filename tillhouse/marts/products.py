@@ -1,11 +1,10 @@
 """Measures of products and categories over their orders.
 
-`orders` has one row per order, of any status. `key` is its product column, the id or the surrogate
-key, and is null where the product is unknown. Those orders form one group, which has no total
-revenue, since it is not one product. `categories` maps `key` to `category`.
+`orders` has one row per order, of any status, and its `product_id` is null where the product is
+unknown. Those orders form one group, which has no total revenue, since it is not one product.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.labels import performance_tier
@@ -14,73 +13,82 @@ from tillhouse.operators.joins import lookup
 from tillhouse.operators.ranking import dense_ranks, ranks
 
 CATEGORY_MONTH = ("category", "order_year", "order_month")
+PRODUCT_DAY = ("product_id", "order_date")
 
 
-def revenue_totals(orders: DataFrame, key: str = "product_id") -> DataFrame:
-    """One row per product with orders: `order_rows` and `product_total_revenue`."""
-    return orders.groupBy(key).agg(
-        F.count("*").alias("order_rows"),
-        F.when(F.isnotnull(key), money(F.sum("total_amount"))).alias("product_total_revenue"),
+def product_totals(orders: DataFrame, *more: Column) -> DataFrame:
+    """One row per product with orders: `order_count`, `product_total_revenue`, and any `more` aggregates."""
+    return orders.groupBy("product_id").agg(
+        F.count("*").alias("order_count"),
+        F.when(F.isnotnull("product_id"), money(F.sum("total_amount"))).alias("product_total_revenue"),
+        *more,
     )
 
 
-def with_revenue_rank(totals: DataFrame) -> DataFrame:
-    """Add `product_revenue_rank` to written totals, without gaps; a null revenue ranks first."""
+def return_measures() -> list[Column]:
+    """Aggregates for `product_totals`: the orders with `is_returned`, and their percentage."""
+    returned = F.sum("is_returned")
+    rate = percent(returned, F.count("*")).cast("decimal(5,2)")
+    return [returned.alias("returned_orders"), rate.alias("product_return_rate_pct")]
+
+
+def with_revenue_rank(rows: DataFrame, totals: DataFrame) -> DataFrame:
+    """Add to products their `product_revenue_rank` among the written totals, without gaps; null ranks first."""
     ranked = dense_ranks(totals, "product_total_revenue", "product_revenue_rank")
-    return lookup(totals, ranked, ["product_total_revenue"], match_nulls=True)
+    return lookup(rows, ranked, ["product_total_revenue"], match_nulls=True)
 
 
-def category_standing(totals: DataFrame, key: str = "product_id") -> DataFrame:
-    """Rank, share and tier in the category, from written totals that have a `category`.
+def with_category_standing(totals: DataFrame) -> DataFrame:
+    """Add rank, share and tier in the category to written totals that have a `category`.
 
     Both are counted over order rows, as the wide table defines them: a product ranks behind every
     order of a better one, and each product weighs on the share once per order. The leaderboard
     report compares product with product instead.
     """
-    revenue = F.col("product_total_revenue")
-    places = ranks(totals, "product_total_revenue", "product_rank_in_category", within=["category"], weight="order_rows")
-    wholes = totals.groupBy("category").agg(F.sum(revenue * F.col("order_rows")).alias("weighted_revenue"))
-    ranked = lookup(totals, places, ["category", "product_total_revenue"], match_nulls=True)
+    revenue, rank = "product_total_revenue", "product_rank_in_category"
+    places = ranks(totals, revenue, rank, within=["category"], weight="order_count")
+    wholes = totals.groupBy("category").agg(F.sum(F.col(revenue) * F.col("order_count")).alias("weighted_revenue"))
+    ranked = lookup(totals, places, ["category", revenue], match_nulls=True)
     return lookup(ranked, wholes, ["category"], match_nulls=True).select(
-        key,
-        "category",
-        revenue,
-        "product_rank_in_category",
-        percent(revenue, F.col("weighted_revenue")).alias("product_category_revenue_share_pct"),
-        performance_tier(F.col("product_rank_in_category")).alias("product_performance_tier"),
+        *ranked.columns,
+        percent(F.col(revenue), F.col("weighted_revenue")).alias("product_category_revenue_share_pct"),
+        performance_tier(F.col(rank)).alias("product_performance_tier"),
     )
 
 
-def return_rates(orders: DataFrame, key: str = "product_id") -> DataFrame:
-    """Per product, its orders, those with `is_returned`, and their percentage."""
-    counted = orders.groupBy(key).agg(F.count("*").alias("order_count"), F.sum("is_returned").alias("returned_orders"))
-    rate = percent(F.col("returned_orders"), F.col("order_count"))
-    return counted.withColumn("product_return_rate_pct", rate.cast("decimal(5,2)"))
-
-
-def rolling_revenue(orders: DataFrame, key: str = "product_id") -> DataFrame:
+def rolling_revenue(orders: DataFrame) -> DataFrame:
     """Per product and `order_date`, the revenue of that day and the 30 before it.
 
     Undated orders add up among themselves. The window runs over daily totals, so even the best
     seller brings it just one row per day.
     """
-    last_month = Window.partitionBy(key).orderBy(F.unix_date("order_date")).rangeBetween(-30, 0)
-    daily = orders.groupBy(key, "order_date").agg(F.sum("total_amount").alias("revenue"))
-    return daily.select(key, "order_date", money(F.sum("revenue").over(last_month)).alias("product_30d_rolling_revenue"))
+    last_month = Window.partitionBy("product_id").orderBy(F.unix_date("order_date")).rangeBetween(-30, 0)
+    daily = orders.groupBy(*PRODUCT_DAY).agg(F.sum("total_amount").alias("revenue"))
+    return daily.select(*PRODUCT_DAY, money(F.sum("revenue").over(last_month)).alias("product_30d_rolling_revenue"))
+
 
+def category_month_growth(
+    orders: DataFrame, products: DataFrame, calendar: DataFrame, *, across_gaps: bool = True
+) -> DataFrame:
+    """Revenue per category and month of the calendar, and its growth over the last month with orders.
 
-def category_month_growth(orders: DataFrame, categories: DataFrame, calendar: DataFrame, key: str = "product_id") -> DataFrame:
-    """Revenue per category and month of the calendar, and its growth over the last month with orders."""
+    Unless `across_gaps`, a month is only compared with the calendar month before it.
+    """
     months = calendar.selectExpr("date_key AS order_date", "year AS order_year", "month AS order_month")
+    categories = products.select("product_id", "category").where("category IS NOT NULL")
     product_months = (
-        orders.join(months, "order_date").groupBy(key, "order_year", "order_month").agg(F.sum("total_amount").alias("revenue"))
+        orders.join(months, "order_date")
+        .groupBy("product_id", "order_year", "order_month")
+        .agg(F.sum("total_amount").alias("revenue"))
     )
     monthly = (
-        lookup(product_months, categories.select(key, "category").where("category IS NOT NULL"), [key], how="inner")
+        lookup(product_months, categories, ["product_id"], how="inner")
         .groupBy(*CATEGORY_MONTH)
         .agg(money(F.sum("revenue")).alias("category_monthly_revenue"))
     )
-    now, before = F.col("category_monthly_revenue"), F.col("category_prev_month_revenue")
-    by_month = Window.partitionBy("category").orderBy("order_year", "order_month")
-    compared = monthly.withColumn("category_prev_month_revenue", F.lag(now).over(by_month))
-    return compared.withColumn("category_mom_revenue_growth_pct", percent(now - before, before))
+    month, now = F.expr("12 * order_year + order_month"), F.col("category_monthly_revenue")
+    by_month = Window.partitionBy("category").orderBy(month)
+    before = F.lag(now).over(by_month) if across_gaps else F.max(now).over(by_month.rangeBetween(-1, -1))
+    compared = monthly.withColumn("category_prev_month_revenue", before)
+    previous = F.col("category_prev_month_revenue")
+    return compared.withColumn("category_mom_revenue_growth_pct", percent(now - previous, previous))

@@ -4,15 +4,15 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.marts import customers, dimensions, direct, facts, products, wide
+from tillhouse.marts import customers, dimensions, direct, facts, products
 from tillhouse.marts.dimensions import dim_date
+from tillhouse.marts.incremental import merge_order_fact
 from tillhouse.operators.joins import lookup, null_unless_known
-from tillhouse.operators.merging import merge, merge_outcome
 from tillhouse.operators.scratch import materialize
 from tillhouse.periods import PREVIOUS_CLOSE
-from tillhouse.sources.feeds import CUSTOMERS, ORDERS, PRODUCTS, RETURNS
+from tillhouse.sources.feeds import CUSTOMERS, ORDERS, PRODUCTS
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.staging.models import Staging
+from tillhouse.staging.layer import Staging
 from tillhouse.vault.loading import Vault
 from tillhouse.vault.models import SAT_CUSTOMER, SAT_PRODUCT, Satellite
 
@@ -25,7 +25,7 @@ def _stored(name: str, rows: DataFrame) -> DataFrame:
 
 def _open_versions(spark: SparkSession, data_dir: str, satellite: Satellite) -> DataFrame:
     vault = Vault(Warehouse.temporary(spark))
-    vault.load(Staging.over_folder(spark, data_dir), "all loads", models=[satellite.hub, satellite])
+    vault.load(Staging.over_folder(spark, data_dir).parsed_once(), "all loads", models=[satellite.hub, satellite])
     return vault.open_versions(satellite)
 
 
@@ -56,35 +56,24 @@ def fact_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_orders_merge(spark: SparkSession, data_dir: str, *, first_build: date = PREVIOUS_CLOSE) -> DataFrame:
     """An order fact built at an earlier load and then merged up to date, with each row's action."""
-    now = Staging.over_folder(spark, data_dir)
-    then, since = now.between_loads(through=first_build), now.between_loads(after=first_build)
-    table = Warehouse.temporary(spark).keyed_table("marts", "fact_orders_merged", ["order_id"])
-    for run_id, known, arrived in (("first build", then, then), ("merge", now, since)):
-        changes = facts.order_fact_changes(
-            table.read_if_exists(),
-            arrived.latest(ORDERS),
-            known.latest(RETURNS),
-            known.ids(CUSTOMERS),
-            known.ids(PRODUCTS),
-            dim_date(spark),
-        )
-        merge(table, changes, run_id)
-    return merge_outcome(table, "merge").drop("customer_id", "product_id")
+    staging, warehouse = Staging.over_folder(spark, data_dir), Warehouse.temporary(spark)
+    merge_order_fact(warehouse, staging.between_loads(through=first_build), "first build")
+    return merge_order_fact(warehouse, staging, "merge", since=first_build)
 
 
 def inventory_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's most recent stock count."""
-    return facts.inventory_latest(direct.fact_inventory(Staging.over_folder(spark, data_dir)))
+    return facts.latest_stock(direct.fact_inventory(Staging.over_folder(spark, data_dir)), "product_sk")
 
 
 def orders_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order with its customer, product, calendar day, latest return and latest stock."""
-    return wide.orders_enriched(direct.star(Staging.over_folder(spark, data_dir)))
+    return direct.orders_enriched(Staging.over_folder(spark, data_dir))
 
 
 def wide_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wide analytics table: each order with all its details and measures."""
-    return _stored("wide_orders", wide.wide_orders(direct.star(Staging.over_folder(spark, data_dir))))
+    return _stored("wide_orders", direct.star(Staging.over_folder(spark, data_dir)).table("wide_orders"))
 
 
 def customer_lifetime_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,27 +109,30 @@ def order_rfm_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_revenue_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """All products with orders ranked by revenue, without gaps."""
-    totals = products.revenue_totals(direct.orders_by(Staging.over_folder(spark, data_dir), PRODUCTS))
-    return products.with_revenue_rank(materialize(totals.drop("order_rows")))
+    orders = direct.orders_by(Staging.over_folder(spark, data_dir), PRODUCTS)
+    totals = materialize(products.product_totals(orders).drop("order_count"))
+    return products.with_revenue_rank(totals, totals)
 
 
 def product_rolling_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each order, its product's revenue on that day and the 30 before it."""
     orders = materialize(direct.orders_by(Staging.over_folder(spark, data_dir), PRODUCTS))
-    return lookup(orders.drop("total_amount"), products.rolling_revenue(orders), ["product_id", "order_date"], match_nulls=True)
+    return lookup(orders.drop("total_amount"), products.rolling_revenue(orders), products.PRODUCT_DAY, match_nulls=True)
 
 
 def product_category_standing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's rank, share and tier in its category, counted over order rows."""
     staging = Staging.over_folder(spark, data_dir)
     categories = materialize(direct.dim_product(staging).select("product_id", "category"))
-    totals = products.revenue_totals(null_unless_known(staging.latest(ORDERS), categories, "product_id"))
-    return products.category_standing(materialize(totals.join(categories, "product_id", "left")))
+    totals = products.product_totals(null_unless_known(staging.latest(ORDERS), categories, "product_id"))
+    placed = materialize(categories.join(totals, "product_id", "right"))
+    return products.with_category_standing(placed).drop("order_count")
 
 
 def product_return_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each product's orders that were returned."""
-    return products.return_rates(direct.orders_by(Staging.over_folder(spark, data_dir), PRODUCTS, flag_returns=True))
+    orders = direct.orders_by(Staging.over_folder(spark, data_dir), PRODUCTS, flag_returns=True)
+    return products.product_totals(orders, *products.return_measures()).drop("product_total_revenue")
 
 
 def category_month_growth(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,53 +1,50 @@
-"""Build the six tables of the star schema, each after those it reads."""
+"""The facts and the wide table around one pair of dimensions, sharing the work they have in common."""
 
-from collections.abc import Callable, Mapping
-from typing import NamedTuple
+from threading import Lock
 
 from pyspark.sql import DataFrame
 
+from tillhouse.marts import facts, wide
 from tillhouse.marts.dimensions import dim_date
-from tillhouse.marts.facts import fact_inventory, fact_orders, fact_returns
-from tillhouse.operators.concurrency import for_each
+from tillhouse.operators.scratch import materialize
 from tillhouse.sources.feeds import INVENTORY, ORDERS, RETURNS
-from tillhouse.staging.models import Staging
-
-Build = Callable[[], DataFrame]
-
-
-class Star(NamedTuple):
-    """The dimensions and facts, each written, so that it is cheap to read many times."""
-
-    dim_customer: DataFrame
-    dim_product: DataFrame
-    dim_date: DataFrame
-    fact_orders: DataFrame
-    fact_returns: DataFrame
-    fact_inventory: DataFrame
-
-
-def build_star(staging: Staging, customers: DataFrame, products: DataFrame, store: Callable[[str, Build], DataFrame]) -> Star:
-    """Store the given customer and product dimensions and the calendar, then the facts.
-
-    `store(name, build)` writes a table and returns it as read back. It need not call `build` for a
-    table that it already has.
-    """
-
-    def store_all(builds: Mapping[str, Build]) -> dict[str, DataFrame]:
-        return for_each(staging.spark, builds, lambda name: store(name, builds[name]))
-
-    staged = staging.working_copy
-    dimensions = store_all(
-        {
-            "dim_customer": lambda: customers,
-            "dim_product": lambda: products,
-            "dim_date": lambda: dim_date(staging.spark),
-        }
-    )
-    facts = store_all(
-        {
-            "fact_orders": lambda: fact_orders(staged(ORDERS), staged(RETURNS), *dimensions.values()),
-            "fact_returns": lambda: fact_returns(staged(RETURNS), staged(ORDERS), *dimensions.values()),
-            "fact_inventory": lambda: fact_inventory(staging.latest(INVENTORY), dimensions["dim_product"], dimensions["dim_date"]),
-        }
-    )
-    return Star(**dimensions, **facts)
+from tillhouse.staging.layer import Staging
+
+DIMENSIONS = ("dim_customer", "dim_product", "dim_date")
+FACTS = ("fact_orders", "fact_returns", "fact_inventory")
+MART_TABLES = (*DIMENSIONS, *FACTS, "wide_orders")
+
+
+class Star:
+    """Builds any mart table from staging and the written customer and product dimensions."""
+
+    def __init__(self, staging: Staging, customers: DataFrame, products: DataFrame) -> None:
+        self.staging = staging
+        self.customers = customers
+        self.products = products
+        self.calendar = dim_date(staging.spark)
+        self._orders: DataFrame | None = None
+        self._orders_lock = Lock()
+
+    def table(self, name: str) -> DataFrame:
+        """One of the `MART_TABLES`."""
+        staged, dimensions = self.staging.latest, (self.customers, self.products, self.calendar)
+        match name:
+            case "fact_orders":
+                return facts.fact_orders(self._resolved_orders(), self.calendar)
+            case "fact_returns":
+                return facts.fact_returns(staged(RETURNS), self._resolved_orders(), *dimensions)
+            case "fact_inventory":
+                return facts.fact_inventory(staged(INVENTORY), self.products, self.calendar)
+            case "wide_orders":
+                return wide.wide_orders(self._resolved_orders(), wide.Context(*dimensions, staged(INVENTORY)))
+            case _:
+                return dict(zip(DIMENSIONS, dimensions))[name]
+
+    def _resolved_orders(self) -> DataFrame:
+        """The staged orders with their latest return and with unknown ids nulled, written once."""
+        with self._orders_lock:
+            if self._orders is None:
+                orders = facts.with_latest_return(self.staging.latest(ORDERS), self.staging.latest(RETURNS))
+                self._orders = materialize(facts.resolve(orders, self.customers, self.products))
+            return self._orders

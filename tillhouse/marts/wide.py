@@ -1,15 +1,18 @@
-"""The star flattened to one row per order, without and with the analytic measures."""
+"""The star flattened to one row per order, without and with the analytic measures.
+
+Everything here joins on ids rather than on their hashes, which are four times as wide.
+"""
+
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.labels import value_tier
 from tillhouse.marts import customers, products
-from tillhouse.marts.facts import inventory_latest, latest_return
-from tillhouse.marts.star import Star
+from tillhouse.marts.facts import latest_stock
 from tillhouse.operators.concurrency import together
-from tillhouse.operators.frames import union_all
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import lookup, null_unless_known
 from tillhouse.operators.scratch import materialize
 
 # The published columns, in their published order.
@@ -33,80 +36,79 @@ MEASURE_COLUMNS = """
 """.split()
 
 
-def _customer_details(star: Star) -> DataFrame:
-    return star.dim_customer.select("customer_sk", "customer_id", "first_name", "last_name", "email", "city", "state", "country")
+class Context(NamedTuple):
+    """What orders are enriched from: the three dimensions and the staged stock counts."""
 
+    customers: DataFrame
+    products: DataFrame
+    calendar: DataFrame
+    stock_counts: DataFrame
 
-def _product_details(star: Star) -> DataFrame:
-    described = star.dim_product.selectExpr(
-        "product_hk AS product_sk", "product_id", "product_name", "brand", "category", "price AS unit_price", "rating AS product_rating"
-    )
-    stock = inventory_latest(star.fact_inventory).drop("snapshot_id", "snapshot_date")
-    return described.join(stock, "product_sk", "left")
+    def customer_details(self) -> DataFrame:
+        return self.customers.select("customer_id", "first_name", "last_name", "email", "city", "state", "country")
 
+    def product_details(self) -> DataFrame:
+        described = self.products.selectExpr(
+            "product_id", "product_name", "brand", "category", "price AS unit_price", "rating AS product_rating"
+        )
+        stock = latest_stock(self.stock_counts, "product_id").drop("snapshot_id", "snapshot_date")
+        return described.join(stock, "product_id", "left")
 
-def _with_latest_return(orders: DataFrame, star: Star) -> DataFrame:
-    """Only the returned orders, a small share, go through the join."""
-    returned = orders.where("is_returned = 1").join(latest_return(star.fact_returns), "order_id", "left")
-    return union_all([returned, orders.where("is_returned = 0")])
+    def day_details(self) -> DataFrame:
+        return self.calendar.selectExpr(
+            "date_key AS order_date",
+            *(f"{part} AS order_{part}" for part in ("year", "month", "month_name", "quarter", "day_name")),
+            "is_weekend AS is_weekend_order",
+        )
 
 
-def _with_sides(orders: DataFrame, star: Star, per_customer: DataFrame, per_product: DataFrame) -> DataFrame:
-    """Attach everything known per product, per customer and per day, in one join each."""
-    per_day = star.dim_date.selectExpr(
-        "date_key",
-        *(f"{part} AS order_{part}" for part in ("year", "month", "month_name", "quarter", "day_name")),
-        "is_weekend AS is_weekend_order",
-    )
-    for side, key in ((per_product, "product_sk"), (per_customer, "customer_sk"), (per_day, "date_key")):
-        orders = lookup(orders, side, [key], match_nulls=True)
-    return orders.withColumn("order_value_tier", value_tier(F.col("total_amount")))
+def _with_day_and_tier(orders: DataFrame, context: Context) -> DataFrame:
+    dated = lookup(orders, context.day_details(), ["order_date"])
+    return dated.withColumn("order_value_tier", value_tier(F.col("total_amount")))
 
 
-def orders_enriched(star: Star) -> DataFrame:
-    """Each order with its customer, product, calendar day, latest return, latest stock and value tier."""
-    orders = _with_latest_return(star.fact_orders, star)
-    flat = _with_sides(orders, star, _customer_details(star), _product_details(star))
-    return flat.select(*DETAIL_COLUMNS, "order_value_tier")
+def orders_enriched(orders: DataFrame, context: Context) -> DataFrame:
+    """Orders, which have their latest return, with customer, product, calendar day, stock and value tier."""
+    for details in (context.product_details(), context.customer_details()):
+        key, *described_by = details.columns
+        orders = null_unless_known(orders, details, key, described_by)
+    return _with_day_and_tier(orders, context).select(*DETAIL_COLUMNS, "order_value_tier")
 
 
-def _customer_side(star: Star) -> tuple[DataFrame, dict[str, Column]]:
-    metrics = customers.lifetime_metrics(star.fact_orders, "customer_sk")
+def _customer_side(orders: DataFrame, context: Context) -> tuple[DataFrame, dict[str, Column]]:
+    metrics = customers.lifetime_metrics(orders)
     ranked = customers.with_revenue_rank(metrics).drop("order_rows")
     per_customer, segment_columns = together(
-        metrics.sparkSession,
-        lambda: materialize(ranked.join(_customer_details(star), "customer_sk", "left")),
-        lambda: customers.order_segment_columns(star.fact_orders, metrics, "customer_sk"),
+        orders.sparkSession,
+        lambda: materialize(ranked.join(context.customer_details(), "customer_id", "left")),
+        lambda: customers.order_segment_columns(orders, metrics),
     )
     return per_customer, segment_columns
 
 
-def _product_side(star: Star) -> DataFrame:
-    key = "product_sk"
-    sold = products.revenue_totals(star.fact_orders, key).join(_product_details(star), key, "left")
-    rates = products.return_rates(star.fact_orders, key).select(key, "product_return_rate_pct")
-    totals = materialize(lookup(sold, rates, [key], match_nulls=True))
-    standing = products.category_standing(totals, key).drop("category", "product_total_revenue")
-    return materialize(lookup(products.with_revenue_rank(totals), standing, [key], match_nulls=True).drop("order_rows"))
+def _product_side(orders: DataFrame, context: Context) -> DataFrame:
+    sold = products.product_totals(orders, *products.return_measures())
+    totals = materialize(sold.join(context.product_details(), "product_id", "left"))
+    ranked = products.with_revenue_rank(products.with_category_standing(totals), totals)
+    return materialize(ranked.drop("order_count", "returned_orders", "product_total_revenue"))
 
 
-def wide_orders(star: Star) -> DataFrame:
+def wide_orders(orders: DataFrame, context: Context) -> DataFrame:
     """The enriched orders with lifetime measures, running totals, ranks, trends and segments.
 
-    Every measure is computed at its own grain (customer, product, product and day, category and
-    month) from the narrow order fact. Order rows are sorted once, for the customer's history, and
-    only widen in the last joins.
+    `orders` is a written table of resolved orders with their latest return. Every measure is computed
+    from it at its own grain (customer, product, product and day, category and month). Order rows are
+    sorted once, for the customer's history, and only widen in the last joins.
     """
-    orders = star.fact_orders
-    categories = star.dim_product.selectExpr("product_hk AS product_sk", "category")
-    (per_customer, segment_columns), per_product, in_sequence, growth = together(
+    (per_customer, segment_columns), per_product, rows, growth = together(
         orders.sparkSession,
-        lambda: _customer_side(star),
-        lambda: _product_side(star),
-        lambda: customers.with_order_history(orders.drop("revenue"), "customer_sk"),
-        lambda: materialize(products.category_month_growth(orders, categories, star.dim_date, "product_sk")),
+        lambda: _customer_side(orders, context),
+        lambda: _product_side(orders, context),
+        lambda: customers.with_order_history(orders),
+        lambda: materialize(products.category_month_growth(orders, context.products, context.calendar)),
     )
-    rolling = products.rolling_revenue(orders, "product_sk")
-    rows = lookup(_with_latest_return(in_sequence, star), rolling, ["product_sk", "order_date"], match_nulls=True)
-    rows = lookup(_with_sides(rows, star, per_customer, per_product), growth, products.CATEGORY_MONTH)
+    rows = lookup(rows, products.rolling_revenue(orders), products.PRODUCT_DAY, match_nulls=True)
+    rows = lookup(rows, per_product, ["product_id"], match_nulls=True)
+    rows = lookup(rows, per_customer, ["customer_id"], match_nulls=True)
+    rows = lookup(_with_day_and_tier(rows, context), growth, products.CATEGORY_MONTH)
     return rows.withColumns(segment_columns).select(*DETAIL_COLUMNS, *MEASURE_COLUMNS)

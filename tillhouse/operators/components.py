@@ -19,7 +19,9 @@ def _least_neighbours(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move each edge's lower end to that node's own least neighbour."""
     onward = _least_neighbours(edges).withColumnRenamed("high", "low")
-    return lookup(edges, onward, ["low"]).selectExpr("high", "coalesce(least, low) AS low", "least IS NOT NULL AS moved")
+    return lookup(edges, onward, ["low"]).selectExpr(
+        "high", "coalesce(least, low) AS low", "least IS NOT NULL AS moved"
+    )
 
 
 def _small_star(edges: DataFrame) -> DataFrame:

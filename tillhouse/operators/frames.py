@@ -5,9 +5,14 @@ from collections.abc import Iterable, Mapping
 from functools import reduce
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.sources.folders import file_size
+
+# Files below this size are parsed in less time than a shuffle takes to start.
+_WORTH_SPREADING_BYTES = 1 << 20
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack DataFrames by column name; a column that one of them lacks is null in its rows."""
@@ -20,19 +25,14 @@ def literal_rows(spark: SparkSession, rows: Iterable[Mapping[str, Any]], schema:
     return spark.range(0, 1, 1, 1).select(F.inline(constant))
 
 
-def with_column_once(df: DataFrame, name: str, costly: Column) -> DataFrame:
-    """Add a column that is computed once per row, however often later filters refer to it.
-
-    Catalyst moves a filter below a projection by copying the projected expression into it. It cannot
-    move one below the generator that yields the value.
-    """
-    return df.withColumn(name, F.explode(F.array(costly)))
-
-
 def spread(scan: DataFrame) -> DataFrame:
     """Deal the rows of a file scan out to all cores if it has too few splits to occupy half of them.
 
     Parsing text costs far more than moving it. A scan of any real size is returned as it is.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() < cores else scan
+    spark = scan.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if 2 * scan.rdd.getNumPartitions() >= cores:
+        return scan
+    size = sum(file_size(spark, file) for file in scan.inputFiles())
+    return scan.repartition(cores) if size >= _WORTH_SPREADING_BYTES else scan

@@ -6,7 +6,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.load_times import first_load_seeing, load_time
+from tillhouse.functions.load_times import first_load_day, load_time
 from tillhouse.operators.frames import union_all
 from tillhouse.operators.latest import latest_per_key
 from tillhouse.operators.running import LastKnown, with_running
@@ -17,10 +17,10 @@ def with_load_date(rows: DataFrame, last_load: date | None = None) -> DataFrame:
 
     Loads up to the day `last_load` are over, so anything older belongs to the load after it.
     """
-    load_date = first_load_seeing(F.col("ingested_at"))
+    day = first_load_day(F.col("ingested_at"))
     if last_load:
-        load_date = F.greatest(load_date, load_time(last_load + timedelta(days=1)))
-    return rows.withColumn("load_date", load_date)
+        day = F.greatest(day, F.lit(last_load + timedelta(days=1)))
+    return rows.withColumn("load_date", load_time(day))
 
 
 def daily_versions(rows: DataFrame, key: str, last_load: date | None = None) -> DataFrame:

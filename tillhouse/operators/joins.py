@@ -29,7 +29,7 @@ def with_presence(df: DataFrame, table: DataFrame, key: str, name: str) -> DataF
     return marked.withColumn(name, F.isnotnull(name))
 
 
-def null_unless_known(df: DataFrame, table: DataFrame, key: str) -> DataFrame:
-    """Replace each value of `key` that `table` lacks by null."""
-    marked = with_presence(df, table, key, "_known")
-    return marked.withColumn(key, F.when(F.col("_known"), F.col(key))).drop("_known")
+def null_unless_known(df: DataFrame, table: DataFrame, key: str, columns: Sequence[str] = ()) -> DataFrame:
+    """Replace each value of `key` that `table` lacks by null, and add the table's given `columns`."""
+    found = lookup(df, table.select(key, F.col(key).alias("_known"), *columns), [key])
+    return found.withColumn(key, F.col("_known")).drop("_known")

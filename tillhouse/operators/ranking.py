@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import flag
@@ -22,28 +22,34 @@ from tillhouse.operators.running import Sum, with_running
 _BANDS_PER_LOG_UNIT = 256
 
 
-def _levels(df: DataFrame, value: str, weight: Column, within: Sequence[str], descending: bool) -> DataFrame:
-    """Per group and distinct value: its `_weight`, the weight `_ahead` of it, the group's `_total`."""
-    direction = F.desc_nulls_first if descending else F.asc_nulls_last
+def _band(value: Column) -> Column:
+    """A whole number that never falls as the value rises."""
+    return F.floor(F.signum(value) * F.log1p(F.abs(value.cast("double"))) * _BANDS_PER_LOG_UNIT)
 
-    def weight_ahead(partition: Sequence[str], position: str) -> Column:
-        earlier = Window.partitionBy(*partition).orderBy(direction(position))
-        return F.coalesce(F.sum("_weight").over(earlier.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
 
-    band = F.expr(f"floor(signum(`{value}`) * log1p(abs(double(`{value}`))) * {_BANDS_PER_LOG_UNIT})")
-    levels = df.groupBy(*within, value).agg(weight.alias("_weight")).withColumn("_band", band)
-    band_key = [*within, "_band"]
-    bands = (
-        levels.groupBy(*band_key)
-        .agg(F.sum("_weight").alias("_weight"))
-        .select(
-            *band_key,
-            weight_ahead(within, "_band").alias("_in_earlier_bands"),
-            F.sum("_weight").over(Window.partitionBy(*within)).alias("_total"),
-        )
+def _weight_ahead(partition: Sequence[str], position: str, descending: bool) -> Column:
+    order = F.desc_nulls_first(position) if descending else F.asc_nulls_last(position)
+    earlier = Window.partitionBy(*partition).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    return F.coalesce(F.sum("_weight").over(earlier), F.lit(0))
+
+
+def _bands(weighted: DataFrame, within: Sequence[str], descending: bool) -> DataFrame:
+    """Per group and `_band`: its `_weight`, the weight `_in_earlier_bands`, and the group's `_total`."""
+    summed = weighted.groupBy(*within, "_band").agg(F.sum("_weight").alias("_weight"))
+    return summed.select(
+        "*",
+        _weight_ahead(within, "_band", descending).alias("_in_earlier_bands"),
+        F.sum("_weight").over(Window.partitionBy(*within)).alias("_total"),
     )
-    placed = lookup(levels.withColumn("_in_band", weight_ahead(band_key, value)), bands, band_key, match_nulls=True)
-    return placed.select(*within, value, "_weight", "_total", F.expr("_in_earlier_bands + _in_band AS _ahead"))
+
+
+def _levels(df: DataFrame, value: str, weight: Column, within: Sequence[str], descending: bool) -> DataFrame:
+    """Per group and distinct value: the weight `_ahead` of it, and the group's `_total`."""
+    band_key = [*within, "_band"]
+    levels = df.groupBy(*within, value).agg(weight.alias("_weight")).withColumn("_band", _band(F.col(value)))
+    in_band = levels.withColumn("_in_band", _weight_ahead(band_key, value, descending))
+    placed = lookup(in_band, _bands(levels, within, descending).drop("_weight"), band_key, match_nulls=True)
+    return placed.select(*within, value, "_total", F.expr("_in_earlier_bands + _in_band AS _ahead"))
 
 
 def dense_ranks(df: DataFrame, value: str, name: str) -> DataFrame:
@@ -71,41 +77,59 @@ def tiles_by_value(df: DataFrame, value: str, name: str, tiles: int) -> DataFram
     return levels.select(value, F.expr(f"int({tiles} * _ahead DIV _total) + 1").alias(name))
 
 
-def ntile(
-    rows: DataFrame, value: str, tiebreak: str, tiles: int, *, counts: tuple[DataFrame, str] | None = None
-) -> Column:
-    """An expression equal to NTILE(tiles) OVER (ORDER BY value NULLS LAST, tiebreak) on `rows`.
+def ntiles(
+    rows: DataFrame, values: Sequence[str], tiebreak: str, tiles: int, *, counts: tuple[DataFrame, str] | None = None
+) -> list[Column]:
+    """For each of `values`, an expression equal to NTILE(tiles) OVER (ORDER BY value NULLS LAST, tiebreak).
 
     Rather than number every row, this finds the `tiles - 1` rows at which a new tile starts; a row's
-    tile then follows from comparing it with them. Value counts give each start's value, and only the
-    rows that tie on those values are sorted, in slices. `tiebreak` must be unique and not null.
+    tile then follows from comparing it with them. `tiebreak` must be unique in `rows` and not null.
 
-    `counts` may name an aggregate of `rows` that has `value`, and its column of row counts. It saves
+    `counts` may name an aggregate of `rows` that has the values, and its column of row counts. It saves
     one pass over `rows`.
     """
-    summary, weight = (counts[0], F.sum(counts[1])) if counts else (rows, F.count("*"))
+    expressions, tie = [F.lit(1)] * len(values), F.col(tiebreak)
+    for measure, first_value, first_tie in _first_rows_of_tiles(rows, values, tiebreak, tiles, counts):
+        value = F.col(values[measure])
+        greater = F.lit(False) if first_value is None else value.isNull() | (value > first_value)
+        expressions[measure] += flag(greater | (value.eqNullSafe(first_value) & (tie >= first_tie)))
+    return expressions
+
+
+def _first_rows_of_tiles(
+    rows: DataFrame, values: Sequence[str], tiebreak: str, tiles: int, counts: tuple[DataFrame, str] | None
+) -> list[Row]:
+    """The index in `values`, the value and the tiebreak of the row that opens each tile after the first.
+
+    The bands' totals tell which band holds such a row, and only those bands are sorted, in slices.
+    """
+    measures = F.array(*values)
+
+    def stacked(df: DataFrame, carried: Column) -> DataFrame:
+        one_per_measure = df.select(carried, F.posexplode(measures).alias("_measure", "_value"))
+        return one_per_measure.withColumn("_band", _band(F.col("_value")))
+
+    summary, weight = (counts[0], F.col(counts[1])) if counts else (rows, F.lit(1))
+    rows_before_tile = f"_full_tiles * (_total DIV {tiles}) + least(_full_tiles, _total % {tiles})"
     starts = (
-        _levels(summary, value, weight, (), descending=False)
+        _bands(stacked(summary, weight.alias("_weight")), ["_measure"], descending=False)
         .withColumn("_full_tiles", F.explode(F.lit(list(range(1, tiles))).cast("array<int>")))
-        .withColumn("_place", F.expr(f"_full_tiles * (_total DIV {tiles}) + least(_full_tiles, _total % {tiles}) - _ahead + 1"))
+        .withColumn("_place", F.expr(f"{rows_before_tile} - _in_earlier_bands + 1"))
         .where("_place BETWEEN 1 AND _weight")
-        .select(value, "_place")
+        .select("_measure", "_band", "_place")
         .collect()
     )
     if not starts:
-        return F.lit(1)
-
-    level, tie = F.col(value), F.col(tiebreak)
-    tied = rows.select(value, tiebreak).where(reduce(or_, (level.eqNullSafe(at) for at, _ in starts)))
-    first_rows = (
-        with_running(tied, [value], [tiebreak], _place=Sum(F.lit(1)))
-        .where(reduce(or_, (level.eqNullSafe(at) & (F.col("_place") == place) for at, place in starts)))
-        .select(value, tiebreak)
+        return []
+
+    # Stated on the value columns, the first filter reaches whichever table they come from.
+    near_a_start = reduce(or_, (_band(measures[measure]).eqNullSafe(band) for measure, band, _ in starts))
+    in_band = [(F.col("_measure") == measure) & F.col("_band").eqNullSafe(band) for measure, band, _ in starts]
+    candidates = stacked(rows.where(near_a_start), F.col(tiebreak)).where(reduce(or_, in_band))
+    in_order = [F.asc_nulls_last("_value"), tiebreak]
+    return (
+        with_running(candidates, ["_measure", "_band"], in_order, _place=Sum(F.lit(1)))
+        .where(reduce(or_, (band & (F.col("_place") == start["_place"]) for band, start in zip(in_band, starts))))
+        .select("_measure", "_value", tiebreak)
         .collect()
     )
-
-    tile = F.lit(1)
-    for first_level, first_tie in first_rows:
-        beyond = F.lit(False) if first_level is None else level.isNull() | (level > first_level)
-        tile += flag(beyond | (level.eqNullSafe(first_level) & (tie >= first_tie)))
-    return tile

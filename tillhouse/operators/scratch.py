@@ -57,9 +57,9 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         file_system.cancelDeleteOnExit(path)
 
 
-def materialize(df: DataFrame, spark: SparkSession | None = None) -> DataFrame:
-    """Compute `df` now, once, and return a DataFrame that reads the result, in `spark` if given."""
-    spark = spark or df.sparkSession
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute `df` now, once, and return a DataFrame that reads the result."""
+    spark = df.sparkSession
     folder = scratch_folder(spark)
     df.write.mode("append").parquet(folder)
     return spark.read.schema(df.schema).parquet(folder)

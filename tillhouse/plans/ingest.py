@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.concurrency import for_each
 from tillhouse.operators.frames import spread, union_all
+from tillhouse.operators.screening import screen
 from tillhouse.sources.feeds import CUSTOMERS, FEEDS, INVENTORY, ORDERS, PRODUCTS, RETURNS, Feed, read_feed
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.staging.models import screen
 
 log = logging.getLogger(__name__)
 
@@ -28,7 +28,8 @@ def land(warehouse: Warehouse, feed: Feed, deliveries: DataFrame, run_id: str) -
     A row without an ingestion time gets the present one.
     """
     stamped = deliveries.withColumn("ingested_at", F.coalesce("ingested_at", F.localtimestamp()))
-    warehouse.raw_table(feed).append(screen(stamped).drop("document"), run_id)
+    judged = screen(stamped).withColumn("rejected", F.isnull("document")).drop("document")
+    warehouse.raw_table(feed).append(judged, run_id)
 
 
 def landing_report(warehouse: Warehouse, run_id: str | None = None) -> DataFrame:

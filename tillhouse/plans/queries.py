@@ -6,13 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.periods import PREVIOUS_CLOSE, REPORT_DATE
 from tillhouse.plans.ingest import run_ingestion
-from tillhouse.plans.transform import run_gated_transform, run_transform
+from tillhouse.plans.transform import TransformRun
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.staging.models import Staging
+from tillhouse.staging.layer import Staging
 from tillhouse.vault.loading import Vault
 from tillhouse.vault.models import HUBS
 
 
+def _first_run(spark: SparkSession, data_dir: str, run_date: date) -> TransformRun:
+    staging = Staging.over_folder(spark, data_dir).parsed_once()
+    return TransformRun(staging, Warehouse.temporary(spark), run_date, f"transform {run_date}")
+
+
 def ingest_daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the folder's tables as one delivery; the rows landed and rejected per feed and day."""
     return run_ingestion(Warehouse.temporary(spark), data_dir, "delivery", retry_delay=timedelta(seconds=1))
@@ -20,18 +25,17 @@ def ingest_daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def transform_daily_run(spark: SparkSession, data_dir: str, *, run_date: date = REPORT_DATE) -> DataFrame:
     """Build and check all layers; the row count of every table."""
-    return run_transform(Staging.over_folder(spark, data_dir), Warehouse.temporary(spark), run_date, f"daily {run_date}")
+    return _first_run(spark, data_dir, run_date).run()
 
 
 def transform_gated_run(spark: SparkSession, data_dir: str, *, run_date: date = REPORT_DATE) -> DataFrame:
     """Build the layers until one fails a blocking column test; the outcome of each."""
-    staging = Staging.over_folder(spark, data_dir)
-    return run_gated_transform(staging, Warehouse.temporary(spark), run_date, f"gated {run_date}")
+    return _first_run(spark, data_dir, run_date).run_gated()
 
 
 def vault_incremental_run(spark: SparkSession, data_dir: str, *, first_run_through: date = PREVIOUS_CLOSE) -> DataFrame:
     """What a second run adds to each history table when it stops after the hubs and is started again."""
-    staging, vault = Staging.over_folder(spark, data_dir), Vault(Warehouse.temporary(spark))
+    staging, vault = Staging.over_folder(spark, data_dir).parsed_once(), Vault(Warehouse.temporary(spark))
     vault.load(staging, "first run", through=first_run_through)
     vault.load(staging, "second run", models=HUBS)
     vault.load(staging, "second run")

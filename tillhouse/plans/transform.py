@@ -2,15 +2,14 @@
 
 import logging
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.marts.dimensions import dim_customer, dim_product
-from tillhouse.marts.star import Build, Star, build_star
-from tillhouse.marts.wide import wide_orders
+from tillhouse.marts.dimensions import dim_customer, dim_date, dim_product
+from tillhouse.marts.star import DIMENSIONS, FACTS, MART_TABLES, Star
 from tillhouse.operators.concurrency import for_each
 from tillhouse.operators.frames import literal_rows, union_all
 from tillhouse.operators.scratch import scratch_scope
@@ -18,8 +17,8 @@ from tillhouse.quality.checkpoints import read_quarantine, run_checkpoint
 from tillhouse.quality.column_tests import run_column_tests
 from tillhouse.quality.declared_tests import TESTS_BY_LAYER
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.staging.models import STAGING_VIEWS, Staging
-from tillhouse.vault.loading import Vault
+from tillhouse.staging.layer import STAGING_VIEWS, Staging
+from tillhouse.vault.loading import LOOKBACK_DAYS, Vault
 from tillhouse.vault.models import CUSTOMER_SNAPSHOT, HISTORY_MODELS, SAT_CUSTOMER, SAT_PRODUCT, VAULT_MODELS
 
 log = logging.getLogger(__name__)
@@ -27,12 +26,15 @@ log = logging.getLogger(__name__)
 TABLES_BY_LAYER = {
     "staging": (*STAGING_VIEWS, "quarantine_log"),
     "vault": tuple(model.name for model in VAULT_MODELS),
-    "marts": (CUSTOMER_SNAPSHOT.name, *Star._fields, "wide_orders"),
+    "marts": (CUSTOMER_SNAPSHOT.name, *MART_TABLES),
 }
 LAYERS = tuple(TABLES_BY_LAYER)
+CHECKPOINT_AFTER = {"staging": "staging_checkpoint", "marts": "marts_checkpoint"}
 
-_CHECKPOINT_AFTER = {"staging": "staging_checkpoint", "marts": "marts_checkpoint"}
 _HISTORY_BY_NAME = {model.name: model for model in HISTORY_MODELS}
+_GATE_SCHEMA = (
+    "stage_no int, layer string, outcome string, passed_tests bigint, warned_tests bigint, failed_tests bigint"
+)
 
 
 def read_table(staging: Staging, warehouse: Warehouse, name: str) -> DataFrame:
@@ -45,118 +47,114 @@ def read_table(staging: Staging, warehouse: Warehouse, name: str) -> DataFrame:
 
 
 class TransformRun:
-    """The steps of one run. Each skips what the same run id has already finished.
+    """One run of the job. Every step skips what the same `run_id` has already finished.
 
-    Use it inside one `scratch_scope`: it keeps a working copy of each staged feed for all its steps.
+    Freshness is judged as of `run_date`. All raw rows are taken, or with `through` those that the load
+    of that day sees. For `lookback_days`, see `Vault`.
     """
 
-    def __init__(self, staging: Staging, warehouse: Warehouse, run_date: date, run_id: str, through: date | None = None) -> None:
+    def __init__(
+        self,
+        staging: Staging,
+        warehouse: Warehouse,
+        run_date: date,
+        run_id: str,
+        *,
+        through: date | None = None,
+        lookback_days: int | None = LOOKBACK_DAYS,
+    ) -> None:
+        self.spark = warehouse.spark
         self.staging = staging.between_loads(through=through)
         self.warehouse = warehouse
-        self.vault = Vault(warehouse)
+        self.vault = Vault(warehouse, lookback_days)
         self.run_date = run_date
         self.run_id = run_id
         self.through = through
 
+    def run(self, layers: Sequence[str] = LAYERS, *, column_tests: bool = False) -> DataFrame:
+        """Build and check the given layers in order, and return the row count of each of their tables.
+
+        Neither failed checks nor, if they are asked for, failed column tests stop the run.
+        """
+        layers = sorted(layers, key=LAYERS.index)
+        for layer in layers:
+            self.build(layer)
+            if column_tests:
+                self.test(layer)
+            self.check(layer)
+        return union_all(self._row_count(layer, name) for layer in layers for name in TABLES_BY_LAYER[layer])
+
+    def run_gated(self) -> DataFrame:
+        """Like `run`, but a column test that ends in an error leaves all later layers untouched.
+
+        Returns each layer's outcome (passed, failed or skipped) and how its tests ended.
+        """
+        stages = [{"stage_no": number, "layer": layer, "outcome": "skipped"} for number, layer in enumerate(LAYERS, 1)]
+        for layer, stage in zip(LAYERS, stages):
+            self.build(layer)
+            ended = Counter(row.outcome for row in self.test(layer).collect())
+            stage.update(passed_tests=ended["pass"], warned_tests=ended["warn"], failed_tests=ended["error"])
+            stage["outcome"] = "failed" if ended["error"] else "passed"
+            if ended["error"]:
+                break
+            self.check(layer)
+        return literal_rows(self.spark, stages, _GATE_SCHEMA)
+
     def build(self, layer: str) -> None:
+        """Publish the layer's views, or load or replace its tables."""
         log.info("Run %s builds layer %s", self.run_id, layer)
-        {"staging": self._publish_views, "vault": self._load_vault, "marts": self._build_marts}[layer]()
+        with scratch_scope(self.spark):
+            {"staging": self._publish_views, "vault": self._load_vault, "marts": self._build_marts}[layer]()
 
     def check(self, layer: str) -> DataFrame | None:
         """Run the layer's checkpoint, if it has one. Failed rules go to quarantine and stop nothing."""
-        if layer not in _CHECKPOINT_AFTER:
+        if layer not in CHECKPOINT_AFTER:
             return None
-        return run_checkpoint(self.warehouse, _CHECKPOINT_AFTER[layer], self._written, self.run_date, self.run_id)
+        return run_checkpoint(self.warehouse, CHECKPOINT_AFTER[layer], self._written, self.run_date, self.run_id)
 
-    def test(self, layer: str) -> Counter[str]:
-        """Run the layer's column tests, append them to `column_test_results`, and count the outcomes."""
+    def test(self, layer: str) -> DataFrame:
+        """Run the layer's column tests, log those that fail, and append all to `column_test_results`."""
         results, write_id = self.warehouse.table("staging", "column_test_results"), f"{layer} {self.run_id}"
         if not results.has_run(write_id):
-            tests = TESTS_BY_LAYER[layer]
-            tables = for_each(self.warehouse.spark, tests, self._written)
-            results.append(run_column_tests(tests, tables.__getitem__).withColumn("run_id", F.lit(self.run_id)), write_id)
-        row_per_test = results.written_by(write_id).collect()
-        for row in row_per_test:
-            if row.failures:
-                log.warning("%s: %s of %s.%s fails %d times", row.outcome, row.test, row.model, row.column_name, row.failures)
-        return Counter(row.outcome for row in row_per_test)
+            tables = for_each(self.spark, TESTS_BY_LAYER[layer], self._written)
+            outcomes = run_column_tests(TESTS_BY_LAYER[layer], tables.__getitem__)
+            results.append(outcomes.withColumn("run_id", F.lit(self.run_id)), write_id)
+        row_per_test = results.written_by(write_id)
+        for row in row_per_test.where("failures > 0").collect():
+            log.warning("%(outcome)s: %(test)s of %(model)s.%(column_name)s fails %(failures)d times", row.asDict())
+        return row_per_test
 
     def _written(self, name: str) -> DataFrame:
         if name in STAGING_VIEWS:
             return self.staging.working_copy(STAGING_VIEWS[name])
         return read_table(self.staging, self.warehouse, name)
 
+    def _row_count(self, layer: str, name: str) -> DataFrame:
+        return self._written(name).selectExpr(f"'{layer}' AS layer", f"'{name}' AS table_name", "count(*) AS row_count")
+
     def _publish_views(self) -> None:
-        for name in STAGING_VIEWS:
-            self.staging.publish(name)
+        for_each(self.spark, STAGING_VIEWS, self.staging.publish)
 
     def _load_vault(self) -> None:
         self.vault.load(self.staging, self.run_id, through=self.through, models=VAULT_MODELS)
 
     def _build_marts(self) -> None:
         self.vault.load(self.staging, self.run_id, through=self.through, models=[CUSTOMER_SNAPSHOT])
-        customers = dim_customer(self.vault.open_versions(SAT_CUSTOMER))
-        products = dim_product(self.vault.open_versions(SAT_PRODUCT))
-        star = build_star(self.staging, customers, products, self._replace_mart)
-        self._replace_mart("wide_orders", lambda: wide_orders(star))
-
-    def _replace_mart(self, name: str, build: Build) -> DataFrame:
-        table = self.warehouse.table("marts", name)
-        if not table.has_run(self.run_id):
-            table.replace(build(), self.run_id)
-            log.info("Replaced %s", name)
-        return table.read()
-
-
-def run_transform(
-    staging: Staging,
-    warehouse: Warehouse,
-    run_date: date,
-    run_id: str,
-    *,
-    layers: Sequence[str] = LAYERS,
-    through: date | None = None,
-    column_tests: bool = False,
-) -> DataFrame:
-    """Build and check the given layers in order, and return the row count of each of their tables.
-
-    Freshness is judged as of `run_date`. All raw rows are taken, or with `through` those that the load
-    of that day sees. Neither failed checks nor, if they are asked for, failed column tests stop the
-    run. After a stop, start it again with the same `run_id`.
-    """
-    layers = sorted(layers, key=LAYERS.index)
-    run = TransformRun(staging, warehouse, run_date, run_id, through)
-    with scratch_scope(warehouse.spark):
-        for layer in layers:
-            run.build(layer)
-            if column_tests:
-                run.test(layer)
-            run.check(layer)
-    return union_all(
-        read_table(run.staging, warehouse, name).selectExpr(f"'{layer}' AS layer", f"'{name}' AS table_name", "count(*) AS row_count")
-        for layer in layers
-        for name in TABLES_BY_LAYER[layer]
-    )
-
-
-def run_gated_transform(staging: Staging, warehouse: Warehouse, run_date: date, run_id: str, *, through: date | None = None) -> DataFrame:
-    """Like `run_transform`, but a column test that ends in an error leaves all later layers untouched.
-
-    Returns each layer's outcome (passed, failed or skipped) and how its tests ended.
-    """
-    run = TransformRun(staging, warehouse, run_date, run_id, through)
-    stages = [{"stage_no": number, "layer": layer, "outcome": "skipped"} for number, layer in enumerate(LAYERS, start=1)]
-    with scratch_scope(warehouse.spark):
-        for layer, stage in zip(LAYERS, stages):
-            run.build(layer)
-            ended = run.test(layer)
-            stage.update(passed_tests=ended["pass"], warned_tests=ended["warn"], failed_tests=ended["error"])
-            stage["outcome"] = "failed" if ended["error"] else "passed"
-            if ended["error"]:
-                break
-            run.check(layer)
-    return literal_rows(
-        warehouse.spark,
-        stages,
-        "stage_no int, layer string, outcome string, passed_tests bigint, warned_tests bigint, failed_tests bigint",
-    )
+        dimensions = self._replace_marts(DIMENSIONS, self._dimension)
+        star = Star(self.staging, dimensions["dim_customer"], dimensions["dim_product"])
+        self._replace_marts((*FACTS, "wide_orders"), star.table)
+
+    def _dimension(self, name: str) -> DataFrame:
+        if name == "dim_customer":
+            return dim_customer(self.vault.open_versions(SAT_CUSTOMER))
+        return dim_product(self.vault.open_versions(SAT_PRODUCT)) if name == "dim_product" else dim_date(self.spark)
+
+    def _replace_marts(self, names: Sequence[str], build: Callable[[str], DataFrame]) -> dict[str, DataFrame]:
+        def replace(name: str) -> DataFrame:
+            table = self.warehouse.table("marts", name)
+            if not table.has_run(self.run_id):
+                table.replace(build(name), self.run_id)
+                log.info("Replaced %s", name)
+            return table.read()
+
+        return for_each(self.spark, names, replace)

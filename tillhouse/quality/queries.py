@@ -3,24 +3,21 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillhouse.marts import direct
 from tillhouse.marts.dimensions import dim_date
-from tillhouse.marts.wide import wide_orders
 from tillhouse.operators.concurrency import for_each, together
-from tillhouse.operators.frames import union_all
 from tillhouse.operators.scratch import materialize
 from tillhouse.periods import REPORT_DATE
-from tillhouse.quality.checkpoints import read_quarantine, run_checkpoint
+from tillhouse.quality.checkpoints import CHECKPOINTS, read_quarantine, run_checkpoint
 from tillhouse.quality.column_tests import ReadTable, accepted_values, failing_values, run_column_tests
 from tillhouse.quality.declared_tests import DIMENSION_TESTS, FACT_TESTS, STAGING_TESTS, VAULT_TESTS
 from tillhouse.quality.rules import checked_columns, evaluate
 from tillhouse.quality.suites import suites_as_of
-from tillhouse.quality.triage import inconsistent_refunds, missing_parents, rows_sharing, screen_orders
+from tillhouse.quality.triage import inconsistent_refunds, missing_references, rows_sharing, screen_orders
 from tillhouse.sources.feeds import CUSTOMERS, INVENTORY, ORDERS, PRODUCTS, RETURNS
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.staging.models import STAGING_VIEWS, Staging
+from tillhouse.staging.layer import STAGING_VIEWS, Staging
 from tillhouse.vault.loading import Vault
 from tillhouse.vault.models import VAULT_MODELS
 from tillhouse.vocabulary import ORDER_STATUSES, RETURN_REASONS, WAREHOUSE_LOCATIONS
@@ -31,14 +28,24 @@ def _suite_report(name: str, table: DataFrame, as_of: date) -> DataFrame:
     return evaluate(materialize(checked_columns(table, suite)), suite)
 
 
+def _staged(spark: SparkSession, data_dir: str) -> ReadTable:
+    """The staging tables by name, for checks that read each of them once."""
+    staging = Staging.over_folder(spark, data_dir)
+    return lambda name: staging.latest(STAGING_VIEWS[name])
+
+
 def _staged_tables(staging: Staging) -> ReadTable:
     return lambda name: staging.working_copy(STAGING_VIEWS[name])
 
 
 def _mart_tables(staging: Staging, as_of: date) -> ReadTable:
-    star = direct.star(staging)
-    wide = materialize(checked_columns(wide_orders(star), suites_as_of(as_of)["wide_orders"]))
-    return {**star._asdict(), "wide_orders": wide}.__getitem__
+    """The checked columns of the tables of the marts checkpoint, written."""
+    star, suites = direct.star(staging), suites_as_of(as_of)
+
+    def written(name: str) -> DataFrame:
+        return materialize(checked_columns(star.table(name), suites[name]))
+
+    return for_each(staging.spark, CHECKPOINTS["marts_checkpoint"], written).__getitem__
 
 
 def suite_stg_products(spark: SparkSession, data_dir: str, *, as_of: date = REPORT_DATE) -> DataFrame:
@@ -73,7 +80,7 @@ def suite_fact_returns(spark: SparkSession, data_dir: str, *, as_of: date = REPO
 
 def suite_wide_orders(spark: SparkSession, data_dir: str, *, as_of: date = REPORT_DATE) -> DataFrame:
     """Check the wide table: grain, lookups, measures, labels, ranges and freshness."""
-    return _suite_report("wide_orders", wide_orders(direct.star(Staging.over_folder(spark, data_dir))), as_of)
+    return _suite_report("wide_orders", direct.star(Staging.over_folder(spark, data_dir)).table("wide_orders"), as_of)
 
 
 def staging_checkpoint_run(spark: SparkSession, data_dir: str, *, as_of: date = REPORT_DATE) -> DataFrame:
@@ -102,32 +109,35 @@ def quarantine_log(spark: SparkSession, data_dir: str, *, as_of: date = REPORT_D
 
 def column_tests_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome of each column test of the staging tables."""
-    return run_column_tests(STAGING_TESTS, Staging.over_folder(spark, data_dir).view)
+    return run_column_tests(STAGING_TESTS, _staged(spark, data_dir))
 
 
 def column_tests_vault(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome of each column test of the hubs, the satellites and the link."""
     vault = Vault(Warehouse.temporary(spark))
-    vault.load(Staging.over_folder(spark, data_dir), "all loads", models=VAULT_MODELS)
+    vault.load(Staging.over_folder(spark, data_dir).parsed_once(), "all loads", models=VAULT_MODELS)
     return run_column_tests(VAULT_TESTS, {model.name: vault.read(model) for model in VAULT_MODELS}.__getitem__)
 
 
 def column_tests_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome of each column test of the three dimensions."""
     staging = Staging.over_folder(spark, data_dir)
-    tables = {"dim_customer": direct.dim_customer(staging), "dim_product": direct.dim_product(staging), "dim_date": dim_date(spark)}
+    tables = {
+        "dim_customer": direct.dim_customer(staging),
+        "dim_product": direct.dim_product(staging),
+        "dim_date": dim_date(spark),
+    }
     return run_column_tests(DIMENSION_TESTS, tables.__getitem__)
 
 
 def column_tests_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome of each column test of the three facts."""
-    star = direct.star(Staging.over_folder(spark, data_dir))
-    return run_column_tests(FACT_TESTS, lambda name: getattr(star, name))
+    return run_column_tests(FACT_TESTS, direct.star(Staging.over_folder(spark, data_dir)).table)
 
 
 def staging_test_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every value that fails a column test of staging, with the number of rows that hold it."""
-    return failing_values(STAGING_TESTS, Staging.over_folder(spark, data_dir).view)
+    return failing_values(STAGING_TESTS, _staged(spark, data_dir))
 
 
 def unaccepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,22 +154,7 @@ def unaccepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids that orders and returns refer to but staging lacks, with the rows each affects."""
-    staging = Staging.over_folder(spark, data_dir)
-
-    def ids_of(name: str) -> DataFrame:
-        view = staging.view(name)
-        return materialize(view.select(*(column for column in view.columns if column.endswith("_id")), "ingested_at"))
-
-    ids = for_each(spark, STAGING_VIEWS, ids_of)
-    return union_all(
-        missing_parents(ids[child], ids[parent], key).select(F.lit(child).alias("model"), F.lit(key).alias("column_name"), "*")
-        for child, key, parent in (
-            ("stg_orders", "customer_id", "stg_customers"),
-            ("stg_orders", "product_id", "stg_products"),
-            ("stg_returns", "order_id", "stg_orders"),
-            ("stg_returns", "customer_id", "stg_customers"),
-        )
-    )
+    return missing_references(spark, _staged(spark, data_dir))
 
 
 def duplicate_customer_emails(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,10 +1,13 @@
 """The rows and values behind failed checks, for whoever has to repair them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import money
+from tillhouse.operators.concurrency import for_each
+from tillhouse.operators.frames import union_all
 from tillhouse.operators.joins import lookup
+from tillhouse.operators.scratch import materialize
 from tillhouse.quality.column_tests import ReadTable, with_broken_rules
 from tillhouse.quality.declared_tests import STAGING_TESTS
 from tillhouse.quality.rules import repeated_values
@@ -13,6 +16,14 @@ from tillhouse.sources.warehouse import Warehouse
 # The name under which a blocking fault in each column of an order is reported.
 ORDER_RULE_NAMES = {"total_amount": "amount", "customer_id": "customer", "order_date": "date", "status": "status"}
 
+# Each staging table that refers to another, the id column that they share, and the other table.
+STAGED_REFERENCES = (
+    ("stg_orders", "customer_id", "stg_customers"),
+    ("stg_orders", "product_id", "stg_products"),
+    ("stg_returns", "order_id", "stg_orders"),
+    ("stg_returns", "customer_id", "stg_customers"),
+)
+
 
 def missing_parents(children: DataFrame, parents: DataFrame, key: str) -> DataFrame:
     """Each non-null `key` that the parents lack, with how many staged rows name it, and when they came."""
@@ -25,12 +36,28 @@ def missing_parents(children: DataFrame, parents: DataFrame, key: str) -> DataFr
     return missing.select(F.col(key).cast("string").alias("missing_id"), *named.columns[1:])
 
 
+def missing_references(spark: SparkSession, read_table: ReadTable) -> DataFrame:
+    """`missing_parents` for all references between staging tables, by `model` and `column_name`."""
+
+    def written_ids(name: str) -> DataFrame:
+        table = read_table(name)
+        return materialize(table.select(*(column for column in table.columns if column.endswith("_id")), "ingested_at"))
+
+    ids = for_each(spark, {name for child, _, parent in STAGED_REFERENCES for name in (child, parent)}, written_ids)
+    return union_all(
+        missing_parents(ids[child], ids[parent], key).selectExpr(f"'{child}' AS model", f"'{key}' AS column_name", "*")
+        for child, key, parent in STAGED_REFERENCES
+    )
+
+
 def rows_sharing(table: DataFrame, column: str) -> DataFrame:
     """The rows of a written table whose value also occurs in another row, with its `sharing_rows`."""
     return lookup(table, repeated_values(table, column), [column], how="inner")
 
 
-def screen_orders(warehouse: Warehouse, read_table: ReadTable, run_id: str | None = None) -> tuple[DataFrame, DataFrame]:
+def screen_orders(
+    warehouse: Warehouse, read_table: ReadTable, run_id: str | None = None
+) -> tuple[DataFrame, DataFrame]:
     """Split the staged orders into `orders_accepted` and `orders_quarantined`, and return both tables.
 
     An order is quarantined, with all its reasons, if it fails a blocking column test of staging.

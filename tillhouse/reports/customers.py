@@ -21,7 +21,8 @@ _SKETCH_BITS = 14
 
 def campaign_segments(metrics: DataFrame) -> DataFrame:
     """One segment per known customer, from quartiles over customers in which equal values are equal."""
-    scored = known = metrics.where("customer_id IS NOT NULL").withColumn("spent", money_or_zero(F.col("customer_lifetime_value")))
+    spent = money_or_zero(F.col("customer_lifetime_value"))
+    scored = known = metrics.where("customer_id IS NOT NULL").withColumn("spent", spent)
     for value, quartile in (("customer_total_orders", "frequency_quartile"), ("spent", "monetary_quartile")):
         scored = lookup(scored, tiles_by_value(known, value, quartile, 4), [value])
     scores = ("customer_recency_days", "frequency_quartile", "monetary_quartile")

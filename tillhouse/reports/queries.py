@@ -9,13 +9,13 @@ from tillhouse.functions.labels import value_tier
 from tillhouse.marts import direct
 from tillhouse.marts.customers import lifetime_metrics, with_order_segments
 from tillhouse.marts.dimensions import dim_date
-from tillhouse.marts.facts import fact_inventory, fact_returns, inventory_latest, with_return_flag
-from tillhouse.operators.joins import lookup, null_unless_known
+from tillhouse.marts.facts import fact_returns, latest_stock, with_return_flag
+from tillhouse.operators.joins import null_unless_known
 from tillhouse.operators.scratch import materialize
 from tillhouse.periods import PREVIOUS_CLOSE, REPORT_DATE
 from tillhouse.reports import customers, returns, revenue, stock
 from tillhouse.sources.feeds import CUSTOMERS, INVENTORY, ORDERS, RETURNS
-from tillhouse.staging.models import Staging
+from tillhouse.staging.layer import Staging
 
 
 def category_product_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +37,8 @@ def revenue_restatement(spark: SparkSession, data_dir: str, *, earlier_load: dat
 
 def daily_sales_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """The date dimension with each day's orders, returned orders and revenue, quiet days included."""
-    return revenue.sales_calendar(direct.fact_orders(Staging.over_folder(spark, data_dir)), dim_date(spark))
+    staging = Staging.over_folder(spark, data_dir)
+    return revenue.sales_calendar(with_return_flag(staging.latest(ORDERS), staging.latest(RETURNS)), dim_date(spark))
 
 
 def orders_with_returns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,9 +63,8 @@ def warehouse_stock_health(spark: SparkSession, data_dir: str) -> DataFrame:
 def low_stock_demand(spark: SparkSession, data_dir: str, *, as_of: date = REPORT_DATE) -> DataFrame:
     """The restocking list: products that are low, with their recent orders and revenue."""
     staging = Staging.over_folder(spark, data_dir)
-    products = materialize(direct.dim_product(staging))
-    latest_stock = inventory_latest(fact_inventory(staging.latest(INVENTORY), products, dim_date(spark)))
-    return stock.restocking_list(latest_stock, products, staging.latest(ORDERS), as_of)
+    counted = latest_stock(staging.latest(INVENTORY), "product_id")
+    return stock.restocking_list(counted, direct.dim_product(staging), staging.latest(ORDERS), as_of)
 
 
 def customer_rfm_segments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,11 +76,11 @@ def customer_rfm_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 def segment_revenue_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard over the wide table, built from just the columns of it that are needed."""
     staging = Staging.over_folder(spark, data_dir)
-    countries = materialize(direct.dim_customer(staging).select("customer_id", "country"))
     placed = staging.latest(ORDERS).select("order_id", "customer_id", "order_date", "total_amount")
-    orders = materialize(null_unless_known(with_return_flag(placed, staging.latest(RETURNS)), countries, "customer_id"))
-    located = lookup(with_order_segments(orders), countries, ["customer_id"])
-    return customers.segment_mix(located.withColumn("order_value_tier", value_tier(F.col("total_amount"))))
+    flagged = with_return_flag(placed, staging.latest(RETURNS))
+    located = materialize(null_unless_known(flagged, direct.dim_customer(staging), "customer_id", ["country"]))
+    tiered = with_order_segments(located).withColumn("order_value_tier", value_tier(F.col("total_amount")))
+    return customers.segment_mix(tiered)
 
 
 def approx_rfm_cut_points(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,8 @@ def order_return_pairs(orders: DataFrame, returns: DataFrame) -> DataFrame:
     split that side of an outer join. So the returns look up their order instead.
     """
     counts = returns.groupBy("order_id").agg(F.count("*").alias("return_count"))
-    counted = materialize(orders.select("order_id", "order_date", "status", "total_amount").join(counts, "order_id", "left"))
+    placed = orders.select("order_id", "order_date", "status", "total_amount")
+    counted = materialize(placed.join(counts, "order_id", "left"))
     pairs = lookup(returns, counted.where("return_count IS NOT NULL"), ["order_id"], how="inner")
     return union_all([pairs, counted.where("return_count IS NULL")]).select(
         "order_id",

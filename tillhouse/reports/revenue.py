@@ -38,7 +38,8 @@ def product_leaderboard(orders: DataFrame, products: DataFrame) -> DataFrame:
 def net_revenue(orders: DataFrame, returns: DataFrame, products: DataFrame) -> DataFrame:
     """Revenue less refunds per category and month of ordering. An order counts once, whatever its returns."""
     refunded = returns.groupBy("order_id").agg(F.lit(1).alias("returned"), F.sum("refund_amount").alias("refund"))
-    placed = lookup(orders.join(refunded, "order_id", "left"), products.select("product_id", "category"), ["product_id"])
+    categories = products.select("product_id", "category")
+    placed = lookup(orders.join(refunded, "order_id", "left"), categories, ["product_id"])
     totals = placed.groupBy("category", F.trunc("order_date", "month").alias("order_month")).agg(
         F.count("*").alias("order_count"),
         F.count("returned").alias("returned_orders"),
@@ -76,10 +77,12 @@ def restatement(order_versions: DataFrame, earlier_load: date) -> DataFrame:
     return months.withColumn("revenue_change", money(F.expr("revenue_now - revenue_then")))
 
 
-def sales_calendar(order_fact: DataFrame, calendar: DataFrame) -> DataFrame:
+def sales_calendar(orders: DataFrame, calendar: DataFrame) -> DataFrame:
     """Every day of the date dimension with its orders, returned orders and revenue; 0 on quiet days."""
-    daily = order_fact.groupBy("date_key").agg(
-        F.count("*").alias("order_count"), F.sum("is_returned").alias("returned_orders"), F.sum("revenue").alias("revenue")
+    daily = orders.groupBy(F.col("order_date").alias("date_key")).agg(
+        F.count("*").alias("order_count"),
+        F.sum("is_returned").alias("returned_orders"),
+        F.sum("total_amount").alias("revenue"),
     )
     days = calendar.join(daily, "date_key", "left").fillna(0, ["order_count", "returned_orders"])
     return days.withColumn("revenue", money_or_zero(F.col("revenue")))

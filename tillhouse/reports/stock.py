@@ -27,7 +27,7 @@ def restocking_list(latest_stock: DataFrame, products: DataFrame, orders: DataFr
         .groupBy("product_id")
         .agg(F.count("*").alias("orders_30d"), F.sum("total_amount").alias("revenue_30d"))
     )
-    low = latest_stock.where("is_low_stock = 1").join(products.withColumnRenamed("product_hk", "product_sk"), "product_sk")
+    low = latest_stock.where("is_low_stock = 1").join(products, "product_id")
     return low.join(demand, "product_id", "left").select(
         "product_id",
         "product_name",

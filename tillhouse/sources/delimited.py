@@ -6,68 +6,83 @@ keeps bad lines with nulls in them. So lines are read as text, and split and con
 
 import re
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.conversion import as_date, as_decimal, as_integer, as_text
-from tillhouse.operators.frames import spread, with_column_once
+from tillhouse.operators.frames import spread
 from tillhouse.operators.joins import lookup
 
 # Where a line was read: enough to work out its number without a pass over the files beforehand.
 POSITION_SCHEMA = "file_name string, block_start bigint, read_order bigint"
 
+_ANY_BUT_SEPARATOR = "<character>"
+
 
 @dataclass(frozen=True)
-class DelimitedField:
-    """A column. `convert` gives null for text that does not fit it."""
+class FieldType:
+    """`convert` gives null for text that does not fit. Text that matches `usual` is empty or sure to fit."""
 
-    name: str
     sql_type: str
-    convert: Callable[[Column], Column]
+    usual: str
+    convert: Callable[[Column], Column] = field(compare=False)
 
 
-def integers(*names: str) -> list[DelimitedField]:
-    return [DelimitedField(name, "bigint", as_integer) for name in names]
+INTEGER = FieldType("bigint", "[0-9]{0,18}+", as_integer)
+DATE = FieldType("date", "(?:[1-9][0-9]{3}-(?:0[1-9]|1[0-2])-(?:0[1-9]|1[0-9]|2[0-8]))?+", as_date)
 
 
-def decimals(sql_type: str, *names: str) -> list[DelimitedField]:
-    return [DelimitedField(name, sql_type, lambda text: as_decimal(text, sql_type)) for name in names]
+def decimal(precision: int, scale: int) -> FieldType:
+    """A number with at least one decimal place."""
+    sql_type = f"decimal({precision},{scale})"
+    usual = rf"(?:-?+[0-9]{{0,{precision - scale}}}+\.[0-9]{{1,{scale}}}+)?+"
+    return FieldType(sql_type, usual, partial(as_decimal, sql_type=sql_type))
 
 
-def dates(*names: str) -> list[DelimitedField]:
-    return [DelimitedField(name, "date", as_date) for name in names]
+def text(max_length: int) -> FieldType:
+    """Text of at most so many code points."""
+    return FieldType("string", f"{_ANY_BUT_SEPARATOR}{{0,{max_length}}}+", partial(as_text, max_length=max_length))
 
 
-def texts(max_length: int, *names: str) -> list[DelimitedField]:
-    return [DelimitedField(name, "string", lambda text: as_text(text, max_length)) for name in names]
+def columns(field_type: FieldType, names: str) -> list[tuple[str, FieldType]]:
+    """Consecutive fields of one type, from their names with white space between them."""
+    return [(name, field_type) for name in names.split()]
 
 
 @dataclass(frozen=True)
 class Layout:
-    """The fields of one set of files, in their order on a line."""
+    """The fields of one set of files, in their order on a line, and the character between them."""
 
     table: str
-    fields: tuple[DelimitedField, ...]
+    fields: tuple[tuple[str, FieldType], ...]
     separator: str = "|"
 
     @property
     def names(self) -> list[str]:
-        return [field.name for field in self.fields]
+        return [name for name, _ in self.fields]
 
     @property
     def schema(self) -> str:
-        return ", ".join(f"{field.name} {field.sql_type}" for field in self.fields)
+        return ", ".join(f"{name} {field_type.sql_type}" for name, field_type in self.fields)
+
+    @property
+    def usual_line(self) -> str:
+        """A pattern for lines that have all fields, each of them empty or in its usual form."""
+        separator = re.escape(self.separator)
+        in_order = separator.join(field_type.usual for _, field_type in self.fields)
+        return rf"\A{in_order}(?:{separator}|\z)".replace(_ANY_BUT_SEPARATOR, f"[^{separator}]")
 
 
 def read_lines(spark: SparkSession, folder: str, line_end: str = "\n") -> DataFrame:
     """Every line of the files in a folder, empty ones too, as `line_text` with its position."""
-    return spark.read.text(folder, lineSep=line_end).select(
+    return spark.read.text(folder, lineSep=line_end).selectExpr(
         "_metadata.file_name",
-        F.col("_metadata.file_block_start").alias("block_start"),
-        F.monotonically_increasing_id().alias("read_order"),
-        F.col("value").alias("line_text"),
+        "_metadata.file_block_start AS block_start",
+        "monotonically_increasing_id() AS read_order",
+        "value AS line_text",
     )
 
 
@@ -84,22 +99,39 @@ def with_line_numbers(lines: DataFrame, all_lines: DataFrame) -> DataFrame:
     block, so a large file is never put in order.
     """
     block = ["file_name", "block_start"]
-    up_to_block = Window.partitionBy("file_name").orderBy("block_start")
-    shifts = all_lines.groupBy(*block).agg((F.sum(F.count("*")).over(up_to_block) - F.max("read_order")).alias("shift"))
+    lines_so_far = F.sum(F.count("*")).over(Window.partitionBy("file_name").orderBy("block_start"))
+    shifts = all_lines.groupBy(*block).agg((lines_so_far - F.max("read_order")).alias("shift"))
     numbered = lookup(lines, shifts, block).withColumn("line_no", F.expr("read_order + shift"))
     return numbered.drop("block_start", "read_order", "shift")
 
 
-def _split(lines: DataFrame, separator: str, count: int) -> DataFrame:
-    """Add the first fields as `field_1`, `field_2`, ...; empty and missing ones are null."""
-    parts = F.split("line_text", re.escape(separator), count + 1)
-    fields = (f"nullif(get(parts, {place}), '') AS field_{place + 1}" for place in range(count))
-    return lines.withColumn("parts", parts).selectExpr("*", *fields)
+def _parts(separator: str, count: int) -> Column:
+    """The first `count` fields of `line_text`, and then the unsplit rest of the line."""
+    return F.split("line_text", re.escape(separator), count + 1)
 
 
 def preview(lines: DataFrame, *, separator: str = "|", fields: int = 5, rows: int = 5) -> DataFrame:
     """The first fields of a few lines, unconverted, for a look at files before loading them."""
-    return _split(lines.limit(rows), separator, fields).drop(*lines.columns, "parts")
+    split = lines.limit(rows).select(_parts(separator, fields).alias("parts"))
+    return split.selectExpr(*(f"nullif(get(parts, {place}), '') AS field_{place + 1}" for place in range(fields)))
+
+
+def _first_misfit(layout: Layout) -> Column:
+    """The number, from 1, of the leftmost field of `line_text` that does not fit; null if all do.
+
+    One pattern clears nearly every line. Only the rest are tried field by field, so a reader of a few
+    columns does not pay for converting the others.
+    """
+    places: dict[FieldType, list[int]] = {}
+    for place, (_, field_type) in enumerate(layout.fields):
+        places.setdefault(field_type, []).append(place)
+
+    def misfits(part: Column, place: Column) -> Column:
+        by_type = (F.when(place.isin(own), field_type.convert(part).isNull()) for field_type, own in places.items())
+        return (part != "") & F.coalesce(*by_type)
+
+    first = F.array_position(F.transform(_parts(layout.separator, len(layout.fields)), misfits), True)
+    return F.when(~F.col("line_text").rlike(layout.usual_line), F.nullifzero(first).cast("int"))
 
 
 def parse_lines(lines: DataFrame, layout: Layout) -> DataFrame:
@@ -108,20 +140,20 @@ def parse_lines(lines: DataFrame, layout: Layout) -> DataFrame:
     A line is rejected if it is empty or a field does not fit. Too few fields leave nulls, and surplus
     ones are ignored. Only rejected lines keep their `line_text`.
     """
-    places = list(enumerate(layout.fields, start=1))
-    typed = _split(lines, layout.separator, len(places)).withColumns(
-        {field.name: field.convert(F.col(f"field_{place}")) for place, field in places}
+    rejected = "(bad_place IS NOT NULL OR line_text = '')"
+    names = ", ".join(f"'{name}'" for name in layout.names)
+    conversions = (
+        f"try_cast(nullif(get(parts, {place}), '') AS {field_type.sql_type}) AS `{name}`"
+        for place, (name, field_type) in enumerate(layout.fields)
     )
-    misfits = " ".join(f"WHEN `{field.name}` IS NULL AND field_{place} IS NOT NULL THEN {place}" for place, field in places)
-    judged = with_column_once(typed, "bad_place", F.expr(f"CASE {misfits} END"))
-    rejected = F.expr("bad_place IS NOT NULL OR line_text = ''")
-    return judged.select(
+    split = lines.withColumn("bad_place", _first_misfit(layout))
+    return split.withColumn("parts", _parts(layout.separator, len(layout.fields))).selectExpr(
         *(name for name in lines.columns if name != "line_text"),
-        *layout.names,
-        F.when(rejected, F.col("line_text")).alias("line_text"),
-        F.try_element_at(F.lit(layout.names), F.col("bad_place")).alias("bad_column"),
-        F.try_element_at("parts", F.col("bad_place")).alias("bad_value"),
-        rejected.alias("rejected"),
+        *conversions,
+        f"if({rejected}, line_text, NULL) AS line_text",
+        f"try_element_at(array({names}), bad_place) AS bad_column",
+        "try_element_at(parts, bad_place) AS bad_value",
+        f"{rejected} AS rejected",
     )
 
 

@@ -1,20 +1,26 @@
 """The five document feeds of the web shop, and the typed fields that staging takes from each."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.documents import parse_document, text_at, typed
+from tillhouse.functions.documents import text_schema, typed
+from tillhouse.operators.screening import screen
 
 
 @dataclass(frozen=True)
 class Field:
-    """A staged column. `renames` is its dotted path in the document, if that is not its name."""
+    """A staged column.
+
+    `renames` is its dotted path in the document, if that is not its name. `is_long` marks free text of
+    up to many kilobytes, which the staging views offer but no later layer and no check reads.
+    """
 
     name: str
     sql_type: str = "string"
     renames: str | None = None
+    is_long: bool = False
 
     @property
     def path(self) -> str:
@@ -33,6 +39,13 @@ class Feed:
     def schema(self) -> str:
         return f"{self.key.name} {self.key.sql_type}, raw_data string, ingested_at timestamp_ntz"
 
+    @property
+    def columns(self) -> list[str]:
+        return [self.key.name, "raw_data", "ingested_at"]
+
+    def without_long_text(self) -> "Feed":
+        return replace(self, fields=tuple(field for field in self.fields if not field.is_long))
+
 
 PRODUCTS = Feed(
     "raw_products",
@@ -43,7 +56,7 @@ PRODUCTS = Feed(
         Field("category"),
         Field("price", "decimal(10,2)"),
         Field("stock_quantity", "bigint", renames="stock"),
-        Field("description"),
+        Field("description", is_long=True),
         Field("rating", "decimal(3,2)"),
     ),
 )
@@ -70,7 +83,7 @@ ORDERS = Feed(
         Field("customer_id", "bigint"),
         Field("product_id", "bigint"),
         Field("status"),
-        Field("shipping_address"),
+        Field("shipping_address", is_long=True),
         Field("order_date", "date"),
         Field("total_amount", "decimal(10,2)"),
     ),
@@ -112,11 +125,10 @@ def read_json_lines(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
 
     The id is taken from the document. The ingestion time is left null for landing to fill in.
     """
-    lines = spark.read.text(f"{folder}/{feed.table}.jsonl")
-    with_id = lines.withColumn("id_text", text_at(parse_document(F.col("value")), feed.key.path))
-    return with_id.select(
-        typed(F.col("id_text"), feed.key.sql_type).alias(feed.key.name),
-        F.col("value").alias("raw_data"),
+    lines = spark.read.text(f"{folder}/{feed.table}.jsonl").toDF("raw_data")
+    return screen(lines, text_schema([feed.key.path])).select(
+        typed(F.col(f"document.{feed.key.path}"), feed.key.sql_type).alias(feed.key.name),
+        "raw_data",
         F.lit(None).cast("timestamp_ntz").alias("ingested_at"),
     )
 

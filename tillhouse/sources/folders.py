@@ -1,5 +1,7 @@
 """Look at folders on whichever file system Spark is configured for."""
 
+from urllib.parse import unquote
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -14,3 +16,9 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The locations that match a pattern, in ascending order."""
     file_system, path = hadoop_path(spark, pattern)
     return sorted(status.getPath().toString() for status in file_system.globStatus(path) or [])
+
+
+def file_size(spark: SparkSession, uri: str) -> int:
+    """The bytes of a file that is named as `DataFrame.inputFiles` names it."""
+    file_system, path = hadoop_path(spark, unquote(uri))
+    return file_system.getFileStatus(path).getLen()

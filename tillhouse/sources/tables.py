@@ -9,7 +9,7 @@ removed. A table must have one writer at a time.
 import hashlib
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -61,11 +61,21 @@ class Table:
 
     def append(self, rows: DataFrame, run_id: str | None = None) -> None:
         """Add rows, creating the table if it is missing."""
-        self._write(rows, run_id, "append")
+        self._write(rows, "append", run_id)
 
     def replace(self, rows: DataFrame, run_id: str | None = None) -> None:
         """Swap in new contents. Readers see the old rows until all new ones are written."""
-        self._write(rows, run_id, "replace")
+        self._write(rows, "replace", run_id)
+
+    def follow(self, source: "Table", derive: Callable[[DataFrame], DataFrame]) -> None:
+        """Append what `derive` makes of the rows that an append-only table has gained since the last call.
+
+        The write takes the number of the newest write that it covers, which tells the next call where to begin.
+        """
+        covered = self._last_number()
+        gained = [write for write in source._selected() if write.number > covered]
+        if gained:
+            self._write(derive(source._rows(gained)), "append", number=gained[-1].number)
 
     def read(self) -> DataFrame:
         """The rows as they are now; later writes do not show in the returned DataFrame."""
@@ -80,9 +90,7 @@ class Table:
 
     def read_before(self, run_id: str) -> DataFrame:
         """The rows as a run found them when it wrote; none if it created the table."""
-        (own,) = self._selected(run_id)
-        earlier = _live([write for write in self._writes() if write.number < own.number])
-        return self._rows(earlier) if earlier else self._rows([own]).where("false")
+        return self._before(run_id, self._rows)
 
     def superseded_folders(self) -> list[str]:
         """Folders that new readers no longer need, for the operator's retention policy to act on."""
@@ -97,16 +105,25 @@ class Table:
             writes.append(Write(int(number), kind == "replace", folder))
         return writes
 
+    def _before(self, run_id: str, read: Callable[[Sequence[Write]], DataFrame]) -> DataFrame:
+        (own,) = self._selected(run_id)
+        earlier = _live([write for write in self._writes() if write.number < own.number])
+        return read(earlier) if earlier else read([own]).where("false")
+
+    def _last_number(self) -> int:
+        return max((write.number for write in self._writes()), default=0)
+
     def _selected(self, run_id: str | None = None) -> list[Write]:
         writes = _live(self._writes(run_id))
         if not writes:
-            raise FileNotFoundError(f"{self.folder} holds no finished write" + (f" of run {run_id!r}." if run_id else "."))
+            of_run = f" of run {run_id!r}" if run_id else ""
+            raise FileNotFoundError(f"{self.folder} holds no finished write{of_run}.")
         return writes
 
-    def _write(self, rows: DataFrame, run_id: str | None, kind: str) -> None:
+    def _write(self, rows: DataFrame, kind: str, run_id: str | None = None, number: int | None = None) -> None:
         if run_id and self.has_run(run_id):
             return
-        number = max((write.number for write in self._writes()), default=0) + 1
+        number = number or self._last_number() + 1
         name = f"{number:09d}-{kind}-{_run_tag(run_id) if run_id else 'unnamed'}-{uuid.uuid4().hex[:8]}"
         self._writer(rows, number).parquet(f"{self.folder}/{name}")
 
@@ -150,20 +167,38 @@ class KeyedTable(Table):
     """A table with one row per key, for merges. Key columns may be null.
 
     A merge writes only the rows that change; reading lays them over the last full copy. After
-    `compact_after` merges a new full copy is written, which keeps reading cheap.
+    `compact_after` merges a new full copy is written, which keeps reading cheap. Of a key's rows the
+    one written last counts or, with `newest_by`, the one that is greatest in that column.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, keys: Sequence[str], compact_after: int = 32) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        keys: Sequence[str],
+        *,
+        newest_by: str | None = None,
+        compact_after: int = 32,
+    ) -> None:
         super().__init__(spark, folder)
         self.keys = list(keys)
+        self.newest_by = newest_by
         self.compact_after = compact_after
 
     def upsert(self, rows: DataFrame, run_id: str | None = None) -> None:
-        """Insert or replace rows by key, and drop the keys of rows whose column `_deleted` is true."""
+        """Insert or replace rows, which are unique in the key. A true `_deleted` drops the key instead."""
         self.append(rows, run_id)
         if len(self._selected()) > self.compact_after:
             self.replace(self.read().hint("rebalance"))
 
+    def rows_with(self, wanted: DataFrame, *, before_run: str | None = None) -> DataFrame:
+        """The rows that match one of `wanted`, which holds distinct values of some or all key columns.
+
+        The table is scanned once, and not shuffled unless `wanted` is too large to broadcast.
+        """
+        written = self._before(before_run, super()._rows) if before_run else super()._rows(self._selected())
+        return _visible(self._newest(lookup(written, wanted, wanted.columns, match_nulls=True, how="left_semi")))
+
     def _writer(self, rows: DataFrame, number: int) -> DataFrameWriter:
         if "_deleted" not in rows.columns:
             rows = rows.withColumn("_deleted", F.lit(False))
@@ -172,10 +207,20 @@ class KeyedTable(Table):
     def _rows(self, writes: Sequence[Write]) -> DataFrame:
         first, *later = writes
         rows = super()._rows([first])
-        if later:
-            changes = super()._rows(later)
-            if len(later) > 1:
-                changes = latest_per_key(changes, self.keys, ["_write"])
-            untouched = lookup(rows, super()._rows(later).select(*self.keys), self.keys, match_nulls=True, how="left_anti")
-            rows = union_all([untouched, changes])
-        return rows.where("NOT _deleted").drop("_write", "_deleted")
+        return _visible(self._overlaid(rows, super()._rows(later)) if later else rows)
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        return latest_per_key(rows, self.keys, [self.newest_by or "_write"])
+
+    def _overlaid(self, full_copy: DataFrame, changes: DataFrame) -> DataFrame:
+        """Only the changed keys are sorted; the rest of the full copy just passes an anti join."""
+
+        def of_full_copy(how: str) -> DataFrame:
+            return lookup(full_copy, changes.select(*self.keys), self.keys, match_nulls=True, how=how)
+
+        rivals = union_all([changes, of_full_copy("left_semi")]) if self.newest_by else changes
+        return union_all([of_full_copy("left_anti"), self._newest(rivals)])
+
+
+def _visible(keyed_rows: DataFrame) -> DataFrame:
+    return keyed_rows.where("NOT _deleted").drop("_write", "_deleted")

@@ -29,8 +29,8 @@ class Warehouse:
     def table(self, layer: str, name: str) -> Table:
         return self._shared(Table(self.spark, self.folder(layer, name)))
 
-    def keyed_table(self, layer: str, name: str, keys: Sequence[str]) -> KeyedTable:
-        return self._shared(KeyedTable(self.spark, self.folder(layer, name), keys))
+    def keyed_table(self, layer: str, name: str, keys: Sequence[str], newest_by: str | None = None) -> KeyedTable:
+        return self._shared(KeyedTable(self.spark, self.folder(layer, name), keys, newest_by=newest_by))
 
     def screened_table(self, layer: str, name: str, schema: StructType | str) -> ScreenedTable:
         return self._shared(ScreenedTable(self.spark, self.folder(layer, name), schema))

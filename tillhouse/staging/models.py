@@ -1,48 +1,19 @@
-"""From raw rows to typed rows. The functions work on batches and on streams alike."""
+"""From raw rows to typed rows."""
 
-from collections.abc import Callable
-from datetime import date
-from threading import Lock
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.documents import is_object, parse_document, text_at, typed
-from tillhouse.functions.load_times import load_time
-from tillhouse.operators.frames import spread, with_column_once
+from tillhouse.functions.documents import text_schema, typed
 from tillhouse.operators.latest import latest_per_key
-from tillhouse.operators.scratch import materialize
-from tillhouse.sources.feeds import CUSTOMERS, FEEDS, ORDERS, PRODUCTS, RETURNS, Feed, read_feed
-from tillhouse.sources.warehouse import Warehouse, publish_view
-
-STAGING_VIEWS = {
-    "stg_products": PRODUCTS,
-    "stg_customers": CUSTOMERS,
-    "stg_orders": ORDERS,
-    "stg_returns": RETURNS,
-}
-
-# Free text of up to many kilobytes that no later layer and no check reads.
-_LONG_TEXT = {ORDERS: ("shipping_address",), PRODUCTS: ("description",)}
-
-
-def screen(raw: DataFrame) -> DataFrame:
-    """Add the parsed `document`, and `rejected` for rows whose text is not a JSON object."""
-    text = F.col("raw_data")
-    parsed = with_column_once(raw, "document", parse_document(text))
-    return parsed.withColumn("rejected", ~is_object(text, F.col("document")))
-
-
-def documents(raw: DataFrame) -> DataFrame:
-    """The raw rows that hold a JSON object, with the parsed `document` in place of the text."""
-    return screen(raw).where("NOT rejected").drop("raw_data", "rejected")
+from tillhouse.operators.screening import documents
+from tillhouse.sources.feeds import Feed
 
 
 def field_texts(raw: DataFrame, feed: Feed) -> DataFrame:
     """Every version of every entity, with the feed's fields still as text."""
-    document = F.col("document")
-    texts = (text_at(document, field.path).alias(field.name) for field in feed.fields)
-    return documents(raw).select(feed.key.name, *texts, "ingested_at")
+    texts = (f"document.{field.path} AS {field.name}" for field in feed.fields)
+    parsed = documents(raw, text_schema(field.path for field in feed.fields))
+    return parsed.selectExpr(feed.key.name, *texts, "ingested_at")
 
 
 def versions(raw: DataFrame, feed: Feed) -> DataFrame:
@@ -53,67 +24,6 @@ def versions(raw: DataFrame, feed: Feed) -> DataFrame:
     return field_texts(raw, feed).withColumns(conversions)
 
 
-def latest_versions(raw: DataFrame, feed: Feed) -> DataFrame:
-    """One typed row per id, from its most recently ingested JSON object."""
-    return latest_per_key(versions(raw, feed), [feed.key.name], ["ingested_at"])
-
-
-def without_long_text(rows: DataFrame, feed: Feed) -> DataFrame:
-    """Drop the free-text columns that would otherwise dominate a working copy."""
-    return rows.drop(*_LONG_TEXT.get(feed, ()))
-
-
-class Staging:
-    """The staged forms of one set of raw tables."""
-
-    def __init__(self, spark: SparkSession, read_raw: Callable[[Feed], DataFrame]) -> None:
-        self.spark = spark
-        self.raw = read_raw
-        self._copies: dict[Feed, DataFrame] = {}
-        self._copy_locks = {feed: Lock() for feed in FEEDS}
-
-    @classmethod
-    def over_folder(cls, spark: SparkSession, folder: str) -> "Staging":
-        """Stage the raw tables that lie in a folder as `<table>.parquet`."""
-        return cls(spark, lambda feed: spread(read_feed(spark, folder, feed)))
-
-    @classmethod
-    def over_warehouse(cls, warehouse: Warehouse) -> "Staging":
-        """Stage the raw tables that ingestion has landed in a warehouse."""
-        return cls(warehouse.spark, lambda feed: spread(warehouse.raw_table(feed).read()))
-
-    def between_loads(self, after: date | None = None, through: date | None = None) -> "Staging":
-        """Only the rows that the load of `through` sees and the load of `after` did not.
-
-        The bounds reach the Parquet scan, so files outside them are skipped unparsed.
-        """
-        in_range = F.lit(True)
-        if after:
-            in_range &= F.col("ingested_at") > load_time(after)
-        if through:
-            in_range &= F.col("ingested_at") <= load_time(through)
-        return Staging(self.spark, lambda feed: self.raw(feed).where(in_range))
-
-    def versions(self, feed: Feed) -> DataFrame:
-        return versions(self.raw(feed), feed)
-
-    def latest(self, feed: Feed) -> DataFrame:
-        return latest_versions(self.raw(feed), feed)
-
-    def ids(self, feed: Feed) -> DataFrame:
-        """The staged ids alone, which takes no sort."""
-        return documents(self.raw(feed)).select(feed.key.name).distinct()
-
-    def working_copy(self, feed: Feed) -> DataFrame:
-        """`latest` without long text, written once, for steps that read it several times."""
-        with self._copy_locks[feed]:
-            if feed not in self._copies:
-                self._copies[feed] = materialize(without_long_text(self.latest(feed), feed))
-            return self._copies[feed]
-
-    def view(self, name: str) -> DataFrame:
-        return self.latest(STAGING_VIEWS[name])
-
-    def publish(self, name: str) -> DataFrame:
-        """Offer one of the staging views to the session's SQL, and return it."""
-        return publish_view("staging", name, self.view(name))
+def latest(all_versions: DataFrame, feed: Feed) -> DataFrame:
+    """The most recently ingested version of each id."""
+    return latest_per_key(all_versions, [feed.key.name], ["ingested_at"])

@@ -2,29 +2,31 @@
 
 from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.documents import body, typed
+from tillhouse.functions.documents import typed
 from tillhouse.operators.frames import union_all
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.scratch import materialize
-from tillhouse.sources.feeds import FEEDS, Feed
-from tillhouse.staging.models import Staging, documents, field_texts
+from tillhouse.operators.screening import documents
+from tillhouse.sources.feeds import FEEDS, Feed, Field
+from tillhouse.staging.layer import Staging
+from tillhouse.staging.models import field_texts
 
 
 def key_census(staging: Staging) -> DataFrame:
     """Per feed and top-level key: how often and when it occurs, and whether it has a twin by case."""
-    members = F.explode(body(F.col("document")).cast("map<string, variant>")).alias("doc_key", "value")
-    occurrences = union_all(
-        documents(staging.raw(feed)).select(F.lit(feed.table).alias("table_name"), "ingested_at", members)
-        for feed in FEEDS
+    raw = union_all(
+        staging.raw(feed).select(F.lit(feed.table).alias("table_name"), "raw_data", "ingested_at") for feed in FEEDS
     )
     census = materialize(
-        occurrences.groupBy("table_name", "doc_key")
+        documents(raw, "map<string, string>")
+        .withColumn("doc_key", F.explode(F.array_distinct(F.map_keys("document"))))
+        .groupBy("table_name", "doc_key")
         .agg(
             F.count("*").alias("document_count"),
-            F.count_if(F.is_variant_null("value")).alias("null_values"),
+            F.expr("count_if(document[doc_key] IS NULL) AS null_values"),
             F.min("ingested_at").alias("first_seen"),
             F.max("ingested_at").alias("last_seen"),
         )
@@ -37,18 +39,17 @@ def key_census(staging: Staging) -> DataFrame:
 
 def conversion_outcomes(raw: DataFrame, feed: Feed) -> DataFrame:
     """Per number or date field of a feed, over all versions: absent, converted and failed values."""
-    outcomes = []
-    for field in feed.fields:
-        if field.sql_type != "string":
-            present = F.count(field.name)
-            converted = F.count(typed(F.col(field.name), field.sql_type))
-            outcomes.append(
-                F.struct(
-                    F.lit(feed.table).alias("table_name"),
-                    F.lit(field.path).alias("doc_key"),
-                    (F.count("*") - present).alias("absent"),
-                    converted.alias("converted"),
-                    (present - converted).alias("failed"),
-                )
-            )
-    return field_texts(raw, feed).agg(F.array(*outcomes).alias("fields")).select(F.inline("fields"))
+
+    def outcome(field: Field) -> Column:
+        present = F.count(field.name)
+        converted = F.count(typed(F.col(field.name), field.sql_type))
+        return F.struct(
+            F.lit(feed.table).alias("table_name"),
+            F.lit(field.path).alias("doc_key"),
+            (F.count("*") - present).alias("absent"),
+            converted.alias("converted"),
+            (present - converted).alias("failed"),
+        )
+
+    outcomes = F.array(*(outcome(field) for field in feed.fields if field.sql_type != "string"))
+    return field_texts(raw, feed.without_long_text()).agg(outcomes.alias("fields")).select(F.inline("fields"))

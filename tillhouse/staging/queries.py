@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators.frames import union_all
 from tillhouse.sources.feeds import INVENTORY, ORDERS, PRODUCTS, RETURNS
-from tillhouse.staging.models import Staging
+from tillhouse.staging.layer import Staging
 from tillhouse.staging.profiling import conversion_outcomes, key_census
 
 

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.operators.frames import union_all
-from tillhouse.operators.scratch import scratch_scope
+from tillhouse.operators.scratch import materialize, scratch_scope
 from tillhouse.sources.feeds import Feed, stream_feed
-from tillhouse.sources.tables import KeyedTable, Table
+from tillhouse.sources.tables import KeyedTable
 from tillhouse.sources.warehouse import Warehouse
+from tillhouse.staging.models import latest, versions
 
 LAYER = "live"
 
@@ -19,29 +20,25 @@ LAYER = "live"
 class StreamJob(ABC):
     """Keeps the table `name` of the live layer up to date from streams of the raw `feeds`.
 
+    No row is ever too late, so no watermark could bound Spark's state store. What a job has to remember
+    lies in tables instead: executors hold nothing between batches, and the cluster can change in size.
+
     Each batch writes under its own run id. When Spark replays a batch after a stop, the tables that
-    already have it skip the write, so no row is lost or doubled. No watermark is set, because no row
-    is ever too late; state therefore grows with the number of ids and belongs in RocksDB.
+    already have it skip the write, so no row is lost or doubled.
     """
 
     name: ClassVar[str]
     feeds: ClassVar[tuple[Feed, ...]]
     keys: ClassVar[tuple[str, ...]]
+    newest_by: ClassVar[str | None] = None
 
     def __init__(self, warehouse: Warehouse) -> None:
         self.warehouse = warehouse
-
-    @property
-    def table(self) -> Table:
-        return self.warehouse.keyed_table(LAYER, self.name, self.keys)
-
-    @abstractmethod
-    def changes(self, *raw: DataFrame) -> DataFrame:
-        """From one stream of raw rows per feed to the stream that `store` receives in batches."""
+        self.table = warehouse.keyed_table(LAYER, self.name, self.keys, self.newest_by)
 
     @abstractmethod
-    def store(self, batch: DataFrame, run_id: str) -> None:
-        """Apply a batch, reading it exactly once and writing `table` last."""
+    def store(self, run_id: str, *raw: DataFrame) -> None:
+        """Apply a batch, given as the raw rows of each feed. `table` must be written last."""
 
     def read(self) -> DataFrame:
         """The table as of the last finished batch."""
@@ -49,11 +46,11 @@ class StreamJob(ABC):
 
     def start(self, *raw: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume. Runs a batch `every` so often ("1 minute"), or else until it has caught up."""
+        tagged = (rows.withColumn("feed", F.lit(feed.table)) for feed, rows in zip(self.feeds, raw, strict=True))
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
-            self.changes(*raw)
-            .writeStream.outputMode("update")
-            .option("checkpointLocation", self.warehouse.folder("checkpoints", self.name))
+            union_all(tagged)
+            .writeStream.option("checkpointLocation", self.warehouse.folder("checkpoints", self.name))
             .trigger(**trigger)
             .foreachBatch(self._on_batch)
             .start()
@@ -61,49 +58,31 @@ class StreamJob(ABC):
 
     def follow(self, inbox: str, *, every: str | None = None, files_per_batch: int | None = None) -> StreamingQuery:
         """`start` on the files that are delivered to `<inbox>/<feed>`."""
-        streams = (stream_feed(self.warehouse.spark, inbox, feed, files_per_batch=files_per_batch) for feed in self.feeds)
+        spark = self.warehouse.spark
+        streams = (stream_feed(spark, inbox, feed, files_per_batch=files_per_batch) for feed in self.feeds)
         return self.start(*streams, every=every)
 
-    def side_table(self, name: str, key: str) -> KeyedTable:
-        """A table of the job's own, from which it looks up what earlier batches brought."""
-        return self.warehouse.keyed_table(LAYER, f"{self.name}_{name}", [key])
+    def remember(self, feed: Feed, raw: DataFrame, run_id: str) -> KeyedTable:
+        """Merge a batch into the job's own table of the feed's latest versions, and return that table."""
+        seen = self.warehouse.keyed_table(LAYER, f"{self.name}_{feed.table}", [feed.key.name], "ingested_at")
+        seen.upsert(latest(versions(raw, feed.without_long_text()), feed), run_id)
+        return seen
 
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
         run_id = f"{self.name} batch {batch_id}"
         if self.table.has_run(run_id):
-            drain(batch)
             return
+        raw = (batch.where(F.col("feed") == feed.table).select(*feed.columns) for feed in self.feeds)
         with scratch_scope(self.warehouse.spark):
-            self.store(batch, run_id)
-
-
-def drain(batch: DataFrame) -> None:
-    """Run a replayed batch without storing it. Spark advances its state only if the rows are read."""
-    batch.write.format("noop").mode("append").save()
-
-
-def upsert_batch(table: KeyedTable, batch: DataFrame, run_id: str) -> DataFrame:
-    """Upsert a batch into a side table, unless it is there already, and return it as stored."""
-    if table.has_run(run_id):
-        drain(batch)
-    else:
-        table.upsert(batch, run_id)
-    return table.written_by(run_id)
-
-
-def latest_updates(versions: DataFrame, *keys: str) -> DataFrame:
-    """For each key that a batch touches, its latest version so far, whatever order versions come in.
-
-    As an aggregation it is reduced before the shuffle, and its state is one row per key.
-    """
-    values = F.struct(*(name for name in versions.columns if name not in keys))
-    return versions.groupBy(*keys).agg(F.max_by(values, "ingested_at").alias("latest")).select(*keys, "latest.*")
+            self.store(run_id, *raw)
 
 
 def added_to(totals: KeyedTable, amounts: DataFrame) -> DataFrame:
     """The new totals of the keys that `amounts` touches. All columns but the keys are summed."""
-    rows = amounts.withColumn("_touched", F.lit(True))
-    if totals.exists():
-        rows = union_all([rows, totals.read().select(*amounts.columns)])
-    sums = (F.sum(field.name).cast(field.dataType).alias(field.name) for field in amounts.schema if field.name not in totals.keys)
-    return rows.groupBy(*totals.keys).agg(F.max("_touched").alias("_touched"), *sums).where("_touched").drop("_touched")
+    summed = [field for field in amounts.schema if field.name not in totals.keys]
+    sums = [F.sum(field.name).cast(field.dataType).alias(field.name) for field in summed]
+    changes = amounts.groupBy(*totals.keys).agg(*sums)
+    if not totals.exists():
+        return changes
+    changes = materialize(changes)
+    return union_all([changes, totals.rows_with(changes.select(*totals.keys))]).groupBy(*totals.keys).agg(*sums)

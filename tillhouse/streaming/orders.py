@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.measures import money_or_zero
+from tillhouse.functions.measures import flag, money_or_zero
 from tillhouse.operators.frames import union_all
+from tillhouse.operators.scratch import materialize
+from tillhouse.operators.screening import documents
 from tillhouse.plans.ingest import land
 from tillhouse.sources.feeds import ORDERS
-from tillhouse.sources.tables import Table
-from tillhouse.staging.models import documents, versions
-from tillhouse.streaming.job import LAYER, StreamJob, added_to, latest_updates, upsert_batch
+from tillhouse.staging.models import latest, versions
+from tillhouse.streaming.job import StreamJob, added_to
 from tillhouse.vault.models import HUB_ORDER
 from tillhouse.vocabulary import ORDER_STATUSES, PLAUSIBLE_AMOUNTS
 
@@ -21,13 +22,10 @@ class OrderLanding(StreamJob):
     feeds = (ORDERS,)
     keys = ("ingest_date",)
 
-    def changes(self, orders: DataFrame) -> DataFrame:
-        return orders
-
-    def store(self, batch: DataFrame, run_id: str) -> None:
-        land(self.warehouse, ORDERS, batch, run_id)
+    def store(self, run_id: str, orders: DataFrame) -> None:
+        land(self.warehouse, ORDERS, orders, run_id)
         raw = self.warehouse.raw_table(ORDERS)
-        landed = versions(raw.written_by(run_id), ORDERS).withColumn("landed", F.lit(True))
+        landed = versions(raw.written_by(run_id), ORDERS.without_long_text()).withColumn("landed", F.lit(True))
         rejected = raw.side(rejected=True, run_id=run_id).select("ingested_at", F.lit(False).alias("landed"))
 
         day = F.col("ingested_at").cast("date")
@@ -40,10 +38,8 @@ class OrderLanding(StreamJob):
             "backdated_rows": F.col("order_date") < day,
             "fresh_rows": F.col("order_date") >= day,
         }
-        figures = (
-            union_all([landed, rejected])
-            .groupBy(day.alias("ingest_date"))
-            .agg(*(F.count_if(condition).alias(name) for name, condition in counted.items()))
+        figures = union_all([landed, rejected]).select(
+            day.alias("ingest_date"), *(flag(holds).cast("bigint").alias(name) for name, holds in counted.items())
         )
         self.table.upsert(added_to(self.table, figures), run_id)
 
@@ -57,12 +53,10 @@ class OrderStaging(StreamJob):
     name = "stg_orders"
     feeds = (ORDERS,)
     keys = ("order_id",)
+    newest_by = "ingested_at"
 
-    def changes(self, orders: DataFrame) -> DataFrame:
-        return latest_updates(versions(orders, ORDERS), "order_id")
-
-    def store(self, batch: DataFrame, run_id: str) -> None:
-        self.table.upsert(batch, run_id)
+    def store(self, run_id: str, orders: DataFrame) -> None:
+        self.table.upsert(latest(versions(orders, ORDERS), ORDERS), run_id)
 
 
 class OrderHub(StreamJob):
@@ -70,22 +64,15 @@ class OrderHub(StreamJob):
 
     name = "hub_order"
     feeds = (ORDERS,)
-    keys = ("order_hk",)
-
-    @property
-    def table(self) -> Table:
-        return self.warehouse.table(LAYER, self.name)
+    keys = ("order_bk",)
 
-    def changes(self, orders: DataFrame) -> DataFrame:
-        # In a stream this is the time of the batch, and the same again when the batch is replayed.
-        stamped = documents(orders).withColumn("batch_time", F.current_timestamp())
-        seen = stamped.groupBy("order_id").agg(
-            F.min("ingested_at").alias("load_date"), (F.min("batch_time") == F.max("batch_time")).alias("is_new")
-        )
-        return HUB_ORDER.register(seen.where("is_new"))
-
-    def store(self, batch: DataFrame, run_id: str) -> None:
-        self.table.append(batch, run_id)
+    def store(self, run_id: str, orders: DataFrame) -> None:
+        rows = HUB_ORDER.register(documents(orders).groupBy("order_id").agg(F.min("ingested_at").alias("load_date")))
+        if self.table.exists():
+            seen = materialize(rows)
+            stored = self.table.rows_with(seen.select("order_bk"))
+            rows = seen.join(stored, "order_bk", "left_anti").select(*seen.columns)
+        self.table.upsert(rows, run_id)
 
 
 class DailyRevenue(StreamJob):
@@ -95,15 +82,12 @@ class DailyRevenue(StreamJob):
     feeds = (ORDERS,)
     keys = ("order_date", "status")
 
-    def changes(self, orders: DataFrame) -> DataFrame:
-        narrow = versions(orders, ORDERS).select("order_id", *self.keys, "total_amount", "ingested_at")
-        return latest_updates(narrow, "order_id")
-
-    def store(self, batch: DataFrame, run_id: str) -> None:
-        counted = self.side_table("orders", "order_id")
-        current = upsert_batch(counted, batch, run_id)
-        replaced = counted.read_before(run_id).join(current, "order_id", "left_semi")
-        totals = added_to(self.table, union_all([self._shares(current, 1), self._shares(replaced, -1)]))
+    def store(self, run_id: str, orders: DataFrame) -> None:
+        counted = self.remember(ORDERS, orders, run_id)
+        arrived = counted.written_by(run_id)
+        before = counted.rows_with(arrived.select("order_id"), before_run=run_id)
+        now = latest(union_all([before, arrived]), ORDERS)
+        totals = added_to(self.table, union_all([self._shares(now, 1), self._shares(before, -1)]))
         self.table.upsert(totals.withColumn("_deleted", F.col("order_count") == 0), run_id)
 
     def _shares(self, orders: DataFrame, sign: int) -> DataFrame:

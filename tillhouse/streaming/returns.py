@@ -3,18 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.concurrency import for_each
-from tillhouse.operators.frames import union_all
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.concurrency import together
+from tillhouse.operators.joins import lookup, with_presence
 from tillhouse.operators.scratch import materialize
-from tillhouse.sources.feeds import ORDERS, RETURNS, Feed
-from tillhouse.sources.tables import KeyedTable
-from tillhouse.staging.models import versions
-from tillhouse.streaming.job import StreamJob, latest_updates
+from tillhouse.sources.feeds import ORDERS, RETURNS
+from tillhouse.streaming.job import StreamJob
 
 _ORDER_COLUMNS = ("customer_id", "product_id", "order_date", "total_amount")
 _RETURN_COLUMNS = ("return_date", "return_reason", "refund_amount")
-_KEPT = {ORDERS: ("order_id", *_ORDER_COLUMNS), RETURNS: ("return_id", "order_id", *_RETURN_COLUMNS)}
 
 
 class ReturnedOrders(StreamJob):
@@ -28,33 +24,25 @@ class ReturnedOrders(StreamJob):
     feeds = (ORDERS, RETURNS)
     keys = ("return_id",)
 
-    def changes(self, *raw: DataFrame) -> DataFrame:
-        tagged = union_all(
-            versions(rows, feed).selectExpr(f"'{feed.table}' AS feed", f"{feed.key.name} AS id", *_KEPT[feed], "ingested_at")
-            for feed, rows in zip(self.feeds, raw, strict=True)
+    def store(self, run_id: str, raw_orders: DataFrame, raw_returns: DataFrame) -> None:
+        orders, returns = together(
+            self.warehouse.spark,
+            lambda: self.remember(ORDERS, raw_orders, run_id),
+            lambda: self.remember(RETURNS, raw_returns, run_id),
         )
-        return latest_updates(tagged, "feed", "id")
-
-    def store(self, batch: DataFrame, run_id: str) -> None:
-        both = materialize(batch, self.warehouse.spark)
-
-        def updated_side(feed: Feed) -> KeyedTable:
-            side = self.side_table(feed.table, feed.key.name)
-            side.upsert(both.where(F.col("feed") == feed.table).select(*_KEPT[feed]), run_id)
-            return side
-
-        orders, returns = for_each(self.warehouse.spark, self.feeds, updated_side).values()
-        of_changed_orders = lookup(returns.read(), orders.written_by(run_id), ["order_id"], how="left_semi")
-        affected = union_all([returns.written_by(run_id), of_changed_orders]).distinct()
-        matched = lookup(affected, orders.read().withColumn("found", F.lit(True)), ["order_id"])
-        self.table.upsert(
-            matched.select(
-                "return_id",
-                "order_id",
-                *_ORDER_COLUMNS,
-                *_RETURN_COLUMNS,
-                F.datediff("return_date", "order_date").alias("days_to_return"),
-                F.isnull("found").alias("_deleted"),
-            ),
-            run_id,
+        marked = with_presence(returns.read(), returns.written_by(run_id), "return_id", "was_sent")
+        marked = with_presence(marked, orders.written_by(run_id), "order_id", "order_was_sent")
+        affected = materialize(
+            marked.where("was_sent OR order_was_sent").select("return_id", "order_id", *_RETURN_COLUMNS)
         )
+
+        their_orders = orders.rows_with(affected.select("order_id").distinct())
+        matched = lookup(affected, their_orders, ["order_id"]).select(
+            "return_id",
+            "order_id",
+            *_ORDER_COLUMNS,
+            *_RETURN_COLUMNS,
+            F.datediff("return_date", "order_date").alias("days_to_return"),
+            F.isnull("ingested_at").alias("_deleted"),
+        )
+        self.table.upsert(matched, run_id)

@@ -9,8 +9,7 @@ from tillhouse.operators.joins import lookup
 from tillhouse.operators.latest import latest_per_key
 from tillhouse.operators.scratch import materialize
 from tillhouse.sources.feeds import INVENTORY
-from tillhouse.staging.models import versions
-from tillhouse.streaming.job import StreamJob, latest_updates, upsert_batch
+from tillhouse.streaming.job import StreamJob
 
 
 class WarehouseStock(StreamJob):
@@ -24,13 +23,10 @@ class WarehouseStock(StreamJob):
     feeds = (INVENTORY,)
     keys = ("product_id", "warehouse_location")
 
-    def changes(self, counts: DataFrame) -> DataFrame:
-        return latest_updates(versions(counts, INVENTORY), "snapshot_id")
-
-    def store(self, batch: DataFrame, run_id: str) -> None:
+    def store(self, run_id: str, raw_counts: DataFrame) -> None:
         shelf = list(self.keys)
-        counts = self.side_table("counts", "snapshot_id")
-        changed = upsert_batch(counts, batch, run_id)
+        counts = self.remember(INVENTORY, raw_counts, run_id)
+        changed = counts.written_by(run_id)
         touched = [changed.select(*shelf).dropna()]
         if self.table.exists():
             touched.append(self.table.read().join(changed, "snapshot_id", "left_semi").select(*shelf))

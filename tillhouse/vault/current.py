@@ -13,11 +13,13 @@ from tillhouse.operators.joins import lookup
 from tillhouse.operators.merging import changed_rows, merge, merge_outcome
 from tillhouse.operators.scratch import materialize
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.staging.models import Staging
+from tillhouse.staging.layer import Staging
 from tillhouse.vault.models import Satellite
 
 
-def merge_current_details(warehouse: Warehouse, satellite: Satellite, staged: DataFrame, load_day: date, run_id: str) -> DataFrame:
+def merge_current_details(
+    warehouse: Warehouse, satellite: Satellite, staged: DataFrame, load_day: date, run_id: str
+) -> DataFrame:
     """Merge staged rows into `<satellite>_current` on the hash key, and return that table.
 
     A stored row is replaced, whole, only if its hash differs. `staged` need hold only the entities

@@ -1,7 +1,7 @@
 """Load the history tables of a warehouse, and read them back."""
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, Window
@@ -12,14 +12,15 @@ from tillhouse.operators.concurrency import for_each
 from tillhouse.operators.frames import union_all
 from tillhouse.operators.latest import latest_per_key
 from tillhouse.operators.scratch import materialize, scratch_scope
-from tillhouse.sources.feeds import Feed
 from tillhouse.sources.tables import Table
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.staging.models import Staging, without_long_text
+from tillhouse.staging.layer import Staging
 from tillhouse.vault.models import HISTORY_MODELS, HistoryModel, Hub, Link, Satellite, Snapshot
 
 log = logging.getLogger(__name__)
 
+LOOKBACK_DAYS = 3
+
 # Tables of one wave are independent of each other; each wave refers to the keys of those before it.
 _WAVES = (Hub, Link | Satellite, Snapshot)
 
@@ -28,13 +29,14 @@ class Vault:
     """The hubs, link, satellites and customer snapshot of a warehouse.
 
     Each table's own newest row says where its next load begins, so there is no bookkeeping to get out
-    of step. A load parses only the documents since then, plus those of the `lookback_days` before:
-    rows that landed after their own load had run are thus taken up by the next one.
+    of step. A load reads only the documents since then, plus those of the `lookback_days` before: rows
+    that landed after their own load had run are thus taken up by the next one. After landing rows that
+    are older still, pass None to compare all documents with the tables.
     """
 
-    def __init__(self, warehouse: Warehouse, lookback_days: int = 3) -> None:
+    def __init__(self, warehouse: Warehouse, lookback_days: int | None = LOOKBACK_DAYS) -> None:
         self.warehouse = warehouse
-        self.lookback = timedelta(days=lookback_days)
+        self.lookback_days = lookback_days
 
     def table(self, model: HistoryModel) -> Table:
         return self.warehouse.table(model.layer, model.name)
@@ -60,20 +62,13 @@ class Vault:
 
         Tables that this run has finished are skipped, so a stopped run is simply started again.
         """
-        spark = self.warehouse.spark
         unfinished = [model for model in models if not self.table(model).has_run(run_id)]
-        due = {
-            model: last_load
-            for model, last_load in for_each(spark, unfinished, self._last_load).items()
-            if not (through and last_load and last_load >= through)
-        }
-        with scratch_scope(spark):
-            arrivals = for_each(spark, {model.feed for model in due}, lambda feed: self._arrivals(staging, feed, due, through))
+        with scratch_scope(self.warehouse.spark):
             for wave in _WAVES:
                 for_each(
-                    spark,
-                    (model for model in due if isinstance(model, wave)),
-                    lambda model: self._append(model, arrivals[model.feed], due[model], through, run_id),
+                    self.warehouse.spark,
+                    (model for model in unfinished if isinstance(model, wave)),
+                    lambda model: self._load_table(model, staging, through, run_id),
                 )
 
     def report(self, run_id: str, models: Sequence[HistoryModel] = HISTORY_MODELS) -> DataFrame:
@@ -84,7 +79,10 @@ class Vault:
 
     def _effect(self, model: HistoryModel, run_id: str) -> DataFrame:
         table = self.table(model)
-        old, new = table.read_before(run_id), table.written_by(run_id)
+        if table.has_run(run_id):
+            old, new = table.read_before(run_id), table.written_by(run_id)
+        else:
+            old, new = table.read(), table.read().where("false")
         rows = union_all([old.withColumn("is_new", F.lit(False)), new.withColumn("is_new", F.lit(True))])
         next_is_new = F.lit(False)
         if model.versioned_by:
@@ -96,24 +94,18 @@ class Vault:
             "count_if(next_is_new AND NOT is_new) AS rows_closed",
         )
 
-    def _last_load(self, model: HistoryModel) -> date | None:
-        stored = self.table(model).read_if_exists()
-        return None if stored is None else stored.agg(F.max(model.start).cast("date")).first()[0]
-
-    def _arrivals(self, staging: Staging, feed: Feed, due: Mapping[HistoryModel, date | None], through: date | None) -> DataFrame:
-        """The feed's versions that any of its due tables may lack, parsed once for all of them."""
-        last_loads = [last_load for model, last_load in due.items() if model.feed == feed]
-        after = None if None in last_loads else min(last_loads) - self.lookback
-        versions = without_long_text(staging.between_loads(after, through).versions(feed), feed)
-        return materialize(versions) if len(last_loads) > 1 else versions
-
-    def _append(self, model: HistoryModel, versions: DataFrame, last_load: date | None, through: date | None, run_id: str) -> None:
+    def _load_table(self, model: HistoryModel, staging: Staging, through: date | None, run_id: str) -> None:
         table = self.table(model)
+        stored = table.read_if_exists()
+        last_load = None if stored is None else stored.agg(F.max(model.start).cast("date")).first()[0]
+        if through and last_load and last_load >= through:
+            return
+        after = last_load - timedelta(days=self.lookback_days) if last_load and self.lookback_days is not None else None
+        versions = staging.between_loads(after, through).versions(model.feed)
         if isinstance(model, Link):
-            rows = model.new_rows(self._link_claims(model, versions, last_load, through), table.read_if_exists())
+            table.append(model.new_rows(self._link_claims(model, versions, last_load, through), stored), run_id)
         else:
-            rows = model.new_rows(versions, table.read_if_exists(), last_load)
-        table.append(rows, run_id)
+            table.append(model.new_rows(versions, stored, last_load), run_id)
         log.info("Loaded %s (last stored load before: %s)", model.name, last_load)
 
     def _link_claims(self, link: Link, versions: DataFrame, last_load: date | None, through: date | None) -> DataFrame:

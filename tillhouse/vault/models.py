@@ -21,6 +21,8 @@ from tillhouse.operators.latest import latest_per_key
 from tillhouse.sources.feeds import CUSTOMERS, ORDERS, PRODUCTS, Feed
 from tillhouse.vocabulary import MASTER_DATA_SOURCE, ORDER_SOURCE
 
+Stored = DataFrame | None
+
 
 @dataclass(frozen=True)
 class HistoryModel:
@@ -46,7 +48,7 @@ class HistoryModel:
         return stored
 
 
-def _not_yet_stored(rows: DataFrame, stored: DataFrame | None, key: str) -> DataFrame:
+def _not_yet_stored(rows: DataFrame, stored: Stored, key: str) -> DataFrame:
     return rows if stored is None else rows.join(stored.select(key), key, "left_anti").select(*rows.columns)
 
 
@@ -67,8 +69,9 @@ class Hub(HistoryModel):
             F.lit(self.record_source).alias("record_source"),
         )
 
-    def new_rows(self, versions: DataFrame, stored: DataFrame | None = None, last_load: date | None = None) -> DataFrame:
-        first_seen = versions.where(F.isnotnull(self.id)).groupBy(self.id).agg(F.min("ingested_at").alias("ingested_at"))
+    def new_rows(self, versions: DataFrame, stored: Stored = None, last_load: date | None = None) -> DataFrame:
+        identified = versions.where(F.isnotnull(self.id))
+        first_seen = identified.groupBy(self.id).agg(F.min("ingested_at").alias("ingested_at"))
         return _not_yet_stored(self.register(with_load_date(first_seen, last_load)), stored, self.business_key)
 
 
@@ -88,8 +91,9 @@ class Satellite(HistoryModel):
     def hash_diff(self) -> Column:
         return hash_diff(self.tracked, null_as_empty=self.null_as_empty).alias("hash_diff")
 
-    def new_rows(self, versions: DataFrame, stored: DataFrame | None = None, last_load: date | None = None) -> DataFrame:
-        return self._changes(versions, stored, last_load).drop(self.id).withColumn("record_source", F.lit(self.hub.record_source))
+    def new_rows(self, versions: DataFrame, stored: Stored = None, last_load: date | None = None) -> DataFrame:
+        changes = self._changes(versions, stored, last_load)
+        return changes.drop(self.id).withColumn("record_source", F.lit(self.hub.record_source))
 
     def as_read(self, stored: DataFrame) -> DataFrame:
         closed = with_end(stored, self.hub.hash_key, self.start, "end_date")
@@ -99,7 +103,7 @@ class Satellite(HistoryModel):
         """Each entity's id and open version, from all its documents, without storing the history."""
         return latest_per_key(self._changes(versions, None, None), [self.hub.hash_key], [self.start])
 
-    def _changes(self, versions: DataFrame, stored: DataFrame | None, last_load: date | None) -> DataFrame:
+    def _changes(self, versions: DataFrame, stored: Stored, last_load: date | None) -> DataFrame:
         hashed = daily_versions(versions, self.id, last_load).select(
             hash_key(self.id).alias(self.hub.hash_key), self.id, *self.attributes, self.start, self.hash_diff()
         )
@@ -119,7 +123,7 @@ class Snapshot(HistoryModel):
     def versioned_by(self) -> str:
         return self.id
 
-    def new_rows(self, versions: DataFrame, stored: DataFrame | None = None, last_load: date | None = None) -> DataFrame:
+    def new_rows(self, versions: DataFrame, stored: Stored = None, last_load: date | None = None) -> DataFrame:
         daily = daily_versions(versions, self.id, last_load).withColumnRenamed("load_date", self.start)
         return changes_only(daily, stored, self.id, self.start, self.tracked).select(
             *versions.columns,
@@ -147,11 +151,11 @@ class Link(HistoryModel):
     def claims(self, versions: DataFrame, parent_hub: DataFrame, last_load: date | None = None) -> DataFrame:
         """Which parent a child names from `load_date` to `until`, and `known_from` when that is known."""
         daily = daily_versions(versions.select(self.id, self.parent.id, "ingested_at"), self.id, last_load)
-        known = parent_hub.select(F.col(self.parent.business_key).alias(self.parent.id), F.col("load_date").alias("known_from"))
+        known = parent_hub.selectExpr(f"{self.parent.business_key} AS {self.parent.id}", "load_date AS known_from")
         spans = with_end(daily, self.id, "load_date", "until").where(F.isnotnull(self.parent.id))
         return lookup(spans, known, [self.parent.id])
 
-    def new_rows(self, claims: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+    def new_rows(self, claims: DataFrame, stored: Stored = None) -> DataFrame:
         pairs = (
             claims.where("known_from IS NOT NULL AND (until IS NULL OR known_from < until)")
             .groupBy(self.id, self.parent.id)

@@ -40,13 +40,11 @@ def price_at_order_time(orders: DataFrame, product_satellite: DataFrame) -> Data
     The satellite is read twice, so it should be a stored table.
     """
     versions = product_satellite.select("product_hk", "price", "stock_quantity", "load_date")
-    keyed = orders.select("order_id", "product_id", "order_date", "total_amount", hash_key("product_id").alias("product_hk"))
+    own_columns = ("order_id", "product_id", "order_date", "total_amount")
+    keyed = orders.select(*own_columns, hash_key("product_id").alias("product_hk"))
     prices_now = latest_per_key(versions, ["product_hk"], ["load_date"]).selectExpr("product_hk", "price AS price_now")
     return lookup(_at_order_time(keyed, versions, "product_hk", "load_date"), prices_now, ["product_hk"]).select(
-        "order_id",
-        "product_id",
-        "order_date",
-        "total_amount",
+        *own_columns,
         F.col("version.price").alias("price_then"),
         F.col("version.stock_quantity").alias("stock_then"),
         "price_now",

@@ -12,7 +12,7 @@ from tillhouse.operators.scratch import materialize
 from tillhouse.periods import PREVIOUS_CLOSE, REPORT_DATE
 from tillhouse.sources.feeds import CUSTOMERS, ORDERS, PRODUCTS
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.staging.models import Staging
+from tillhouse.staging.layer import Staging
 from tillhouse.vault.current import change_filter_audit, merge_current_details
 from tillhouse.vault.loading import Vault
 from tillhouse.vault.models import (
