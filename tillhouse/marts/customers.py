@@ -12,7 +12,7 @@ from tillhouse.functions.labels import customer_segment
 from tillhouse.functions.measures import exact_mean, money
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ranking import dense_ranks, ntiles
-from tillhouse.operators.running import Following, Measure, Previous, Sum, with_running
+from tillhouse.operators.running import Following, Measure, Previous, Sum, nulls_last, with_running
 from tillhouse.operators.scratch import materialize
 
 CUSTOMER = ["customer_id"]
@@ -46,7 +46,7 @@ def with_revenue_rank(metrics: DataFrame) -> DataFrame:
 
 
 def with_order_history(orders: DataFrame, *, timeline: bool = True, totals: bool = True) -> DataFrame:
-    """Add to each order where it stands among its customer's, by date (undated last), then by id.
+    """Add to each written order where it stands among its customer's, by date (undated last), then by id.
 
     The `timeline` is its number, the days since the previous order and the date of the next. The
     `totals` are revenue and returned orders so far; they need `is_returned`.
@@ -63,7 +63,7 @@ def with_order_history(orders: DataFrame, *, timeline: bool = True, totals: bool
     if totals:
         measures.update(customer_running_revenue=Sum("total_amount"), customer_running_return_count=Sum("is_returned"))
         finishing["customer_running_revenue"] = money(F.col("customer_running_revenue"))
-    in_sequence = with_running(orders, CUSTOMER, [F.asc_nulls_last("order_date"), "order_id"], **measures)
+    in_sequence = with_running(orders, CUSTOMER, [*nulls_last("order_date"), "order_id"], **measures)
     return in_sequence.withColumns(finishing).drop("previous_order_date")
 
 

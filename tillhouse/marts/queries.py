@@ -90,14 +90,14 @@ def customer_revenue_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_order_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order's number among its customer's, the gap before it and the date of the next."""
-    orders = direct.orders_by(Staging.over_folder(spark, data_dir), CUSTOMERS).drop("total_amount")
+    orders = materialize(direct.orders_by(Staging.over_folder(spark, data_dir), CUSTOMERS).drop("total_amount"))
     timeline = customers.with_order_history(orders, totals=False)
     return timeline.select(*orders.columns, "customer_order_sequence", "days_since_last_order", "next_order_date")
 
 
 def customer_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's revenue and returned orders so far, order by order."""
-    orders = direct.orders_by(Staging.over_folder(spark, data_dir), CUSTOMERS, flag_returns=True)
+    orders = materialize(direct.orders_by(Staging.over_folder(spark, data_dir), CUSTOMERS, flag_returns=True))
     return customers.with_order_history(orders, timeline=False).drop("total_amount", "is_returned")
 
 
@@ -139,3 +139,10 @@ def category_month_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly revenue per category and its growth over the last month with orders."""
     staging = Staging.over_folder(spark, data_dir)
     return products.category_month_growth(staging.latest(ORDERS), direct.dim_product(staging), dim_date(spark))
+
+
+def category_calendar_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly revenue per category and its growth over the calendar month before; none after a quiet month."""
+    staging = Staging.over_folder(spark, data_dir)
+    orders, catalogue = staging.latest(ORDERS), direct.dim_product(staging)
+    return products.category_month_growth(orders, catalogue, dim_date(spark), across_gaps=False)

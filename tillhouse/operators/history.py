@@ -10,6 +10,7 @@ from tillhouse.functions.load_times import first_load_day, load_time
 from tillhouse.operators.frames import union_all
 from tillhouse.operators.latest import latest_per_key
 from tillhouse.operators.running import LastKnown, with_running
+from tillhouse.operators.scratch import materialize
 
 
 def with_load_date(rows: DataFrame, last_load: date | None = None) -> DataFrame:
@@ -69,5 +70,5 @@ def as_of_join(events: DataFrame, versions: DataFrame, key: str, *, event_id: st
             ),
         ]
     )
-    filled = with_running(timeline, [key], ["_at", "_is_event", event_id], version=LastKnown("_starting"))
+    filled = with_running(materialize(timeline), [key], ["_at", "_is_event", event_id], version=LastKnown("_starting"))
     return filled.where("_is_event").select(*events.columns, "version")

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import flag
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.running import Sum, with_running
+from tillhouse.operators.running import Sum, nulls_last, with_running
+from tillhouse.operators.scratch import materialize
 
 # The ends of a band differ by about 0.4 percent.
 _BANDS_PER_LOG_UNIT = 256
@@ -125,8 +126,8 @@ def _first_rows_of_tiles(
     # Stated on the value columns, the first filter reaches whichever table they come from.
     near_a_start = reduce(or_, (_band(measures[measure]).eqNullSafe(band) for measure, band, _ in starts))
     in_band = [(F.col("_measure") == measure) & F.col("_band").eqNullSafe(band) for measure, band, _ in starts]
-    candidates = stacked(rows.where(near_a_start), F.col(tiebreak)).where(reduce(or_, in_band))
-    in_order = [F.asc_nulls_last("_value"), tiebreak]
+    candidates = materialize(stacked(rows.where(near_a_start), F.col(tiebreak)).where(reduce(or_, in_band)))
+    in_order = [*nulls_last("_value"), tiebreak]
     return (
         with_running(candidates, ["_measure", "_band"], in_order, _place=Sum(F.lit(1)))
         .where(reduce(or_, (band & (F.col("_place") == start["_place"]) for band, start in zip(in_band, starts))))

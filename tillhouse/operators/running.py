@@ -1,9 +1,9 @@
-"""Running sums and neighbouring values per key, without sending a key's rows to one task.
+"""Running sums and neighbouring values per key, without sending a hot key's rows to one task.
 
-A plain window sorts all rows of a key in a single task. Here the rows are instead cut into slices
-of equal size along (key, order), so that a hot key spans many slices and most keys lie within one.
-Each slice is windowed on its own; then the few keys that cross a cut are corrected with what their
-other slices hand over. The result equals that of the plain window.
+A plain window sorts all rows of a key in a single task. Here a key with many rows is instead cut,
+along its order, into slices of about equal size, and each slice is windowed on its own. What a slice
+needs from the others comes from one summary row per slice. The result equals that of the plain window
+wherever the cuts fall, and the rows are still shuffled only once.
 """
 
 from abc import ABC, abstractmethod
@@ -13,7 +13,10 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.scratch import materialize
+from tillhouse.operators.slicing import slice_hot_keys
+
+_UP_TO_HERE = (Window.unboundedPreceding, 0)
+_BEFORE_HERE = (Window.unboundedPreceding, -1)
 
 
 class Measure(ABC):
@@ -27,11 +30,12 @@ class Measure(ABC):
         """The result if the key had no rows outside this slice."""
 
     @abstractmethod
-    def carried(self, within: Column, edges: WindowSpec) -> Column:
-        """What other slices contribute, seen from a slice's first row.
+    def summary(self, position: Column) -> Column:
+        """An aggregate of all that other slices need from this one. `position` orders its rows."""
 
-        `edges` runs over just the first and last row (`_first`, `_last`) of the key in each slice.
-        """
+    @abstractmethod
+    def carried(self, summary: Column, slices: WindowSpec) -> Column:
+        """What the key's other slices contribute to this one."""
 
     def combine(self, within: Column, carried: Column) -> Column:
         """The final result."""
@@ -42,10 +46,13 @@ class Sum(Measure):
     """The sum from the key's first row through this one; null until a value occurs."""
 
     def within(self, rows: WindowSpec) -> Column:
-        return F.sum(self.value).over(rows.rowsBetween(Window.unboundedPreceding, 0))
+        return F.sum(self.value).over(rows.rowsBetween(*_UP_TO_HERE))
 
-    def carried(self, within: Column, edges: WindowSpec) -> Column:
-        return F.sum(F.when(F.col("_last"), within)).over(edges.rowsBetween(Window.unboundedPreceding, -1))
+    def summary(self, position: Column) -> Column:
+        return F.sum(self.value)
+
+    def carried(self, summary: Column, slices: WindowSpec) -> Column:
+        return F.sum(summary).over(slices.rowsBetween(*_BEFORE_HERE))
 
     def combine(self, within: Column, carried: Column) -> Column:
         return F.coalesce(within + carried, within, carried)
@@ -55,10 +62,13 @@ class LastKnown(Measure):
     """The latest non-null value up to and including this row."""
 
     def within(self, rows: WindowSpec) -> Column:
-        return F.last(self.value, ignorenulls=True).over(rows.rowsBetween(Window.unboundedPreceding, 0))
+        return F.last(self.value, ignorenulls=True).over(rows.rowsBetween(*_UP_TO_HERE))
+
+    def summary(self, position: Column) -> Column:
+        return F.max_by(self.value, F.when(self.value.isNotNull(), position))
 
-    def carried(self, within: Column, edges: WindowSpec) -> Column:
-        return F.last(within, ignorenulls=True).over(edges.rowsBetween(Window.unboundedPreceding, -1))
+    def carried(self, summary: Column, slices: WindowSpec) -> Column:
+        return F.last(summary, ignorenulls=True).over(slices.rowsBetween(*_BEFORE_HERE))
 
 
 class _Neighbour(Measure):
@@ -78,8 +88,11 @@ class Previous(_Neighbour):
     def within(self, rows: WindowSpec) -> Column:
         return F.lag(self.boxed).over(rows)
 
-    def carried(self, within: Column, edges: WindowSpec) -> Column:
-        return F.lag(self.boxed).over(edges)
+    def summary(self, position: Column) -> Column:
+        return F.max_by(self.boxed, position)
+
+    def carried(self, summary: Column, slices: WindowSpec) -> Column:
+        return F.lag(summary).over(slices)
 
 
 class Following(_Neighbour):
@@ -88,48 +101,58 @@ class Following(_Neighbour):
     def within(self, rows: WindowSpec) -> Column:
         return F.lead(self.boxed).over(rows)
 
-    def carried(self, within: Column, edges: WindowSpec) -> Column:
-        return F.first(F.when(F.col("_first"), self.boxed), ignorenulls=True).over(edges.rowsBetween(1, 2))
+    def summary(self, position: Column) -> Column:
+        return F.min_by(self.boxed, position)
+
+    def carried(self, summary: Column, slices: WindowSpec) -> Column:
+        return F.lead(summary).over(slices)
+
+
+def nulls_last(name: str) -> list[Column]:
+    """The `order_by` entries that put a column's nulls after its values."""
+    return [F.isnull(name), F.col(name)]
 
 
 def with_running(
-    df: DataFrame, keys: Sequence[str], order_by: Sequence[Column | str], **measures: Measure
+    df: DataFrame,
+    keys: Sequence[str],
+    order_by: Sequence[Column | str],
+    *,
+    slice_rows: int | None = None,
+    **measures: Measure,
 ) -> DataFrame:
-    """Add each measure, taken over the rows of a key in the given order. Null keys form one group.
+    """Add each measure, taken over the rows of a key in ascending order, nulls first.
 
-    `order_by` must not tie within a key. The slices come from a sample, so they are written once:
-    the hand-over and the rows it corrects have to see the same cuts.
+    Null keys form one group, and `order_by` must not tie within a key. A few columns of `df` are read
+    again to find and sum up the slices, so it should be a written table. `slice_rows` overrides the
+    size of a slice, which otherwise follows from the number of shuffle partitions.
     """
-    rows = Window.partitionBy("_slice", *keys).orderBy(*order_by)
-    sliced = materialize(
-        df.repartitionByRange(*keys, *order_by)
-        .withColumn("_slice", F.spark_partition_id())
-        .select(
-            "*",
-            F.isnull(F.lag("_slice").over(rows)).alias("_first"),
-            F.isnull(F.lead("_slice").over(rows)).alias("_last"),
-            *(measure.within(rows).alias(name) for name, measure in measures.items()),
-        )
-    )
-
-    whole_key = Window.partitionBy(*keys)
-    edges = whole_key.orderBy("_slice", "_last")
-    handover = (
-        sliced.where("_first OR _last")
-        .select(
-            "_slice",
-            *keys,
-            "_first",
-            (F.count_if("_first").over(whole_key) > 1).alias("_crosses_cut"),
-            *(measure.carried(F.col(name), edges).alias(f"_carried_{name}") for name, measure in measures.items()),
-        )
-        .where("_first AND _crosses_cut")
-        .drop("_first", "_crosses_cut")
-    )
 
-    # Only a slice's first and last key can cross a cut: at most two rows per shuffle partition.
-    corrected = lookup(sliced, F.broadcast(handover), ["_slice", *keys], match_nulls=True)
-    return corrected.select(
+    def windowed(rows: DataFrame, group: Sequence[str]) -> DataFrame:
+        in_order = Window.partitionBy(*group).orderBy(*order_by)
+        return rows.withColumns({name: measure.within(in_order) for name, measure in measures.items()})
+
+    slices = slice_hot_keys(df, keys, order_by, slice_rows)
+    if slices is None:
+        partial = windowed(df, keys).withColumns({f"_carried_{name}": F.lit(None) for name in measures})
+    else:
+        one_slice = [*keys, "_slice"]
+        row_per_slice = F.broadcast(_handover(slices.hot_rows, keys, measures))
+        partial = lookup(windowed(slices.rows, one_slice), row_per_slice, one_slice, match_nulls=True)
+    return partial.select(
         *df.columns,
         *(measure.combine(F.col(name), F.col(f"_carried_{name}")).alias(name) for name, measure in measures.items()),
     )
+
+
+def _handover(hot_rows: DataFrame, keys: Sequence[str], measures: dict[str, Measure]) -> DataFrame:
+    """What each slice of a hot key takes from the others: at most twice `MAX_CUTS` rows."""
+    summaries = hot_rows.groupBy(*keys, "_slice").agg(
+        *(measure.summary(F.col("_position")).alias(name) for name, measure in measures.items())
+    )
+    slices = Window.partitionBy(*keys).orderBy("_slice")
+    return summaries.select(
+        *keys,
+        "_slice",
+        *(measure.carried(F.col(name), slices).alias(f"_carried_{name}") for name, measure in measures.items()),
+    )

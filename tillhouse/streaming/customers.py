@@ -27,18 +27,19 @@ class CustomerHistory(StreamJob):
     def store(self, run_id: str, customers: DataFrame) -> None:
         identified = versions(customers, CUSTOMERS).where("customer_id IS NOT NULL")
         # Summing `step` numbers the versions: a new one adds 1, a stored one brings its own number.
-        rows = identified.selectExpr("customer_id", *self.tracked, "ingested_at AS valid_from", "1L AS step").distinct()
+        steps = identified.selectExpr("customer_id", *self.tracked, "ingested_at AS valid_from", "1L AS step")
+        rows = materialize(steps.distinct())
         if self.table.exists():
-            rows = self._after_open_versions(materialize(rows))
+            rows = self._after_open_versions(rows)
         contact, in_time = F.struct(*self.tracked), (["customer_id"], ["valid_from"])
         compared = with_running(rows, *in_time, before=Previous(contact))
-        openings = compared.where(~contact.eqNullSafe(F.col("before"))).drop("before")
+        openings = materialize(compared.where(~contact.eqNullSafe(F.col("before"))).drop("before"))
         history = with_running(openings, *in_time, version_no=Sum("step"), valid_to=Following("valid_from"))
         self.table.upsert(history.select(*self.keys, *self.tracked, "valid_from", "valid_to"), run_id)
 
     def _after_open_versions(self, rows: DataFrame) -> DataFrame:
         """The open versions of the batch's customers, and the batch's rows that are newer."""
-        still_open = materialize(self.table.rows_with(rows.select("customer_id").distinct()).where("valid_to IS NULL"))
+        still_open = self.table.rows_with(rows.select("customer_id").distinct()).where("valid_to IS NULL")
         dated = lookup(rows, still_open.selectExpr("customer_id", "valid_from AS open_since"), ["customer_id"])
         newer = dated.where("open_since IS NULL OR valid_from > open_since").drop("open_since")
-        return union_all([newer, still_open.withColumnRenamed("version_no", "step").drop("valid_to")])
+        return materialize(union_all([newer, still_open.withColumnRenamed("version_no", "step").drop("valid_to")]))
