@@ -21,7 +21,9 @@ def rfm_clusters(metrics: DataFrame, clusters: int = 6, seed: int = 7) -> DataFr
             "customer_id", *(f"{feature} AS {name}" for name, feature in _FEATURES.items())
         )
     )
-    moments = features.agg(*(F.struct(F.avg(name), F.stddev_pop(name), F.min(name) < F.max(name)) for name in _FEATURES)).first()
+    moments = features.agg(
+        *(F.struct(F.avg(name), F.stddev_pop(name), F.min(name) < F.max(name)) for name in _FEATURES)
+    ).first()
     points = features.withColumns(
         {
             name: (F.col(name) - mean) / deviation if varies else F.lit(0.0)

@@ -19,7 +19,8 @@ def _contacts(customer_versions: DataFrame) -> DataFrame:
     email = F.translate(F.trim("email"), ascii_uppercase, ascii_lowercase)
     phone = F.regexp_replace("phone", "[^0-9]", "")
     usable = F.array(F.when(email.rlike(EMAIL_PATTERN), email), F.when(phone.rlike("[1-9]"), phone))
-    return customer_versions.where("customer_id IS NOT NULL").select("customer_id", F.explode(usable).alias("contact")).distinct()
+    identified = customer_versions.where("customer_id IS NOT NULL")
+    return identified.select("customer_id", F.explode(usable).alias("contact")).distinct()
 
 
 def identity_groups(customer_versions: DataFrame) -> DataFrame:
@@ -42,4 +43,6 @@ def identity_groups(customer_versions: DataFrame) -> DataFrame:
         .join(members.withColumnRenamed("node", "customer_id"), "customer_id", "left")
         .selectExpr("customer_id", "coalesce(component, customer_id) AS group_id")
     )
-    return lookup(grouped, sizes, ["group_id"]).selectExpr("customer_id", "group_id", "1 + zeroifnull(other_members) AS group_size")
+    return lookup(grouped, sizes, ["group_id"]).selectExpr(
+        "customer_id", "group_id", "1 + zeroifnull(other_members) AS group_size"
+    )

@@ -18,8 +18,8 @@ _PRIOR_ORDERS = 20
 
 def _score(examples: DataFrame, features: Mapping[str, Column], label: str, name: str) -> DataFrame:
     """Fit on the rows where `is_training`, and return the others with the probability `name`."""
-    prepared = materialize(examples.withColumn("features", F.array(*(value.cast("double") for value in features.values()))))
-    prepared = prepared.withColumn("features", array_to_vector("features"))
+    as_array = F.array(*(value.cast("double") for value in features.values()))
+    prepared = materialize(examples.withColumn("array", as_array)).withColumn("features", array_to_vector("array"))
     training, scored = prepared.where("is_training"), prepared.where("NOT is_training")
     rows, positives = training.agg(F.count("*"), F.count_if(F.col(label) == 1)).first()
     if positives in (0, rows):
@@ -53,7 +53,9 @@ def return_propensity(orders: DataFrame, score_from: date) -> DataFrame:
         "rating": F.least(F.coalesce("product_rating", F.lit(usual_rating)), F.lit(5)),
     }
     for group in groups:
-        record = past.groupBy(group).agg(F.count("*").alias(f"{group}_orders"), F.sum("is_returned").alias(f"{group}_returns"))
+        record = past.groupBy(group).agg(
+            F.count("*").alias(f"{group}_orders"), F.sum("is_returned").alias(f"{group}_returns")
+        )
         examples = lookup(examples, record, [group], match_nulls=True)
         others = F.zeroifnull(f"{group}_orders") - own
         returned = F.zeroifnull(f"{group}_returns") - own * F.col("is_returned")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.periods import PREVIOUS_CLOSE, REPORT_DATE
 from tillhouse.plans.ingest import run_ingestion
+from tillhouse.plans.layers import LAYERS
 from tillhouse.plans.transform import TransformRun
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.staging.layer import Staging
@@ -33,6 +34,14 @@ def transform_gated_run(spark: SparkSession, data_dir: str, *, run_date: date =
     return _first_run(spark, data_dir, run_date).run_gated()
 
 
+def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build all layers; per hub and mart, the staged keys that it lacks or holds with other values."""
+    run = _first_run(spark, data_dir, REPORT_DATE)
+    for layer in LAYERS:
+        run.build(layer)
+    return run.reconcile()
+
+
 def vault_incremental_run(spark: SparkSession, data_dir: str, *, first_run_through: date = PREVIOUS_CLOSE) -> DataFrame:
     """What a second run adds to each history table when it stops after the hubs and is started again."""
     staging, vault = Staging.over_folder(spark, data_dir).parsed_once(), Vault(Warehouse.temporary(spark))

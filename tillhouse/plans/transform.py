@@ -9,43 +9,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.marts.dimensions import dim_customer, dim_date, dim_product
-from tillhouse.marts.star import DIMENSIONS, FACTS, MART_TABLES, Star
+from tillhouse.marts.star import DIMENSIONS, FACTS, Star
 from tillhouse.operators.concurrency import for_each
 from tillhouse.operators.frames import literal_rows, union_all
 from tillhouse.operators.scratch import scratch_scope
-from tillhouse.quality.checkpoints import read_quarantine, run_checkpoint
+from tillhouse.plans.layers import LAYERS, TABLES_BY_LAYER, written_table
+from tillhouse.quality.checkpoints import run_checkpoint
 from tillhouse.quality.column_tests import run_column_tests
 from tillhouse.quality.declared_tests import TESTS_BY_LAYER
+from tillhouse.quality.monitoring import reconcile
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.staging.layer import STAGING_VIEWS, Staging
 from tillhouse.vault.loading import LOOKBACK_DAYS, Vault
-from tillhouse.vault.models import CUSTOMER_SNAPSHOT, HISTORY_MODELS, SAT_CUSTOMER, SAT_PRODUCT, VAULT_MODELS
+from tillhouse.vault.models import CUSTOMER_SNAPSHOT, SAT_CUSTOMER, SAT_PRODUCT, VAULT_MODELS
 
 log = logging.getLogger(__name__)
 
-TABLES_BY_LAYER = {
-    "staging": (*STAGING_VIEWS, "quarantine_log"),
-    "vault": tuple(model.name for model in VAULT_MODELS),
-    "marts": (CUSTOMER_SNAPSHOT.name, *MART_TABLES),
-}
-LAYERS = tuple(TABLES_BY_LAYER)
 CHECKPOINT_AFTER = {"staging": "staging_checkpoint", "marts": "marts_checkpoint"}
 
-_HISTORY_BY_NAME = {model.name: model for model in HISTORY_MODELS}
 _GATE_SCHEMA = (
     "stage_no int, layer string, outcome string, passed_tests bigint, warned_tests bigint, failed_tests bigint"
 )
 
 
-def read_table(staging: Staging, warehouse: Warehouse, name: str) -> DataFrame:
-    """Any table or view of the three layers, as its readers see it."""
-    if name in STAGING_VIEWS:
-        return staging.view(name)
-    if name in _HISTORY_BY_NAME:
-        return Vault(warehouse).read(_HISTORY_BY_NAME[name])
-    return read_quarantine(warehouse) if name == "quarantine_log" else warehouse.table("marts", name).read()
-
-
 class TransformRun:
     """One run of the job. Every step skips what the same `run_id` has already finished.
 
@@ -84,13 +70,14 @@ class TransformRun:
             self.check(layer)
         return union_all(self._row_count(layer, name) for layer in layers for name in TABLES_BY_LAYER[layer])
 
-    def run_gated(self) -> DataFrame:
+    def run_gated(self, layers: Sequence[str] = LAYERS) -> DataFrame:
         """Like `run`, but a column test that ends in an error leaves all later layers untouched.
 
         Returns each layer's outcome (passed, failed or skipped) and how its tests ended.
         """
-        stages = [{"stage_no": number, "layer": layer, "outcome": "skipped"} for number, layer in enumerate(LAYERS, 1)]
-        for layer, stage in zip(LAYERS, stages):
+        layers = sorted(layers, key=LAYERS.index)
+        stages = [{"stage_no": LAYERS.index(layer) + 1, "layer": layer, "outcome": "skipped"} for layer in layers]
+        for layer, stage in zip(layers, stages):
             self.build(layer)
             ended = Counter(row.outcome for row in self.test(layer).collect())
             stage.update(passed_tests=ended["pass"], warned_tests=ended["warn"], failed_tests=ended["error"])
@@ -124,10 +111,12 @@ class TransformRun:
             log.warning("%(outcome)s: %(test)s of %(model)s.%(column_name)s fails %(failures)d times", row.asDict())
         return row_per_test
 
+    def reconcile(self) -> DataFrame:
+        """Compare the stored hubs and marts with staging, key by key."""
+        return reconcile(self._written)
+
     def _written(self, name: str) -> DataFrame:
-        if name in STAGING_VIEWS:
-            return self.staging.working_copy(STAGING_VIEWS[name])
-        return read_table(self.staging, self.warehouse, name)
+        return written_table(self.staging, self.warehouse, name)
 
     def _row_count(self, layer: str, name: str) -> DataFrame:
         return self._written(name).selectExpr(f"'{layer}' AS layer", f"'{name}' AS table_name", "count(*) AS row_count")

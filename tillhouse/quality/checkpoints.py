@@ -67,7 +67,8 @@ def run_checkpoint(
 
     def report_on(name: str) -> DataFrame:
         labels = {"source_table": name, "checkpoint": checkpoint, "run_date": run_date, "run_id": run_id}
-        return evaluate(read_table(name), suites[name]).withColumns({key: F.lit(value) for key, value in labels.items()})
+        findings = evaluate(read_table(name), suites[name])
+        return findings.withColumns({key: F.lit(value) for key, value in labels.items()})
 
     if not results.has_run(write_id):
         results.append(union_all(for_each(spark, CHECKPOINTS[checkpoint], report_on).values()), write_id)

@@ -85,7 +85,9 @@ def _offending_values(tests: TestsByTable, read_table: ReadTable) -> DataFrame:
             table, column = test.parent
             sent.setdefault(table, []).append(F.col(column).cast("string").alias(str(-number)))
 
-    stacked = union_all(read_table(name).select(*columns).unpivot([], None, "sender", "value") for name, columns in sent.items())
+    stacked = union_all(
+        read_table(name).select(*columns).unpivot([], None, "sender", "value") for name, columns in sent.items()
+    )
     tolerated = ", ".join(str(test.tolerated) for _, _, test in _numbered(tests))
     return (
         stacked.where("value IS NOT NULL")
@@ -142,7 +144,9 @@ def failing_values(tests: TestsByTable, read_table: ReadTable) -> DataFrame:
     )
 
 
-def with_broken_rules(rows: DataFrame, tests: Sequence[ColumnTest], read_table: ReadTable, rule_names: Mapping[str, str]) -> DataFrame:
+def with_broken_rules(
+    rows: DataFrame, tests: Sequence[ColumnTest], read_table: ReadTable, rule_names: Mapping[str, str]
+) -> DataFrame:
     """Add `broken_rules`: the sorted, comma-separated names of the columns that fail a blocking test.
 
     `rule_names` maps each column of interest to the name it is reported under. Uniqueness is a matter

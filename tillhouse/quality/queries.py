@@ -12,10 +12,11 @@ from tillhouse.periods import REPORT_DATE
 from tillhouse.quality.checkpoints import CHECKPOINTS, read_quarantine, run_checkpoint
 from tillhouse.quality.column_tests import ReadTable, accepted_values, failing_values, run_column_tests
 from tillhouse.quality.declared_tests import DIMENSION_TESTS, FACT_TESTS, STAGING_TESTS, VAULT_TESTS
+from tillhouse.quality.monitoring import delivery_volumes
 from tillhouse.quality.rules import checked_columns, evaluate
 from tillhouse.quality.suites import suites_as_of
 from tillhouse.quality.triage import inconsistent_refunds, missing_references, rows_sharing, screen_orders
-from tillhouse.sources.feeds import CUSTOMERS, INVENTORY, ORDERS, PRODUCTS, RETURNS
+from tillhouse.sources.feeds import CUSTOMERS, INVENTORY, ORDERS, PRODUCTS, RETURNS, read_feed
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.staging.layer import STAGING_VIEWS, Staging
 from tillhouse.vault.loading import Vault
@@ -173,3 +174,8 @@ def refund_order_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders whose returns contradict them in amount, date or customer."""
     staging = Staging.over_folder(spark, data_dir)
     return inconsistent_refunds(staging.latest(ORDERS), staging.latest(RETURNS))
+
+
+def feed_delivery_volumes(spark: SparkSession, data_dir: str, *, as_of: date = REPORT_DATE) -> DataFrame:
+    """The rows that each feed brought to each load, flagging loads that were missed or of unusual size."""
+    return delivery_volumes(lambda feed: read_feed(spark, data_dir, feed), as_of)

@@ -64,7 +64,8 @@ class CoverageRule(Rule):
     """Holds if each of the listed values occurs."""
 
     def findings(self, values: Column) -> dict[str, Column]:
-        return _none_of(sum((flag(F.count_if(values == wanted) == 0) for wanted in self.parameters["value_set"]), F.lit(0)))
+        never_occurs = (flag(F.count_if(values == wanted) == 0) for wanted in self.parameters["value_set"])
+        return _none_of(sum(never_occurs, F.lit(0)))
 
 
 @dataclass(frozen=True)
@@ -212,4 +213,5 @@ def offending_samples(table: DataFrame, rules: Mapping[int, Rule]) -> DataFrame:
 
     place = F.row_number().over(Window.partitionBy("rule_no").orderBy("value"))
     sampled = union_all(candidates).withColumn("place", place).where(F.col("place") <= SAMPLE_SIZE)
-    return sampled.groupBy("rule_no").agg(F.expr("'[' || array_join(sort_array(collect_list(value)), ',') || ']' AS sample"))
+    as_json_array = F.expr("'[' || array_join(sort_array(collect_list(value)), ',') || ']'")
+    return sampled.groupBy("rule_no").agg(as_json_array.alias("sample"))

@@ -1 +1 @@
-"""Reports that analysts run on staging and the marts: revenue, returns, stock and customers."""
+"""Reports that analysts run on staging and the marts: revenue, fulfilment, returns, stock and customers."""

@@ -1,10 +1,10 @@
-"""The customer base by recency, frequency and revenue (RFM), exactly and by sketches."""
+"""The customer base by cohort and by recency, frequency and revenue (RFM), exactly and by sketches."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.labels import customer_segment
-from tillhouse.functions.measures import money, money_or_zero
+from tillhouse.functions.measures import money, money_or_zero, percent
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ranking import tiles_by_value
 
@@ -40,6 +40,26 @@ def segment_mix(wide_orders: DataFrame) -> DataFrame:
     )
 
 
+def cohort_retention(orders: DataFrame) -> DataFrame:
+    """Known customers by the month of their first order: how many of them buy again in each later month.
+
+    Orders are first reduced to one row per customer and month, which bounds both windows.
+    """
+    cohort_month = F.min("order_month").over(Window.partitionBy("customer_id"))
+    months_since = F.expr("12 * (year(order_month) - year(cohort_month)) + month(order_month) - month(cohort_month)")
+    cohort_size = F.max("active_customers").over(Window.partitionBy("cohort_month"))
+    return (
+        orders.where("customer_id IS NOT NULL AND order_date IS NOT NULL")
+        .groupBy("customer_id", F.trunc("order_date", "month").alias("order_month"))
+        .agg(F.sum("total_amount").alias("revenue"))
+        .withColumn("cohort_month", cohort_month)
+        .groupBy("cohort_month", months_since.alias("months_since"))
+        .agg(F.count("*").alias("active_customers"), money_or_zero(F.sum("revenue")).alias("revenue"))
+        .withColumn("cohort_size", cohort_size)
+        .withColumn("retention_pct", percent(F.col("active_customers"), F.col("cohort_size")))
+    )
+
+
 def approximate_cut_points(metrics: DataFrame) -> DataFrame:
     """The quartile boundaries of the three measures over known customers, within 0.01 percent of rank."""
     summaries = (

@@ -13,7 +13,7 @@ from tillhouse.marts.facts import fact_returns, latest_stock, with_return_flag
 from tillhouse.operators.joins import null_unless_known
 from tillhouse.operators.scratch import materialize
 from tillhouse.periods import PREVIOUS_CLOSE, REPORT_DATE
-from tillhouse.reports import customers, returns, revenue, stock
+from tillhouse.reports import customers, fulfilment, returns, revenue, stock
 from tillhouse.sources.feeds import CUSTOMERS, INVENTORY, ORDERS, RETURNS
 from tillhouse.staging.layer import Staging
 
@@ -41,6 +41,11 @@ def daily_sales_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.sales_calendar(with_return_flag(staging.latest(ORDERS), staging.latest(RETURNS)), dim_date(spark))
 
 
+def order_fulfilment_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each order was first reported pending, shipped, delivered or cancelled, and the hours between."""
+    return fulfilment.order_milestones(Staging.over_folder(spark, data_dir).versions(ORDERS))
+
+
 def orders_with_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every order paired with each of its returns; orders without any stay."""
     staging = Staging.over_folder(spark, data_dir)
@@ -83,6 +88,11 @@ def segment_revenue_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.segment_mix(tiered)
 
 
+def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each month's new customers order again in the months after, and what they spend."""
+    return customers.cohort_retention(direct.orders_by(Staging.over_folder(spark, data_dir), CUSTOMERS))
+
+
 def approx_rfm_cut_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate quartile boundaries of customers' recency, frequency and revenue."""
     orders = direct.orders_by(Staging.over_folder(spark, data_dir), CUSTOMERS)

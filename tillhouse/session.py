@@ -2,24 +2,35 @@
 
 from collections.abc import Mapping
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
-DEFAULT_SETTINGS = {
+# Settings that have to be made before the session starts.
+STARTUP_SETTINGS = {
+    "spark.app.name": "tillhouse",
     "spark.ui.enabled": "false",
+    # Recording a call site for every column expression triples the time to build a wide plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A transform run generates several hundred classes, and a stream needs the same ones for every batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+}
+
+# Settings that apply unless the cluster or the caller has chosen otherwise.
+PREFERRED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Lookups on a hot customer or product are split at run time.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Recording a call site for every column expression triples the time to build a wide plan.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # With all 56 columns of the wide table in one generated method, reading it takes six times as long.
+    "spark.sql.codegen.maxFields": "50",
 }
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create the session. Leave `master` unset under spark-submit."""
-    conf = SparkConf().setAppName("tillhouse")
-    conf.setAll(list({**DEFAULT_SETTINGS, **(settings or {})}.items()))
-    if master:
-        conf.setMaster(master)
-    return SparkSession.builder.config(conf=conf).getOrCreate()
+    builder = SparkSession.builder.config(map={**STARTUP_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for key, value in PREFERRED_SETTINGS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark

@@ -7,6 +7,7 @@ from pyspark.sql.types import StructType
 
 from tillhouse.operators.scratch import scratch_folder
 from tillhouse.sources.feeds import Feed
+from tillhouse.sources.folders import glob
 from tillhouse.sources.tables import KeyedTable, ScreenedTable, Table
 
 
@@ -38,6 +39,11 @@ class Warehouse:
     def raw_table(self, feed: Feed) -> ScreenedTable:
         return self.screened_table("raw", feed.table, feed.schema)
 
+    def superseded_folders(self) -> list[str]:
+        """The folders of all tables that new readers no longer need."""
+        tables = (Table(self.spark, folder) for folder in glob(self.spark, f"{self.root}/*/*"))
+        return [folder for table in tables for folder in table.superseded_folders()]
+
     def _shared[T: Table](self, table: T) -> T:
         """One object per table, so that a reader need not infer the schema that was just written."""
         return self._tables.setdefault(table.folder, table)

@@ -14,6 +14,8 @@ from tillhouse.stores.layouts import LAYOUTS, SALES
 
 log = logging.getLogger(__name__)
 
+_FAULT_SCHEMA = "line_text string, bad_column string, bad_value string"
+
 
 def store_table(warehouse: Warehouse, layout: Layout) -> ScreenedTable:
     return warehouse.screened_table("raw", layout.table, layout.schema)
@@ -29,14 +31,14 @@ def load_files(warehouse: Warehouse, location: str, layout: Layout, line_end: st
 def skipped_lines(warehouse: Warehouse, layout: Layout) -> DataFrame:
     """The lines that a table's last load skipped, with their file, number and first bad field."""
     table = store_table(warehouse, layout)
-    skipped = table.side(rejected=True, schema=f"{POSITION_SCHEMA}, line_text string, bad_column string, bad_value string")
+    skipped = table.side(rejected=True, schema=f"{POSITION_SCHEMA}, {_FAULT_SCHEMA}")
     positions = union_all(table.side(rejected=rejected, schema=POSITION_SCHEMA) for rejected in (False, True))
     return with_line_numbers(skipped, positions).select("file_name", "line_no", "line_text", "bad_column", "bad_value")
 
 
 def _load_counts(warehouse: Warehouse, layout: Layout) -> DataFrame:
     table = store_table(warehouse, layout)
-    lines = union_all(table.side(rejected=rejected).select(F.lit(rejected).alias("rejected")) for rejected in (False, True))
+    lines = union_all(table.side(rejected=rejected).selectExpr(f"{rejected} AS rejected") for rejected in (False, True))
     return lines.agg(
         F.lit(layout.table).alias("table_name"),
         F.count("*").alias("lines_read"),

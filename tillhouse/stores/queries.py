@@ -15,10 +15,8 @@ def _loaded(spark: SparkSession, data_dir: str, *layouts: Layout) -> list[DataFr
 
 def bulk_load_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line that the bulk load skips, with its place and its first bad field."""
-    return union_all(
-        bad_lines(read_archived_lines(spark, data_dir, layout), layout).select(F.lit(layout.table).alias("table_name"), "*")
-        for layout in LAYOUTS
-    )
+    skipped = {layout.table: bad_lines(read_archived_lines(spark, data_dir, layout), layout) for layout in LAYOUTS}
+    return union_all(lines.select(F.lit(table).alias("table_name"), "*") for table, lines in skipped.items())
 
 
 def bulk_reference_check(spark: SparkSession, data_dir: str) -> DataFrame:

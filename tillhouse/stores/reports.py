@@ -61,7 +61,8 @@ def category_month_sales(sales: DataFrame, items: DataFrame, days: DataFrame) ->
     Where an item or a day was loaded more than once, its least category or date is taken.
     """
     categories = items.groupBy(F.col("i_item_sk").alias("ss_item_sk")).agg(F.min("i_category").alias("category"))
-    months = days.groupBy(F.col("d_date_sk").alias("ss_sold_date_sk")).agg(F.trunc(F.min("d_date"), "month").alias("sales_month"))
+    first_month = F.trunc(F.min("d_date"), "month").alias("sales_month")
+    months = days.groupBy(F.col("d_date_sk").alias("ss_sold_date_sk")).agg(first_month)
     placed = lookup(lookup(sales, months, ["ss_sold_date_sk"]), categories, ["ss_item_sk"])
     return placed.groupBy("category", "sales_month").agg(
         F.count("*").alias("line_count"),
@@ -82,7 +83,11 @@ def item_return_rates(sales: DataFrame, returns: DataFrame) -> DataFrame:
         [
             sales.selectExpr("ss_item_sk AS item_sk", "ss_ticket_number AS ticket", "true AS is_sale", "ss_quantity"),
             returns.selectExpr(
-                "sr_item_sk AS item_sk", "sr_ticket_number AS ticket", "false AS is_sale", "sr_return_quantity", "sr_return_amt"
+                "sr_item_sk AS item_sk",
+                "sr_ticket_number AS ticket",
+                "false AS is_sale",
+                "sr_return_quantity",
+                "sr_return_amt",
             ),
         ]
     )

@@ -1,7 +1,10 @@
 SELECT
     table_name,
-    count(*) AS lines_read,
+    count(line_no) AS lines_read,
     count(*) FILTER (is_loaded) AS rows_loaded,
     count(*) FILTER (NOT is_loaded) AS lines_skipped
-FROM judged_lines
+FROM (
+    SELECT unnest(['bulk_store_sales', 'bulk_store_returns', 'bulk_customer', 'bulk_item', 'bulk_date_dim']) AS table_name
+)
+LEFT JOIN judged_lines USING (table_name)
 GROUP BY table_name

@@ -23,13 +23,19 @@ WITH children (child_column, parent_column, child_key, has_parent) AS (
         'sr_ticket_number', 'ss_ticket_number', sr_ticket_number,
         sr_ticket_number IN (SELECT ss_ticket_number FROM store_sales)
     FROM store_returns
+),
+declared (child_column, parent_column) AS (
+    VALUES
+        ('ss_sold_date_sk', 'd_date_sk'), ('ss_item_sk', 'i_item_sk'), ('ss_customer_sk', 'c_customer_sk'),
+        ('sr_returned_date_sk', 'd_date_sk'), ('sr_item_sk', 'i_item_sk'), ('sr_customer_sk', 'c_customer_sk'),
+        ('sr_ticket_number', 'ss_ticket_number')
 )
 SELECT
     child_column,
     parent_column,
-    count(*) AS child_rows,
-    count(*) - count(child_key) AS null_rows,
+    count(children.child_column) AS child_rows,
+    child_rows - count(child_key) AS null_rows,
     count(child_key) FILTER (has_parent IS NOT TRUE) AS orphan_rows,
     count(DISTINCT child_key) FILTER (has_parent IS NOT TRUE) AS orphan_keys
-FROM children
-GROUP BY ALL
+FROM declared LEFT JOIN children USING (child_column, parent_column)
+GROUP BY child_column, parent_column

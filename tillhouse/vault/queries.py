@@ -24,6 +24,7 @@ from tillhouse.vault.models import (
     SAT_CUSTOMER,
     SAT_PRODUCT,
     HistoryModel,
+    Satellite,
 )
 from tillhouse.vault.point_in_time import contact_at_order_time, price_at_order_time
 
@@ -35,6 +36,14 @@ def _loaded(spark: SparkSession, data_dir: str, model: HistoryModel, *needed: Hi
     return vault.read(model)
 
 
+def _merged(spark: SparkSession, data_dir: str, satellite: Satellite) -> DataFrame:
+    staging, warehouse = Staging.over_folder(spark, data_dir), Warehouse.temporary(spark)
+    earlier = staging.between_loads(through=PREVIOUS_CLOSE).latest(satellite.feed)
+    later = staging.between_loads(after=PREVIOUS_CLOSE).latest(satellite.feed)
+    merge_current_details(warehouse, satellite, earlier, PREVIOUS_CLOSE, "first load")
+    return merge_current_details(warehouse, satellite, later, REPORT_DATE, "second load")
+
+
 def hub_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer id with its hash key and the load that first saw it."""
     return _loaded(spark, data_dir, HUB_CUSTOMER)
@@ -70,15 +79,14 @@ def customer_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return _loaded(spark, data_dir, CUSTOMER_SNAPSHOT)
 
 
-def sat_customer_upsert(
-    spark: SparkSession, data_dir: str, *, first_load: date = PREVIOUS_CLOSE, second_load: date = REPORT_DATE
-) -> DataFrame:
+def sat_customer_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """One current row per customer after two merges, with what the second did to it."""
-    staging, warehouse = Staging.over_folder(spark, data_dir), Warehouse.temporary(spark)
-    earlier = staging.between_loads(through=first_load).latest(CUSTOMERS)
-    later = staging.between_loads(after=first_load).latest(CUSTOMERS)
-    merge_current_details(warehouse, SAT_CUSTOMER, earlier, first_load, "first load")
-    return merge_current_details(warehouse, SAT_CUSTOMER, later, second_load, "second load")
+    return _merged(spark, data_dir, SAT_CUSTOMER)
+
+
+def sat_product_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One current row per product after two merges, with what the second did to it."""
+    return _merged(spark, data_dir, SAT_PRODUCT)
 
 
 def sat_change_filter_audit(spark: SparkSession, data_dir: str, *, stored_through: date = PREVIOUS_CLOSE) -> DataFrame:
