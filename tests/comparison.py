@@ -1,9 +1,12 @@
 """Compare a DataFrame with what DuckDB computes from the same Parquet tables."""
 
 import math
+from collections.abc import Callable
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
+import pytest
 from pyspark.sql import DataFrame
 
 _SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
@@ -44,3 +47,16 @@ def assert_matches_sql(df: DataFrame, sql: str, data_dir: str) -> None:
     columns, rows = run_sql(sql, data_dir)
     assert df.dtypes == columns, f"{df.dtypes} instead of {columns}"
     assert_same_rows(df.collect(), rows)
+
+
+def start_checks(request: pytest.FixtureRequest, check: Callable[..., None]) -> dict[str, Future]:
+    """Run `check` on the parameters of every selected test that uses this fixture, several at a time.
+
+    Queries over a few rows mostly wait for Spark, so side by side they take a third of the time.
+    Returns each test's outcome under its node id.
+    """
+    tests = [item for item in request.session.items if request.fixturename in item.fixturenames]
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        return {
+            test.nodeid: pool.submit(check, **test.callspec.params) for test in tests if test.module is request.module
+        }
