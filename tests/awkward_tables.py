@@ -28,7 +28,8 @@ _PRODUCT_IDS = (*range(1, 15), 2**41)
 _ORDER_IDS = (*(f"o{number}" for number in range(150)), "O1", "o1 ", "ö", "\U0001f600", "～", "")
 _DAYS = (
     *("2024-02-29", "2024-03-30", "2024-03-31", "2024-06-15", "2024-12-31", "2025-01-01", "2025-01-30"),
-    *("2025-05-30", "2025-05-31", "2025-06-30", "2019-12-31", "2025-02-30", "2025-1-5", "soon"),
+    *("2025-05-30", "2025-05-31", "2025-06-30", "2019-12-31", "0001-01-01"),
+    *("2025-02-30", "2025-1-5", "soon"),
 )
 _AMOUNTS = (100, 100, 150, 400, 399.99, "12.50", 19.995, 0, -100, 0.004, 100000.01, 99999999.995, 1e3, "many")
 _STOCK_LEVELS = (0, 0, 19, 20, "7", 2.5, -3, 500, 10**30, "none")

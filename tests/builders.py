@@ -80,7 +80,7 @@ def read_rows(folder: str, feed: Feed) -> list[RawRow]:
 
 
 def staging_of(spark: SparkSession, rows: Mapping[Feed, Iterable[RawRow]]) -> Staging:
-    return Staging.over(spark, lambda feed: frame(spark, rows.get(feed, ()), feed.schema))
+    return Staging(spark, lambda feed: frame(spark, rows.get(feed, ()), feed.schema))
 
 
 def clean_rows(today: date) -> dict[Feed, list[RawRow]]:

@@ -59,7 +59,7 @@ def wide(spark):
             stock_count("s2", "2025-03-01", snapshot_date="2025-01-01"),
         ],
     }
-    table = sorted(direct.star(staging_of(spark, rows)).table("wide_orders").collect())
+    table = sorted(direct.wide_orders(staging_of(spark, rows)).collect())
     return lambda column: [row[column] for row in table]
 
 

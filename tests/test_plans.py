@@ -60,7 +60,7 @@ def test_a_range_of_loads_reaches_the_files_of_parsed_rows(staging, plan_of):
 
 def test_the_wide_table_gathers_nothing_in_one_task_and_broadcasts_nothing_by_force(staging, plan_of, configure):
     configure(AS_IF_LARGE)
-    plan = plan_of(direct.star(staging).table("wide_orders"))
+    plan = plan_of(direct.wide_orders(staging))
     assert not re.search("SinglePartition|Broadcast|CartesianProduct|Python|from_json", plan)
 
 

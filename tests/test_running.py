@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from tests.builders import frame, values
 from tillhouse.operators.history import as_of_join
-from tillhouse.operators.running import Following, LastKnown, Previous, Sum, nulls_last, with_running
-from tillhouse.operators.slicing import slice_hot_keys
+from tillhouse.operators.running import Following, LastKnown, Previous, Sum, with_running
+from tillhouse.operators.slicing import nulls_last, slice_hot_keys
 
 
 @pytest.fixture(scope="module")
@@ -63,7 +63,7 @@ def test_a_key_with_a_third_of_the_rows_is_split_although_they_tie_on_the_day(sp
 
 
 def test_small_keys_stay_whole(spark):
-    assert slice_hot_keys(spark.range(50_000).selectExpr("id DIV 10 AS key", "id"), ["key"], ["id"]) is None
+    assert slice_hot_keys(spark.range(50_000).selectExpr("id DIV 10 AS key", "id"), ["key"], ["id"]).hot_rows is None
 
 
 def test_as_of_join_equals_a_search_through_all_versions(spark):

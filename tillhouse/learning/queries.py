@@ -18,7 +18,7 @@ from tillhouse.staging.layer import Staging
 
 def customer_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer with the group of accounts that shared e-mails or phones connect it to."""
-    return identity_groups(Staging.over_folder(spark, data_dir).versions(CUSTOMERS))
+    return identity_groups(Staging.over_folder(spark, data_dir).versions(CUSTOMERS, ["email", "phone"]))
 
 
 def customer_rfm_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

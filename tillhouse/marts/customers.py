@@ -12,8 +12,9 @@ from tillhouse.functions.labels import customer_segment
 from tillhouse.functions.measures import exact_mean, money
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ranking import dense_ranks, ntiles
-from tillhouse.operators.running import Following, Measure, Previous, Sum, nulls_last, with_running
+from tillhouse.operators.running import Following, Measure, Previous, Sum, with_running
 from tillhouse.operators.scratch import materialize
+from tillhouse.operators.slicing import nulls_last
 
 CUSTOMER = ["customer_id"]
 

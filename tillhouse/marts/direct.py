@@ -46,13 +46,17 @@ def orders_enriched(staging: Staging) -> DataFrame:
 
 
 def star(staging: Staging) -> Star:
-    """For the wide table, or for several mart tables at once. The dimensions become intermediate tables."""
+    """For several mart tables at once. The dimensions become intermediate tables."""
     customers, products = together(
         staging.spark, lambda: materialize(dim_customer(staging)), lambda: materialize(dim_product(staging))
     )
     return Star(staging, customers, products)
 
 
+def wide_orders(staging: Staging) -> DataFrame:
+    return star(staging).table("wide_orders")
+
+
 def orders_by(staging: Staging, entity: Feed, *, flag_returns: bool = False) -> DataFrame:
     """The orders' ids, dates and amounts with their customer or product id, null if that is unknown."""
     key = entity.key.name

@@ -1,5 +1,6 @@
 """Mart queries over a folder of raw tables. Those named after a mart table also store it."""
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +9,7 @@ from tillhouse.marts import customers, dimensions, direct, facts, products
 from tillhouse.marts.dimensions import dim_date
 from tillhouse.marts.incremental import merge_order_fact
 from tillhouse.operators.joins import lookup, null_unless_known
-from tillhouse.operators.scratch import materialize
+from tillhouse.operators.scratch import materialize, scratch_scope
 from tillhouse.periods import PREVIOUS_CLOSE
 from tillhouse.sources.feeds import CUSTOMERS, ORDERS, PRODUCTS
 from tillhouse.sources.warehouse import Warehouse
@@ -17,41 +18,47 @@ from tillhouse.vault.loading import Vault
 from tillhouse.vault.models import SAT_CUSTOMER, SAT_PRODUCT, Satellite
 
 
-def _stored(name: str, rows: DataFrame) -> DataFrame:
-    table = Warehouse.temporary(rows.sparkSession).table("marts", name)
-    table.replace(rows)
+def _stored(spark: SparkSession, data_dir: str, name: str, build: Callable[[Staging], DataFrame]) -> DataFrame:
+    """Replace a mart table of a temporary warehouse, freeing all that it took to build it."""
+    table = Warehouse.temporary(spark).table("marts", name)
+    with scratch_scope(spark):
+        table.replace(build(Staging.over_folder(spark, data_dir)))
     return table.read()
 
 
-def _open_versions(spark: SparkSession, data_dir: str, satellite: Satellite) -> DataFrame:
-    vault = Vault(Warehouse.temporary(spark))
-    vault.load(Staging.over_folder(spark, data_dir).parsed_once(), "all loads", models=[satellite.hub, satellite])
+def _open_versions(staging: Staging, satellite: Satellite) -> DataFrame:
+    vault = Vault(Warehouse.temporary(staging.spark))
+    vault.load(staging, "all loads", models=[satellite.hub, satellite])
     return vault.open_versions(satellite)
 
 
 def dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current customers, from the hub and each one's open satellite version."""
-    return _stored("dim_customer", dimensions.dim_customer(_open_versions(spark, data_dir, SAT_CUSTOMER)))
+    return _stored(
+        spark, data_dir, "dim_customer", lambda staging: dimensions.dim_customer(_open_versions(staging, SAT_CUSTOMER))
+    )
 
 
 def dim_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current products, from the hub and each one's open satellite version."""
-    return _stored("dim_product", dimensions.dim_product(_open_versions(spark, data_dir, SAT_PRODUCT)))
+    return _stored(
+        spark, data_dir, "dim_product", lambda staging: dimensions.dim_product(_open_versions(staging, SAT_PRODUCT))
+    )
 
 
 def fact_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order with its dimension keys and whether it was returned."""
-    return _stored("fact_orders", direct.fact_orders(Staging.over_folder(spark, data_dir)))
+    return _stored(spark, data_dir, "fact_orders", direct.fact_orders)
 
 
 def fact_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each return with its dimension keys and reason flags."""
-    return _stored("fact_returns", direct.fact_returns(Staging.over_folder(spark, data_dir)))
+    return _stored(spark, data_dir, "fact_returns", direct.fact_returns)
 
 
 def fact_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stock count's latest version with its dimension keys and stock flags."""
-    return _stored("fact_inventory", direct.fact_inventory(Staging.over_folder(spark, data_dir)))
+    return _stored(spark, data_dir, "fact_inventory", direct.fact_inventory)
 
 
 def fact_orders_merge(spark: SparkSession, data_dir: str, *, first_build: date = PREVIOUS_CLOSE) -> DataFrame:
@@ -73,7 +80,7 @@ def orders_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def wide_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wide analytics table: each order with all its details and measures."""
-    return _stored("wide_orders", direct.star(Staging.over_folder(spark, data_dir)).table("wide_orders"))
+    return _stored(spark, data_dir, "wide_orders", direct.wide_orders)
 
 
 def customer_lifetime_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

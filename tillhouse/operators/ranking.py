@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import flag
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.running import Sum, nulls_last, with_running
 from tillhouse.operators.scratch import materialize
+from tillhouse.operators.slicing import nulls_last, slice_hot_keys
 
 # The ends of a band differ by about 0.4 percent.
 _BANDS_PER_LOG_UNIT = 256
@@ -102,7 +102,7 @@ def _first_rows_of_tiles(
 ) -> list[Row]:
     """The index in `values`, the value and the tiebreak of the row that opens each tile after the first.
 
-    The bands' totals tell which band holds such a row, and only those bands are sorted, in slices.
+    The bands' totals tell which band holds such a row, and only those bands are searched.
     """
     measures = F.array(*values)
 
@@ -127,10 +127,21 @@ def _first_rows_of_tiles(
     near_a_start = reduce(or_, (_band(measures[measure]).eqNullSafe(band) for measure, band, _ in starts))
     in_band = [(F.col("_measure") == measure) & F.col("_band").eqNullSafe(band) for measure, band, _ in starts]
     candidates = materialize(stacked(rows.where(near_a_start), F.col(tiebreak)).where(reduce(or_, in_band)))
-    in_order = [*nulls_last("_value"), tiebreak]
-    return (
-        with_running(candidates, ["_measure", "_band"], in_order, _place=Sum(F.lit(1)))
-        .where(reduce(or_, (band & (F.col("_place") == start["_place"]) for band, start in zip(in_band, starts))))
-        .select("_measure", "_value", tiebreak)
-        .collect()
+    places = F.array(*(F.when(band, start["_place"]) for band, start in zip(in_band, starts)))
+    first_rows = _rows_at(candidates, ["_measure", "_band"], [*nulls_last("_value"), tiebreak], places)
+    return first_rows.select("_measure", "_value", tiebreak).collect()
+
+
+def _rows_at(written: DataFrame, keys: Sequence[str], order_by: Sequence[Column | str], places: Column) -> DataFrame:
+    """The rows at a few `places`, from 1, in their key's order. Only the slices that hold one are sorted."""
+    sliced, one_slice = slice_hot_keys(written, keys, order_by).rows, [*keys, "_slice"]
+    row_per_place = (
+        sliced.groupBy(*one_slice)
+        .agg(F.count("*").alias("_weight"))
+        .withColumn("_ahead", _weight_ahead(keys, "_slice", descending=False))
+        .withColumn("_place", F.explode(places))
+        .where("_place - _ahead BETWEEN 1 AND _weight")
     )
+    holders = lookup(sliced, F.broadcast(row_per_place), one_slice, match_nulls=True, how="inner")
+    number = F.row_number().over(Window.partitionBy(*keys, "_place").orderBy(*order_by))
+    return holders.withColumn("_number", number).where("_ahead + _number = _place")

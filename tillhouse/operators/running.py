@@ -108,11 +108,6 @@ class Following(_Neighbour):
         return F.lead(summary).over(slices)
 
 
-def nulls_last(name: str) -> list[Column]:
-    """The `order_by` entries that put a column's nulls after its values."""
-    return [F.isnull(name), F.col(name)]
-
-
 def with_running(
     df: DataFrame,
     keys: Sequence[str],
@@ -124,21 +119,15 @@ def with_running(
     """Add each measure, taken over the rows of a key in ascending order, nulls first.
 
     Null keys form one group, and `order_by` must not tie within a key. A few columns of `df` are read
-    again to find and sum up the slices, so it should be a written table. `slice_rows` overrides the
-    size of a slice, which otherwise follows from the number of shuffle partitions.
+    again to find and sum up the slices, so it should be a written table.
     """
-
-    def windowed(rows: DataFrame, group: Sequence[str]) -> DataFrame:
-        in_order = Window.partitionBy(*group).orderBy(*order_by)
-        return rows.withColumns({name: measure.within(in_order) for name, measure in measures.items()})
-
-    slices = slice_hot_keys(df, keys, order_by, slice_rows)
-    if slices is None:
-        partial = windowed(df, keys).withColumns({f"_carried_{name}": F.lit(None) for name in measures})
+    slices, one_slice = slice_hot_keys(df, keys, order_by, slice_rows), [*keys, "_slice"]
+    in_order = Window.partitionBy(*one_slice).orderBy(*order_by)
+    partial = slices.rows.withColumns({name: measure.within(in_order) for name, measure in measures.items()})
+    if slices.hot_rows is None:
+        partial = partial.withColumns({f"_carried_{name}": F.lit(None) for name in measures})
     else:
-        one_slice = [*keys, "_slice"]
-        row_per_slice = F.broadcast(_handover(slices.hot_rows, keys, measures))
-        partial = lookup(windowed(slices.rows, one_slice), row_per_slice, one_slice, match_nulls=True)
+        partial = lookup(partial, F.broadcast(_handover(slices.hot_rows, keys, measures)), one_slice, match_nulls=True)
     return partial.select(
         *df.columns,
         *(measure.combine(F.col(name), F.col(f"_carried_{name}")).alias(name) for name, measure in measures.items()),

@@ -5,7 +5,6 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from tillhouse.functions.measures import flag
 
@@ -23,52 +22,65 @@ _EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 class Slices(NamedTuple):
     """All rows, and just those of hot keys, with their `_position` in the order and their `_slice`.
 
-    `_slice` never falls as the position rises. It is null for keys that are small enough to stay whole.
+    `_slice` never falls as the position rises. It is null for keys that are small enough to stay whole;
+    if all are, `hot_rows` is None.
     """
 
     rows: DataFrame
-    hot_rows: DataFrame
+    hot_rows: DataFrame | None
+
+
+def nulls_last(name: str) -> list[Column]:
+    """The `order_by` entries that put a column's nulls after its values."""
+    return [F.isnull(name), F.col(name)]
 
 
 def slice_hot_keys(
     df: DataFrame, keys: Sequence[str], order_by: Sequence[Column | str], slice_rows: int | None = None
-) -> Slices | None:
-    """Slice the keys that have more than about `slice_rows` rows; None if there are none.
+) -> Slices:
+    """Slice the keys that have more than about `slice_rows` rows, in ascending order with nulls first.
 
-    The cuts are spaced evenly through a sample of bounded size. They become constants of the plan, so a
-    task that is run again puts every row into the same slice.
+    By default the size of a slice follows from the number of shuffle partitions. The cuts become
+    constants of the plan, so a task that is run again puts every row into the same slice.
     """
-    total_rows = df.count()
-    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = (F.col(part) if isinstance(part, str) else part for part in (*keys, *order_by))
+    placed = df.withColumn("_position", F.struct(*(part.alias(f"part_{place}") for place, part in enumerate(parts))))
+    key_hash = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
+    hot_keys, cuts = _sample_cuts(placed, F.expr(key_hash), slice_rows)
+    if not cuts:
+        return Slices(placed.withColumn("_slice", F.lit(None).cast("int")), None)
+    is_hot = F.expr(f"{key_hash} IN ({', '.join(f'{hot_key}L' for hot_key in hot_keys)})")
+    rows = _with_slice(placed, is_hot, cuts)
+    return Slices(rows, rows.where(is_hot))
+
+
+def _sample_cuts(placed: DataFrame, key_hash: Column, slice_rows: int | None) -> tuple[list[int], list[str]]:
+    """The hashes of the hot keys, and their sorted cuts as JSON, spaced evenly through a bounded sample."""
+    total_rows = placed.count()
+    partitions = int(placed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     slice_rows = slice_rows or max(_MIN_SLICE_ROWS, total_rows // (_SLICES_PER_PARTITION * partitions))
     slice_rows = max(slice_rows, total_rows // MAX_CUTS + 1)
     if total_rows <= slice_rows:
-        return None
+        return [], []
 
-    parts = (F.col(part) if isinstance(part, str) else part for part in (*keys, *order_by))
-    placed = df.withColumn("_position", F.struct(*(part.alias(f"part_{place}") for place, part in enumerate(parts))))
-    spacing, key_hash = min(_SAMPLES_PER_SLICE, slice_rows), f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
+    spacing = min(_SAMPLES_PER_SLICE, slice_rows)
     in_order = F.sort_array(F.collect_list("_position"))
-    hot_keys, cuts = (
+    return (
         placed.sample(spacing / slice_rows, seed=1)
-        .withColumn("_number", F.row_number().over(Window.partitionBy(*keys).orderBy("_position")))
+        .withColumn("_number", F.row_number().over(Window.partitionBy(key_hash).orderBy("_position")))
         .where(F.col("_number") % spacing == 0)
-        .agg(F.collect_set(F.expr(key_hash)), F.transform(in_order, lambda cut: F.to_json(cut, _EXACT_TIMES)))
+        .agg(F.collect_set(key_hash), F.transform(in_order, lambda cut: F.to_json(cut, _EXACT_TIMES)))
         .first()
     )
-    if not cuts:
-        return None
-    is_hot = F.expr(f"{key_hash} IN ({', '.join(f'{hot_key}L' for hot_key in hot_keys)})")
-    rows = _with_slice(placed, is_hot, cuts)
-    return Slices(rows, rows.where(is_hot))
 
 
 def _with_slice(placed: DataFrame, is_hot: Column, cuts_as_json: Sequence[str]) -> DataFrame:
     """Count the sorted cuts at or before each hot row by binary search, one projection per halving."""
-    cuts_type, found = ArrayType(placed.schema["_position"].dataType), F.col("_slice")
-    rows = placed.withColumn("_slice", F.when(is_hot, 0))
+    # Parsed cuts have nullable fields. Giving positions the same type up front spares a cast per comparison.
+    cut_type, found = placed.schema["_position"].dataType.simpleString(), F.col("_slice")
+    rows = placed.withColumns({"_position": F.col("_position").cast(cut_type), "_slice": F.when(is_hot, 0)})
     for power in reversed(range(len(cuts_as_json).bit_length())):
         middles = ",".join(cuts_as_json[2**power - 1 :: 2 ** (power + 1)])
-        middle = F.get(F.from_json(F.lit(f"[{middles}]"), cuts_type, _EXACT_TIMES), found)
+        middle = F.get(F.from_json(F.lit(f"[{middles}]"), f"array<{cut_type}>", _EXACT_TIMES), found)
         rows = rows.withColumn("_slice", 2 * found + flag(middle <= F.col("_position")))
     return rows

@@ -27,6 +27,14 @@ log = logging.getLogger(__name__)
 
 CHECKPOINT_AFTER = {"staging": "staging_checkpoint", "marts": "marts_checkpoint"}
 
+# Each file of these tables is sorted by its day, so that a reader of a few days skips most of its pages.
+_SORTED_BY = {
+    "fact_orders": "order_date",
+    "fact_returns": "return_date",
+    "fact_inventory": "snapshot_date",
+    "wide_orders": "order_date",
+}
+
 _GATE_SCHEMA = (
     "stage_no int, layer string, outcome string, passed_tests bigint, warned_tests bigint, failed_tests bigint"
 )
@@ -142,7 +150,8 @@ class TransformRun:
         def replace(name: str) -> DataFrame:
             table = self.warehouse.table("marts", name)
             if not table.has_run(self.run_id):
-                table.replace(build(name), self.run_id)
+                rows, day = build(name), _SORTED_BY.get(name)
+                table.replace(rows.sortWithinPartitions(day) if day else rows, self.run_id)
                 log.info("Replaced %s", name)
             return table.read()
 

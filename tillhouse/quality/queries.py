@@ -81,7 +81,7 @@ def suite_fact_returns(spark: SparkSession, data_dir: str, *, as_of: date = REPO
 
 def suite_wide_orders(spark: SparkSession, data_dir: str, *, as_of: date = REPORT_DATE) -> DataFrame:
     """Check the wide table: grain, lookups, measures, labels, ranges and freshness."""
-    return _suite_report("wide_orders", direct.star(Staging.over_folder(spark, data_dir)).table("wide_orders"), as_of)
+    return _suite_report("wide_orders", direct.wide_orders(Staging.over_folder(spark, data_dir)), as_of)
 
 
 def staging_checkpoint_run(spark: SparkSession, data_dir: str, *, as_of: date = REPORT_DATE) -> DataFrame:

@@ -43,7 +43,7 @@ def daily_sales_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_fulfilment_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each order was first reported pending, shipped, delivered or cancelled, and the hours between."""
-    return fulfilment.order_milestones(Staging.over_folder(spark, data_dir).versions(ORDERS))
+    return fulfilment.order_milestones(Staging.over_folder(spark, data_dir).versions(ORDERS, ["status"]))
 
 
 def orders_with_returns(spark: SparkSession, data_dir: str) -> DataFrame:

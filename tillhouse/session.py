@@ -8,6 +8,8 @@ from pyspark.sql import SparkSession
 STARTUP_SETTINGS = {
     "spark.app.name": "tillhouse",
     "spark.ui.enabled": "false",
+    # Beyond 2,000 partitions Spark keeps only the mean size of shuffle blocks, which would hide a hot key.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Recording a call site for every column expression triples the time to build a wide plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A transform run generates several hundred classes, and a stream needs the same ones for every batch.
@@ -21,6 +23,8 @@ PREFERRED_SETTINGS = {
     # Lookups on a hot customer or product are split at run time.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Where every partition of a looked-up table turns out to be this small, the orders are not sorted.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64MB",
     # With all 56 columns of the wide table in one generated method, reading it takes six times as long.
     "spark.sql.codegen.maxFields": "50",
 }

@@ -1,5 +1,6 @@
 """The five document feeds of the web shop, and the typed fields that staging takes from each."""
 
+from collections.abc import Collection
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,8 +44,12 @@ class Feed:
     def columns(self) -> list[str]:
         return [self.key.name, "raw_data", "ingested_at"]
 
+    def only(self, names: Collection[str]) -> "Feed":
+        """The same feed with fewer fields to parse."""
+        return replace(self, fields=tuple(field for field in self.fields if field.name in names))
+
     def without_long_text(self) -> "Feed":
-        return replace(self, fields=tuple(field for field in self.fields if not field.is_long))
+        return self.only([field.name for field in self.fields if not field.is_long])
 
 
 PRODUCTS = Feed(

@@ -1,6 +1,7 @@
 """The staging layer over one set of raw tables, in the forms that later layers read."""
 
-from collections.abc import Callable
+import zlib
+from collections.abc import Callable, Collection
 from contextvars import copy_context
 from datetime import date
 from threading import Lock
@@ -45,51 +46,53 @@ class _OncePerFeed:
             return self.results[feed]
 
 
-def _parse(raw: DataFrame, feed: Feed) -> DataFrame:
-    """Typed versions without long text, and the `load_day` by which written copies of them are pruned.
+def _with_load_day(rows: DataFrame) -> DataFrame:
+    """Parquet statistics let Spark skip files by a date, but not by a timestamp without a zone."""
+    return rows.withColumn("load_day", first_load_day(F.col("ingested_at")))
 
-    Parquet statistics let Spark skip files by a date, but not by a timestamp without a zone.
-    """
-    return versions(raw, feed.without_long_text()).withColumn("load_day", first_load_day(F.col("ingested_at")))
+
+def _parsed_copy(raw: DataFrame, feed: Feed) -> DataFrame:
+    return _with_load_day(versions(raw, feed.without_long_text()))
 
 
 class Staging:
-    """The staged forms of the five feeds. Make one with `over_warehouse`, `over_folder` or `over`."""
+    """The staged forms of the five feeds.
+
+    `raw` hands out a feed's raw rows, which are parsed whenever they are read, unless `parsed` hands
+    out a written copy of their typed versions.
+    """
 
-    def __init__(self, spark: SparkSession, raw: ReadFeed, parsed: ReadFeed) -> None:
+    def __init__(self, spark: SparkSession, raw: ReadFeed, parsed: ReadFeed | None = None) -> None:
         self.spark = spark
-        self.raw = raw
-        self._parsed = parsed
+        self.raw = _OncePerFeed(raw)
+        self._parsed = parsed and _OncePerFeed(parsed)
         self._working_copy = _OncePerFeed(lambda feed: materialize(self.latest(feed)))
 
-    @classmethod
-    def over(cls, spark: SparkSession, raw: ReadFeed) -> "Staging":
-        """Stage any raw rows. Documents are parsed whenever they are read."""
-        return cls(spark, raw, _OncePerFeed(lambda feed: _parse(raw(feed), feed)))
-
     @classmethod
     def over_folder(cls, spark: SparkSession, folder: str) -> "Staging":
         """Stage the raw tables that lie in a folder as `<table>.parquet`."""
-        return cls.over(spark, lambda feed: spread(read_feed(spark, folder, feed)))
+        return cls(spark, lambda feed: spread(read_feed(spark, folder, feed)))
 
     @classmethod
     def over_warehouse(cls, warehouse: Warehouse) -> "Staging":
         """Stage the raw tables that ingestion has landed in a warehouse.
 
-        Parsing is the costliest step of all, so its result is kept in `<table>_parsed`, and only the
-        deliveries that have landed since the last use are added to it.
+        Parsing is the costliest step of all, so its result is kept in a table, and only the deliveries
+        that have landed since the last use are added to it. A change of the feed's fields starts a new one.
         """
 
         def parsed(feed: Feed) -> DataFrame:
-            table = warehouse.table("staging", f"{feed.table}_parsed")
-            table.follow(warehouse.raw_table(feed), lambda landed: _parse(spread(landed), feed))
+            table = warehouse.table("staging", f"{feed.table}_parsed_{zlib.crc32(repr(feed).encode()):08x}")
+            table.follow(warehouse.raw_table(feed), lambda landed: _parsed_copy(spread(landed), feed))
             return table.read()
 
-        return cls(warehouse.spark, lambda feed: warehouse.raw_table(feed).read(), _OncePerFeed(parsed))
+        return cls(warehouse.spark, lambda feed: warehouse.raw_table(feed).read(), parsed)
 
     def parsed_once(self) -> "Staging":
         """The same rows, parsed into an intermediate table on first use, for jobs that read them often."""
-        return Staging(self.spark, self.raw, _OncePerFeed(lambda feed: materialize(self._parsed(feed))))
+        if self._parsed:
+            return self
+        return Staging(self.spark, self.raw, lambda feed: materialize(_parsed_copy(self.raw(feed), feed)))
 
     def between_loads(self, after: date | None = None, through: date | None = None) -> "Staging":
         """Only the rows that the load of `through` sees and the load of `after` did not.
@@ -101,15 +104,18 @@ class Staging:
             rows = rows.where(F.col("load_day") > after) if after else rows
             return rows.where(F.col("load_day") <= through) if through else rows
 
-        def raw(feed: Feed) -> DataFrame:
-            dated = self.raw(feed).withColumn("load_day", first_load_day(F.col("ingested_at")))
-            return in_range(dated).drop("load_day")
-
-        return Staging(self.spark, raw, lambda feed: in_range(self._parsed(feed)))
+        return Staging(
+            self.spark,
+            lambda feed: in_range(_with_load_day(self.raw(feed))).drop("load_day"),
+            self._parsed and (lambda feed: in_range(self._parsed(feed))),
+        )
 
-    def versions(self, feed: Feed) -> DataFrame:
-        """Every version of every entity, without long text."""
-        return self._parsed(feed).drop("load_day")
+    def versions(self, feed: Feed, fields: Collection[str] | None = None) -> DataFrame:
+        """Every version of every entity, with the given fields or else with all but long text."""
+        wanted = feed.without_long_text() if fields is None else feed.only(fields)
+        if self._parsed:
+            return self._parsed(feed).select(feed.key.name, *(field.name for field in wanted.fields), "ingested_at")
+        return versions(self.raw(feed), wanted)
 
     def latest(self, feed: Feed) -> DataFrame:
         """Each entity's latest version, without long text; from the working copy if there is one."""
@@ -118,7 +124,7 @@ class Staging:
 
     def ids(self, feed: Feed) -> DataFrame:
         """The staged ids alone, which takes no sort."""
-        return self.versions(feed).select(feed.key.name).distinct()
+        return self.versions(feed, fields=()).select(feed.key.name).distinct()
 
     def working_copy(self, feed: Feed) -> DataFrame:
         """`latest`, written once, for steps that read it several times."""

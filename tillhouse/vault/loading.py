@@ -101,7 +101,7 @@ class Vault:
         if through and last_load and last_load >= through:
             return
         after = last_load - timedelta(days=self.lookback_days) if last_load and self.lookback_days is not None else None
-        versions = staging.between_loads(after, through).versions(model.feed)
+        versions = staging.between_loads(after, through).versions(model.feed, model.fields)
         if isinstance(model, Link):
             table.append(model.new_rows(self._link_claims(model, versions, last_load, through), stored), run_id)
         else:

@@ -38,6 +38,11 @@ class HistoryModel:
     def id(self) -> str:
         return self.feed.key.name
 
+    @property
+    def fields(self) -> tuple[str, ...] | None:
+        """The fields of the feed that the table is loaded from; None for all."""
+        return None
+
     @property
     def versioned_by(self) -> str | None:
         """The column whose rows are versions of one another, if the table has versions."""
@@ -60,6 +65,10 @@ class Hub(HistoryModel):
     business_key: str
     record_source: str
 
+    @property
+    def fields(self) -> tuple[str, ...]:
+        return ()
+
     def register(self, ids: DataFrame) -> DataFrame:
         """Hub rows for distinct ids that already have a `load_date`."""
         return ids.select(
@@ -148,6 +157,10 @@ class Link(HistoryModel):
     child: Hub
     parent: Hub
 
+    @property
+    def fields(self) -> tuple[str, ...]:
+        return (self.parent.id,)
+
     def claims(self, versions: DataFrame, parent_hub: DataFrame, last_load: date | None = None) -> DataFrame:
         """Which parent a child names from `load_date` to `until`, and `known_from` when that is known."""
         daily = daily_versions(versions.select(self.id, self.parent.id, "ingested_at"), self.id, last_load)
