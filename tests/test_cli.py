@@ -70,9 +70,10 @@ def test_the_first_days_marts_are_superseded(built, capsys):
     assert "wide_orders" in tables and "hub_order" not in tables and "raw_orders" not in tables
 
 
-def test_a_query_over_a_folder(spark, tmp_path, capsys):
-    assert run("query", "stg_orders", raw=write_feeds(tmp_path, {ORDERS: [order("only", "2025-01-01")]})) == 0
-    assert "only" in capsys.readouterr().out
+def test_a_query_over_a_folder_as_of_another_day(spark, tmp_path, capsys):
+    folder = write_feeds(tmp_path, {ORDERS: [order("o1", "2025-01-01")]})
+    assert run("query", "feed_delivery_volumes", raw=folder, date="as_of=2025-01-03") == 0
+    assert capsys.readouterr().out.count("missing") == 2
 
 
 def test_bulk_load(warehouse, tmp_path, capsys):
@@ -81,12 +82,15 @@ def test_bulk_load(warehouse, tmp_path, capsys):
         (tmp_path / layout.table / "lines.dat").write_bytes(b"header\r\n1\r\n")
     assert run("bulk-load", warehouse=warehouse.root, files=tmp_path, line_end="crlf") == 0
     assert capsys.readouterr().out.replace(" ", "").count("|2|1|1|") == len(LAYOUTS)
+    assert run("sql", "SELECT line_no, bad_value FROM rejected_bulk_item", warehouse=warehouse.root) == 0
+    assert "|1|header|" in capsys.readouterr().out.replace(" ", "")
 
 
-def test_a_stream_stops_when_it_has_caught_up(warehouse, tmp_path):
+def test_a_stream_stops_when_it_has_caught_up(warehouse, tmp_path, capsys):
     write_feed(tmp_path / "inbox" / ORDERS.table / "first.parquet", ORDERS, [order("o1", "2025-01-01")])
     assert run("stream", "hub_order", warehouse=warehouse.root, inbox=tmp_path / "inbox") == 0
-    assert warehouse.table("live", "hub_order").read().count() == 1
+    assert run("sql", "SELECT order_bk FROM live_hub_order", warehouse=warehouse.root) == 0
+    assert "o1" in capsys.readouterr().out
 
 
 @pytest.mark.parametrize("arguments", [[], ["--conf", "no value", "superseded"], ["query", "unknown", "--raw", "x"]])

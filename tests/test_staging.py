@@ -4,6 +4,7 @@ from datetime import date
 from decimal import Decimal
 
 import pytest
+from pyspark.errors import PySparkException
 
 from tests.builders import at, customer, frame, order, staging_of, values, write_feeds
 from tillhouse.operators.scratch import scratch_scope
@@ -11,6 +12,7 @@ from tillhouse.operators.screening import NO_KEYS, screen
 from tillhouse.plans.ingest import run_ingestion
 from tillhouse.sources.feeds import CUSTOMERS, ORDERS
 from tillhouse.staging.layer import Staging
+from tillhouse.staging.models import versions
 from tillhouse.staging.profiling import key_census
 
 OBJECTS = ["{}", ' {"a": 1}\n', '{"a": 1, "a": 2}', '{"n": "text"}', '{"n": [{"c": 1}]}', '{"a": "}, null]"}']
@@ -42,6 +44,15 @@ def test_the_latest_document_counts_whole_and_broken_ones_are_passed_over(spark)
     assert values(staged) == [("o1", 3, None, None, None, None, Decimal("20.00"), at("2025-01-02"))]
 
 
+def test_strict_staging_stops_at_a_value_that_does_not_fit_but_not_at_a_missing_one(spark):
+    def staged(**changes):
+        return versions(frame(spark, [order("o1", "2025-01-01", **changes)], ORDERS.schema), ORDERS, strict=True)
+
+    assert values(staged(total_amount=None), "total_amount") == [(None,)]
+    with pytest.raises(PySparkException, match="order_date does not fit date: soon"):
+        staged(order_date="soon").collect()
+
+
 def test_an_address_that_is_no_object_gives_nulls_and_costs_no_other_field(spark):
     rows = [customer(1, "2025-01-01", address='{"city": "quoted"}', phone=5551), customer(2, "2025-01-01", phone="")]
     staged = staging_of(spark, {CUSTOMERS: rows}).view("stg_customers")

@@ -60,8 +60,14 @@ def test_files_without_the_marker_of_a_finished_write_are_never_seen(spark, ware
     table = warehouse.table("vault", "numbers")
     table.append(spark.range(1), "finished")
     table.append(spark.range(5), "stopped")
-    (files_of(table.written_by("stopped"))[0].parent / "_SUCCESS").unlink()
+    unfinished = files_of(table.written_by("stopped"))[0].parent
+    (unfinished / "_SUCCESS").unlink()
     assert table.read().count() == 1
+    assert table.superseded_folders() == []
+
+    table.append(spark.range(5), "stopped")
+    assert table.read().count() == 6
+    assert [Path(urlparse(folder).path) for folder in table.superseded_folders()] == [unfinished]
 
 
 def test_rejected_rows_are_kept_apart(spark, warehouse):

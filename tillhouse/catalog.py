@@ -1,19 +1,39 @@
-"""The ready-made queries by name. Each takes a session and a folder of raw tables, and returns a DataFrame."""
+"""Everything that can be asked for by name: ready-made queries, streaming jobs and a warehouse's tables."""
 
 import inspect
+import re
 from collections.abc import Callable
+from functools import partial
 from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.plans.layers import TABLES_BY_LAYER, read_table
+from tillhouse.sources.feeds import FEEDS
+from tillhouse.sources.warehouse import Warehouse, publish_view
+from tillhouse.staging.layer import Staging
+from tillhouse.stores.layouts import LAYOUTS
+from tillhouse.stores.loading import skipped_lines, store_table
+from tillhouse.streaming.customers import CustomerHistory
+from tillhouse.streaming.job import LAYER as LIVE
+from tillhouse.streaming.orders import DailyRevenue, OrderHub, OrderLanding, OrderStaging
+from tillhouse.streaming.returns import ReturnedOrders
+from tillhouse.streaming.stock import WarehouseStock
+
+# A query takes a session and a folder of raw tables. Any further parameters are dates with defaults.
 Query = Callable[[SparkSession, str], DataFrame]
 
-_PACKAGES = ("plans", "staging", "vault", "marts", "reports", "quality", "stores", "learning")
+STREAM_JOBS = {
+    job.name: job
+    for job in (OrderLanding, OrderStaging, OrderHub, DailyRevenue, ReturnedOrders, CustomerHistory, WarehouseStock)
+}
+
+_QUERY_PACKAGES = ("plans", "staging", "vault", "marts", "reports", "quality", "stores", "learning")
 
 
 def all_queries() -> dict[str, Query]:
     """The public functions of every package's `queries` module."""
-    modules = [import_module(f"tillhouse.{package}.queries") for package in _PACKAGES]
+    modules = [import_module(f"tillhouse.{package}.queries") for package in _QUERY_PACKAGES]
     return {
         name: member
         for module in modules
@@ -25,3 +45,31 @@ def all_queries() -> dict[str, Query]:
 def purpose(query: Query) -> str:
     """What a query returns, in one line."""
     return inspect.getdoc(query).splitlines()[0]
+
+
+def all_tables(staging: Staging, warehouse: Warehouse) -> dict[tuple[str, str], Callable[[], DataFrame]]:
+    """How to read each table that a warehouse can hold, by layer and name."""
+    readers = {}
+    for feed in FEEDS:
+        readers["raw", feed.table] = warehouse.raw_table(feed).read
+        readers["rejected", feed.table] = partial(warehouse.raw_table(feed).side, rejected=True)
+    for layout in LAYOUTS:
+        readers["raw", layout.table] = store_table(warehouse, layout).read
+        readers["rejected", layout.table] = partial(skipped_lines, warehouse, layout)
+    for layer, names in TABLES_BY_LAYER.items():
+        for name in names:
+            readers[layer, name] = partial(read_table, staging, warehouse, name)
+    for name in ("validation_results", "column_test_results"):
+        readers["staging", name] = warehouse.table("staging", name).read
+    for name, job in STREAM_JOBS.items():
+        readers[LIVE, name] = job(warehouse).read
+    return readers
+
+
+def run_statement(staging: Staging, warehouse: Warehouse, statement: str) -> DataFrame:
+    """Run SQL over a warehouse's tables, named `<layer>_<name>`. Only those that it mentions are opened."""
+    words = set(re.findall(r"\w+", statement.lower()))
+    for (layer, name), read in all_tables(staging, warehouse).items():
+        if f"{layer}_{name}" in words:
+            publish_view(layer, name, read())
+    return warehouse.spark.sql(statement)

@@ -1,19 +1,18 @@
 """Run the jobs of the retail warehouse. Each prints its report; a blocking failure ends with status 1."""
 
-import argparse
 import inspect
 import logging
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, ArgumentTypeError, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 from datetime import date, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.catalog import all_queries, purpose
+from tillhouse.catalog import STREAM_JOBS, all_queries, purpose, run_statement
 from tillhouse.operators.scratch import materialize
 from tillhouse.plans.ingest import run_ingestion
-from tillhouse.plans.layers import LAYERS, publish_tables, written_table
+from tillhouse.plans.layers import LAYERS, written_table
 from tillhouse.plans.transform import TransformRun
 from tillhouse.quality.checkpoints import CHECKPOINTS, run_checkpoint
 from tillhouse.quality.column_tests import failing_values, run_column_tests
@@ -23,18 +22,10 @@ from tillhouse.sources.feeds import read_feed, read_json_lines
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.staging.layer import Staging
 from tillhouse.stores.loading import run_bulk_load
-from tillhouse.streaming.customers import CustomerHistory
-from tillhouse.streaming.orders import DailyRevenue, OrderHub, OrderLanding, OrderStaging
-from tillhouse.streaming.returns import ReturnedOrders
-from tillhouse.streaming.stock import WarehouseStock
 from tillhouse.vault.loading import LOOKBACK_DAYS
 
 DELIVERY_FORMATS = {"parquet": read_feed, "jsonl": read_json_lines}
 LINE_ENDS = {"lf": "\n", "crlf": "\r\n"}
-STREAM_JOBS = {
-    job.name: job
-    for job in (OrderLanding, OrderStaging, OrderHub, DailyRevenue, ReturnedOrders, CustomerHistory, WarehouseStock)
-}
 SHOWN_ROWS = 100
 
 OK, FAILED = 0, 1
@@ -104,18 +95,18 @@ def stream(spark: SparkSession, args: Namespace) -> int:
 
 
 def sql(spark: SparkSession, args: Namespace) -> int:
-    """Run a statement over the staging, vault and mart tables, which are named <layer>_<table>."""
-    publish_tables(*_open(spark, args))
-    return _deliver(spark.sql(args.statement), args.output)
+    """Run a statement over the warehouse's tables, which are named <layer>_<table>."""
+    return _deliver(run_statement(*_open(spark, args), args.statement), args.output)
 
 
 def query(spark: SparkSession, args: Namespace) -> int:
     """Run a ready-made query over a folder of raw tables."""
-    return _deliver(all_queries()[args.name](spark, args.raw), args.output)
+    days = {name: date.fromisoformat(day) for name, day in args.date or ()}
+    return _deliver(all_queries()[args.name](spark, args.raw, **days), args.output)
 
 
 def superseded(spark: SparkSession, args: Namespace) -> int:
-    """List the folders of replaced table versions, which may be removed once nobody reads them."""
+    """List the folders of replaced and abandoned writes, which may be removed once nobody reads them."""
     for folder in Warehouse(spark, args.warehouse).superseded_folders():
         print(folder)
     return OK
@@ -144,13 +135,21 @@ def _deliver(result: DataFrame, output: str | None) -> int:
     return OK
 
 
-def _setting(text: str) -> tuple[str, str]:
+def _assignment(text: str) -> tuple[str, str]:
     key, equals, value = text.partition("=")
     if not equals:
-        raise argparse.ArgumentTypeError(f"{text!r} is not KEY=VALUE")
+        raise ArgumentTypeError(f"{text!r} is not KEY=VALUE")
     return key, value
 
 
+def _query_list() -> str:
+    lines = ["queries, with their dates' defaults:"]
+    for name, run in all_queries().items():
+        days = "".join(f" [{parameter}={day}]" for parameter, day in (run.__kwdefaults__ or {}).items())
+        lines.append(f"  {name}{days}\n      {purpose(run)}")
+    return "\n".join(lines)
+
+
 def _shared_option(*flags: str, **options: object) -> ArgumentParser:
     parser = ArgumentParser(add_help=False)
     parser.add_argument(*flags, **options)
@@ -160,7 +159,7 @@ def _shared_option(*flags: str, **options: object) -> ArgumentParser:
 def build_parser() -> ArgumentParser:
     parser = ArgumentParser(prog="tillhouse", description=__doc__)
     parser.add_argument("--master", help="the Spark master; leave it out under spark-submit")
-    parser.add_argument("--conf", type=_setting, action="append", metavar="KEY=VALUE", help="a Spark setting")
+    parser.add_argument("--conf", type=_assignment, action="append", metavar="KEY=VALUE", help="a Spark setting")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     warehouse = _shared_option("--warehouse", required=True, help="the folder of the warehouse")
@@ -175,7 +174,7 @@ def build_parser() -> ArgumentParser:
             help=summary,
             description=summary,
             parents=shared,
-            formatter_class=argparse.RawDescriptionHelpFormatter,
+            formatter_class=RawDescriptionHelpFormatter,
         )
         own.set_defaults(handler=handler)
         return own
@@ -219,7 +218,8 @@ def build_parser() -> ArgumentParser:
     own = command(query, output)
     own.add_argument("name", choices=all_queries(), metavar="NAME")
     own.add_argument("--raw", required=True, help="the folder that holds <table>.parquet")
-    own.epilog = "queries:\n" + "\n".join(f"  {name}: {purpose(run)}" for name, run in all_queries().items())
+    own.add_argument("--date", type=_assignment, action="append", metavar="NAME=DAY", help="one of the query's dates")
+    own.epilog = _query_list()
 
     command(superseded, warehouse)
     return parser

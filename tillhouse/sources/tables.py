@@ -23,13 +23,18 @@ from tillhouse.sources.folders import glob
 
 
 class Write(NamedTuple):
-    """A finished write. One that `replaces` hides all before it."""
+    """A write to a table. Once finished, one that `replaces` hides all before it."""
 
     number: int
     replaces: bool
     folder: str
 
 
+def _write_in(folder: str) -> Write:
+    number, kind, *_ = folder.rpartition("/")[2].split("-")
+    return Write(int(number), kind == "replace", folder)
+
+
 def _live(writes: list[Write]) -> list[Write]:
     return writes[max((place for place, write in enumerate(writes) if write.replaces), default=0) :]
 
@@ -93,17 +98,14 @@ class Table:
         return self._before(run_id, self._rows)
 
     def superseded_folders(self) -> list[str]:
-        """Folders that new readers no longer need, for the operator's retention policy to act on."""
-        writes = self._writes()
-        return [write.folder for write in writes[: len(writes) - len(_live(writes))]]
+        """Replaced and abandoned writes, which new readers do not need, for a retention policy to act on."""
+        live = _live(self._writes())
+        begun = map(_write_in, glob(self.spark, f"{self.folder}/*-*-*-*")) if live else ()
+        return [write.folder for write in begun if write.number <= live[-1].number and write not in live]
 
     def _writes(self, run_id: str | None = None) -> list[Write]:
-        writes = []
-        for marker in glob(self.spark, f"{self.folder}/*-*-{_run_tag(run_id) if run_id else '*'}-*/_SUCCESS"):
-            folder = marker.removesuffix("/_SUCCESS")
-            number, kind, *_ = folder.rpartition("/")[2].split("-")
-            writes.append(Write(int(number), kind == "replace", folder))
-        return writes
+        markers = glob(self.spark, f"{self.folder}/*-*-{_run_tag(run_id) if run_id else '*'}-*/_SUCCESS")
+        return [_write_in(marker.removesuffix("/_SUCCESS")) for marker in markers]
 
     def _before(self, run_id: str, read: Callable[[Sequence[Write]], DataFrame]) -> DataFrame:
         (own,) = self._selected(run_id)
@@ -187,9 +189,12 @@ class KeyedTable(Table):
 
     def upsert(self, rows: DataFrame, run_id: str | None = None) -> None:
         """Insert or replace rows, which are unique in the key. A true `_deleted` drops the key instead."""
-        self.append(rows, run_id)
-        if len(self._selected()) > self.compact_after:
+        if run_id and self.has_run(run_id):
+            return
+        # Compacting first keeps the latest run's own write, by which a restart knows it, among the live ones.
+        if len(_live(self._writes())) > self.compact_after:
             self.replace(self.read().hint("rebalance"))
+        self.append(rows, run_id)
 
     def rows_with(self, wanted: DataFrame, *, before_run: str | None = None) -> DataFrame:
         """The rows that match one of `wanted`, which holds distinct values of some or all key columns.

@@ -1,12 +1,12 @@
 """From raw rows to typed rows."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.documents import text_schema, typed
 from tillhouse.operators.latest import latest_per_key
 from tillhouse.operators.screening import documents
-from tillhouse.sources.feeds import Feed
+from tillhouse.sources.feeds import Feed, Field
 
 
 def field_texts(raw: DataFrame, feed: Feed) -> DataFrame:
@@ -16,14 +16,21 @@ def field_texts(raw: DataFrame, feed: Feed) -> DataFrame:
     return parsed.selectExpr(feed.key.name, *texts, "ingested_at")
 
 
-def versions(raw: DataFrame, feed: Feed) -> DataFrame:
-    """Every version of every entity, typed. A missing or unfitting value gives null."""
-    conversions = {
-        field.name: typed(F.col(field.name), field.sql_type) for field in feed.fields if field.sql_type != "string"
-    }
+def versions(raw: DataFrame, feed: Feed, *, strict: bool = False) -> DataFrame:
+    """Every version of every entity, typed. A value that does not fit gives null or, if `strict`, an error."""
+    conversions = {field.name: _converted(field, strict) for field in feed.fields if field.sql_type != "string"}
     return field_texts(raw, feed).withColumns(conversions)
 
 
+def _converted(field: Field, strict: bool) -> Column:
+    text = F.col(field.name)
+    value = typed(text, field.sql_type)
+    if not strict:
+        return value
+    complaint = F.concat(F.lit(f"{field.path} does not fit {field.sql_type}: "), text)
+    return F.coalesce(value, F.when(text.isNotNull(), F.raise_error(complaint)))
+
+
 def latest(all_versions: DataFrame, feed: Feed) -> DataFrame:
     """The most recently ingested version of each id."""
     return latest_per_key(all_versions, [feed.key.name], ["ingested_at"])

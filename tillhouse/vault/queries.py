@@ -36,12 +36,12 @@ def _loaded(spark: SparkSession, data_dir: str, model: HistoryModel, *needed: Hi
     return vault.read(model)
 
 
-def _merged(spark: SparkSession, data_dir: str, satellite: Satellite) -> DataFrame:
+def _merged(spark: SparkSession, data_dir: str, satellite: Satellite, first_load: date, second_load: date) -> DataFrame:
     staging, warehouse = Staging.over_folder(spark, data_dir), Warehouse.temporary(spark)
-    earlier = staging.between_loads(through=PREVIOUS_CLOSE).latest(satellite.feed)
-    later = staging.between_loads(after=PREVIOUS_CLOSE).latest(satellite.feed)
-    merge_current_details(warehouse, satellite, earlier, PREVIOUS_CLOSE, "first load")
-    return merge_current_details(warehouse, satellite, later, REPORT_DATE, "second load")
+    earlier = staging.between_loads(through=first_load).latest(satellite.feed)
+    later = staging.between_loads(after=first_load).latest(satellite.feed)
+    merge_current_details(warehouse, satellite, earlier, first_load, "first load")
+    return merge_current_details(warehouse, satellite, later, second_load, "second load")
 
 
 def hub_customer(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,14 +79,18 @@ def customer_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return _loaded(spark, data_dir, CUSTOMER_SNAPSHOT)
 
 
-def sat_customer_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def sat_customer_upsert(
+    spark: SparkSession, data_dir: str, *, first_load: date = PREVIOUS_CLOSE, second_load: date = REPORT_DATE
+) -> DataFrame:
     """One current row per customer after two merges, with what the second did to it."""
-    return _merged(spark, data_dir, SAT_CUSTOMER)
+    return _merged(spark, data_dir, SAT_CUSTOMER, first_load, second_load)
 
 
-def sat_product_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def sat_product_upsert(
+    spark: SparkSession, data_dir: str, *, first_load: date = PREVIOUS_CLOSE, second_load: date = REPORT_DATE
+) -> DataFrame:
     """One current row per product after two merges, with what the second did to it."""
-    return _merged(spark, data_dir, SAT_PRODUCT)
+    return _merged(spark, data_dir, SAT_PRODUCT, first_load, second_load)
 
 
 def sat_change_filter_audit(spark: SparkSession, data_dir: str, *, stored_through: date = PREVIOUS_CLOSE) -> DataFrame:
