@@ -83,6 +83,18 @@ def test_a_pair_waits_for_its_product_even_across_a_stop(spark, warehouse):
     ]
 
 
+def test_a_pair_keeps_waiting_over_several_loads_for_a_product_that_lands_late(spark, warehouse):
+    orders = [order("waits", "2025-01-01", product_id=2), *(order(f"o{day}", f"2025-01-{day}") for day in (10, 20, 30))]
+    rows = {ORDERS: orders, PRODUCTS: [product(1, "2025-01-01")]}
+    vault, models = Vault(warehouse), [HUB_PRODUCT, LINK_ORDER_PRODUCT]
+    for day in (10, 20, 30):
+        vault.load(staging_of(spark, rows), f"day {day}", through=january(day), models=models)
+    rows[PRODUCTS].append(product(2, "2025-01-05"))
+    vault.load(staging_of(spark, rows), "after the late landing", models=models)
+
+    assert values(vault.read(LINK_ORDER_PRODUCT), "load_date") == [(load_of(day),) for day in (10, 20, 30, 31)]
+
+
 def test_rows_that_land_after_their_load_are_taken_up_by_a_later_one(spark, warehouse):
     on_time = [customer(1, "2025-01-20", phone="newer")]
     late = [customer(1, "2025-01-19", phone="older"), customer(2, "2025-01-19"), customer(3, "2025-01-02")]

@@ -76,7 +76,7 @@ class TransformRun:
             if column_tests:
                 self.test(layer)
             self.check(layer)
-        return union_all(self._row_count(layer, name) for layer in layers for name in TABLES_BY_LAYER[layer])
+        return self._row_counts(layers)
 
     def run_gated(self, layers: Sequence[str] = LAYERS) -> DataFrame:
         """Like `run`, but a column test that ends in an error leaves all later layers untouched.
@@ -126,8 +126,15 @@ class TransformRun:
     def _written(self, name: str) -> DataFrame:
         return written_table(self.staging, self.warehouse, name)
 
-    def _row_count(self, layer: str, name: str) -> DataFrame:
-        return self._written(name).selectExpr(f"'{layer}' AS layer", f"'{name}' AS table_name", "count(*) AS row_count")
+    def _row_counts(self, layers: Sequence[str]) -> DataFrame:
+        """One aggregation for all tables. A row that counts for nothing keeps an empty table in the report."""
+        labels = [{"layer": layer, "table_name": name} for layer in layers for name in TABLES_BY_LAYER[layer]]
+        stored = (
+            self._written(name).selectExpr(f"'{layer}' AS layer", f"'{name}' AS table_name", "true AS is_stored")
+            for layer, name in map(dict.values, labels)
+        )
+        rows = union_all([literal_rows(self.spark, labels, "layer string, table_name string"), *stored])
+        return rows.groupBy("layer", "table_name").agg(F.count("is_stored").alias("row_count"))
 
     def _publish_views(self) -> None:
         for_each(self.spark, STAGING_VIEWS, self.staging.publish)

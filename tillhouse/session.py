@@ -25,6 +25,8 @@ PREFERRED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Where every partition of a looked-up table turns out to be this small, the orders are not sorted.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64MB",
+    # Accepted and rejected rows are written side by side instead of being sorted apart.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
     # With all 56 columns of the wide table in one generated method, reading it takes six times as long.
     "spark.sql.codegen.maxFields": "50",
 }

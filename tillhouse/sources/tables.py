@@ -153,6 +153,10 @@ class ScreenedTable(Table):
         """The rejected or the accepted rows, of all runs or of one. `schema` picks other written columns."""
         return self._side(self._selected(run_id), rejected, schema or self.schema)
 
+    def last_rejected(self, schema: StructType | str) -> DataFrame:
+        """The given columns of the rows that the latest write turned away."""
+        return self._side(self._selected()[-1:], True, schema)
+
     def _side(self, writes: Sequence[Write], rejected: bool, schema: StructType | str) -> DataFrame:
         folders = {write.folder for write in writes}
         sides = glob(self.spark, f"{self.folder}/*/rejected={str(rejected).lower()}")

@@ -11,7 +11,6 @@ from tillhouse.functions.load_times import load_time
 from tillhouse.operators.concurrency import for_each
 from tillhouse.operators.frames import union_all
 from tillhouse.operators.latest import latest_per_key
-from tillhouse.operators.scratch import materialize, scratch_scope
 from tillhouse.sources.tables import Table
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.staging.layer import Staging
@@ -39,6 +38,8 @@ class Vault:
         self.lookback_days = lookback_days
 
     def table(self, model: HistoryModel) -> Table:
+        if isinstance(model, Link):
+            return self.warehouse.screened_table(model.layer, model.name, model.schema)
         return self.warehouse.table(model.layer, model.name)
 
     def read(self, model: HistoryModel) -> DataFrame:
@@ -63,13 +64,12 @@ class Vault:
         Tables that this run has finished are skipped, so a stopped run is simply started again.
         """
         unfinished = [model for model in models if not self.table(model).has_run(run_id)]
-        with scratch_scope(self.warehouse.spark):
-            for wave in _WAVES:
-                for_each(
-                    self.warehouse.spark,
-                    (model for model in unfinished if isinstance(model, wave)),
-                    lambda model: self._load_table(model, staging, through, run_id),
-                )
+        for wave in _WAVES:
+            for_each(
+                self.warehouse.spark,
+                (model for model in unfinished if isinstance(model, wave)),
+                lambda model: self._load_table(model, staging, through, run_id),
+            )
 
     def report(self, run_id: str, models: Sequence[HistoryModel] = HISTORY_MODELS) -> DataFrame:
         """Per table, its rows before and after a run, and how many open versions the run closed."""
@@ -103,24 +103,22 @@ class Vault:
         after = last_load - timedelta(days=self.lookback_days) if last_load and self.lookback_days is not None else None
         versions = staging.between_loads(after, through).versions(model.feed, model.fields)
         if isinstance(model, Link):
-            table.append(model.new_rows(self._link_claims(model, versions, last_load, through), stored), run_id)
+            rows = model.new_rows(self._with_waiting(model, versions), self._parents(model, through), stored, last_load)
         else:
-            table.append(model.new_rows(versions, stored, last_load), run_id)
+            rows = model.new_rows(versions, stored, last_load)
+        table.append(rows, run_id)
         log.info("Loaded %s (last stored load before: %s)", model.name, last_load)
 
-    def _link_claims(self, link: Link, versions: DataFrame, last_load: date | None, through: date | None) -> DataFrame:
-        """The claims of new documents and of those still waiting for their parent.
+    def _with_waiting(self, link: Link, versions: DataFrame) -> DataFrame:
+        """Add the versions that the last load set aside, in the same write as its pairs, for want of a parent.
 
-        The waiting ones are kept in a small table beside the link, which spares each load from
-        searching all earlier documents for the parents that have just arrived.
+        That spares each load from searching all earlier documents for the parents that have just arrived.
         """
-        waiting = self.warehouse.table(link.layer, f"{link.name}_waiting")
-        if last_load:
-            unreplaced = F.isnull("until") | (F.col("until") > load_time(last_load))
-            versions = union_all([versions, waiting.read().where(unreplaced)])
-        parents = self.read(link.parent)
-        if through:
-            parents = parents.where(F.col("load_date") <= load_time(through))
-        claims = materialize(link.claims(versions, parents, last_load))
-        waiting.replace(link.waiting(claims, last_load))
-        return claims
+        table = self.table(link)
+        if not table.exists():
+            return versions
+        return versions.unionByName(table.last_rejected(link.waiting_schema).select("version.*"))
+
+    def _parents(self, link: Link, through: date | None) -> DataFrame:
+        hub = self.read(link.parent)
+        return hub.where(F.col("load_date") <= load_time(through)) if through else hub

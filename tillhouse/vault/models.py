@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.hashing import hash_diff, hash_key
-from tillhouse.functions.load_times import load_time
 from tillhouse.operators.history import changes_only, daily_versions, with_end, with_load_date
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.latest import latest_per_key
@@ -161,38 +160,40 @@ class Link(HistoryModel):
     def fields(self) -> tuple[str, ...]:
         return (self.parent.id,)
 
-    def claims(self, versions: DataFrame, parent_hub: DataFrame, last_load: date | None = None) -> DataFrame:
-        """Which parent a child names from `load_date` to `until`, and `known_from` when that is known."""
-        daily = daily_versions(versions.select(self.id, self.parent.id, "ingested_at"), self.id, last_load)
+    @property
+    def schema(self) -> str:
+        hashes = ", ".join(f"{name} string" for name in (self.hash_key, self.child.hash_key, self.parent.hash_key))
+        return f"{hashes}, load_date timestamp_ntz, record_source string"
+
+    @property
+    def waiting_schema(self) -> str:
+        ids = ", ".join(f"{key.name} {key.sql_type}" for key in (self.feed.key, self.parent.feed.key))
+        return f"version struct<{ids}, ingested_at timestamp_ntz>"
+
+    def new_rows(
+        self, versions: DataFrame, parent_hub: DataFrame, stored: Stored = None, last_load: date | None = None
+    ) -> DataFrame:
+        """The pairs to add and, marked `rejected`, the current versions that still wait for their parent."""
         known = parent_hub.selectExpr(f"{self.parent.business_key} AS {self.parent.id}", "load_date AS known_from")
-        spans = with_end(daily, self.id, "load_date", "until").where(F.isnotnull(self.parent.id))
-        return lookup(spans, known, [self.parent.id])
-
-    def new_rows(self, claims: DataFrame, stored: Stored = None) -> DataFrame:
-        pairs = (
-            claims.where("known_from IS NOT NULL AND (until IS NULL OR known_from < until)")
-            .groupBy(self.id, self.parent.id)
-            .agg(F.min(F.greatest("load_date", "known_from")).alias("load_date"))
+        named = lookup(daily_versions(versions, self.id, last_load), known, [self.parent.id])
+        paired = F.expr("known_from IS NOT NULL AND (until IS NULL OR known_from < until)")
+        waits = F.expr("known_from IS NULL AND until IS NULL") & F.isnotnull(self.parent.id)
+        rows = (
+            with_end(named, self.id, "load_date", "until")
+            .where(paired | waits)
+            .groupBy(self.id, self.parent.id, F.isnull("known_from").alias("rejected"))
+            .agg(F.min(F.greatest("load_date", "known_from")).alias("load_date"), F.max("ingested_at").alias("sent"))
             .select(
                 hash_key(self.id, self.parent.id).alias(self.hash_key),
                 hash_key(self.id).alias(self.child.hash_key),
                 hash_key(self.parent.id).alias(self.parent.hash_key),
                 "load_date",
                 F.lit(self.child.record_source).alias("record_source"),
+                "rejected",
+                F.expr(f"if(rejected, struct({self.id}, {self.parent.id}, sent AS ingested_at), NULL) AS version"),
             )
         )
-        return _not_yet_stored(pairs, stored, self.hash_key)
-
-    def waiting(self, claims: DataFrame, last_load: date | None) -> DataFrame:
-        """The claims that the next load must see again, though it will not re-read their documents.
-
-        An old claim whose parent has only just come stays for one more load, in case this one stops
-        before it has stored the pair.
-        """
-        undecided = F.isnull("known_from")
-        if last_load:
-            undecided |= (F.col("ingested_at") <= load_time(last_load)) & (F.col("known_from") > load_time(last_load))
-        return claims.where(undecided).select(self.id, self.parent.id, "ingested_at", "until")
+        return _not_yet_stored(rows, stored, self.hash_key)
 
 
 HUB_CUSTOMER = Hub("hub_customer", CUSTOMERS, "customer_hk", "customer_bk", MASTER_DATA_SOURCE)
