@@ -7,7 +7,8 @@ WITH RECURSIVE normalized AS (
     WHERE customer_id IS NOT NULL
 ),
 contacts AS (
-    SELECT customer_id, 'mail ' || mailbox AS contact FROM normalized WHERE regexp_full_match(mailbox, '[^@]+@[^@]+\.[^@]+')
+    SELECT customer_id, 'mail ' || mailbox AS contact
+    FROM normalized WHERE regexp_full_match(mailbox, '[^@]+@[^@]+\.[^@]+')
     UNION
     SELECT customer_id, 'phone ' || digits FROM normalized WHERE trim(digits, '0') <> ''
 ),

@@ -1,6 +1,9 @@
 WITH cut AS (SELECT TIMESTAMP '2025-03-31 23:00:00' AS instant),
 orders_then AS (
-    SELECT DISTINCT ON (order_id) * FROM order_versions WHERE ingested_at <= (FROM cut) ORDER BY order_id, ingested_at DESC
+    SELECT DISTINCT ON (order_id) *
+    FROM order_versions
+    WHERE ingested_at <= (FROM cut)
+    ORDER BY order_id, ingested_at DESC
 ),
 returns_then AS (
     SELECT DISTINCT ON (return_id) *

@@ -1,71 +1,74 @@
-WITH findings (model, tests) AS (
-    SELECT 'fact_orders', [
-        ('order_id', 'unique', 'error',
-            (SELECT count(order_id) FROM (SELECT order_id FROM fact_orders GROUP BY 1 HAVING count(*) > 1))),
-        ('product_sk', 'not_null', 'warn', count(*) - count(product_sk)),
-        ('product_sk', 'relationships', 'warn',
-            count(product_sk) - count(*) FILTER (product_sk IN (SELECT product_hk FROM dim_product))),
-        ('date_key', 'relationships', 'error',
-            count(date_key) - count(*) FILTER (date_key IN (SELECT date_key FROM dim_date))),
-        ('order_id', 'not_null', 'error', count(*) - count(order_id)),
-        ('customer_sk', 'not_null', 'error', count(*) - count(customer_sk)),
-        ('date_key', 'not_null', 'error', count(*) - count(date_key)),
-        ('total_amount', 'not_null', 'error', count(*) - count(total_amount)),
-        ('status', 'not_null', 'error', count(*) - count(status)),
-        ('is_returned', 'not_null', 'error', count(*) - count(is_returned)),
-        ('total_amount', 'accepted_range', 'error', count(*) FILTER (total_amount <= 0)),
-        ('status', 'accepted_values', 'error', count(DISTINCT status) FILTER (status NOT IN ('PENDING', 'SHIPPED',
-            'DELIVERED', 'CANCELLED'))),
-        ('is_returned', 'accepted_values', 'error', count(DISTINCT is_returned) FILTER (is_returned NOT IN (0, 1)))
-    ]
-    FROM fact_orders
-    UNION ALL
-    SELECT 'fact_returns', [
-        ('return_id', 'unique', 'error',
-            (SELECT count(return_id) FROM (SELECT return_id FROM fact_returns GROUP BY 1 HAVING count(*) > 1))),
-        ('product_sk', 'not_null', 'warn', count(*) - count(product_sk)),
-        ('product_sk', 'relationships', 'warn',
-            count(product_sk) - count(*) FILTER (product_sk IN (SELECT product_hk FROM dim_product))),
-        ('date_key', 'relationships', 'warn',
-            count(date_key) - count(*) FILTER (date_key IN (SELECT date_key FROM dim_date))),
-        ('return_id', 'not_null', 'error', count(*) - count(return_id)),
-        ('order_id', 'not_null', 'error', count(*) - count(order_id)),
-        ('customer_sk', 'not_null', 'error', count(*) - count(customer_sk)),
-        ('return_date', 'not_null', 'error', count(*) - count(return_date)),
-        ('return_reason', 'not_null', 'error', count(*) - count(return_reason)),
-        ('refund_amount', 'not_null', 'error', count(*) - count(refund_amount)),
-        ('refund_amount', 'accepted_range', 'error', count(*) FILTER (refund_amount <= 0)),
-        ('return_reason', 'accepted_values', 'error',
-            count(DISTINCT return_reason) FILTER (return_reason NOT IN ('WRONG_SIZE', 'DAMAGED', 'NOT_AS_DESCRIBED',
-            'CHANGED_MIND')))
-    ]
-    FROM fact_returns
-    UNION ALL
-    SELECT 'fact_inventory', [
-        ('snapshot_id', 'unique', 'error',
-            (SELECT count(snapshot_id) FROM (SELECT snapshot_id FROM fact_inventory GROUP BY 1 HAVING count(*) > 1))),
-        ('product_sk', 'not_null', 'warn', count(*) - count(product_sk)),
-        ('product_sk', 'relationships', 'warn',
-            count(product_sk) - count(*) FILTER (product_sk IN (SELECT product_hk FROM dim_product))),
-        ('date_key', 'relationships', 'warn',
-            count(date_key) - count(*) FILTER (date_key IN (SELECT date_key FROM dim_date))),
-        ('snapshot_id', 'not_null', 'error', count(*) - count(snapshot_id)),
-        ('snapshot_date', 'not_null', 'error', count(*) - count(snapshot_date)),
-        ('warehouse_location', 'not_null', 'error', count(*) - count(warehouse_location)),
-        ('stock_level', 'not_null', 'error', count(*) - count(stock_level)),
-        ('stock_level', 'accepted_range', 'error', count(*) FILTER (stock_level < 0)),
-        ('warehouse_location', 'accepted_values', 'error',
-            count(DISTINCT warehouse_location) FILTER (warehouse_location NOT IN ('US-WEST', 'US-EAST', 'EU-CENTRAL',
-            'APAC'))),
-        ('is_out_of_stock', 'accepted_values', 'error',
-            count(DISTINCT is_out_of_stock) FILTER (is_out_of_stock NOT IN (0, 1))),
-        ('is_low_stock', 'accepted_values', 'error', count(DISTINCT is_low_stock) FILTER (is_low_stock NOT IN (0, 1)))
-    ]
-    FROM fact_inventory
-),
-tested AS (
-    SELECT model, unnest(tests::STRUCT(column_name TEXT, test TEXT, severity TEXT, failures BIGINT)[], recursive := true)
-    FROM findings
+WITH tested (model, column_name, test, severity, failures) AS (
+    SELECT 'fact_orders', 'order_id', 'not_null', 'error', count(*) FROM fact_orders WHERE order_id IS NULL
+    UNION ALL SELECT 'fact_orders', 'customer_sk', 'not_null', 'error', count(*)
+        FROM fact_orders WHERE customer_sk IS NULL
+    UNION ALL SELECT 'fact_orders', 'product_sk', 'not_null', 'warn', count(*) FROM fact_orders WHERE product_sk IS NULL
+    UNION ALL SELECT 'fact_orders', 'date_key', 'not_null', 'error', count(*) FROM fact_orders WHERE date_key IS NULL
+    UNION ALL SELECT 'fact_orders', 'total_amount', 'not_null', 'error', count(*)
+        FROM fact_orders WHERE total_amount IS NULL
+    UNION ALL SELECT 'fact_orders', 'status', 'not_null', 'error', count(*) FROM fact_orders WHERE status IS NULL
+    UNION ALL SELECT 'fact_orders', 'is_returned', 'not_null', 'error', count(*)
+        FROM fact_orders WHERE is_returned IS NULL
+    UNION ALL SELECT 'fact_orders', 'order_id', 'unique', 'error', count(order_id)
+        FROM (SELECT order_id FROM fact_orders GROUP BY order_id HAVING count(*) > 1)
+    UNION ALL SELECT 'fact_orders', 'total_amount', 'accepted_range', 'error', count(*)
+        FROM fact_orders WHERE total_amount <= 0
+    UNION ALL SELECT 'fact_orders', 'status', 'accepted_values', 'error', count(DISTINCT status)
+        FROM fact_orders WHERE status NOT IN ('PENDING', 'SHIPPED', 'DELIVERED', 'CANCELLED')
+    UNION ALL SELECT 'fact_orders', 'is_returned', 'accepted_values', 'error', count(DISTINCT is_returned)
+        FROM fact_orders WHERE is_returned NOT IN (0, 1)
+    UNION ALL SELECT 'fact_orders', 'product_sk', 'relationships', 'warn', count(product_sk)
+        FROM fact_orders ANTI JOIN dim_product ON product_sk = product_hk
+    UNION ALL SELECT 'fact_orders', 'date_key', 'relationships', 'error', count(date_key)
+        FROM fact_orders ANTI JOIN dim_date USING (date_key)
+    UNION ALL SELECT 'fact_returns', 'return_id', 'not_null', 'error', count(*)
+        FROM fact_returns WHERE return_id IS NULL
+    UNION ALL SELECT 'fact_returns', 'order_id', 'not_null', 'error', count(*) FROM fact_returns WHERE order_id IS NULL
+    UNION ALL SELECT 'fact_returns', 'customer_sk', 'not_null', 'error', count(*)
+        FROM fact_returns WHERE customer_sk IS NULL
+    UNION ALL SELECT 'fact_returns', 'product_sk', 'not_null', 'warn', count(*)
+        FROM fact_returns WHERE product_sk IS NULL
+    UNION ALL SELECT 'fact_returns', 'return_date', 'not_null', 'error', count(*)
+        FROM fact_returns WHERE return_date IS NULL
+    UNION ALL SELECT 'fact_returns', 'return_reason', 'not_null', 'error', count(*)
+        FROM fact_returns WHERE return_reason IS NULL
+    UNION ALL SELECT 'fact_returns', 'refund_amount', 'not_null', 'error', count(*)
+        FROM fact_returns WHERE refund_amount IS NULL
+    UNION ALL SELECT 'fact_returns', 'return_id', 'unique', 'error', count(return_id)
+        FROM (SELECT return_id FROM fact_returns GROUP BY return_id HAVING count(*) > 1)
+    UNION ALL SELECT 'fact_returns', 'refund_amount', 'accepted_range', 'error', count(*)
+        FROM fact_returns WHERE refund_amount <= 0
+    UNION ALL SELECT 'fact_returns', 'return_reason', 'accepted_values', 'error', count(DISTINCT return_reason)
+        FROM fact_returns WHERE return_reason NOT IN ('WRONG_SIZE', 'DAMAGED', 'NOT_AS_DESCRIBED', 'CHANGED_MIND')
+    UNION ALL SELECT 'fact_returns', 'product_sk', 'relationships', 'warn', count(product_sk)
+        FROM fact_returns ANTI JOIN dim_product ON product_sk = product_hk
+    UNION ALL SELECT 'fact_returns', 'date_key', 'relationships', 'warn', count(date_key)
+        FROM fact_returns ANTI JOIN dim_date USING (date_key)
+    UNION ALL SELECT 'fact_inventory', 'snapshot_id', 'not_null', 'error', count(*)
+        FROM fact_inventory WHERE snapshot_id IS NULL
+    UNION ALL SELECT 'fact_inventory', 'snapshot_date', 'not_null', 'error', count(*)
+        FROM fact_inventory WHERE snapshot_date IS NULL
+    UNION ALL SELECT 'fact_inventory', 'warehouse_location', 'not_null', 'error', count(*)
+        FROM fact_inventory WHERE warehouse_location IS NULL
+    UNION ALL SELECT 'fact_inventory', 'stock_level', 'not_null', 'error', count(*)
+        FROM fact_inventory WHERE stock_level IS NULL
+    UNION ALL SELECT 'fact_inventory', 'product_sk', 'not_null', 'warn', count(*)
+        FROM fact_inventory WHERE product_sk IS NULL
+    UNION ALL SELECT 'fact_inventory', 'snapshot_id', 'unique', 'error', count(snapshot_id)
+        FROM (SELECT snapshot_id FROM fact_inventory GROUP BY snapshot_id HAVING count(*) > 1)
+    UNION ALL SELECT 'fact_inventory', 'stock_level', 'accepted_range', 'error', count(*)
+        FROM fact_inventory WHERE stock_level < 0
+    UNION ALL SELECT 'fact_inventory', 'warehouse_location', 'accepted_values', 'error',
+        count(DISTINCT warehouse_location)
+        FROM fact_inventory WHERE warehouse_location NOT IN ('US-WEST', 'US-EAST', 'EU-CENTRAL', 'APAC')
+    UNION ALL SELECT 'fact_inventory', 'is_out_of_stock', 'accepted_values', 'error', count(DISTINCT is_out_of_stock)
+        FROM fact_inventory WHERE is_out_of_stock NOT IN (0, 1)
+    UNION ALL SELECT 'fact_inventory', 'is_low_stock', 'accepted_values', 'error', count(DISTINCT is_low_stock)
+        FROM fact_inventory WHERE is_low_stock NOT IN (0, 1)
+    UNION ALL SELECT 'fact_inventory', 'product_sk', 'relationships', 'warn', count(product_sk)
+        FROM fact_inventory ANTI JOIN dim_product ON product_sk = product_hk
+    UNION ALL SELECT 'fact_inventory', 'date_key', 'relationships', 'warn', count(date_key)
+        FROM fact_inventory ANTI JOIN dim_date USING (date_key)
 )
 SELECT *, if(failures = 0, 'pass', severity) AS outcome
 FROM tested

@@ -1,5 +1,7 @@
 WITH loads AS (
-    SELECT table_name, unnest(generate_series(min(load_date)::DATE, DATE '2025-06-30', INTERVAL 1 DAY))::DATE AS load_day
+    SELECT
+        table_name,
+        unnest(generate_series(min(load_date)::DATE, DATE '2025-06-30', INTERVAL 1 DAY))::DATE AS load_day
     FROM feed_rows
     GROUP BY table_name
 ),

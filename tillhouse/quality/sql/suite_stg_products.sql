@@ -1,21 +1,22 @@
-WITH findings AS (
-    SELECT [
-        (1, 'exists', 'product_id', count(product_id) >= 0, NULL, NULL, NULL),
-        (2, 'not_null', 'product_id', NULL, count(*) - count(product_id), NULL, NULL),
-        (3, 'unique', 'product_id', NULL,
-            (SELECT count(product_id) FROM (FROM stg_products QUALIFY count(*) OVER (PARTITION BY product_id) > 1)),
-            NULL, NULL),
-        (4, 'not_null', 'product_name', NULL, count(*) - count(product_name), NULL, NULL),
-        (5, 'between', 'price', NULL, count(*) FILTER (price NOT BETWEEN 0 AND 100000), NULL, NULL),
-        (6, 'row_count', 'N/A', count(*) BETWEEN 1 AND 100000, NULL, count(*), NULL),
-        (7, 'mean', 'price', avg(price) BETWEEN 5 AND 2000, NULL, avg(price), NULL),
-        (8, 'between', 'rating', NULL, count(*) FILTER (rating NOT BETWEEN 0 AND 5), NULL, NULL),
-        (9, 'between', 'stock_quantity', NULL, count(*) FILTER (stock_quantity NOT BETWEEN 0 AND 100000), NULL, NULL)
-    ]::STRUCT(
-        rule_no INTEGER, rule TEXT, column_name TEXT, success BOOLEAN,
-        unexpected BIGINT, observed DOUBLE, observed_date DATE
-    )[] AS rules
-    FROM stg_products
+WITH present (rule_no, rule, column_name, holds) AS (
+    SELECT 1, 'exists', 'product_id', count(product_id) IS NOT NULL FROM stg_products
+),
+counted (rule_no, rule, column_name, unexpected) AS (
+    SELECT 2, 'not_null', 'product_id', count(*) FROM stg_products WHERE product_id IS NULL
+    UNION ALL SELECT 3, 'unique', 'product_id', count(*)
+        FROM (FROM stg_products QUALIFY count(product_id) OVER (PARTITION BY product_id) > 1)
+    UNION ALL SELECT 4, 'not_null', 'product_name', count(*) FROM stg_products WHERE product_name IS NULL
+    UNION ALL SELECT 5, 'between', 'price', count(*) FROM stg_products WHERE price NOT BETWEEN 0 AND 100000
+    UNION ALL SELECT 8, 'between', 'rating', count(*) FROM stg_products WHERE rating NOT BETWEEN 0 AND 5
+    UNION ALL SELECT 9, 'between', 'stock_quantity', count(*)
+        FROM stg_products WHERE stock_quantity NOT BETWEEN 0 AND 100000
+),
+measured (rule_no, rule, column_name, observed, holds) AS (
+    SELECT 6, 'row_count', 'N/A', count(*)::DOUBLE AS seen, seen BETWEEN 1 AND 100000 FROM stg_products
+    UNION ALL SELECT 7, 'mean', 'price', avg(price) AS seen, seen BETWEEN 5 AND 2000 FROM stg_products
 )
-SELECT * REPLACE (coalesce(success, unexpected = 0, false) AS success)
-FROM (SELECT unnest(rules, recursive := true) FROM findings)
+SELECT
+    rule_no, rule, column_name,
+    coalesce(unexpected = 0, holds, false) AS success,
+    unexpected, observed, NULL::DATE AS observed_date
+FROM (FROM present UNION ALL BY NAME FROM counted UNION ALL BY NAME FROM measured)

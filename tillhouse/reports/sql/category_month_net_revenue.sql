@@ -1,5 +1,7 @@
 WITH per_order AS (
-    SELECT *, (SELECT sum(refund_amount) FROM stg_returns WHERE stg_returns.order_id = resolved_orders.order_id) AS refund
+    SELECT
+        *,
+        (SELECT sum(refund_amount) FROM stg_returns WHERE stg_returns.order_id = resolved_orders.order_id) AS refund
     FROM resolved_orders LEFT JOIN dim_product USING (product_id)
 )
 SELECT

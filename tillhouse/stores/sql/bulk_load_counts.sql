@@ -4,7 +4,7 @@ SELECT
     count(*) FILTER (is_loaded) AS rows_loaded,
     count(*) FILTER (NOT is_loaded) AS lines_skipped
 FROM (
-    SELECT unnest(['bulk_store_sales', 'bulk_store_returns', 'bulk_customer', 'bulk_item', 'bulk_date_dim']) AS table_name
-)
+    VALUES ('bulk_store_sales'), ('bulk_store_returns'), ('bulk_customer'), ('bulk_item'), ('bulk_date_dim')
+) AS declared (table_name)
 LEFT JOIN judged_lines USING (table_name)
 GROUP BY table_name

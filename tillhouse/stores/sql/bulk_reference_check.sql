@@ -5,7 +5,9 @@ WITH children (child_column, parent_column, child_key, has_parent) AS (
     SELECT 'ss_item_sk', 'i_item_sk', ss_item_sk, ss_item_sk IN (SELECT i_item_sk FROM store_items)
     FROM store_sales
     UNION ALL
-    SELECT 'ss_customer_sk', 'c_customer_sk', ss_customer_sk, ss_customer_sk IN (SELECT c_customer_sk FROM store_customers)
+    SELECT
+        'ss_customer_sk', 'c_customer_sk', ss_customer_sk,
+        ss_customer_sk IN (SELECT c_customer_sk FROM store_customers)
     FROM store_sales
     UNION ALL
     SELECT
@@ -16,7 +18,9 @@ WITH children (child_column, parent_column, child_key, has_parent) AS (
     SELECT 'sr_item_sk', 'i_item_sk', sr_item_sk, sr_item_sk IN (SELECT i_item_sk FROM store_items)
     FROM store_returns
     UNION ALL
-    SELECT 'sr_customer_sk', 'c_customer_sk', sr_customer_sk, sr_customer_sk IN (SELECT c_customer_sk FROM store_customers)
+    SELECT
+        'sr_customer_sk', 'c_customer_sk', sr_customer_sk,
+        sr_customer_sk IN (SELECT c_customer_sk FROM store_customers)
     FROM store_returns
     UNION ALL
     SELECT

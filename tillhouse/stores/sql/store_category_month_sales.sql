@@ -2,7 +2,8 @@ WITH placed AS (
     SELECT
         *,
         (SELECT min(i_category) FROM store_items WHERE i_item_sk = ss_item_sk) AS category,
-        (SELECT date_trunc('month', min(d_date))::DATE FROM store_dates WHERE d_date_sk = ss_sold_date_sk) AS sales_month
+        (SELECT date_trunc('month', min(d_date))::DATE FROM store_dates WHERE d_date_sk = ss_sold_date_sk)
+            AS sales_month
     FROM store_sales
 )
 SELECT

@@ -9,4 +9,6 @@ SELECT
     CASE WHEN valid_from IS NOT NULL THEN valid_to IS NOT NULL END AS changed_since
 FROM stg_orders AS placed
 LEFT JOIN customer_snapshot AS held
-    ON placed.customer_id = held.customer_id AND valid_from <= order_date AND order_date < coalesce(valid_to, 'infinity')
+    ON placed.customer_id = held.customer_id
+    AND valid_from <= order_date
+    AND order_date < coalesce(valid_to, 'infinity')
