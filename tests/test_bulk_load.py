@@ -1,6 +1,7 @@
 """The tolerant load of delimited files. The bad lines are made up for the tests."""
 
 import gzip
+from dataclasses import replace
 from datetime import date
 from decimal import Decimal
 
@@ -15,7 +16,7 @@ from tillhouse.stores.layouts import LAYOUTS
 from tillhouse.stores.loading import load_files, run_bulk_load, skipped_lines, store_table
 
 FIELDS = (("id", INTEGER), ("name", text(3)), ("price", decimal(7, 2)), ("day", DATE))
-LAYOUT = Layout("articles", FIELDS)
+LAYOUT = Layout("articles", "bulk_articles", FIELDS)
 
 
 def lines_of(spark, *texts):
@@ -48,7 +49,7 @@ def test_a_skipped_line_names_its_leftmost_bad_field(spark):
 
 
 def test_another_separator(spark):
-    rows = good_rows(lines_of(spark, "1\ta|b\t2.00\t", "1\tab\tc\t2.00\t"), Layout("tabbed", FIELDS, separator="\t"))
+    rows = good_rows(lines_of(spark, "1\ta|b\t2.00\t", "1\tab\tc\t2.00\t"), replace(LAYOUT, separator="\t"))
     assert values(rows) == [(1, "a|b", Decimal(2), None)]
 
 
@@ -61,7 +62,7 @@ def test_line_numbers_hold_when_files_are_split_or_compressed(warehouse, tmp_pat
     configure({"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "1"})
     bad_numbers = (1, 123, 300)
     content = line_end.join("bad" if number in bad_numbers else f"{number}|abc" for number in range(1, 301)).encode()
-    folder = tmp_path / "files" / LAYOUT.table
+    folder = tmp_path / "files" / LAYOUT.folder
     folder.mkdir(parents=True)
     (folder / "plain.dat").write_bytes(content)
     (folder / "zipped.dat.gz").write_bytes(gzip.compress(content))
@@ -75,9 +76,9 @@ def test_line_numbers_hold_when_files_are_split_or_compressed(warehouse, tmp_pat
 def test_loading_twice_leaves_the_tables_that_the_definitions_describe(warehouse, awkward_dir, tmp_path):
     for layout in LAYOUTS:
         lines = pq.read_table(f"{awkward_dir}/{layout.table}.parquet")["line_text"].to_pylist()
-        (tmp_path / layout.table).mkdir()
+        (tmp_path / layout.folder).mkdir()
         for name, part in (("a.dat", lines[:10]), ("b.dat", lines[10:])):
-            (tmp_path / layout.table / name).write_text("".join(f"{line}\n" for line in part), encoding="utf-8")
+            (tmp_path / layout.folder / name).write_text("".join(f"{line}\n" for line in part), encoding="utf-8")
 
     run_bulk_load(warehouse, str(tmp_path))
     assert_matches_sql(run_bulk_load(warehouse, str(tmp_path)), definition("bulk_load_counts"), awkward_dir)

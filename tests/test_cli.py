@@ -17,6 +17,10 @@ def run(command, *more, **options):
     return main([command, *more, *flags])
 
 
+def printed(capsys):
+    return capsys.readouterr().out.replace(" ", "")
+
+
 @pytest.fixture(scope="module")
 def built(spark, tmp_path_factory):
     """A warehouse after two daily runs. The second brings a bad order, and one too late for its load."""
@@ -54,9 +58,29 @@ def test_a_failed_checkpoint_ends_normally_unless_it_is_strict(built):
 
 
 def test_failing_values_are_shown(built, capsys):
-    assert run("test", "staging", "--values", warehouse=built) == 1
+    assert run("test", "--values", warehouse=built) == 1
     assert "LOST" in capsys.readouterr().out
-    assert run("test", "vault", warehouse=built) == 0
+    assert run("test", layer="vault", warehouse=built) == 0
+
+
+def test_screening_sets_the_bad_order_aside(built, capsys):
+    assert run("screen", warehouse=built) == 0
+    assert "|status|1|" in printed(capsys)
+    assert run("sql", "SELECT count(*) FROM staging_orders_accepted", warehouse=built) == 0
+    assert "|101|" in printed(capsys)
+
+
+def test_a_second_merge_writes_only_what_has_changed(built, capsys):
+    assert run("merge", warehouse=built, run_date="2025-06-29") == 0
+    assert "|fact_orders_merged|inserted|100|" in printed(capsys)
+    assert run("merge", warehouse=built, run_date="2025-06-30", since="2025-06-29") == 0
+    changes = [line for line in printed(capsys).splitlines() if "inserted" in line or "updated" in line]
+    assert sorted(changes) == ["|fact_orders_merged|inserted|1|", "|sat_customer_details_current|updated|1|"]
+
+
+def test_a_query_over_the_warehouse(built, capsys):
+    assert run("query", "unaccepted_values", data=built) == 0
+    assert "|stg_orders|status|LOST|1|" in printed(capsys)
 
 
 def test_a_closed_gate_is_a_failure(built, capsys):
@@ -72,18 +96,22 @@ def test_the_first_days_marts_are_superseded(built, capsys):
 
 def test_a_query_over_a_folder_as_of_another_day(spark, tmp_path, capsys):
     folder = write_feeds(tmp_path, {ORDERS: [order("o1", "2025-01-01")]})
-    assert run("query", "feed_delivery_volumes", raw=folder, date="as_of=2025-01-03") == 0
+    assert run("query", "feed_delivery_volumes", data=folder, date="as_of=2025-01-03") == 0
     assert capsys.readouterr().out.count("missing") == 2
 
 
 def test_bulk_load(warehouse, tmp_path, capsys):
     for layout in LAYOUTS:
-        (tmp_path / layout.table).mkdir()
-        (tmp_path / layout.table / "lines.dat").write_bytes(b"header\r\n1\r\n")
+        (tmp_path / layout.folder).mkdir()
+        (tmp_path / layout.folder / "lines.dat").write_bytes(b"header\r\n1\r\n")
     assert run("bulk-load", warehouse=warehouse.root, files=tmp_path, line_end="crlf") == 0
-    assert capsys.readouterr().out.replace(" ", "").count("|2|1|1|") == len(LAYOUTS)
+    assert printed(capsys).count("|2|1|1|") == len(LAYOUTS)
     assert run("sql", "SELECT line_no, bad_value FROM rejected_bulk_item", warehouse=warehouse.root) == 0
-    assert "|1|header|" in capsys.readouterr().out.replace(" ", "")
+    assert "|1|header|" in printed(capsys)
+    assert run("query", "bulk_load_rejects", data=warehouse.root) == 0
+    assert printed(capsys).count("|lines.dat|1|header|") == len(LAYOUTS)
+    assert run("query", "bulk_reference_check", data=warehouse.root) == 0
+    assert "|ss_sold_date_sk|d_date_sk|1|0|0|0|" in printed(capsys)
 
 
 def test_a_stream_stops_when_it_has_caught_up(warehouse, tmp_path, capsys):

@@ -8,7 +8,9 @@ from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.marts.incremental import merged_order_fact
 from tillhouse.plans.layers import TABLES_BY_LAYER, read_table
+from tillhouse.quality.triage import accepted_orders
 from tillhouse.sources.feeds import FEEDS
 from tillhouse.sources.warehouse import Warehouse, publish_view
 from tillhouse.staging.layer import Staging
@@ -19,8 +21,10 @@ from tillhouse.streaming.job import LAYER as LIVE
 from tillhouse.streaming.orders import DailyRevenue, OrderHub, OrderLanding, OrderStaging
 from tillhouse.streaming.returns import ReturnedOrders
 from tillhouse.streaming.stock import WarehouseStock
+from tillhouse.vault.current import current_details
+from tillhouse.vault.models import SATELLITES
 
-# A query takes a session and a folder of raw tables. Any further parameters are dates with defaults.
+# A query takes a session and a warehouse or folder of raw tables. Any further parameters are dates with defaults.
 Query = Callable[[SparkSession, str], DataFrame]
 
 STREAM_JOBS = {
@@ -59,8 +63,12 @@ def all_tables(staging: Staging, warehouse: Warehouse) -> dict[tuple[str, str],
     for layer, names in TABLES_BY_LAYER.items():
         for name in names:
             readers[layer, name] = partial(read_table, staging, warehouse, name)
-    for name in ("validation_results", "column_test_results"):
+    for name in ("validation_results", "column_test_results", "orders_quarantined"):
         readers["staging", name] = warehouse.table("staging", name).read
+    readers["staging", "orders_accepted"] = accepted_orders(warehouse).read
+    for satellite in SATELLITES:
+        readers["vault", f"{satellite.name}_current"] = current_details(warehouse, satellite).read
+    readers["marts", "fact_orders_merged"] = merged_order_fact(warehouse).read
     for name, job in STREAM_JOBS.items():
         readers[LIVE, name] = job(warehouse).read
     return readers

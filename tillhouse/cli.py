@@ -8,15 +8,18 @@ from datetime import date, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.catalog import STREAM_JOBS, all_queries, purpose, run_statement
 from tillhouse.operators.scratch import materialize
 from tillhouse.plans.ingest import run_ingestion
 from tillhouse.plans.layers import LAYERS, written_table
+from tillhouse.plans.merges import run_merges
 from tillhouse.plans.transform import TransformRun
 from tillhouse.quality.checkpoints import CHECKPOINTS, run_checkpoint
 from tillhouse.quality.column_tests import failing_values, run_column_tests
 from tillhouse.quality.declared_tests import TESTS_BY_LAYER
+from tillhouse.quality.triage import screen_orders
 from tillhouse.session import build_session
 from tillhouse.sources.feeds import read_feed, read_json_lines
 from tillhouse.sources.warehouse import Warehouse
@@ -68,11 +71,27 @@ def checkpoint(spark: SparkSession, args: Namespace) -> int:
 
 
 def test(spark: SparkSession, args: Namespace) -> int:
-    """Run a layer's column tests without recording them."""
+    """Run the column tests of some or all layers without recording them."""
+    tests = {name: declared for layer in args.layer or LAYERS for name, declared in TESTS_BY_LAYER[layer].items()}
     read = partial(written_table, *_open(spark, args))
     if args.values:
-        return _verdict(materialize(failing_values(TESTS_BY_LAYER[args.layer], read)), "severity = 'error'")
-    return _verdict(materialize(run_column_tests(TESTS_BY_LAYER[args.layer], read)), "outcome = 'error'")
+        return _verdict(materialize(failing_values(tests, read)), "severity = 'error'")
+    return _verdict(materialize(run_column_tests(tests, read)).orderBy(F.desc("failures")), "outcome = 'error'")
+
+
+def screen(spark: SparkSession, args: Namespace) -> int:
+    """Split the staged orders into those that pass the blocking tests and those that do not, and store both."""
+    staging, warehouse = _open(spark, args)
+    _, quarantined = screen_orders(warehouse, staging.view)
+    _show(quarantined.groupBy("broken_rules").count())
+    return OK
+
+
+def merge(spark: SparkSession, args: Namespace) -> int:
+    """Merge what has changed into the order fact and the current customers and products, without a rebuild."""
+    staging, warehouse = _open(spark, args)
+    _show(run_merges(staging, warehouse, args.run_date, f"merge {args.run_date}", since=args.since))
+    return OK
 
 
 def reconcile(spark: SparkSession, args: Namespace) -> int:
@@ -100,9 +119,9 @@ def sql(spark: SparkSession, args: Namespace) -> int:
 
 
 def query(spark: SparkSession, args: Namespace) -> int:
-    """Run a ready-made query over a folder of raw tables."""
+    """Run a ready-made query over a warehouse or a folder of raw tables."""
     days = {name: date.fromisoformat(day) for name, day in args.date or ()}
-    return _deliver(all_queries()[args.name](spark, args.raw, **days), args.output)
+    return _deliver(all_queries()[args.name](spark, args.data, **days), args.output)
 
 
 def superseded(spark: SparkSession, args: Namespace) -> int:
@@ -157,6 +176,7 @@ def _shared_option(*flags: str, **options: object) -> ArgumentParser:
 
 
 def build_parser() -> ArgumentParser:
+    """One command per handler above, whose docstring is its help."""
     parser = ArgumentParser(prog="tillhouse", description=__doc__)
     parser.add_argument("--master", help="the Spark master; leave it out under spark-submit")
     parser.add_argument("--conf", type=_assignment, action="append", metavar="KEY=VALUE", help="a Spark setting")
@@ -198,9 +218,14 @@ def build_parser() -> ArgumentParser:
     own.add_argument("--strict", action="store_true", help="end with status 1 if a rule fails")
 
     own = command(test, warehouse, raw)
-    own.add_argument("layer", choices=LAYERS)
+    own.add_argument("--layer", choices=LAYERS, action="append", help="test only this layer; may be repeated")
     own.add_argument("--values", action="store_true", help="show the values that fail instead of the outcomes")
 
+    command(screen, warehouse, raw)
+
+    own = command(merge, warehouse, run_date, raw)
+    own.add_argument("--since", type=date.fromisoformat, help="the day of the last merge, to skip what it has seen")
+
     command(reconcile, warehouse, run_date, raw)
 
     own = command(bulk_load, warehouse)
@@ -217,7 +242,7 @@ def build_parser() -> ArgumentParser:
 
     own = command(query, output)
     own.add_argument("name", choices=all_queries(), metavar="NAME")
-    own.add_argument("--raw", required=True, help="the folder that holds <table>.parquet")
+    own.add_argument("--data", required=True, help="a warehouse, or a folder that holds <table>.parquet")
     own.add_argument("--date", type=_assignment, action="append", metavar="NAME=DAY", help="one of the query's dates")
     own.epilog = _query_list()
 
@@ -226,6 +251,7 @@ def build_parser() -> ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command and return its exit status."""
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("tillhouse").setLevel(logging.INFO)

@@ -1,4 +1,4 @@
-"""Learning queries over a folder of raw tables."""
+"""Learning queries over a warehouse or a folder of raw tables."""
 
 from datetime import date
 
@@ -18,17 +18,17 @@ from tillhouse.staging.layer import Staging
 
 def customer_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer with the group of accounts that shared e-mails or phones connect it to."""
-    return identity_groups(Staging.over_folder(spark, data_dir).versions(CUSTOMERS, ["email", "phone"]))
+    return identity_groups(Staging.open(spark, data_dir).versions(CUSTOMERS, ["email", "phone"]))
 
 
 def customer_rfm_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Six customer segments learned from recency, frequency and revenue."""
-    return rfm_clusters(lifetime_metrics(direct.orders_by(Staging.over_folder(spark, data_dir), CUSTOMERS)))
+    return rfm_clusters(lifetime_metrics(direct.orders_by(Staging.open(spark, data_dir), CUSTOMERS)))
 
 
 def order_return_propensity(spark: SparkSession, data_dir: str, *, score_from: date = HALF_YEAR_START) -> DataFrame:
     """Each newer order's chance of being returned, learned from the older ones, beside what happened."""
-    staging = Staging.over_folder(spark, data_dir)
+    staging = Staging.open(spark, data_dir)
     products = direct.dim_product(staging).selectExpr("product_id", "category", "rating AS product_rating")
     orders = with_return_flag(staging.latest(ORDERS), staging.latest(RETURNS))
     return return_propensity(lookup(orders, products, ["product_id"]), score_from)
@@ -38,4 +38,4 @@ def customer_lapse_risk(
     spark: SparkSession, data_dir: str, *, train_on: date = PREVIOUS_HALF_YEAR_START, score_on: date = HALF_YEAR_START
 ) -> DataFrame:
     """Each customer's chance of going 180 days without an order, beside what happened."""
-    return lapse_risk(direct.orders_by(Staging.over_folder(spark, data_dir), CUSTOMERS), train_on, score_on)
+    return lapse_risk(direct.orders_by(Staging.open(spark, data_dir), CUSTOMERS), train_on, score_on)

@@ -17,29 +17,35 @@ from tillhouse.vault.models import SAT_CUSTOMER, SAT_PRODUCT
 
 
 def dim_customer(staging: Staging) -> DataFrame:
+    """The open satellite version of each customer, found without storing the history."""
     return dimensions.dim_customer(SAT_CUSTOMER.open_versions(staging.versions(CUSTOMERS)))
 
 
 def dim_product(staging: Staging) -> DataFrame:
+    """The open satellite version of each product, found without storing the history."""
     return dimensions.dim_product(SAT_PRODUCT.open_versions(staging.versions(PRODUCTS)))
 
 
 def fact_orders(staging: Staging) -> DataFrame:
+    """The order fact. Of customers and products it needs only the ids."""
     orders = facts.with_return_flag(staging.latest(ORDERS), staging.latest(RETURNS))
     resolved = facts.resolve(orders, staging.ids(CUSTOMERS), staging.ids(PRODUCTS))
     return facts.fact_orders(resolved, dim_date(staging.spark))
 
 
 def fact_returns(staging: Staging) -> DataFrame:
+    """The return fact."""
     known = staging.ids(CUSTOMERS), staging.ids(PRODUCTS), dim_date(staging.spark)
     return facts.fact_returns(staging.latest(RETURNS), staging.latest(ORDERS), *known)
 
 
 def fact_inventory(staging: Staging) -> DataFrame:
+    """The stock fact."""
     return facts.fact_inventory(staging.latest(INVENTORY), staging.ids(PRODUCTS), dim_date(staging.spark))
 
 
 def orders_enriched(staging: Staging) -> DataFrame:
+    """The flattened star, as one plan without intermediate tables."""
     orders = facts.with_latest_return(staging.latest(ORDERS), staging.latest(RETURNS))
     calendar, counts = dim_date(staging.spark), staging.latest(INVENTORY)
     return wide.orders_enriched(orders, wide.Context(dim_customer(staging), dim_product(staging), calendar, counts))
@@ -54,6 +60,7 @@ def star(staging: Staging) -> Star:
 
 
 def wide_orders(staging: Staging) -> DataFrame:
+    """The wide table. Calling this already runs the jobs that compute its measures."""
     return star(staging).table("wide_orders")
 
 

@@ -9,6 +9,7 @@ from tillhouse.marts.dimensions import dim_date
 from tillhouse.marts.facts import ORDER_FACT_COLUMNS, fact_orders, resolve, with_return_flag
 from tillhouse.operators.merging import merge, merge_action, merge_outcome
 from tillhouse.sources.feeds import CUSTOMERS, ORDERS, PRODUCTS, RETURNS
+from tillhouse.sources.tables import KeyedTable
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.staging.layer import Staging
 
@@ -19,13 +20,18 @@ _FROM_DOCUMENT = (*_NAMED_IDS.values(), "order_date", "total_amount", "status")
 _STORED_COLUMNS = (*ORDER_FACT_COLUMNS, *_NAMED_IDS.values())
 
 
+def merged_order_fact(warehouse: Warehouse) -> KeyedTable:
+    """The table that `merge_order_fact` keeps."""
+    return warehouse.keyed_table("marts", "fact_orders_merged", ["order_id"])
+
+
 def merge_order_fact(warehouse: Warehouse, staging: Staging, run_id: str, *, since: date | None = None) -> DataFrame:
     """Bring `fact_orders_merged` up to date, and return it with what the run did to each row.
 
     Only order documents after the load of the day `since`, that of the last merge, are read. Only rows
     that change are written.
     """
-    table = warehouse.keyed_table("marts", "fact_orders_merged", ["order_id"])
+    table = merged_order_fact(warehouse)
     arrived = staging.between_loads(after=since).latest(ORDERS).withColumnsRenamed(_NAMED_IDS)
     if table.exists():
         changes = _changes(table.read(), arrived, staging)

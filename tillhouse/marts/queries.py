@@ -1,4 +1,4 @@
-"""Mart queries over a folder of raw tables. Those named after a mart table also store it."""
+"""Mart queries over a warehouse or a folder of raw tables. Those named after a mart table also store it."""
 
 from collections.abc import Callable
 from datetime import date
@@ -22,7 +22,7 @@ def _stored(spark: SparkSession, data_dir: str, name: str, build: Callable[[Stag
     """Replace a mart table of a temporary warehouse, freeing all that it took to build it."""
     table = Warehouse.temporary(spark).table("marts", name)
     with scratch_scope(spark):
-        table.replace(build(Staging.over_folder(spark, data_dir)))
+        table.replace(build(Staging.open(spark, data_dir)))
     return table.read()
 
 
@@ -63,19 +63,19 @@ def fact_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_orders_merge(spark: SparkSession, data_dir: str, *, first_build: date = PREVIOUS_CLOSE) -> DataFrame:
     """An order fact built at an earlier load and then merged up to date, with each row's action."""
-    staging, warehouse = Staging.over_folder(spark, data_dir), Warehouse.temporary(spark)
+    staging, warehouse = Staging.open(spark, data_dir), Warehouse.temporary(spark)
     merge_order_fact(warehouse, staging.between_loads(through=first_build), "first build")
     return merge_order_fact(warehouse, staging, "merge", since=first_build)
 
 
 def inventory_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's most recent stock count."""
-    return facts.latest_stock(direct.fact_inventory(Staging.over_folder(spark, data_dir)), "product_sk")
+    return facts.latest_stock(direct.fact_inventory(Staging.open(spark, data_dir)), "product_sk")
 
 
 def orders_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order with its customer, product, calendar day, latest return and latest stock."""
-    return direct.orders_enriched(Staging.over_folder(spark, data_dir))
+    return direct.orders_enriched(Staging.open(spark, data_dir))
 
 
 def wide_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,7 +85,7 @@ def wide_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_lifetime_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's lifetime value, orders, mean order, first and last order, and recency."""
-    orders = direct.orders_by(Staging.over_folder(spark, data_dir), CUSTOMERS)
+    orders = direct.orders_by(Staging.open(spark, data_dir), CUSTOMERS)
     return customers.lifetime_metrics(orders).drop("order_rows")
 
 
@@ -97,39 +97,39 @@ def customer_revenue_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_order_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order's number among its customer's, the gap before it and the date of the next."""
-    orders = materialize(direct.orders_by(Staging.over_folder(spark, data_dir), CUSTOMERS).drop("total_amount"))
+    orders = materialize(direct.orders_by(Staging.open(spark, data_dir), CUSTOMERS).drop("total_amount"))
     timeline = customers.with_order_history(orders, totals=False)
     return timeline.select(*orders.columns, "customer_order_sequence", "days_since_last_order", "next_order_date")
 
 
 def customer_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's revenue and returned orders so far, order by order."""
-    orders = materialize(direct.orders_by(Staging.over_folder(spark, data_dir), CUSTOMERS, flag_returns=True))
+    orders = materialize(direct.orders_by(Staging.open(spark, data_dir), CUSTOMERS, flag_returns=True))
     return customers.with_order_history(orders, timeline=False).drop("total_amount", "is_returned")
 
 
 def order_rfm_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order's exact frequency and monetary quartile and its customer segment."""
-    orders = materialize(direct.orders_by(Staging.over_folder(spark, data_dir), CUSTOMERS))
+    orders = materialize(direct.orders_by(Staging.open(spark, data_dir), CUSTOMERS))
     return customers.with_order_segments(orders).drop("order_date", "total_amount")
 
 
 def product_revenue_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """All products with orders ranked by revenue, without gaps."""
-    orders = direct.orders_by(Staging.over_folder(spark, data_dir), PRODUCTS)
+    orders = direct.orders_by(Staging.open(spark, data_dir), PRODUCTS)
     totals = materialize(products.product_totals(orders).drop("order_count"))
     return products.with_revenue_rank(totals, totals)
 
 
 def product_rolling_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each order, its product's revenue on that day and the 30 before it."""
-    orders = materialize(direct.orders_by(Staging.over_folder(spark, data_dir), PRODUCTS))
+    orders = materialize(direct.orders_by(Staging.open(spark, data_dir), PRODUCTS))
     return lookup(orders.drop("total_amount"), products.rolling_revenue(orders), products.PRODUCT_DAY, match_nulls=True)
 
 
 def product_category_standing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's rank, share and tier in its category, counted over order rows."""
-    staging = Staging.over_folder(spark, data_dir)
+    staging = Staging.open(spark, data_dir)
     categories = materialize(direct.dim_product(staging).select("product_id", "category"))
     totals = products.product_totals(null_unless_known(staging.latest(ORDERS), categories, "product_id"))
     placed = materialize(categories.join(totals, "product_id", "right"))
@@ -138,18 +138,18 @@ def product_category_standing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_return_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each product's orders that were returned."""
-    orders = direct.orders_by(Staging.over_folder(spark, data_dir), PRODUCTS, flag_returns=True)
+    orders = direct.orders_by(Staging.open(spark, data_dir), PRODUCTS, flag_returns=True)
     return products.product_totals(orders, *products.return_measures()).drop("product_total_revenue")
 
 
 def category_month_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly revenue per category and its growth over the last month with orders."""
-    staging = Staging.over_folder(spark, data_dir)
+    staging = Staging.open(spark, data_dir)
     return products.category_month_growth(staging.latest(ORDERS), direct.dim_product(staging), dim_date(spark))
 
 
 def category_calendar_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly revenue per category and its growth over the calendar month before; none after a quiet month."""
-    staging = Staging.over_folder(spark, data_dir)
+    staging = Staging.open(spark, data_dir)
     orders, catalogue = staging.latest(ORDERS), direct.dim_product(staging)
     return products.category_month_growth(orders, catalogue, dim_date(spark), across_gaps=False)

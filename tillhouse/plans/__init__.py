@@ -1 +1 @@
-"""The two daily jobs, ingestion and transform: which steps they take, and in which order."""
+"""The daily jobs (ingestion, transform and merges): which steps they take, and in which order."""

@@ -1,4 +1,4 @@
-"""The jobs run over a folder of raw tables into a temporary warehouse, each returning its report."""
+"""Trial runs of the jobs: each builds a temporary warehouse from the given raw tables and returns its report."""
 
 from datetime import date, timedelta
 
@@ -15,7 +15,7 @@ from tillhouse.vault.models import HUBS
 
 
 def _first_run(spark: SparkSession, data_dir: str, run_date: date) -> TransformRun:
-    staging = Staging.over_folder(spark, data_dir).parsed_once()
+    staging = Staging.open(spark, data_dir).parsed_once()
     return TransformRun(staging, Warehouse.temporary(spark), run_date, f"transform {run_date}")
 
 
@@ -44,7 +44,7 @@ def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vault_incremental_run(spark: SparkSession, data_dir: str, *, first_run_through: date = PREVIOUS_CLOSE) -> DataFrame:
     """What a second run adds to each history table when it stops after the hubs and is started again."""
-    staging, vault = Staging.over_folder(spark, data_dir).parsed_once(), Vault(Warehouse.temporary(spark))
+    staging, vault = Staging.open(spark, data_dir).parsed_once(), Vault(Warehouse.temporary(spark))
     vault.load(staging, "first run", through=first_run_through)
     vault.load(staging, "second run", models=HUBS)
     vault.load(staging, "second run")

@@ -1,4 +1,4 @@
-"""Quality queries over a folder of raw tables."""
+"""Quality queries over a warehouse or a folder of raw tables."""
 
 from datetime import date
 
@@ -16,7 +16,7 @@ from tillhouse.quality.monitoring import delivery_volumes
 from tillhouse.quality.rules import checked_columns, evaluate
 from tillhouse.quality.suites import suites_as_of
 from tillhouse.quality.triage import inconsistent_refunds, missing_references, rows_sharing, screen_orders
-from tillhouse.sources.feeds import CUSTOMERS, INVENTORY, ORDERS, PRODUCTS, RETURNS, read_feed
+from tillhouse.sources.feeds import CUSTOMERS, INVENTORY, ORDERS, PRODUCTS, RETURNS
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.staging.layer import STAGING_VIEWS, Staging
 from tillhouse.vault.loading import Vault
@@ -31,7 +31,7 @@ def _suite_report(name: str, table: DataFrame, as_of: date) -> DataFrame:
 
 def _staged(spark: SparkSession, data_dir: str) -> ReadTable:
     """The staging tables by name, for checks that read each of them once."""
-    staging = Staging.over_folder(spark, data_dir)
+    staging = Staging.open(spark, data_dir)
     return lambda name: staging.latest(STAGING_VIEWS[name])
 
 
@@ -51,54 +51,54 @@ def _mart_tables(staging: Staging, as_of: date) -> ReadTable:
 
 def suite_stg_products(spark: SparkSession, data_dir: str, *, as_of: date = REPORT_DATE) -> DataFrame:
     """Check staged products: keys, names, prices, ratings, stock and volume."""
-    return _suite_report("stg_products", Staging.over_folder(spark, data_dir).latest(PRODUCTS), as_of)
+    return _suite_report("stg_products", Staging.open(spark, data_dir).latest(PRODUCTS), as_of)
 
 
 def suite_stg_customers(spark: SparkSession, data_dir: str, *, as_of: date = REPORT_DATE) -> DataFrame:
     """Check staged customers: keys, well-formed and unique e-mails, and volume."""
-    return _suite_report("stg_customers", Staging.over_folder(spark, data_dir).latest(CUSTOMERS), as_of)
+    return _suite_report("stg_customers", Staging.open(spark, data_dir).latest(CUSTOMERS), as_of)
 
 
 def suite_stg_orders(spark: SparkSession, data_dir: str, *, as_of: date = REPORT_DATE) -> DataFrame:
     """Check staged orders: keys, statuses, dates, amounts, freshness and volume."""
-    return _suite_report("stg_orders", Staging.over_folder(spark, data_dir).latest(ORDERS), as_of)
+    return _suite_report("stg_orders", Staging.open(spark, data_dir).latest(ORDERS), as_of)
 
 
 def suite_stg_returns(spark: SparkSession, data_dir: str, *, as_of: date = REPORT_DATE) -> DataFrame:
     """Check staged returns: keys, reasons, dates, refunds and freshness."""
-    return evaluate(Staging.over_folder(spark, data_dir).latest(RETURNS), suites_as_of(as_of)["stg_returns"])
+    return evaluate(Staging.open(spark, data_dir).latest(RETURNS), suites_as_of(as_of)["stg_returns"])
 
 
 def suite_fact_orders(spark: SparkSession, data_dir: str, *, as_of: date = REPORT_DATE) -> DataFrame:
     """Check the order fact: grain, dimension keys, statuses, revenue, freshness, history and volume."""
-    return _suite_report("fact_orders", direct.fact_orders(Staging.over_folder(spark, data_dir)), as_of)
+    return _suite_report("fact_orders", direct.fact_orders(Staging.open(spark, data_dir)), as_of)
 
 
 def suite_fact_returns(spark: SparkSession, data_dir: str, *, as_of: date = REPORT_DATE) -> DataFrame:
     """Check the return fact: grain, customer keys, reasons, refund limits and freshness."""
-    return _suite_report("fact_returns", direct.fact_returns(Staging.over_folder(spark, data_dir)), as_of)
+    return _suite_report("fact_returns", direct.fact_returns(Staging.open(spark, data_dir)), as_of)
 
 
 def suite_wide_orders(spark: SparkSession, data_dir: str, *, as_of: date = REPORT_DATE) -> DataFrame:
     """Check the wide table: grain, lookups, measures, labels, ranges and freshness."""
-    return _suite_report("wide_orders", direct.wide_orders(Staging.over_folder(spark, data_dir)), as_of)
+    return _suite_report("wide_orders", direct.wide_orders(Staging.open(spark, data_dir)), as_of)
 
 
 def staging_checkpoint_run(spark: SparkSession, data_dir: str, *, as_of: date = REPORT_DATE) -> DataFrame:
     """The verdict on the four staging tables, after quarantining the rules that failed."""
-    tables = _staged_tables(Staging.over_folder(spark, data_dir))
+    tables = _staged_tables(Staging.open(spark, data_dir))
     return run_checkpoint(Warehouse.temporary(spark), "staging_checkpoint", tables, as_of, f"checks {as_of}")
 
 
 def marts_checkpoint_run(spark: SparkSession, data_dir: str, *, as_of: date = REPORT_DATE) -> DataFrame:
     """The verdict on the two facts and the wide table, after quarantining the rules that failed."""
-    tables = _mart_tables(Staging.over_folder(spark, data_dir), as_of)
+    tables = _mart_tables(Staging.open(spark, data_dir), as_of)
     return run_checkpoint(Warehouse.temporary(spark), "marts_checkpoint", tables, as_of, f"checks {as_of}")
 
 
 def quarantine_log(spark: SparkSession, data_dir: str, *, as_of: date = REPORT_DATE) -> DataFrame:
     """The quarantine table after both checkpoints have run once, without a run id."""
-    staging, warehouse = Staging.over_folder(spark, data_dir), Warehouse.temporary(spark)
+    staging, warehouse = Staging.open(spark, data_dir), Warehouse.temporary(spark)
     _, marts = together(
         spark,
         lambda: run_checkpoint(warehouse, "staging_checkpoint", _staged_tables(staging), as_of),
@@ -116,13 +116,13 @@ def column_tests_staging(spark: SparkSession, data_dir: str) -> DataFrame:
 def column_tests_vault(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome of each column test of the hubs, the satellites and the link."""
     vault = Vault(Warehouse.temporary(spark))
-    vault.load(Staging.over_folder(spark, data_dir).parsed_once(), "all loads", models=VAULT_MODELS)
+    vault.load(Staging.open(spark, data_dir).parsed_once(), "all loads", models=VAULT_MODELS)
     return run_column_tests(VAULT_TESTS, {model.name: vault.read(model) for model in VAULT_MODELS}.__getitem__)
 
 
 def column_tests_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome of each column test of the three dimensions."""
-    staging = Staging.over_folder(spark, data_dir)
+    staging = Staging.open(spark, data_dir)
     tables = {
         "dim_customer": direct.dim_customer(staging),
         "dim_product": direct.dim_product(staging),
@@ -133,7 +133,7 @@ def column_tests_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def column_tests_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome of each column test of the three facts."""
-    return run_column_tests(FACT_TESTS, direct.star(Staging.over_folder(spark, data_dir)).table)
+    return run_column_tests(FACT_TESTS, direct.star(Staging.open(spark, data_dir)).table)
 
 
 def staging_test_failures(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,7 +143,7 @@ def staging_test_failures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unaccepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The statuses, return reasons and warehouses outside their allowed sets, with counts."""
-    staging = Staging.over_folder(spark, data_dir)
+    staging = Staging.open(spark, data_dir)
     feeds = {**STAGING_VIEWS, "fact_inventory": INVENTORY}
     tests = {
         "stg_orders": accepted_values("status", ORDER_STATUSES),
@@ -160,22 +160,22 @@ def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_customer_emails(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged customers whose e-mail is not theirs alone."""
-    customers = Staging.over_folder(spark, data_dir).latest(CUSTOMERS)
+    customers = Staging.open(spark, data_dir).latest(CUSTOMERS)
     return rows_sharing(materialize(customers.select("customer_id", "email", "first_name", "last_name")), "email")
 
 
 def orders_row_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders set aside for breaking a blocking test, with every reason."""
-    _, quarantined = screen_orders(Warehouse.temporary(spark), Staging.over_folder(spark, data_dir).view)
+    _, quarantined = screen_orders(Warehouse.temporary(spark), Staging.open(spark, data_dir).view)
     return quarantined
 
 
 def refund_order_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders whose returns contradict them in amount, date or customer."""
-    staging = Staging.over_folder(spark, data_dir)
+    staging = Staging.open(spark, data_dir)
     return inconsistent_refunds(staging.latest(ORDERS), staging.latest(RETURNS))
 
 
 def feed_delivery_volumes(spark: SparkSession, data_dir: str, *, as_of: date = REPORT_DATE) -> DataFrame:
     """The rows that each feed brought to each load, flagging loads that were missed or of unusual size."""
-    return delivery_volumes(lambda feed: read_feed(spark, data_dir, feed), as_of)
+    return delivery_volumes(Staging.open(spark, data_dir).raw, as_of)

@@ -95,22 +95,27 @@ def _bounds(low: Bound, high: Bound) -> dict[str, Bound]:
 
 
 def exists(column: str) -> Rule:
+    """The table must have the column."""
     return Rule("exists", column, {})
 
 
 def not_null(column: str) -> Rule:
+    """No value may be null."""
     return RowRule("not_null", column, {}, F.isnull)
 
 
 def unique(column: str) -> Rule:
+    """No value may repeat; every row that shares one offends."""
     return UniqueRule("unique", column, {})
 
 
 def in_set(column: str, allowed: Sequence[Any]) -> Rule:
+    """Every value must be one of those allowed."""
     return RowRule("in_set", column, {"value_set": allowed}, lambda values: ~values.isin(*allowed))
 
 
 def between(column: str, low: Bound, high: Bound) -> Rule:
+    """Every number or date must lie within the bounds."""
     return RowRule("between", column, _bounds(low, high), lambda values: outside(values, low, high))
 
 
@@ -120,26 +125,32 @@ def regex(column: str, pattern: str) -> Rule:
 
 
 def contains_set(column: str, wanted: Sequence[Any]) -> Rule:
+    """Each of the wanted values must occur."""
     return CoverageRule("contains_set", column, {"value_set": wanted})
 
 
 def row_count(low: Bound, high: Bound) -> Rule:
+    """The number of rows must lie within the bounds."""
     return StatisticRule("row_count", WHOLE_TABLE, _bounds(low, high), lambda _: F.count("*"))
 
 
 def mean(column: str, low: Bound, high: Bound) -> Rule:
+    """The mean must lie within the bounds."""
     return StatisticRule("mean", column, _bounds(low, high), exact_mean)
 
 
 def stdev(column: str, low: Bound, high: Bound) -> Rule:
+    """The sample standard deviation must lie within the bounds."""
     return StatisticRule("stdev", column, _bounds(low, high), F.stddev_samp)
 
 
 def earliest(column: str, low: Bound, high: Bound) -> Rule:
+    """The earliest date must lie within the bounds: a check on the depth of history."""
     return StatisticRule("earliest", column, _bounds(low, high), F.min, "observed_date")
 
 
 def latest(column: str, low: Bound, high: Bound = None) -> Rule:
+    """The latest date must lie within the bounds: a check on freshness."""
     return StatisticRule("latest", column, _bounds(low, high), F.max, "observed_date")
 
 

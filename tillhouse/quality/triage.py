@@ -11,6 +11,8 @@ from tillhouse.operators.scratch import materialize
 from tillhouse.quality.column_tests import ReadTable, with_broken_rules
 from tillhouse.quality.declared_tests import STAGING_TESTS
 from tillhouse.quality.rules import repeated_values
+from tillhouse.sources.feeds import ORDERS
+from tillhouse.sources.tables import ScreenedTable
 from tillhouse.sources.warehouse import Warehouse
 
 # The name under which a blocking fault in each column of an order is reported.
@@ -55,6 +57,11 @@ def rows_sharing(table: DataFrame, column: str) -> DataFrame:
     return lookup(table, repeated_values(table, column), [column], how="inner")
 
 
+def accepted_orders(warehouse: Warehouse) -> ScreenedTable:
+    """The table of the orders that `screen_orders` has let through."""
+    return warehouse.screened_table("staging", "orders_accepted", ORDERS.staged_schema)
+
+
 def screen_orders(
     warehouse: Warehouse, read_table: ReadTable, run_id: str | None = None
 ) -> tuple[DataFrame, DataFrame]:
@@ -62,9 +69,8 @@ def screen_orders(
 
     An order is quarantined, with all its reasons, if it fails a blocking column test of staging.
     """
-    orders = read_table("stg_orders")
-    judged = with_broken_rules(orders, STAGING_TESTS["stg_orders"], read_table, ORDER_RULE_NAMES)
-    accepted = warehouse.screened_table("staging", "orders_accepted", orders.schema)
+    judged = with_broken_rules(read_table("stg_orders"), STAGING_TESTS["stg_orders"], read_table, ORDER_RULE_NAMES)
+    accepted = accepted_orders(warehouse)
     accepted.replace(judged.withColumn("rejected", F.col("broken_rules") != ""), run_id)
     quarantined = warehouse.table("staging", "orders_quarantined")
     quarantined.replace(accepted.side(rejected=True, schema=judged.schema), run_id)

@@ -1,4 +1,4 @@
-"""Report queries over a folder of raw tables."""
+"""Report queries over a warehouse or a folder of raw tables."""
 
 from datetime import date
 
@@ -20,41 +20,41 @@ from tillhouse.staging.layer import Staging
 
 def category_product_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole catalogue ranked within each category, with revenue shares and tiers."""
-    staging = Staging.over_folder(spark, data_dir)
+    staging = Staging.open(spark, data_dir)
     return revenue.product_leaderboard(staging.latest(ORDERS), direct.dim_product(staging))
 
 
 def category_month_net_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue after refunds per category and month of ordering."""
-    staging = Staging.over_folder(spark, data_dir)
+    staging = Staging.open(spark, data_dir)
     return revenue.net_revenue(staging.latest(ORDERS), staging.latest(RETURNS), direct.dim_product(staging))
 
 
 def revenue_restatement(spark: SparkSession, data_dir: str, *, earlier_load: date = PREVIOUS_CLOSE) -> DataFrame:
     """How late and corrected orders have changed each month's revenue since an earlier load."""
-    return revenue.restatement(Staging.over_folder(spark, data_dir).versions(ORDERS), earlier_load)
+    return revenue.restatement(Staging.open(spark, data_dir).versions(ORDERS), earlier_load)
 
 
 def daily_sales_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """The date dimension with each day's orders, returned orders and revenue, quiet days included."""
-    staging = Staging.over_folder(spark, data_dir)
+    staging = Staging.open(spark, data_dir)
     return revenue.sales_calendar(with_return_flag(staging.latest(ORDERS), staging.latest(RETURNS)), dim_date(spark))
 
 
 def order_fulfilment_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each order was first reported pending, shipped, delivered or cancelled, and the hours between."""
-    return fulfilment.order_milestones(Staging.over_folder(spark, data_dir).versions(ORDERS, ["status"]))
+    return fulfilment.order_milestones(Staging.open(spark, data_dir).versions(ORDERS, ["status"]))
 
 
 def orders_with_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every order paired with each of its returns; orders without any stay."""
-    staging = Staging.over_folder(spark, data_dir)
+    staging = Staging.open(spark, data_dir)
     return returns.order_return_pairs(staging.latest(ORDERS), staging.working_copy(RETURNS))
 
 
 def return_reason_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Returns and refunds by reason, per category and quarter."""
-    staging, calendar = Staging.over_folder(spark, data_dir), dim_date(spark)
+    staging, calendar = Staging.open(spark, data_dir), dim_date(spark)
     products = materialize(direct.dim_product(staging).select("product_hk", "product_id", "category"))
     fact = fact_returns(staging.latest(RETURNS), staging.latest(ORDERS), staging.ids(CUSTOMERS), products, calendar)
     return returns.reason_breakdown(fact, products, calendar)
@@ -62,25 +62,25 @@ def return_reason_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def warehouse_stock_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often stock was out, low or healthy, per warehouse and month."""
-    return stock.warehouse_health(direct.fact_inventory(Staging.over_folder(spark, data_dir)))
+    return stock.warehouse_health(direct.fact_inventory(Staging.open(spark, data_dir)))
 
 
 def low_stock_demand(spark: SparkSession, data_dir: str, *, as_of: date = REPORT_DATE) -> DataFrame:
     """The restocking list: products that are low, with their recent orders and revenue."""
-    staging = Staging.over_folder(spark, data_dir)
+    staging = Staging.open(spark, data_dir)
     counted = latest_stock(staging.latest(INVENTORY), "product_id")
     return stock.restocking_list(counted, direct.dim_product(staging), staging.latest(ORDERS), as_of)
 
 
 def customer_rfm_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """One segment per customer, for campaigns."""
-    orders = direct.orders_by(Staging.over_folder(spark, data_dir), CUSTOMERS)
+    orders = direct.orders_by(Staging.open(spark, data_dir), CUSTOMERS)
     return customers.campaign_segments(lifetime_metrics(orders))
 
 
 def segment_revenue_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard over the wide table, built from just the columns of it that are needed."""
-    staging = Staging.over_folder(spark, data_dir)
+    staging = Staging.open(spark, data_dir)
     placed = staging.latest(ORDERS).select("order_id", "customer_id", "order_date", "total_amount")
     flagged = with_return_flag(placed, staging.latest(RETURNS))
     located = materialize(null_unless_known(flagged, direct.dim_customer(staging), "customer_id", ["country"]))
@@ -90,16 +90,16 @@ def segment_revenue_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each month's new customers order again in the months after, and what they spend."""
-    return customers.cohort_retention(direct.orders_by(Staging.over_folder(spark, data_dir), CUSTOMERS))
+    return customers.cohort_retention(direct.orders_by(Staging.open(spark, data_dir), CUSTOMERS))
 
 
 def approx_rfm_cut_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate quartile boundaries of customers' recency, frequency and revenue."""
-    orders = direct.orders_by(Staging.over_folder(spark, data_dir), CUSTOMERS)
+    orders = direct.orders_by(Staging.open(spark, data_dir), CUSTOMERS)
     return customers.approximate_cut_points(lifetime_metrics(orders))
 
 
 def approx_category_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct buyers per category and month, and so far."""
-    staging = Staging.over_folder(spark, data_dir)
+    staging = Staging.open(spark, data_dir)
     return customers.approximate_buyers(staging.latest(ORDERS), direct.dim_product(staging))

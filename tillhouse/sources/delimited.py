@@ -54,8 +54,9 @@ def columns(field_type: FieldType, names: str) -> list[tuple[str, FieldType]]:
 
 @dataclass(frozen=True)
 class Layout:
-    """The fields of one set of files, in their order on a line, and the character between them."""
+    """The fields of the files in one folder, in their order on a line, and the table they are loaded into."""
 
+    folder: str
     table: str
     fields: tuple[tuple[str, FieldType], ...]
     separator: str = "|"

@@ -38,8 +38,15 @@ class Feed:
 
     @property
     def schema(self) -> str:
+        """The columns of the raw table."""
         return f"{self.key.name} {self.key.sql_type}, raw_data string, ingested_at timestamp_ntz"
 
+    @property
+    def staged_schema(self) -> str:
+        """The columns of the staging view."""
+        typed_columns = (f"{field.name} {field.sql_type}" for field in (self.key, *self.fields))
+        return f"{', '.join(typed_columns)}, ingested_at timestamp_ntz"
+
     @property
     def columns(self) -> list[str]:
         return [self.key.name, "raw_data", "ingested_at"]

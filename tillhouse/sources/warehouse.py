@@ -24,19 +24,27 @@ class Warehouse:
         """An empty warehouse in the shared checkpoint folder, gone when the application ends."""
         return cls(spark, scratch_folder(spark))
 
+    def exists(self) -> bool:
+        """Whether anything has been landed or loaded under `root`."""
+        return bool(glob(self.spark, f"{self.root}/raw"))
+
     def folder(self, layer: str, name: str) -> str:
         return f"{self.root}/{layer}/{name}"
 
     def table(self, layer: str, name: str) -> Table:
+        """A table that runs append to or replace."""
         return self._shared(Table(self.spark, self.folder(layer, name)))
 
     def keyed_table(self, layer: str, name: str, keys: Sequence[str], newest_by: str | None = None) -> KeyedTable:
+        """A table that runs merge into."""
         return self._shared(KeyedTable(self.spark, self.folder(layer, name), keys, newest_by=newest_by))
 
     def screened_table(self, layer: str, name: str, schema: StructType | str) -> ScreenedTable:
+        """A table that keeps rejected rows apart."""
         return self._shared(ScreenedTable(self.spark, self.folder(layer, name), schema))
 
     def raw_table(self, feed: Feed) -> ScreenedTable:
+        """The table in which a feed lands."""
         return self.screened_table("raw", feed.table, feed.schema)
 
     def superseded_folders(self) -> list[str]:

@@ -47,7 +47,7 @@ class _OncePerFeed:
 
 
 def _with_load_day(rows: DataFrame) -> DataFrame:
-    """Parquet statistics let Spark skip files by a date, but not by a timestamp without a zone."""
+    """Add the day of each row's load. Spark can skip files by a date, but not by a timestamp without a zone."""
     return rows.withColumn("load_day", first_load_day(F.col("ingested_at")))
 
 
@@ -68,6 +68,12 @@ class Staging:
         self._parsed = parsed and _OncePerFeed(parsed)
         self._working_copy = _OncePerFeed(lambda feed: materialize(self.latest(feed)))
 
+    @classmethod
+    def open(cls, spark: SparkSession, location: str) -> "Staging":
+        """`over_warehouse` if there is one at the location, and otherwise `over_folder`."""
+        warehouse = Warehouse(spark, location)
+        return cls.over_warehouse(warehouse) if warehouse.exists() else cls.over_folder(spark, location)
+
     @classmethod
     def over_folder(cls, spark: SparkSession, folder: str) -> "Staging":
         """Stage the raw tables that lie in a folder as `<table>.parquet`."""

@@ -1,4 +1,4 @@
-"""Staging queries over a folder of raw tables."""
+"""Staging queries over a warehouse or a folder of raw tables."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,30 +10,30 @@ from tillhouse.staging.profiling import conversion_outcomes, key_census
 
 def stg_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's latest document, with its nested address, as typed columns."""
-    return Staging.over_folder(spark, data_dir).publish("stg_customers")
+    return Staging.open(spark, data_dir).publish("stg_customers")
 
 
 def stg_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's latest document as typed columns."""
-    return Staging.over_folder(spark, data_dir).publish("stg_products")
+    return Staging.open(spark, data_dir).publish("stg_products")
 
 
 def stg_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order's latest document as typed columns."""
-    return Staging.over_folder(spark, data_dir).publish("stg_orders")
+    return Staging.open(spark, data_dir).publish("stg_orders")
 
 
 def stg_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each return's latest document as typed columns."""
-    return Staging.over_folder(spark, data_dir).publish("stg_returns")
+    return Staging.open(spark, data_dir).publish("stg_returns")
 
 
 def document_key_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every top-level key of the five feeds, to spot new keys and keys sent in the wrong case."""
-    return key_census(Staging.over_folder(spark, data_dir))
+    return key_census(Staging.open(spark, data_dir))
 
 
 def staging_conversion_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many raw numbers and dates become null in staging because they do not fit their type."""
-    staging = Staging.over_folder(spark, data_dir)
+    staging = Staging.open(spark, data_dir)
     return union_all(conversion_outcomes(staging.raw(feed), feed) for feed in (ORDERS, PRODUCTS, RETURNS, INVENTORY))

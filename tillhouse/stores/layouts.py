@@ -5,6 +5,7 @@ from tillhouse.sources.delimited import DATE, INTEGER, Layout, columns, decimal,
 AMOUNT = decimal(7, 2)
 
 SALES = Layout(
+    "store_sales",
     "bulk_store_sales",
     (
         *columns(INTEGER, "ss_sold_date_sk ss_sold_time_sk ss_item_sk ss_customer_sk ss_cdemo_sk ss_hdemo_sk"),
@@ -16,6 +17,7 @@ SALES = Layout(
 )
 
 RETURNS = Layout(
+    "store_returns",
     "bulk_store_returns",
     (
         *columns(INTEGER, "sr_returned_date_sk sr_return_time_sk sr_item_sk sr_customer_sk sr_cdemo_sk sr_hdemo_sk"),
@@ -26,6 +28,7 @@ RETURNS = Layout(
 )
 
 CUSTOMERS = Layout(
+    "customer",
     "bulk_customer",
     (
         *columns(INTEGER, "c_customer_sk"),
@@ -45,6 +48,7 @@ CUSTOMERS = Layout(
 )
 
 ITEMS = Layout(
+    "item",
     "bulk_item",
     (
         *columns(INTEGER, "i_item_sk"),
@@ -68,6 +72,7 @@ ITEMS = Layout(
 )
 
 DATES = Layout(
+    "date_dim",
     "bulk_date_dim",
     (
         *columns(INTEGER, "d_date_sk"),

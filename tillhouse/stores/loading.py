@@ -18,13 +18,14 @@ _FAULT_SCHEMA = "line_text string, bad_column string, bad_value string"
 
 
 def store_table(warehouse: Warehouse, layout: Layout) -> ScreenedTable:
+    """The table that a layout's files are loaded into."""
     return warehouse.screened_table("raw", layout.table, layout.schema)
 
 
 def load_files(warehouse: Warehouse, location: str, layout: Layout, line_end: str = "\n") -> DataFrame:
-    """Create or replace a table from the files in `<location>/<table>`, in one pass, and return it."""
+    """Create or replace a table from the layout's folder under `location`, in one pass, and return it."""
     table = store_table(warehouse, layout)
-    table.replace(parse_lines(read_lines(warehouse.spark, f"{location}/{layout.table}", line_end), layout))
+    table.replace(parse_lines(read_lines(warehouse.spark, f"{location}/{layout.folder}", line_end), layout))
     return table.read()
 
 
@@ -49,7 +50,7 @@ def _load_counts(warehouse: Warehouse, layout: Layout) -> DataFrame:
 
 def run_bulk_load(warehouse: Warehouse, location: str, line_end: str = "\n") -> DataFrame:
     """Log a preview of the sales files, load all five tables, and report their counts as stored."""
-    for row in preview(read_lines(warehouse.spark, f"{location}/{SALES.table}", line_end)).collect():
+    for row in preview(read_lines(warehouse.spark, f"{location}/{SALES.folder}", line_end)).collect():
         log.info("Preview of %s: %s", SALES.table, list(row))
     for_each(warehouse.spark, LAYOUTS, lambda layout: load_files(warehouse, location, layout, line_end))
     return union_all(_load_counts(warehouse, layout) for layout in LAYOUTS)

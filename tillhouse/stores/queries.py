@@ -1,22 +1,35 @@
-"""Store queries over a folder of archived lines: `<table>.parquet`, with one row per line of text."""
+"""Store queries over a warehouse, or over a folder of archived lines (`<table>.parquet`, one row per line)."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import union_all
 from tillhouse.sources.delimited import Layout, bad_lines, good_rows, read_archived_lines
+from tillhouse.sources.warehouse import Warehouse
 from tillhouse.stores import reports
 from tillhouse.stores.layouts import DATES, ITEMS, LAYOUTS, RETURNS, SALES
+from tillhouse.stores.loading import skipped_lines, store_table
 
 
 def _loaded(spark: SparkSession, data_dir: str, *layouts: Layout) -> list[DataFrame]:
+    warehouse = Warehouse(spark, data_dir)
+    if warehouse.exists():
+        return [store_table(warehouse, layout).read() for layout in layouts]
     return [good_rows(read_archived_lines(spark, data_dir, layout), layout) for layout in layouts]
 
 
+def _skipped(spark: SparkSession, data_dir: str, layout: Layout) -> DataFrame:
+    warehouse = Warehouse(spark, data_dir)
+    if warehouse.exists():
+        return skipped_lines(warehouse, layout)
+    return bad_lines(read_archived_lines(spark, data_dir, layout), layout)
+
+
 def bulk_load_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line that the bulk load skips, with its place and its first bad field."""
-    skipped = {layout.table: bad_lines(read_archived_lines(spark, data_dir, layout), layout) for layout in LAYOUTS}
-    return union_all(lines.select(F.lit(table).alias("table_name"), "*") for table, lines in skipped.items())
+    return union_all(
+        _skipped(spark, data_dir, layout).select(F.lit(layout.table).alias("table_name"), "*") for layout in LAYOUTS
+    )
 
 
 def bulk_reference_check(spark: SparkSession, data_dir: str) -> DataFrame:

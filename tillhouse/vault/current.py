@@ -12,11 +12,17 @@ from tillhouse.operators.frames import union_all
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.merging import changed_rows, merge, merge_outcome
 from tillhouse.operators.scratch import materialize
+from tillhouse.sources.tables import KeyedTable
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.staging.layer import Staging
 from tillhouse.vault.models import Satellite
 
 
+def current_details(warehouse: Warehouse, satellite: Satellite) -> KeyedTable:
+    """The table that `merge_current_details` keeps for a satellite."""
+    return warehouse.keyed_table(satellite.layer, f"{satellite.name}_current", [satellite.hub.hash_key])
+
+
 def merge_current_details(
     warehouse: Warehouse, satellite: Satellite, staged: DataFrame, load_day: date, run_id: str
 ) -> DataFrame:
@@ -25,8 +31,7 @@ def merge_current_details(
     A stored row is replaced, whole, only if its hash differs. `staged` need hold only the entities
     with new documents.
     """
-    key = satellite.hub.hash_key
-    table = warehouse.keyed_table(satellite.layer, f"{satellite.name}_current", [key])
+    table, key = current_details(warehouse, satellite), satellite.hub.hash_key
     incoming = staged.where(F.isnotnull(satellite.id)).select(
         hash_key(satellite.id).alias(key),
         *satellite.attributes,

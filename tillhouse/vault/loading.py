@@ -43,6 +43,7 @@ class Vault:
         return self.warehouse.table(model.layer, model.name)
 
     def read(self, model: HistoryModel) -> DataFrame:
+        """A history table, with the end of each version if it has versions."""
         return model.as_read(self.table(model).read())
 
     def open_versions(self, satellite: Satellite) -> DataFrame:

@@ -222,5 +222,6 @@ SAT_PRODUCT = Satellite(
 CUSTOMER_SNAPSHOT = Snapshot("customer_snapshot", CUSTOMERS, tracked=("email", "shipping_address", "phone"))
 
 HUBS = (HUB_CUSTOMER, HUB_PRODUCT, HUB_ORDER)
-VAULT_MODELS = (*HUBS, LINK_ORDER_PRODUCT, SAT_CUSTOMER, SAT_PRODUCT)
+SATELLITES = (SAT_CUSTOMER, SAT_PRODUCT)
+VAULT_MODELS = (*HUBS, LINK_ORDER_PRODUCT, *SATELLITES)
 HISTORY_MODELS = (*VAULT_MODELS, CUSTOMER_SNAPSHOT)

@@ -1,4 +1,4 @@
-"""History queries over a folder of raw tables.
+"""History queries over a warehouse or a folder of raw tables.
 
 The table queries load a temporary warehouse as production would: a first load through the previous
 close creates the table, and a second one adds what has arrived since.
@@ -30,14 +30,14 @@ from tillhouse.vault.point_in_time import contact_at_order_time, price_at_order_
 
 
 def _loaded(spark: SparkSession, data_dir: str, model: HistoryModel, *needed: HistoryModel) -> DataFrame:
-    staging, vault = Staging.over_folder(spark, data_dir), Vault(Warehouse.temporary(spark))
+    staging, vault = Staging.open(spark, data_dir), Vault(Warehouse.temporary(spark))
     vault.load(staging, "first load", through=PREVIOUS_CLOSE, models=[*needed, model])
     vault.load(staging, "later loads", models=[*needed, model])
     return vault.read(model)
 
 
 def _merged(spark: SparkSession, data_dir: str, satellite: Satellite, first_load: date, second_load: date) -> DataFrame:
-    staging, warehouse = Staging.over_folder(spark, data_dir), Warehouse.temporary(spark)
+    staging, warehouse = Staging.open(spark, data_dir), Warehouse.temporary(spark)
     earlier = staging.between_loads(through=first_load).latest(satellite.feed)
     later = staging.between_loads(after=first_load).latest(satellite.feed)
     merge_current_details(warehouse, satellite, earlier, first_load, "first load")
@@ -96,18 +96,18 @@ def sat_product_upsert(
 def sat_change_filter_audit(spark: SparkSession, data_dir: str, *, stored_through: date = PREVIOUS_CLOSE) -> DataFrame:
     """Which changes of customers and products are lost if hashes are not compared key by key."""
     satellites = {"customer": SAT_CUSTOMER, "product": SAT_PRODUCT}
-    return change_filter_audit(Staging.over_folder(spark, data_dir), satellites, stored_through)
+    return change_filter_audit(Staging.open(spark, data_dir), satellites, stored_through)
 
 
 def orders_address_at_order_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order with the customer's contact details that were valid when it was placed."""
-    staging = Staging.over_folder(spark, data_dir)
+    staging = Staging.open(spark, data_dir)
     snapshot = CUSTOMER_SNAPSHOT.as_read(CUSTOMER_SNAPSHOT.new_rows(staging.versions(CUSTOMERS)))
     return contact_at_order_time(staging.latest(ORDERS), snapshot)
 
 
 def orders_price_at_order_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order with the product's price and stock when it was placed, and today's price."""
-    staging = Staging.over_folder(spark, data_dir)
+    staging = Staging.open(spark, data_dir)
     satellite = materialize(SAT_PRODUCT.new_rows(staging.versions(PRODUCTS)))
     return price_at_order_time(staging.latest(ORDERS), satellite)
