@@ -14,6 +14,7 @@ from tillhouse.definitions import definition
 from tillhouse.sources.delimited import DATE, INTEGER, Layout, bad_lines, decimal, good_rows, preview, text
 from tillhouse.stores.layouts import LAYOUTS
 from tillhouse.stores.loading import load_files, run_bulk_load, skipped_lines, store_table
+from tillhouse.stores.reports import item_return_rates
 
 FIELDS = (("id", INTEGER), ("name", text(3)), ("price", decimal(7, 2)), ("day", DATE))
 LAYOUT = Layout("articles", "bulk_articles", FIELDS)
@@ -84,3 +85,17 @@ def test_loading_twice_leaves_the_tables_that_the_definitions_describe(warehouse
     assert_matches_sql(run_bulk_load(warehouse, str(tmp_path)), definition("bulk_load_counts"), awkward_dir)
     for layout, name in zip(LAYOUTS, ("sales", "returns", "customers", "items", "dates"), strict=True):
         assert_matches_sql(store_table(warehouse, layout).read(), definition(f"store_{name}"), awkward_dir)
+
+
+def test_an_absurd_quantity_costs_no_other_item_its_return_rate(spark):
+    most = 2**63 - 1
+    sold = [(1, 1, most), (1, 1, most), (2, 1, most), (2, 1, 4), (2, 2, -most), (3, 1, 1)]
+    rates = item_return_rates(
+        frame(spark, sold, "ss_item_sk bigint, ss_ticket_number bigint, ss_quantity bigint"),
+        frame(
+            spark,
+            [(2, 1, 1, None), (3, 1, most, None)],
+            "sr_item_sk bigint, sr_ticket_number bigint, sr_return_quantity bigint, sr_return_amt decimal(7,2)",
+        ),
+    )
+    assert values(rates, "item_sk", "sold_quantity", "return_rate_pct") == [(1, None, None), (2, 4, 25), (3, 1, None)]

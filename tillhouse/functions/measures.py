@@ -1,4 +1,4 @@
-"""Flags, sums of money, means and percentages."""
+"""Flags, sums, means and percentages."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -21,13 +21,18 @@ def money_or_zero(amount: Column) -> Column:
     return money(F.coalesce(amount, F.lit(0)))
 
 
+def wide_sum(integers: str) -> Column:
+    """Aggregate 64-bit integers to a decimal sum, so that one absurd value cannot fail a whole report."""
+    return F.sum(F.col(integers).cast("decimal(28,0)"))
+
+
 def exact_mean(values: Column) -> Column:
     """Aggregate to an unrounded mean that, for decimals, does not depend on the order of the rows."""
     return F.try_divide(F.sum(values).cast("double"), F.count(values))
 
 
 def percent(part: Column, whole: Column) -> Column:
-    """100 * part / whole, rounded half away from zero to two places; null if `whole` is 0.
+    """100 * part / whole, rounded half away from zero to two places; null if `whole` is 0 or that overflows.
 
     Decimal division itself rounds, and rounding twice can tip 0.0049999996 up to 0.01. So the
     quotient is first cut, exactly, after the third place.
@@ -35,4 +40,4 @@ def percent(part: Column, whole: Column) -> Column:
     divisor = F.nullif(whole.cast("decimal(38,2)"), F.lit(0))
     scaled = part.cast("decimal(28,2)") * 100_000
     thousandths = (scaled - scaled % divisor) / divisor
-    return (thousandths / 1000).cast("decimal(20,2)")
+    return (thousandths / 1000).try_cast("decimal(20,2)")

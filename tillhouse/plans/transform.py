@@ -128,10 +128,11 @@ class TransformRun:
 
     def _row_counts(self, layers: Sequence[str]) -> DataFrame:
         """One aggregation for all tables. A row that counts for nothing keeps an empty table in the report."""
-        labels = [{"layer": layer, "table_name": name} for layer in layers for name in TABLES_BY_LAYER[layer]]
+        tables = [(layer, name) for layer in layers for name in TABLES_BY_LAYER[layer]]
+        labels = ({"layer": layer, "table_name": name} for layer, name in tables)
         stored = (
             self._written(name).selectExpr(f"'{layer}' AS layer", f"'{name}' AS table_name", "true AS is_stored")
-            for layer, name in map(dict.values, labels)
+            for layer, name in tables
         )
         rows = union_all([literal_rows(self.spark, labels, "layer string, table_name string"), *stored])
         return rows.groupBy("layer", "table_name").agg(F.count("is_stored").alias("row_count"))

@@ -1,11 +1,14 @@
-"""Checks and reports on the loaded store tables, whose keys may repeat, be null or refer to nothing."""
+"""Checks and reports on the loaded store tables, whose keys may repeat, be null or refer to nothing.
+
+A total quantity beyond 64 bits is reported as null.
+"""
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.measures import money, money_or_zero, percent
+from tillhouse.functions.measures import money, percent, wide_sum
 from tillhouse.operators.frames import literal_rows, union_all
 from tillhouse.operators.joins import lookup
 
@@ -67,7 +70,7 @@ def category_month_sales(sales: DataFrame, items: DataFrame, days: DataFrame) ->
     return placed.groupBy("category", "sales_month").agg(
         F.count("*").alias("line_count"),
         F.count_distinct("ss_ticket_number").alias("ticket_count"),
-        F.sum("ss_quantity").alias("quantity"),
+        wide_sum("ss_quantity").try_cast("bigint").alias("quantity"),
         money(F.sum("ss_net_paid")).alias("net_paid"),
         money(F.sum("ss_net_profit")).alias("net_profit"),
     )
@@ -93,19 +96,23 @@ def item_return_rates(sales: DataFrame, returns: DataFrame) -> DataFrame:
     )
     per_ticket = movements.groupBy("item_sk", "ticket").agg(
         F.expr("item_sk IS NOT NULL AND bool_or(is_sale) AS was_sold"),
-        F.sum("ss_quantity").alias("sold"),
+        wide_sum("ss_quantity").alias("sold"),
         F.count_if(~F.col("is_sale")).alias("returns"),
-        F.sum("sr_return_quantity").alias("returned"),
+        wide_sum("sr_return_quantity").alias("returned"),
         F.sum("sr_return_amt").alias("refunded"),
     )
+
+    def matched(amount: str) -> Column:
+        return F.zeroifnull(F.sum(F.when(F.isnotnull("ticket"), F.col(amount))))
+
     per_item = (
         per_ticket.where("was_sold")
         .groupBy("item_sk")
         .agg(
-            F.expr("coalesce(sum(sold), 0) AS sold_quantity"),
-            F.expr("coalesce(sum(returns) FILTER (WHERE ticket IS NOT NULL), 0) AS matched_returns"),
-            F.expr("coalesce(sum(returned) FILTER (WHERE ticket IS NOT NULL), 0) AS returned_quantity"),
-            money_or_zero(F.expr("sum(refunded) FILTER (WHERE ticket IS NOT NULL)")).alias("returned_amount"),
+            F.zeroifnull(F.sum("sold")).try_cast("bigint").alias("sold_quantity"),
+            matched("returns").alias("matched_returns"),
+            matched("returned").try_cast("bigint").alias("returned_quantity"),
+            money(matched("refunded")).alias("returned_amount"),
         )
     )
     return per_item.withColumn("return_rate_pct", percent(F.col("returned_quantity"), F.col("sold_quantity")))

@@ -11,7 +11,7 @@ SELECT
     sales_month,
     count(*) AS line_count,
     count(DISTINCT ss_ticket_number) AS ticket_count,
-    sum(ss_quantity)::BIGINT AS quantity,
+    try_cast(sum(ss_quantity) AS BIGINT) AS quantity,
     sum(ss_net_paid)::DECIMAL(20, 2) AS net_paid,
     sum(ss_net_profit)::DECIMAL(20, 2) AS net_profit
 FROM placed

@@ -48,7 +48,7 @@ class OrderLanding(StreamJob):
 
 
 class OrderStaging(StreamJob):
-    """Keeps each order's latest version. A batch costs its own rows only, however large the table."""
+    """Keeps each order's latest version. Apart from compaction, a batch costs its own rows only."""
 
     name = "stg_orders"
     feeds = (ORDERS,)
