@@ -1,5 +1,6 @@
 """A stream ends with the same table as a batch over all rows, whatever its batches and stops."""
 
+import time
 from random import Random
 
 import pytest
@@ -7,7 +8,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.builders import read_rows, values, write_feed
+from tests.builders import order, read_rows, values, write_feed
 from tests.comparison import start_checks
 from tests.stops import stop_before_writing
 from tillhouse.operators.latest import latest_per_key
@@ -138,3 +139,30 @@ def test_a_batch_that_was_stored_but_not_committed_is_not_counted_again(spark, a
     replay.assert_complete(replay.catch_up())
     raw = job.warehouse.raw_table(ORDERS)
     assert values(raw.read().union(raw.side(rejected=True))) == sorted(read_rows(awkward_dir, ORDERS))
+
+
+def test_a_running_stream_takes_up_files_as_they_arrive(warehouse, tmp_path):
+    inbox, job = tmp_path / "inbox", DailyRevenue(warehouse)
+    write_feed(inbox / ORDERS.table / "1.parquet", ORDERS, [order("o1", "2025-01-01")])
+    stream = job.follow(str(inbox), every="1 second")
+    try:
+        stream.processAllAvailable()
+        assert values(job.read(), "status", "revenue") == [("PENDING", 100)]
+
+        shipped = tmp_path / "2.parquet"
+        write_feed(shipped, ORDERS, [order("o1", "2025-01-02", status="SHIPPED", total_amount=80)])
+        (inbox / ORDERS.table / shipped.name).hardlink_to(shipped)
+        deadline = time.monotonic() + 60
+        while not job.table.has_run(f"{job.name} batch 1") and time.monotonic() < deadline:
+            stream.processAllAvailable()
+        assert values(job.read(), "status", "revenue") == [("SHIPPED", 80)]
+    finally:
+        stream.stop()
+
+
+def test_a_table_without_its_checkpoint_is_not_written_to(spark, warehouse, tmp_path):
+    job = OrderHub(warehouse)
+    job.table.append(spark.range(1), f"{job.name} batch 0")
+    write_feed(tmp_path / "inbox" / ORDERS.table / "1.parquet", ORDERS, [order("o1", "2025-01-01")])
+    with pytest.raises(FileNotFoundError, match="is gone"):
+        job.follow(str(tmp_path / "inbox"))

@@ -27,6 +27,15 @@ def test_a_run_appends_once(spark, warehouse):
     assert (table.read_before("run/1").count(), table.read_before("run_1").count()) == (0, 1)
 
 
+def test_compaction_keeps_the_rows_and_the_memory_of_runs(spark, warehouse):
+    table = warehouse.table("live", "numbers")
+    for number in (0, 1, 2, 0):
+        table.compact(max_writes=2)
+        table.append(spark.range(number, number + 1), f"batch {number}")
+    assert values(table.read()) == [(0,), (1,), (2,)]
+    assert len(table.read().inputFiles()) == 1
+
+
 def test_a_missing_table_is_an_error(warehouse):
     table = warehouse.table("marts", "nothing")
     assert table.read_if_exists() is None

@@ -21,6 +21,8 @@ from tillhouse.operators.joins import lookup
 from tillhouse.operators.latest import latest_per_key
 from tillhouse.sources.folders import glob
 
+MAX_WRITES = 32
+
 
 class Write(NamedTuple):
     """A write to a table. Once finished, one that `replaces` hides all before it."""
@@ -82,6 +84,14 @@ class Table:
         if gained:
             self._write(derive(source._rows(gained)), "append", number=gained[-1].number)
 
+    def compact(self, max_writes: int = MAX_WRITES) -> None:
+        """Rewrite the table in one piece if it has come to consist of more than `max_writes`.
+
+        Call it before a run's write, not after: a restart knows the run by that write, so it must stay live.
+        """
+        if len(_live(self._writes())) > max_writes:
+            self.replace(self.read().hint("rebalance"))
+
     def read(self) -> DataFrame:
         """The rows as they are now; later writes do not show in the returned DataFrame."""
         return self._rows(self._selected())
@@ -184,7 +194,7 @@ class KeyedTable(Table):
         keys: Sequence[str],
         *,
         newest_by: str | None = None,
-        compact_after: int = 32,
+        compact_after: int = MAX_WRITES,
     ) -> None:
         super().__init__(spark, folder)
         self.keys = list(keys)
@@ -193,12 +203,9 @@ class KeyedTable(Table):
 
     def upsert(self, rows: DataFrame, run_id: str | None = None) -> None:
         """Insert or replace rows, which are unique in the key. A true `_deleted` drops the key instead."""
-        if run_id and self.has_run(run_id):
-            return
-        # Compacting first keeps the latest run's own write, by which a restart knows it, among the live ones.
-        if len(_live(self._writes())) > self.compact_after:
-            self.replace(self.read().hint("rebalance"))
-        self.append(rows, run_id)
+        if not (run_id and self.has_run(run_id)):
+            self.compact(self.compact_after)
+            self.append(rows, run_id)
 
     def rows_with(self, wanted: DataFrame, *, before_run: str | None = None) -> DataFrame:
         """The rows that match one of `wanted`, which holds distinct values of some or all key columns.

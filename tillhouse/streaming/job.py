@@ -10,7 +10,8 @@ from pyspark.sql.streaming import StreamingQuery
 from tillhouse.operators.frames import union_all
 from tillhouse.operators.scratch import materialize, scratch_scope
 from tillhouse.sources.feeds import Feed, stream_feed
-from tillhouse.sources.tables import KeyedTable
+from tillhouse.sources.folders import glob
+from tillhouse.sources.tables import KeyedTable, Table
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.staging.models import latest, versions
 
@@ -34,7 +35,10 @@ class StreamJob(ABC):
 
     def __init__(self, warehouse: Warehouse) -> None:
         self.warehouse = warehouse
-        self.table = warehouse.keyed_table(LAYER, self.name, self.keys, self.newest_by)
+
+    @property
+    def table(self) -> Table:
+        return self.warehouse.keyed_table(LAYER, self.name, self.keys, self.newest_by)
 
     @abstractmethod
     def store(self, run_id: str, *raw: DataFrame) -> None:
@@ -46,11 +50,14 @@ class StreamJob(ABC):
 
     def start(self, *raw: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume. Runs a batch `every` so often ("1 minute"), or else until it has caught up."""
+        checkpoint = self.warehouse.folder("checkpoints", self.name)
+        if self.table.exists() and not glob(self.warehouse.spark, checkpoint):
+            raise FileNotFoundError(f"{checkpoint} is gone, so new batches would be taken for ones already stored.")
         tagged = (rows.withColumn("feed", F.lit(feed.table)) for feed, rows in zip(self.feeds, raw, strict=True))
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             union_all(tagged)
-            .writeStream.option("checkpointLocation", self.warehouse.folder("checkpoints", self.name))
+            .writeStream.option("checkpointLocation", checkpoint)
             .trigger(**trigger)
             .foreachBatch(self._on_batch)
             .start()

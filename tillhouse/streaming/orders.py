@@ -9,8 +9,9 @@ from tillhouse.operators.scratch import materialize
 from tillhouse.operators.screening import documents
 from tillhouse.plans.ingest import land
 from tillhouse.sources.feeds import ORDERS
+from tillhouse.sources.tables import Table
 from tillhouse.staging.models import latest, versions
-from tillhouse.streaming.job import StreamJob, added_to
+from tillhouse.streaming.job import LAYER, StreamJob, added_to
 from tillhouse.vault.models import HUB_ORDER
 from tillhouse.vocabulary import ORDER_STATUSES, PLAUSIBLE_AMOUNTS
 
@@ -66,13 +67,19 @@ class OrderHub(StreamJob):
     feeds = (ORDERS,)
     keys = ("order_bk",)
 
+    @property
+    def table(self) -> Table:
+        return self.warehouse.table(LAYER, self.name)
+
     def store(self, run_id: str, orders: DataFrame) -> None:
+        self.table.compact()
         rows = HUB_ORDER.register(documents(orders).groupBy("order_id").agg(F.min("ingested_at").alias("load_date")))
         if self.table.exists():
+            # An anti join could only broadcast the hub. Narrowing it first lets Spark broadcast the batch instead.
             seen = materialize(rows)
-            stored = self.table.rows_with(seen.select("order_bk"))
-            rows = seen.join(stored, "order_bk", "left_anti").select(*seen.columns)
-        self.table.upsert(rows, run_id)
+            known = self.table.read().join(seen, "order_bk", "left_semi")
+            rows = seen.join(known, "order_bk", "left_anti").select(*seen.columns)
+        self.table.append(rows, run_id)
 
 
 class DailyRevenue(StreamJob):
