@@ -58,10 +58,12 @@ def test_a_range_of_loads_reaches_the_files_of_parsed_rows(staging, plan_of):
     assert "ReadSchema: struct<order_id:string,load_day:date>" in plan
 
 
-def test_the_wide_table_gathers_nothing_in_one_task_and_broadcasts_nothing_by_force(staging, plan_of, configure):
+def test_the_wide_table_gathers_nothing_in_one_task_and_broadcasts_only_the_calendar(staging, plan_of, configure):
     configure(AS_IF_LARGE)
     plan = plan_of(direct.wide_orders(staging))
-    assert not re.search("SinglePartition|Broadcast|CartesianProduct|Python|from_json", plan)
+    assert not re.search("SinglePartition|NestedLoop|CartesianProduct|Python|from_json", plan)
+    (broadcast,) = plan.split("BroadcastExchange")[1:]
+    assert re.search("Range|FileScan", broadcast).group() == "Range"
 
 
 def test_a_suite_takes_one_scan_and_one_more_per_unique_column(staging, plan_of):

@@ -46,3 +46,12 @@ def dim_date(
             "is_weekend": F.dayname(day).isin(*weekend),
         }
     )
+
+
+def with_calendar(rows: DataFrame, calendar: DataFrame, day: str, *expressions: str, how: str = "left") -> DataFrame:
+    """Add expressions over the calendar's row for each `day`; they are null for a day outside it.
+
+    The calendar has a fixed number of rows, so it is always broadcast.
+    """
+    days = F.broadcast(calendar.selectExpr("date_key AS _day", *expressions))
+    return rows.join(days, F.col(day) == F.col("_day"), how).drop("_day")

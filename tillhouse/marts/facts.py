@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.hashing import hash_key
 from tillhouse.functions.labels import stock_flags
 from tillhouse.functions.measures import flag
+from tillhouse.marts.dimensions import with_calendar
 from tillhouse.operators.joins import lookup, null_unless_known
 from tillhouse.operators.latest import latest_per_key
 
@@ -42,7 +43,7 @@ def resolve(rows: DataFrame, customers: DataFrame, products: DataFrame) -> DataF
 
 def _with_keys(resolved: DataFrame, calendar: DataFrame, day: str, *entities: str) -> DataFrame:
     """Add `date_key`, and `<entity>_sk` for each entity."""
-    dated = lookup(resolved, calendar.selectExpr(f"date_key AS {day}", "date_key"), [day])
+    dated = with_calendar(resolved, calendar, day, "date_key")
     return dated.withColumns({f"{entity}_sk": hash_key(f"{entity}_id") for entity in entities})
 
 

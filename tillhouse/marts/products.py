@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.labels import performance_tier
 from tillhouse.functions.measures import money, percent
+from tillhouse.marts.dimensions import with_calendar
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ranking import dense_ranks, ranks
 
@@ -74,10 +75,9 @@ def category_month_growth(
 
     Unless `across_gaps`, a month is only compared with the calendar month before it.
     """
-    months = calendar.selectExpr("date_key AS order_date", "year AS order_year", "month AS order_month")
     categories = products.select("product_id", "category").where("category IS NOT NULL")
     product_months = (
-        orders.join(months, "order_date")
+        with_calendar(orders, calendar, "order_date", "year AS order_year", "month AS order_month", how="inner")
         .groupBy("product_id", "order_year", "order_month")
         .agg(F.sum("total_amount").alias("revenue"))
     )

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.labels import value_tier
 from tillhouse.marts import customers, products
+from tillhouse.marts.dimensions import with_calendar
 from tillhouse.marts.facts import latest_stock
 from tillhouse.operators.concurrency import together
 from tillhouse.operators.joins import lookup, null_unless_known
@@ -54,16 +55,10 @@ class Context(NamedTuple):
         stock = latest_stock(self.stock_counts, "product_id").drop("snapshot_id", "snapshot_date")
         return described.join(stock, "product_id", "left")
 
-    def day_details(self) -> DataFrame:
-        return self.calendar.selectExpr(
-            "date_key AS order_date",
-            *(f"{part} AS order_{part}" for part in ("year", "month", "month_name", "quarter", "day_name")),
-            "is_weekend AS is_weekend_order",
-        )
-
 
 def _with_day_and_tier(orders: DataFrame, context: Context) -> DataFrame:
-    dated = lookup(orders, context.day_details(), ["order_date"])
+    parts = (f"{part} AS order_{part}" for part in ("year", "month", "month_name", "quarter", "day_name"))
+    dated = with_calendar(orders, context.calendar, "order_date", *parts, "is_weekend AS is_weekend_order")
     return dated.withColumn("order_value_tier", value_tier(F.col("total_amount")))
 
 

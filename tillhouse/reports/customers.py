@@ -18,6 +18,9 @@ RFM_MEASURES = {
 # A sketch of 2 ** 14 buckets takes at most 16 KB and has a standard error of 0.8 percent.
 _SKETCH_BITS = 14
 
+# One task merges the quantile summaries of all others, and their size grows with this number.
+_RANK_ACCURACY = 1_000
+
 
 def campaign_segments(metrics: DataFrame) -> DataFrame:
     """One segment per known customer, from quartiles over customers in which equal values are equal."""
@@ -61,12 +64,12 @@ def cohort_retention(orders: DataFrame) -> DataFrame:
 
 
 def approximate_cut_points(metrics: DataFrame) -> DataFrame:
-    """The quartile boundaries of the three measures over known customers, within 0.01 percent of rank."""
+    """The quartile boundaries of the three measures over known customers, within 0.1 percent of rank."""
     summaries = (
         F.struct(
             F.lit(measure).alias("measure"),
             F.count(column).alias("customer_count"),
-            F.percentile_approx(F.col(column).cast("double"), [0.25, 0.5, 0.75], 10_000).alias("cuts"),
+            F.percentile_approx(F.col(column).cast("double"), [0.25, 0.5, 0.75], _RANK_ACCURACY).alias("cuts"),
         )
         for measure, column in RFM_MEASURES.items()
     )

@@ -9,7 +9,7 @@ from tillhouse.functions.labels import value_tier
 from tillhouse.marts import direct
 from tillhouse.marts.customers import lifetime_metrics, with_order_segments
 from tillhouse.marts.dimensions import dim_date
-from tillhouse.marts.facts import fact_returns, latest_stock, with_return_flag
+from tillhouse.marts.facts import latest_stock, with_return_flag
 from tillhouse.operators.joins import null_unless_known
 from tillhouse.operators.scratch import materialize
 from tillhouse.periods import PREVIOUS_CLOSE, REPORT_DATE
@@ -54,10 +54,9 @@ def orders_with_returns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def return_reason_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Returns and refunds by reason, per category and quarter."""
-    staging, calendar = Staging.open(spark, data_dir), dim_date(spark)
-    products = materialize(direct.dim_product(staging).select("product_hk", "product_id", "category"))
-    fact = fact_returns(staging.latest(RETURNS), staging.latest(ORDERS), staging.ids(CUSTOMERS), products, calendar)
-    return returns.reason_breakdown(fact, products, calendar)
+    staging = Staging.open(spark, data_dir)
+    staged = staging.latest(RETURNS), staging.latest(ORDERS)
+    return returns.reason_breakdown(*staged, direct.dim_product(staging), dim_date(spark))
 
 
 def warehouse_stock_health(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import flag, money
+from tillhouse.marts.dimensions import with_calendar
+from tillhouse.marts.facts import REASON_FLAGS
 from tillhouse.operators.frames import union_all
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.scratch import materialize
@@ -33,17 +35,12 @@ def order_return_pairs(orders: DataFrame, returns: DataFrame) -> DataFrame:
     )
 
 
-def reason_breakdown(return_fact: DataFrame, products: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Returns by reason, and their refunds, per category and quarter."""
-    quarters = calendar.selectExpr("date_key", "year AS return_year", "quarter AS return_quarter")
-    categories = products.selectExpr("product_hk AS product_sk", "category")
-    placed = lookup(lookup(return_fact, categories, ["product_sk"]), quarters, ["date_key"])
-    reasons = {
-        "damaged": F.sum("is_damaged_return"),
-        "wrong_size": F.sum("is_wrong_size"),
-        "not_as_described": F.sum("is_not_as_described"),
-        "changed_mind": F.sum("is_changed_mind"),
-    }
+def reason_breakdown(returns: DataFrame, orders: DataFrame, products: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Returns by reason, and their refunds, per quarter and per category of the order's product."""
+    dated = with_calendar(returns, calendar, "return_date", "year AS return_year", "quarter AS return_quarter")
+    with_product = lookup(dated, orders.select("order_id", "product_id"), ["order_id"])
+    placed = lookup(with_product, products.select("product_id", "category"), ["product_id"])
+    reasons = {reason.lower(): F.count_if(F.col("return_reason") == reason) for reason in REASON_FLAGS}
     return placed.groupBy("category", "return_year", "return_quarter").agg(
         F.count("*").alias("return_count"),
         *(count.alias(name) for name, count in reasons.items()),
