@@ -1,4 +1,4 @@
-"""The command line, from two evenings' deliveries to queries on the warehouse."""
+"""The command line, from two evenings' deliveries to queries on the warehouse. All input is made up for the tests."""
 
 from datetime import date
 from pathlib import Path

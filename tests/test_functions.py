@@ -1,4 +1,4 @@
-"""Conversions, hashes, measures and labels, at their boundaries."""
+"""Conversions, hashes, measures and labels, at their boundaries. Malformed values are made up for the tests."""
 
 from datetime import date
 from decimal import Decimal

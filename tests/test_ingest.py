@@ -71,6 +71,7 @@ def test_another_run_appends(ingest, warehouse):
 
 
 def test_bare_documents_get_their_id_and_the_present_time(spark, warehouse, tmp_path):
+    # Both lines, the document and the stray text, are made up for the test.
     for feed in FEEDS:
         (tmp_path / f"{feed.table}.jsonl").write_text(f'{{"{feed.key.path}": "7"}}\nnot a document\n')
     run_ingestion(warehouse, str(tmp_path), "lines", read=read_json_lines)

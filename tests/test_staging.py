@@ -34,6 +34,7 @@ def test_only_whole_json_objects_are_documents(spark, schema):
 
 
 def test_the_latest_document_counts_whole_and_broken_ones_are_passed_over(spark):
+    # The damaged documents are made up for the test.
     rows = [
         order("o1", "2025-01-01", total_amount=1),
         ("o1", '{"STATUS": "SHIPPED", "total_amount": "19.995", "customer_id": 2.5}', at("2025-01-02")),

@@ -1,4 +1,7 @@
-"""History tables over several loads: changes, reverts, late arrivals, repeats and stops."""
+"""History tables over several loads: changes, reverts, late arrivals, repeats and stops.
+
+The customers and their phone numbers are made up for the tests.
+"""
 
 from datetime import date, timedelta
 
