@@ -3,15 +3,17 @@
 The customers and their phone numbers are made up for the tests.
 """
 
+from collections import defaultdict
 from datetime import date, timedelta
 
 import pytest
 
 from tests.awkward_tables import DELIVERY_DAYS
-from tests.builders import at, customer, order, product, staging_of, values
+from tests.builders import at, customer, frame, order, product, staging_of, values
 from tests.comparison import assert_matches_sql
 from tests.stops import Stopped, stop_before_writing
 from tillhouse.definitions import definition
+from tillhouse.plans.ingest import land
 from tillhouse.sources.feeds import CUSTOMERS, ORDERS, PRODUCTS
 from tillhouse.staging.layer import Staging
 from tillhouse.vault.current import merge_current_details
@@ -36,7 +38,7 @@ def load_of(day):
 
 
 def test_loading_day_by_day_gives_the_tables_that_the_definitions_describe(spark, warehouse, awkward_dir):
-    staging, vault = Staging.over_folder(spark, awkward_dir).parsed_once(), Vault(warehouse)
+    staging, vault = Staging.over_folder(spark, awkward_dir).parsed_once(), Vault(warehouse, on_time=True)
     days = [date.fromisoformat(day) for day in DELIVERY_DAYS]
     for day in (*days, days[-1] + timedelta(days=1)):
         vault.load(staging, f"load {day}", through=day)
@@ -72,7 +74,7 @@ def test_a_pair_waits_for_its_product_even_across_a_stop(spark, warehouse):
         order("corrected", "2025-01-15", product_id=1),
     ]
     staging = staging_of(spark, {ORDERS: orders, PRODUCTS: [product(1, "2025-01-01"), product(2, "2025-01-20")]})
-    vault, models = Vault(warehouse), [HUB_PRODUCT, HUB_ORDER, LINK_ORDER_PRODUCT]
+    vault, models = Vault(warehouse, on_time=True), [HUB_PRODUCT, HUB_ORDER, LINK_ORDER_PRODUCT]
     vault.load(staging, "first", through=january(10), models=models)
     with stop_before_writing("lnk_order_product"), pytest.raises(Stopped):
         vault.load(staging, "second", models=models)
@@ -86,31 +88,56 @@ def test_a_pair_waits_for_its_product_even_across_a_stop(spark, warehouse):
     ]
 
 
-def test_a_pair_keeps_waiting_over_several_loads_for_a_product_that_lands_late(spark, warehouse):
+@pytest.fixture(params=["warehouse", "elsewhere"])
+def deliver(request, spark, warehouse):
+    """Add rows to raw tables that lie in the warehouse or elsewhere, and stage all rows so far."""
+    delivered = defaultdict(list)
+
+    def add(rows):
+        for feed, more in rows.items():
+            delivered[feed] += more
+            land(warehouse, feed, frame(spark, more, feed.schema), f"up to row {len(delivered[feed])}")
+        return Staging.over_warehouse(warehouse) if request.param == "warehouse" else staging_of(spark, delivered)
+
+    return add
+
+
+def test_a_pair_keeps_waiting_over_several_loads_for_a_product_that_lands_late(warehouse, deliver):
     orders = [order("waits", "2025-01-01", product_id=2), *(order(f"o{day}", f"2025-01-{day}") for day in (10, 20, 30))]
-    rows = {ORDERS: orders, PRODUCTS: [product(1, "2025-01-01")]}
+    staging = deliver({ORDERS: orders, PRODUCTS: [product(1, "2025-01-01")]})
     vault, models = Vault(warehouse), [HUB_PRODUCT, LINK_ORDER_PRODUCT]
     for day in (10, 20, 30):
-        vault.load(staging_of(spark, rows), f"day {day}", through=january(day), models=models)
-    rows[PRODUCTS].append(product(2, "2025-01-05"))
-    vault.load(staging_of(spark, rows), "after the late landing", models=models)
+        vault.load(staging, f"day {day}", through=january(day), models=models)
+    vault.load(deliver({PRODUCTS: [product(2, "2025-01-05")]}), "after the late landing", models=models)
 
     assert values(vault.read(LINK_ORDER_PRODUCT), "load_date") == [(load_of(day),) for day in (10, 20, 30, 31)]
 
 
-def test_rows_that_land_after_their_load_are_taken_up_by_a_later_one(spark, warehouse):
-    on_time = [customer(1, "2025-01-20", phone="newer")]
-    late = [customer(1, "2025-01-19", phone="older"), customer(2, "2025-01-19"), customer(3, "2025-01-02")]
-    models, everything = [HUB_CUSTOMER, SAT_CUSTOMER], staging_of(spark, {CUSTOMERS: on_time + late})
-    Vault(warehouse).load(staging_of(spark, {CUSTOMERS: on_time}), "first", models=models)
-    Vault(warehouse).load(everything, "usual", models=models)
-    Vault(warehouse, lookback_days=None).load(everything, "thorough", models=models)
+def test_rows_that_land_after_their_load_are_taken_up_by_the_next_however_old(warehouse, deliver):
+    vault, models = Vault(warehouse), [HUB_CUSTOMER, SAT_CUSTOMER]
+    vault.load(deliver({CUSTOMERS: [customer(1, "2025-01-20", phone="newer")]}), "first", models=models)
+    late = [customer(1, "2025-01-19", phone="older"), customer(2, "2025-01-20"), customer(3, "2023-01-02")]
+    vault.load(deliver({CUSTOMERS: late}), "second", models=models)
 
-    hub, satellite = (Vault(warehouse).read(model) for model in models)
-    assert values(hub, "customer_bk", "load_date") == [(1, load_of(20)), (2, load_of(21)), (3, load_of(22))]
+    hub, satellite = map(vault.read, models)
+    assert values(hub, "customer_bk", "load_date") == [(1, load_of(20)), (2, load_of(21)), (3, load_of(21))]
     assert values(satellite, "phone") == [("555-012",), ("555-013",), ("newer",)]
 
 
+def test_a_load_reaches_back_no_further_than_the_oldest_new_row(spark, warehouse, monkeypatch):
+    skipped_through, between_loads = [], Staging.between_loads
+
+    def noting(staging, after, through):
+        skipped_through.append(after)
+        return between_loads(staging, after, through)
+
+    monkeypatch.setattr(Staging, "between_loads", noting)
+    for day in (10, 20, 15, 25):
+        land(warehouse, CUSTOMERS, frame(spark, [customer(day, f"2025-01-{day}")], CUSTOMERS.schema), str(day))
+        Vault(warehouse).load(Staging.over_warehouse(warehouse), str(day), models=[HUB_CUSTOMER])
+    assert skipped_through == [None, january(10), january(14), january(21)]
+
+
 def test_a_load_for_a_day_that_is_already_stored_does_nothing(spark, warehouse):
     staging, vault = staging_of(spark, {CUSTOMERS: [customer(1, "2025-01-05")]}), Vault(warehouse)
     vault.load(staging, "first", models=[HUB_CUSTOMER])

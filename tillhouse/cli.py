@@ -25,7 +25,6 @@ from tillhouse.sources.feeds import read_feed, read_json_lines
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.staging.layer import Staging
 from tillhouse.stores.loading import run_bulk_load
-from tillhouse.vault.loading import LOOKBACK_DAYS
 
 DELIVERY_FORMATS = {"parquet": read_feed, "jsonl": read_json_lines}
 LINE_ENDS = {"lf": "\n", "crlf": "\r\n"}
@@ -49,13 +48,8 @@ def ingest(spark: SparkSession, args: Namespace) -> int:
 
 def transform(spark: SparkSession, args: Namespace) -> int:
     """Build and check staging, the vault and the marts, as the load of the run date sees the raw rows."""
-    run = TransformRun(
-        *_open(spark, args),
-        args.run_date,
-        args.run_id or f"transform {args.run_date}",
-        through=args.run_date,
-        lookback_days=None if args.compare_all else LOOKBACK_DAYS,
-    )
+    run_id = args.run_id or f"transform {args.run_date}"
+    run = TransformRun(*_open(spark, args), args.run_date, run_id, through=args.run_date)
     if args.gated:
         return _verdict(run.run_gated(args.layer or LAYERS), "outcome = 'failed'")
     _show(run.run(args.layer or LAYERS, column_tests=args.column_tests))
@@ -210,7 +204,6 @@ def build_parser() -> ArgumentParser:
     own.add_argument("--layer", choices=LAYERS, action="append", help="build only this layer; may be repeated")
     own.add_argument("--column-tests", action="store_true", help="also run and record the column tests")
     own.add_argument("--gated", action="store_true", help="stop after a layer that fails a blocking column test")
-    own.add_argument("--compare-all", action="store_true", help="compare all documents with the vault")
 
     own = command(checkpoint, warehouse, run_date, raw)
     own.add_argument("name", choices=CHECKPOINTS)

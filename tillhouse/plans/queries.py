@@ -44,7 +44,7 @@ def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vault_incremental_run(spark: SparkSession, data_dir: str, *, first_run_through: date = PREVIOUS_CLOSE) -> DataFrame:
     """What a second run adds to each history table when it stops after the hubs and is started again."""
-    staging, vault = Staging.open(spark, data_dir).parsed_once(), Vault(Warehouse.temporary(spark))
+    staging, vault = Staging.open(spark, data_dir).parsed_once(), Vault(Warehouse.temporary(spark), on_time=True)
     vault.load(staging, "first run", through=first_run_through)
     vault.load(staging, "second run", models=HUBS)
     vault.load(staging, "second run")

@@ -20,7 +20,7 @@ from tillhouse.quality.declared_tests import TESTS_BY_LAYER
 from tillhouse.quality.monitoring import reconcile
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.staging.layer import STAGING_VIEWS, Staging
-from tillhouse.vault.loading import LOOKBACK_DAYS, Vault
+from tillhouse.vault.loading import Vault
 from tillhouse.vault.models import CUSTOMER_SNAPSHOT, SAT_CUSTOMER, SAT_PRODUCT, VAULT_MODELS
 
 log = logging.getLogger(__name__)
@@ -44,23 +44,16 @@ class TransformRun:
     """One run of the job. Every step skips what the same `run_id` has already finished.
 
     Freshness is judged as of `run_date`. All raw rows are taken, or with `through` those that the load
-    of that day sees. For `lookback_days`, see `Vault`.
+    of that day sees.
     """
 
     def __init__(
-        self,
-        staging: Staging,
-        warehouse: Warehouse,
-        run_date: date,
-        run_id: str,
-        *,
-        through: date | None = None,
-        lookback_days: int | None = LOOKBACK_DAYS,
+        self, staging: Staging, warehouse: Warehouse, run_date: date, run_id: str, *, through: date | None = None
     ) -> None:
         self.spark = warehouse.spark
         self.staging = staging.between_loads(through=through)
         self.warehouse = warehouse
-        self.vault = Vault(warehouse, lookback_days)
+        self.vault = Vault(warehouse)
         self.run_date = run_date
         self.run_id = run_id
         self.through = through

@@ -74,15 +74,16 @@ class Table:
         """Swap in new contents. Readers see the old rows until all new ones are written."""
         self._write(rows, "replace", run_id)
 
-    def follow(self, source: "Table", derive: Callable[[DataFrame], DataFrame]) -> None:
+    def follow(self, source: "Table", derive: Callable[[DataFrame, int], DataFrame]) -> None:
         """Append what `derive` makes of the rows that an append-only table has gained since the last call.
 
-        The write takes the number of the newest write that it covers, which tells the next call where to begin.
+        `derive` is also given the number of the newest write among them. This table's write takes the
+        same number, which tells the next call where to begin.
         """
         covered = self._last_number()
         gained = [write for write in source._selected() if write.number > covered]
         if gained:
-            self._write(derive(source._rows(gained)), "append", number=gained[-1].number)
+            self._write(derive(source._rows(gained), gained[-1].number), "append", number=gained[-1].number)
 
     def compact(self, max_writes: int = MAX_WRITES) -> None:
         """Rewrite the table in one piece if it has come to consist of more than `max_writes`.

@@ -5,6 +5,7 @@ from collections.abc import Callable, Collection
 from contextvars import copy_context
 from datetime import date
 from threading import Lock
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +27,13 @@ STAGING_VIEWS = {
 ReadFeed = Callable[[Feed], DataFrame]
 
 
+class Landed(NamedTuple):
+    """Of some raw rows, the number of their newest landing and their earliest load; None without rows."""
+
+    landing: int | None
+    first_load: date | None
+
+
 class _OncePerFeed:
     """Remembers each feed's result. Threads that ask for the same feed wait for the first.
 
@@ -88,8 +96,11 @@ class Staging:
         """
 
         def parsed(feed: Feed) -> DataFrame:
+            def parse(landed: DataFrame, landing: int) -> DataFrame:
+                return _parsed_copy(spread(landed), feed).withColumn("landing", F.lit(landing))
+
             table = warehouse.table("staging", f"{feed.table}_parsed_{zlib.crc32(repr(feed).encode()):08x}")
-            table.follow(warehouse.raw_table(feed), lambda landed: _parsed_copy(spread(landed), feed))
+            table.follow(warehouse.raw_table(feed), parse)
             return table.read()
 
         return cls(warehouse.spark, lambda feed: warehouse.raw_table(feed).read(), parsed)
@@ -116,6 +127,13 @@ class Staging:
             self._parsed and (lambda feed: in_range(self._parsed(feed))),
         )
 
+    def landed_after(self, feed: Feed, landing: int | None) -> Landed | None:
+        """What has come in since a numbered landing. None outside a warehouse, where that cannot be told."""
+        if not self._parsed or "landing" not in self._parsed(feed).columns:
+            return None
+        newer = self._parsed(feed).where(F.col("landing") > (landing or 0))
+        return Landed(*newer.agg(F.max("landing"), F.min("load_day")).first())
+
     def versions(self, feed: Feed, fields: Collection[str] | None = None) -> DataFrame:
         """Every version of every entity, with the given fields or else with all but long text."""
         wanted = feed.without_long_text() if fields is None else feed.only(fields)

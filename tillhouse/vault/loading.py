@@ -13,38 +13,43 @@ from tillhouse.operators.frames import union_all
 from tillhouse.operators.latest import latest_per_key
 from tillhouse.sources.tables import Table
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.staging.layer import Staging
+from tillhouse.staging.layer import Landed, Staging
 from tillhouse.vault.models import HISTORY_MODELS, HistoryModel, Hub, Link, Satellite, Snapshot
 
 log = logging.getLogger(__name__)
 
-LOOKBACK_DAYS = 3
-
 # Tables of one wave are independent of each other; each wave refers to the keys of those before it.
 _WAVES = (Hub, Link | Satellite, Snapshot)
 
 
+def _progress(stored: DataFrame, model: HistoryModel) -> tuple[date | None, int | None]:
+    """The last load and the last landing that added rows to a table."""
+    return stored.agg(F.max(model.start).cast("date"), F.max("landing")).first()
+
+
 class Vault:
     """The hubs, link, satellites and customer snapshot of a warehouse.
 
-    Each table's own newest row says where its next load begins, so there is no bookkeeping to get out
-    of step. A load reads only the documents since then, plus those of the `lookback_days` before: rows
-    that landed after their own load had run are thus taken up by the next one. After landing rows that
-    are older still, pass None to compare all documents with the tables.
+    A table's own rows say which load and which landing it has seen last, so there is no bookkeeping to
+    get out of step. A load reads only the documents since then, reaching back as far as the oldest that
+    has newly landed. Rows that landed after their own load had run are thus taken up by the next one.
+
+    Raw tables outside a warehouse have no numbered landings. All their documents are compared, unless
+    `on_time` promises that none has landed after its load.
     """
 
-    def __init__(self, warehouse: Warehouse, lookback_days: int | None = LOOKBACK_DAYS) -> None:
+    def __init__(self, warehouse: Warehouse, *, on_time: bool = False) -> None:
         self.warehouse = warehouse
-        self.lookback_days = lookback_days
+        self.on_time = on_time
 
     def table(self, model: HistoryModel) -> Table:
         if isinstance(model, Link):
-            return self.warehouse.screened_table(model.layer, model.name, model.schema)
+            return self.warehouse.screened_table(model.layer, model.name, f"{model.schema}, landing int")
         return self.warehouse.table(model.layer, model.name)
 
     def read(self, model: HistoryModel) -> DataFrame:
         """A history table, with the end of each version if it has versions."""
-        return model.as_read(self.table(model).read())
+        return model.as_read(self.table(model).read().drop("landing"))
 
     def open_versions(self, satellite: Satellite) -> DataFrame:
         """Each entity of the hub with its id and its open satellite version."""
@@ -98,18 +103,27 @@ class Vault:
     def _load_table(self, model: HistoryModel, staging: Staging, through: date | None, run_id: str) -> None:
         table = self.table(model)
         stored = table.read_if_exists()
-        last_load = None if stored is None else stored.agg(F.max(model.start).cast("date")).first()[0]
+        last_load, landing = (None, None) if stored is None else _progress(stored, model)
         if through and last_load and last_load >= through:
             return
-        after = last_load - timedelta(days=self.lookback_days) if last_load and self.lookback_days is not None else None
+        landed = staging.landed_after(model.feed, landing)
+        after = last_load and self._complete_through(last_load, landed)
         versions = staging.between_loads(after, through).versions(model.feed, model.fields)
         if isinstance(model, Link):
             rows = model.new_rows(self._with_waiting(model, versions), self._parents(model, through), stored, last_load)
         else:
             rows = model.new_rows(versions, stored, last_load)
-        table.append(rows, run_id)
+        if landed and landed.landing:
+            landing = landed.landing
+        table.append(rows.withColumn("landing", F.lit(landing).cast("int")), run_id)
         log.info("Loaded %s (last stored load before: %s)", model.name, last_load)
 
+    def _complete_through(self, last_load: date, landed: Landed | None) -> date | None:
+        """The last load up to which a table is known to have seen every document."""
+        if landed is None:
+            return last_load if self.on_time else None
+        return min(last_load, landed.first_load - timedelta(days=1)) if landed.first_load else last_load
+
     def _with_waiting(self, link: Link, versions: DataFrame) -> DataFrame:
         """Add the versions that the last load set aside, in the same write as its pairs, for want of a parent.
 

@@ -30,7 +30,7 @@ from tillhouse.vault.point_in_time import contact_at_order_time, price_at_order_
 
 
 def _loaded(spark: SparkSession, data_dir: str, model: HistoryModel, *needed: HistoryModel) -> DataFrame:
-    staging, vault = Staging.open(spark, data_dir), Vault(Warehouse.temporary(spark))
+    staging, vault = Staging.open(spark, data_dir), Vault(Warehouse.temporary(spark), on_time=True)
     vault.load(staging, "first load", through=PREVIOUS_CLOSE, models=[*needed, model])
     vault.load(staging, "later loads", models=[*needed, model])
     return vault.read(model)
