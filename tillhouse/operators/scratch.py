@@ -6,9 +6,10 @@ the optimizer its true size.
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,10 +23,9 @@ def _shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tillhouse-"))
-    return context.getCheckpointDir()
+    return Path(tempfile.gettempdir()).as_uri()
 
 
 def scratch_folder(spark: SparkSession) -> str:
@@ -57,9 +57,18 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         file_system.cancelDeleteOnExit(path)
 
 
+def _write_and_read(df: DataFrame, folder: str) -> DataFrame:
+    df.write.mode("append").parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute `df` now, once, and return a DataFrame that reads the result."""
-    spark = df.sparkSession
+    return _write_and_read(df, scratch_folder(df.sparkSession))
+
+
+def materialize_only(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what `build` returns, and free the intermediate tables that it made on the way."""
     folder = scratch_folder(spark)
-    df.write.mode("append").parquet(folder)
-    return spark.read.schema(df.schema).parquet(folder)
+    with scratch_scope(spark):
+        return _write_and_read(build(), folder)

@@ -50,7 +50,7 @@ def slice_hot_keys(
     if not cuts:
         return Slices(placed.withColumn("_slice", F.lit(None).cast("int")), None)
     is_hot = F.expr(f"{key_hash} IN ({', '.join(f'{hot_key}L' for hot_key in hot_keys)})")
-    rows = _with_slice(placed, is_hot, cuts)
+    rows = count_cuts(placed, "_position", cuts, "_slice", where=is_hot)
     return Slices(rows, rows.where(is_hot))
 
 
@@ -74,13 +74,19 @@ def _sample_cuts(placed: DataFrame, key_hash: Column, slice_rows: int | None) ->
     )
 
 
-def _with_slice(placed: DataFrame, is_hot: Column, cuts_as_json: Sequence[str]) -> DataFrame:
-    """Count the sorted cuts at or before each hot row by binary search, one projection per halving."""
+def count_cuts(
+    df: DataFrame, position: str, cuts_as_json: Sequence[str], name: str, *, where: Column | None = None
+) -> DataFrame:
+    """Add `name`: how many of the sorted cuts lie at or before the struct `position`; null unless `where` holds.
+
+    This is a binary search with one projection per halving.
+    """
     # Parsed cuts have nullable fields. Giving positions the same type up front spares a cast per comparison.
-    cut_type, found = placed.schema["_position"].dataType.simpleString(), F.col("_slice")
-    rows = placed.withColumns({"_position": F.col("_position").cast(cut_type), "_slice": F.when(is_hot, 0)})
+    cut_type, found = df.schema[position].dataType.simpleString(), F.col(name)
+    none_yet = F.lit(0) if where is None else F.when(where, 0)
+    rows = df.withColumns({position: F.col(position).cast(cut_type), name: none_yet})
     for power in reversed(range(len(cuts_as_json).bit_length())):
         middles = ",".join(cuts_as_json[2**power - 1 :: 2 ** (power + 1)])
         middle = F.get(F.from_json(F.lit(f"[{middles}]"), f"array<{cut_type}>", _EXACT_TIMES), found)
-        rows = rows.withColumn("_slice", 2 * found + flag(middle <= F.col("_position")))
+        rows = rows.withColumn(name, 2 * found + flag(middle <= F.col(position)))
     return rows

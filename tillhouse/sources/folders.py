@@ -12,6 +12,12 @@ def hadoop_path(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObj
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is a file or folder at `location`."""
+    file_system, path = hadoop_path(spark, location)
+    return file_system.exists(path)
+
+
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The locations that match a pattern, in ascending order."""
     file_system, path = hadoop_path(spark, pattern)
