@@ -7,22 +7,32 @@ slots that are mostly links are menus, and repeated records after the prose are
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from statistics import median_low
 
 from tillhouse.llm.markup import FURNITURE_TAGS, HEADINGS
 from tillhouse.llm.wrappers import TEXT, Block, Node
 
 _DIVISIONS = frozenset({"div", "section", "center", "form"})
 
+# Text on this share of a site's pages belongs to its template.
+_TEMPLATE_SHARE = 0.8
+
+# A container is worth a look if it has at least this share of the prose of the one that it competes with.
+_FAIR_SHARE = 0.2
+
 
 @dataclass(frozen=True, eq=False)
 class _Slot:
-    """A slot's ancestors, the innermost that is a `container`, and the `stock` texts that belong to the template."""
+    """A slot's ancestors, of which one is its `container`. It `rotates` if it takes the same few texts in turn."""
 
     path: tuple[Node, ...]
     container: Node
     article: Node | None
     is_menu: bool
-    stock: frozenset[str]
+    rotates: bool
+
+    def below(self, ancestor: Node) -> tuple[Node, ...]:
+        return self.path[self.path.index(ancestor) + 1 :]
 
 
 _Placed = tuple[Block, _Slot]
@@ -30,14 +40,91 @@ _Placed = tuple[Block, _Slot]
 
 def main_texts(wrapper: Node) -> list[str]:
     """The article of each page that the wrapper was inferred from, in the order of their numbers."""
-    by_page: list[list[_Placed]] = [[] for _ in range(wrapper.count)]
-    prose: dict[Node, float] = defaultdict(float)
-    for node, path in _text_nodes(wrapper, (wrapper,), _fresh_prose(wrapper)):
-        slot = _describe(node, path, wrapper.count)
-        prose[slot.container] += _fresh_prose(node) / slot.container.count
-        for block in node.blocks:
-            by_page[block.page].append((block, slot))
-    return ["\n".join(_article(sorted(blocks, key=lambda each: each[0]), prose)) if blocks else "" for blocks in by_page]
+    site = _Site(wrapper)
+    return ["\n".join(_Page(site, blocks).article()) if blocks else "" for blocks in site.pages]
+
+
+class _Site:
+    """Each page's blocks outside furniture, each container's usual `prose`, and the `pages_with` each text."""
+
+    def __init__(self, wrapper: Node):
+        self.pages: list[list[_Placed]] = [[] for _ in range(wrapper.count)]
+        self.prose: dict[Node, float] = defaultdict(float)
+        for node, path in _text_nodes((wrapper,), _fresh_prose(wrapper)):
+            slot = _describe(node, path)
+            self.prose[slot.container] += _fresh_prose(node) / slot.container.count
+            for block in node.blocks:
+                self.pages[block.page].append((block, slot))
+        self.pages_with = Counter(text for blocks in self.pages for text in {block.text for block, _ in blocks})
+
+    def weight(self, slot: _Slot) -> float:
+        """How much a slot's container looks like an article's."""
+        has_paragraphs = any(each.repeated for each in slot.container.children)
+        return self.prose[slot.container] * (4 if slot.article else 1) * (2 if has_paragraphs else 1)
+
+
+class _Page:
+    """A page's title, and its core: the first container from the title on that has a fair share of prose."""
+
+    def __init__(self, site: _Site, blocks: list[_Placed]):
+        self._site, self._blocks = site, sorted(blocks, key=lambda placed: placed[0])
+        headlines = [(block, slot) for block, slot in self._blocks if slot.path[-1].tag == "h1"]
+        titled = {slot.article for _, slot in headlines} - {None}
+        rivals = [(block, slot) for block, slot in self._blocks if not titled or slot.article in titled]
+        weights = {container: site.weight(slot) for container, slot in {slot.container: slot for _, slot in rivals}.items()}
+        opening, richest = max(rivals, key=lambda placed: weights[placed[1].container])
+
+        # An article that the site has published several times recurs like the template, but is its richest part.
+        is_article = site.prose[richest.container] >= _FAIR_SHARE * max(site.prose.values())
+        recurrences = [site.pages_with[block.text] for block, slot in rivals if slot.container is richest.container]
+        self._copies = median_low(recurrences) if is_article else 1
+
+        own_headlines = [(block, slot) for block, slot in headlines if not self._is_template(block, slot)]
+        inside = [(block, slot) for block, slot in own_headlines if (richest.article or richest.container) in slot.path]
+        before = [(block, slot) for block, slot in own_headlines if block.place <= opening.place and not slot.is_menu]
+        self._title, title_slot = (inside[:1] or before[-1:] or [(None, richest)])[0]
+
+        after_title = (slot for block, slot in rivals if self._title and self._title.place <= block.place <= opening.place)
+        enough = _FAIR_SHARE * weights[richest.container]
+        self._core = next((slot for slot in after_title if weights[slot.container] >= enough), richest)
+        around_core = self._core.path[: self._core.path.index(self._core.container) + 1]
+        self._frame = self._core.article or [each for each in around_core if each in title_slot.path][-1]
+
+    def article(self) -> list[str]:
+        """The texts from the title to the last that surely belongs, but for the template's and menus between them."""
+        places = [block.place for block, slot in self._blocks if block is self._title or self._surely_belongs(block, slot)]
+        if not places:
+            return []
+        first = self._title.place if self._title and not self._core.article else places[0]
+        return [
+            block.text
+            for block, slot in self._blocks
+            if first <= block.place <= places[-1]
+            and (self._is_fresh(block, slot) or self._is_running_text(slot) or slot.path[-1].tag in HEADINGS)
+        ]
+
+    def _surely_belongs(self, block: Block, slot: _Slot) -> bool:
+        in_article, is_fresh = self._core.article is not None, self._is_fresh(block, slot)
+        if self._in_core(slot):
+            return is_fresh or (in_article and self._is_running_text(slot) and not slot.is_menu)
+        if not is_fresh or self._frame not in slot.path or any(map(_is_record, slot.below(self._frame))):
+            return False
+        return in_article or self._site.prose[slot.container] >= _FAIR_SHARE * self._site.prose[self._core.container]
+
+    def _in_core(self, slot: _Slot) -> bool:
+        """An article may go on in further containers of the core's name."""
+        ours, theirs = self._core.container, slot.container
+        return ours is theirs or (ours.name != "" and (ours.tag, ours.name) == (theirs.tag, theirs.name))
+
+    def _is_running_text(self, slot: _Slot) -> bool:
+        return self._in_core(slot) and not any(each.name for each in slot.below(slot.container))
+
+    def _is_fresh(self, block: Block, slot: _Slot) -> bool:
+        return not slot.is_menu and not self._is_template(block, slot)
+
+    def _is_template(self, block: Block, slot: _Slot) -> bool:
+        pages = self._site.pages_with[block.text]
+        return pages > self._copies and (slot.rotates or pages >= _TEMPLATE_SHARE * len(self._site.pages))
 
 
 def _fresh_prose(node: Node) -> int:
@@ -50,15 +137,15 @@ def _holds_title(node: Node) -> bool:
     return node.tag in ("h1", "main") or any(map(_holds_title, node.children))
 
 
-def _text_nodes(parent: Node, path: tuple[Node, ...], all_prose: int) -> Iterator[tuple[Node, tuple[Node, ...]]]:
-    """The slots outside furniture. What holds the title and most of the prose is none, whatever it is called."""
-    for node in parent.children:
+def _text_nodes(path: tuple[Node, ...], all_prose: int) -> Iterator[tuple[Node, tuple[Node, ...]]]:
+    """The slots outside furniture. What holds the title and most of the prose is none, whatever its class says."""
+    for node in path[-1].children:
         if node.tag == TEXT:
             yield node, path
         elif not node.furniture or (
             node.tag not in FURNITURE_TAGS and _holds_title(node) and 2 * _fresh_prose(node) > all_prose
         ):
-            yield from _text_nodes(node, (*path, node), all_prose)
+            yield from _text_nodes((*path, node), all_prose)
 
 
 def _is_container(node: Node) -> bool:
@@ -66,76 +153,21 @@ def _is_container(node: Node) -> bool:
     if node.tag in _DIVISIONS:
         return not node.repeated or len(node.children) > 1
     if node.tag in ("td", "li"):
-        return len(node.children) > 1 and node.children[0].tag != TEXT or any(each.repeated for each in node.children)
+        return (len(node.children) > 1 and node.children[0].tag != TEXT) or any(each.repeated for each in node.children)
     return node.tag in ("body", "main", "article")
 
 
-def _describe(node: Node, path: tuple[Node, ...], pages: int) -> _Slot:
-    pages_with = Counter(text for _, text in {(block.page, block.text) for block in node.blocks})
-    rotates = 2 * len(pages_with) <= pages_with.total()
+def _is_record(node: Node) -> bool:
+    """Whether an element is one of a list of like boxes. Sections are chapters instead."""
+    return node.repeated and node.tag != "section" and (node.tag == "div" or _is_container(node))
+
+
+def _describe(node: Node, path: tuple[Node, ...]) -> _Slot:
+    sightings = {(block.page, block.text) for block in node.blocks}
     return _Slot(
         path,
         container=next(filter(_is_container, reversed(path))),
         article=next((each for each in path if each.tag == "article"), None),
         is_menu=2 * sum(block.linked for block in node.blocks) > sum(len(block.text) for block in node.blocks),
-        stock=frozenset(text for text, count in pages_with.items() if count > 1 and (rotates or count >= 0.8 * pages)),
+        rotates=2 * len({text for _, text in sightings}) <= len(sightings),
     )
-
-
-def _article(blocks: list[_Placed], prose: dict[Node, float]) -> list[str]:
-    """The texts of one page from its title to the end of its prose."""
-    title, core = _title_and_core(blocks, prose)
-    shared_path = [each for each in core.path[: core.path.index(core.container) + 1] if not title or each in title[1].path]
-    frame = core.article or shared_path[-1]
-
-    def is_own(slot: _Slot) -> bool:
-        ours, theirs = core.container, slot.container
-        return ours is theirs or bool(ours.name) and (ours.tag, ours.name) == (theirs.tag, theirs.name)
-
-    # An article that the site has published several times looks like the template, but is its richest part.
-    stock_share = sum(len(block.text) * (1 if block.text in slot.stock else -1) for block, slot in blocks if is_own(slot))
-    is_copy = stock_share > 0 and 5 * prose[core.container] >= max(prose.values())
-
-    def is_fresh(block: Block, slot: _Slot) -> bool:
-        return not slot.is_menu and (block.text not in slot.stock or is_copy and is_own(slot))
-
-    def is_plain(slot: _Slot) -> bool:
-        return is_own(slot) and not any(each.name for each in slot.path[slot.path.index(slot.container) + 1 :])
-
-    def is_certain(block: Block, slot: _Slot) -> bool:
-        if is_own(slot):
-            return is_fresh(block, slot) or core.article is not None and is_plain(slot) and not slot.is_menu
-        if frame not in slot.path or not is_fresh(block, slot):
-            return False
-        below_frame = slot.path[slot.path.index(frame) + 1 :]
-        in_record = any(each.repeated and (each.tag == "div" or _is_container(each)) for each in below_frame)
-        is_chapter = slot.container.tag == "section" and below_frame[:1] == (slot.container,)
-        return (is_chapter or not in_record) and (core.article is not None or 3 * prose[slot.container] >= prose[core.container])
-
-    certain = [block.place for block, slot in blocks if is_certain(block, slot)] + ([title[0].place] if title else [])
-    first = title[0].place if title and core.article is None else min(certain, default=0)
-    last = max(certain, default=-1)
-    return [
-        block.text
-        for block, slot in blocks
-        if first <= block.place <= last and (is_plain(slot) or is_fresh(block, slot) or slot.path[-1].tag in HEADINGS)
-    ]
-
-
-def _title_and_core(blocks: list[_Placed], prose: dict[Node, float]) -> tuple[_Placed | None, _Slot]:
-    """The page's headline, and a slot of the first container after it that has a good share of the site's prose."""
-
-    def weight(slot: _Slot) -> float:
-        has_paragraphs = any(each.repeated for each in slot.container.children)
-        return prose[slot.container] * (4 if slot.article else 1) * (2 if has_paragraphs else 1)
-
-    headlines = [(block, slot) for block, slot in blocks if slot.path[-1].tag == "h1"]
-    if titled := {slot.article for _, slot in headlines} - {None}:
-        blocks = [(block, slot) for block, slot in blocks if slot.article in titled]
-    richest, best = max(blocks, key=lambda each: weight(each[1]))
-    fresh = [(block, slot) for block, slot in headlines if block.text not in slot.stock or slot.container is best.container]
-    inside = [(block, slot) for block, slot in fresh if (best.article or best.container) in slot.path]
-    before = [(block, slot) for block, slot in fresh if block.place <= richest.place and not slot.is_menu]
-    title = (inside[:1] or before[-1:] or [None])[0]
-    after_title = (slot for block, slot in blocks if title and title[0].place <= block.place <= richest.place)
-    return title, next((slot for slot in after_title if 5 * weight(slot) >= weight(best)), best)

@@ -56,7 +56,12 @@ def _label(node: Node) -> Hashable:
 
 
 def _shape(node: Node) -> Hashable:
-    return (node.tag, node.furniture, *map(_label, node.children)) if node.tag in _GENERIC and not node.name else _label(node)
+    return (_label(node), *map(_label, node.children)) if node.tag in _GENERIC and not node.name else _label(node)
+
+
+def _landmark(node: Node) -> Hashable:
+    """Named elements are aligned first, so that the varying paragraphs between them cannot pull them apart."""
+    return _label(node) if node.name else node
 
 
 def fold_squares(siblings: list[Node]) -> list[Node]:
@@ -93,7 +98,7 @@ def generalise(wrapper: Node, other: Node) -> None:
 
     ours, theirs, merged = wrapper.children, other.children, []
     i = j = 0
-    for next_i, next_j in [*_align(ours, theirs, (_shape, _label)), (len(ours), len(theirs))]:
+    for next_i, next_j in [*_align(ours, theirs, (_landmark, _shape, _label)), (len(ours), len(theirs))]:
         for node in ours[i:next_i]:
             node.joined |= j < len(theirs) and theirs[j].joined
         for node in theirs[j:next_j]:
@@ -106,14 +111,18 @@ def generalise(wrapper: Node, other: Node) -> None:
     wrapper.children = merged
 
 
-def _align(ours: list[Node], theirs: list[Node], keys: Sequence[Callable[[Node], Hashable]]) -> Iterator[tuple[int, int]]:
+def _align(
+    ours: list[Node], theirs: list[Node], keys: Sequence[Callable[[Node], Hashable]]
+) -> Iterator[tuple[int, int]]:
     """The places of matching nodes: by the first key, and between those matches by the looser ones."""
     if not (keys and ours and theirs):
         return
-    left, right = list(map(keys[0], ours)), list(map(keys[0], theirs))
-    stretches = [(0, 0, len(left))] if left == right else SequenceMatcher(None, left, right).get_matching_blocks()
+    if list(map(_label, ours)) == list(map(_label, theirs)):
+        yield from enumerate(range(len(ours)))
+        return
+    matcher = SequenceMatcher(None, list(map(keys[0], ours)), list(map(keys[0], theirs)))
     i = j = 0
-    for next_i, next_j, length in stretches:
+    for next_i, next_j, length in matcher.get_matching_blocks():
         yield from ((i + a, j + b) for a, b in _align(ours[i:next_i], theirs[j:next_j], keys[1:]))
         i, j = next_i + length, next_j + length
         yield from zip(range(next_i, i), range(next_j, j))
