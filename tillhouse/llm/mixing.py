@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.functions.measures import flag
 from tillhouse.llm.rows import restore, set_aside
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.scratch import materialize
@@ -23,6 +24,9 @@ _KNAPSACK_TOKENS = 1 << 16
 # Documents of one source and length are dealt into 2**10 lots by their draw, and only one lot is sorted.
 _LOT_BITS = 10
 
+# Up to this size, the targets and the cut-offs are sent to the texts, which then stay where they are.
+_BROADCAST_BYTES = 64 << 20
+
 _CLASS = ["source", "size"]
 
 
@@ -69,9 +73,13 @@ def _planned(docs: DataFrame, weights: DataFrame, size: Column, share: float, ma
 
     targets = _targets(classes, weights, share, max_epochs)
     cutoffs = materialize(_cutoffs(draws, lots, _quotas(classes, targets, seed)))
-    with_target = lookup(drawn, targets, ["source"], match_nulls=True)
-    once_more = F.coalesce(F.col("draw") <= F.col("cutoff"), F.lit(False)).cast("int")
-    return lookup(with_target, cutoffs, _CLASS, match_nulls=True).withColumn("copies", F.col("epochs") + once_more)
+    decided = _attach(_attach(drawn, targets, ["source"]), cutoffs, _CLASS)
+    return decided.withColumn("copies", F.col("epochs") + flag(F.col("draw") <= F.col("cutoff")))
+
+
+def _attach(drawn: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
+    table_bytes = table.agg(F.sum(F.zeroifnull(F.octet_length("source")) + 64)).first()[0] or 0
+    return lookup(drawn, F.broadcast(table) if table_bytes <= _BROADCAST_BYTES else table, on, match_nulls=True)
 
 
 def _targets(classes: DataFrame, weights: DataFrame, share: float, max_epochs: int) -> DataFrame:
@@ -86,7 +94,10 @@ def _targets(classes: DataFrame, weights: DataFrame, share: float, max_epochs: i
     while True:
         is_capped = offered > most
         total, capped, capped_size, free_weight = sources.agg(
-            F.sum("source_size"), F.count_if(is_capped), F.sum(F.when(is_capped, most)), F.sum(F.when(~is_capped, weight))
+            F.sum("source_size"),
+            F.count_if(is_capped),
+            F.sum(F.when(is_capped, most)),
+            F.sum(F.when(~is_capped, weight)),
         ).first()
         if capped <= capped_before or not free_weight:
             break
