@@ -5,12 +5,12 @@ so a bucket of n nodes proposes n - 1 edges instead of all pairs. Nodes that thi
 bucket's main component become centres themselves, a bounded number per pass, until every two nodes of a bucket
 are connected or known to differ. No bucket is capped, and nothing is lost to an unlucky centre.
 
-Crowded buckets arise from texts that share a passage but differ otherwise. Counting the shingles that each
-has to itself proves most of them too different without comparing any pair.
+A crowded bucket that its first star does not settle holds texts that share a core and differ around it. Its
+nodes are dealt anew by their rarest shingles, which keeps every similar pair together and parts nearly all others.
 """
 
 from dataclasses import dataclass
-from itertools import chain, repeat
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -22,13 +22,17 @@ from tillhouse.llm.batches import Columns, lists, map_pieces, row_lists
 from tillhouse.llm.minhash import band_buckets, shingle_sets, signatures
 from tillhouse.llm.rows import ROW_KEY, exemplar_texts, exemplars, keyed_texts, restore, with_row_key, without_rows
 from tillhouse.operators.components import connected_components
+from tillhouse.operators.frames import union_all
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.scratch import materialize, materialize_only
 
 # Two passes settle any bucket of up to this many nodes. Larger ones are crowded.
-_SMALL_BUCKET = 16
+_SMALL_BUCKET = 8
 _MAX_CENTRES = 256
 
+# A node in a bucket. Of its `size` shingles, a partner that it has to meet there lacks at least `private`.
+_MEMBER = ("bucket", "crowded", "node", "mates", "size", "private")
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -53,9 +57,8 @@ def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()
     texts under one id are different documents. A null id comes after all others, so it names a group only
     where no member has an id. No documents give no rows. Other columns are ignored.
     """
-    component_id = F.col("first.doc_id")
-    kept = F.col("doc_id").eqNullSafe(component_id)
-    return _grouped(docs, similarity).select("doc_id", "n_shingles", component_id.alias("component_id"), kept.alias("kept"))
+    named = _grouped(docs, similarity).select("doc_id", "n_shingles", F.col("first.doc_id").alias("component_id"))
+    return named.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
 def remove_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -108,74 +111,90 @@ def _components(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> Da
     """`node` and `component` for the nodes that are linked to a lesser one."""
     in_buckets = nodes.select("node", F.explode("buckets").alias("bucket"))
     shared = in_buckets.groupBy("bucket").count().where("count > 1")
-    crowded = (F.col("count") > _SMALL_BUCKET).alias("crowded")
-    sharing = materialize(lookup(in_buckets, shared.select("bucket", crowded), ["bucket"], how="inner"))
+    sharing = materialize(lookup(in_buckets, shared, ["bucket"], how="inner"))
     sets = _full_sets(docs, nodes, sharing, similarity)
     members = materialize(
-        lookup(sharing, _set_sizes(sets), ["node"]).selectExpr(
-            "bucket", "node", "size", "if(crowded, private, 0) AS private", "node AS label", "true AS outside"
-        )
+        lookup(sharing, sets.drop("shingles"), ["node"])
+        .withColumns({"crowded": F.col("count") > _SMALL_BUCKET, "private": F.lit(0)})
+        .selectExpr(*_MEMBER, "node AS label", "true AS outside")
     )
 
-    components, compared = members.selectExpr("node", "node AS component").limit(0), None
-    for centres_per_bucket in chain([1, _SMALL_BUCKET], repeat(_MAX_CENTRES)):
-        centres = _centres(members, centres_per_bucket)
+    components, compared = members.selectExpr("node", "node AS component").limit(0), []
+    for passes in count():
+        centres = _centres(members, min(_SMALL_BUCKET**passes, _MAX_CENTRES))
         edges = _star_edges(members, centres, similarity)
-        verdicts = materialize(_confirm(edges.join(compared, ["low", "high"], "anti") if compared else edges, sets, similarity))
-        compared = compared.union(verdicts) if compared else verdicts
-        links = verdicts.where("linked").select("high", "low")
+        new_edges = edges.join(union_all(compared), ["low", "high"], "anti") if compared else edges
+        compared.append(materialize(_confirm(new_edges, sets, similarity)))
+        links = compared[-1].where("linked").select("high", "low")
         if not links.isEmpty():
             components = connected_components(links.union(components), "high", "low")
-        waiting = members.join(centres, ["bucket", "node"], "anti").select("bucket", "node", "size", "private")
-        members = materialize(_unsettled(_labelled(waiting, components), similarity))
+
+        waiting = members.join(centres.where("NOT crowded"), ["bucket", "node"], "anti")
+        members = materialize(_unsettled(waiting, components, similarity))
+        if passes == 0 and not members.where("crowded").isEmpty():
+            dealt_anew = _by_rarest_shingles(members.where("crowded"), sets, similarity)
+            waiting = materialize(union_all([members.where("NOT crowded"), dealt_anew]))
+            members = materialize(_unsettled(waiting, components, similarity))
         if members.where("outside").isEmpty():
             return components
 
 
 def _full_sets(docs: DataFrame, nodes: DataFrame, sharing: DataFrame, similarity: Similarity) -> DataFrame:
-    """The `shingles` of each node that shares a bucket. Reading those texts again is cheaper than storing all sets."""
+    """For each node that shares a bucket: its `mates` over all buckets, its `shingles` and their number `size`.
+
+    Reading those texts again is cheaper than storing the sets of all.
+    """
 
     def shingle(piece: pa.RecordBatch) -> Columns:
         sets = shingle_sets(piece["text"], similarity.shingle_words)
         sizes = [len(each) for each in sets]
         shingles = lists(np.concatenate(sets).view(np.int64), sizes)
-        return {"node": piece["node"], "crowded": piece["crowded"], "size": sizes, "shingles": shingles}
+        return {"node": piece["node"], "mates": piece["mates"], "size": sizes, "shingles": shingles}
 
-    candidates = sharing.groupBy("node").agg(F.bool_or("crowded").alias("crowded"))
+    candidates = sharing.groupBy("node").agg(F.sum(F.col("count") - 1).alias("mates"))
     wanted = materialize(nodes.select("node", *ROW_KEY, "repeated").join(candidates, "node"))
-    texts = exemplar_texts(docs, wanted).select("node", "crowded", "text")
-    return materialize(map_pieces(texts, shingle, "node long, crowded boolean, size long, shingles array<long>"))
-
-
-def _set_sizes(sets: DataFrame) -> DataFrame:
-    """Each node's `size`, and how many of its shingles are `private`: in no other node of any crowded bucket."""
-    private = (
-        sets.where("crowded")
-        .select("node", F.explode("shingles").alias("shingle"))
-        .groupBy("shingle")
-        .agg(F.min("node").alias("node"), F.count("*").alias("holders"))
-        .where("holders = 1")
-        .groupBy("node")
-        .count()
+    texts = exemplar_texts(docs, wanted).select("node", "mates", "text")
+    return materialize(map_pieces(texts, shingle, "node long, mates long, size long, shingles array<long>"))
+
+
+def _by_rarest_shingles(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members' nodes in one bucket for each of their rarest shingles.
+
+    With all sets in order of rarity, two similar ones share a shingle near their beginning (Xiao et al., 2008).
+    They need only meet in the bucket of the first, so there the shingles before it count as `private`.
+    """
+    held = sets.join(members.select("node").distinct(), "node").withColumn("bucket", F.explode("shingles"))
+    holders = held.groupBy("bucket").agg(F.count("*").alias("holders"))
+    place = F.row_number().over(Window.partitionBy("node").orderBy("holders", "bucket"))
+    return (
+        lookup(held.drop("shingles"), holders, ["bucket"])
+        .withColumns({"private": place - 1, "crowded": F.lit(False)})
+        .where(F.expr("holders > 1") & similarity.reached(F.expr("size - private"), F.col("size")))
+        .select(*_MEMBER)
     )
-    return sets.join(private, "node", "left").selectExpr("node", "size", "coalesce(count, 0) AS private")
 
 
 def _centres(members: DataFrame, per_bucket: int) -> DataFrame:
-    """The outsiders with the fewest private shingles, which are the likeliest to resemble the others."""
-    place = F.row_number().over(Window.partitionBy("bucket").orderBy("private", F.desc("size"), "node"))
-    return members.where("outside").withColumn("place", place).where(F.col("place") <= per_bucket)
+    """Of a bucket's outsiders those likeliest to resemble the others, and the likeliest of its main component."""
+    in_order = Window.partitionBy("bucket", "outside").orderBy("private", F.desc("mates"), "node")
+    placed = members.withColumn("place", F.row_number().over(in_order))
+    return placed.where(F.col("place") <= per_bucket).where("outside OR place = 1")
 
 
 def _star_edges(members: DataFrame, centres: DataFrame, similarity: Similarity) -> DataFrame:
-    """The distinct edges from each centre to those of its bucket that are in another component and could be similar."""
-    hubs = centres.select("bucket", F.struct("node", "size", "private", "label").alias("centre"))
+    """The distinct edges from each centre to those of its bucket that are in another component and could be similar.
+
+    Of the centres of its crowded buckets a node meets only the best, since it is dealt anew if that fails.
+    """
+    hubs = centres.select("bucket", F.struct("node", "mates", "size", "private", "label").alias("centre"))
     most_shared = F.expr("least(size - private, centre.size - centre.private)")
     could_link = similarity.reached(most_shared, F.expr("size + centre.size") - most_shared)
     return (
         lookup(members, hubs, ["bucket"], how="inner")
         .where(F.expr("label != centre.label") & could_link)
-        .selectExpr("least(node, centre.node) AS low", "greatest(node, centre.node) AS high")
+        .groupBy("node", F.expr("if(crowded, NULL, centre.node)"))
+        .agg(F.expr("max_by(centre.node, struct(centre.mates, -centre.node)) AS partner"))
+        .selectExpr("least(node, partner) AS low", "greatest(node, partner) AS high")
         .distinct()
     )
 
@@ -193,8 +212,9 @@ def _confirm(edges: DataFrame, sets: DataFrame, similarity: Similarity) -> DataF
     return counted.select("low", "high", similarity.reached(F.col("shared"), F.expr("sizes - shared")).alias("linked"))
 
 
-def _unsettled(members: DataFrame, similarity: Similarity) -> DataFrame:
+def _unsettled(waiting: DataFrame, components: DataFrame, similarity: Similarity) -> DataFrame:
     """The members that could still link two components of their bucket; `outside` if not in its largest."""
+    members = _labelled(waiting.select(*_MEMBER), components)
     least = [F.min("size").alias("size"), F.min("private").alias("private")]
     main_label = F.max_by("label", F.struct("nodes", "label")).alias("label")
     buckets = (
@@ -208,5 +228,5 @@ def _unsettled(members: DataFrame, similarity: Similarity) -> DataFrame:
     return (
         lookup(members, buckets, ["bucket"], how="inner")
         .where(similarity.reached(F.expr("size - private"), least_union))
-        .selectExpr("bucket", "node", "size", "private", "label", "label != best.label AS outside")
+        .selectExpr(*_MEMBER, "label", "label != best.label AS outside")
     )
