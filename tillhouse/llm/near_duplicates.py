@@ -62,7 +62,7 @@ def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()
 
 
 def remove_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """Exactly one row of each group of `group_near_duplicates`, with the least id, unchanged and with all its columns."""
+    """Of each group of `group_near_duplicates`, exactly one row with the least id, with all its columns."""
 
     def surplus_keys() -> DataFrame:
         leads = F.expr("doc_id <=> first.doc_id AND fingerprint = first.fingerprint").alias("leads")
@@ -153,7 +153,7 @@ def _full_sets(docs: DataFrame, nodes: DataFrame, sharing: DataFrame, similarity
 
     candidates = sharing.groupBy("node").agg(F.sum(F.col("count") - 1).alias("mates"))
     wanted = materialize(nodes.select("node", *ROW_KEY, "repeated").join(candidates, "node"))
-    texts = exemplar_texts(docs, wanted).select("node", "mates", "text")
+    texts = exemplar_texts(docs, wanted, few=True).select("node", "mates", "text")
     return materialize(map_pieces(texts, shingle, "node long, mates long, size long, shingles array<long>"))
 
 

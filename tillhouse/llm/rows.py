@@ -11,6 +11,10 @@ from tillhouse.operators.joins import lookup
 
 ROW_KEY = ["doc_id", "fingerprint"]
 
+# A sieve is a Bloom filter of at most this many 64-bit words, however many keys it holds. It spares most texts a
+# shuffle up to some fifty million keys, and ever fewer beyond that.
+_SIEVE_WORDS = 1 << 21
+
 
 def set_aside(df: DataFrame, **working: Column) -> DataFrame:
     """The `working` columns, next to the table's own under positional names that nothing clashes with."""
@@ -37,9 +41,22 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
     return with_row_key(docs).select(*ROW_KEY, "text")
 
 
+def _sieved(keyed: DataFrame, keys: DataFrame) -> DataFrame:
+    """Add `suspect`, which is false for most rows whose key is not among `keys`, and true for all others."""
+    word = F.expr(f"pmod(shiftright(xxhash64(doc_id, fingerprint), 12), {_SIEVE_WORDS}) AS word")
+    first, second = (f"shiftleft(1L, int(shiftright(xxhash64(doc_id, fingerprint), {by}) & 63))" for by in (0, 6))
+    sieve = keys.groupBy(word).agg(F.expr(f"bit_or({first} | {second}) AS bits"))
+    marked = keyed.select("*", word).join(F.broadcast(sieve), "word", "left")
+    return marked.selectExpr(*keyed.columns, f"({first} | {second}) & ~zeroifnull(bits) = 0 AS suspect")
+
+
 def without_rows(docs: DataFrame, keys: DataFrame) -> DataFrame:
-    """The documents whose row key is not among `keys`."""
-    return restore(lookup(with_row_key(docs), keys.select(*ROW_KEY), ROW_KEY, match_nulls=True, how="anti"), docs)
+    """The documents whose row key is not among `keys`, a stored table. Only suspects are shuffled."""
+    sieved = _sieved(with_row_key(docs), keys)
+    # Spark would move an anti join below the sieve.
+    listed = keys.select(*ROW_KEY, F.lit(True).alias("listed"))
+    cleared = lookup(sieved.where("suspect"), listed, ROW_KEY, match_nulls=True).where("listed IS NULL")
+    return restore(sieved.where("NOT suspect"), docs).union(restore(cleared, docs))
 
 
 def exemplars(rows: DataFrame, by: str, *shared: str) -> DataFrame:
@@ -58,9 +75,12 @@ def exemplars(rows: DataFrame, by: str, *shared: str) -> DataFrame:
     )
 
 
-def exemplar_texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Add the `text` to each of the `wanted` exemplars, a stored table. Texts are shuffled once at most."""
-    texts = keyed_texts(docs)
+def exemplar_texts(docs: DataFrame, wanted: DataFrame, *, few: bool = False) -> DataFrame:
+    """Add the `text` to each of the `wanted` exemplars, a stored table.
+
+    Texts are shuffled once at most. If only `few` of them are wanted, a sieve first drops most of the others.
+    """
+    texts = _sieved(keyed_texts(docs), wanted).where("suspect") if few else keyed_texts(docs)
     once = lookup(texts, wanted.where("NOT repeated"), ROW_KEY, match_nulls=True, how="inner")
     if wanted.where("repeated").isEmpty():
         return once
