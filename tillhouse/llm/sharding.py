@@ -74,8 +74,8 @@ def assign_shards(
             # Only repeats of one row are left. Their numbers are stored, so that every pass sees the same ones.
             numbered = F.col("position").withField("copy", F.monotonically_increasing_id())
             placed = sizes = materialize(placed.withColumn("position", numbered))
-        crowded = _with_range(sizes, splitters).where(f"range IN ({', '.join(map(str, overfull))})")
-        splitters = sorted({*splitters, *_quantiles(_sample(crowded, aim, attempt), aim)})
+        sample = _sample(_with_range(_drawn(sizes, aim, attempt), splitters), overfull, attempt)
+        splitters = sorted({*splitters, *_quantiles(sample, aim)})
         ranges = _measure(sizes, splitters)
 
     layout = literal_rows(records.sparkSession, _deal(ranges, shards, total), "range int, shard int, first_slot long")
@@ -105,14 +105,20 @@ def _measure(sizes: DataFrame, splitters: Sequence[Position]) -> list[Row]:
     return sorted(_with_range(sizes, splitters).groupBy("range").agg(*totals).collect())
 
 
-def _sample(crowded: DataFrame, aim: float, attempt: int) -> list[Row]:
-    """Sorted positions drawn in proportion to size, each with the size that it stands for."""
-    told_apart = _PARTS[: _PARTS_BY_ATTEMPT[attempt]] if attempt < len(_PARTS_BY_ATTEMPT) else _PARTS
-    parts = [(F.col("position")[name] if name in told_apart else F.lit(_LEAST_LONG)).alias(name) for name in _PARTS]
+def _drawn(sizes: DataFrame, aim: float, attempt: int) -> DataFrame:
+    """Records drawn in proportion to their size, each with the `weight` that it stands for."""
     spacing = aim / _SAMPLES_PER_RANGE
     draw = F.pmod(F.xxhash64("position", F.lit(attempt)), 1 << 52) / (1 << 52)
-    drawn = crowded.where(draw * spacing < F.col("size"))
-    return sorted(drawn.groupBy("range", *parts).agg(F.sum(F.greatest("size", F.lit(round(spacing))))).collect())
+    return sizes.where(draw * spacing < F.col("size")).withColumn("weight", F.greatest("size", F.lit(round(spacing))))
+
+
+def _sample(drawn: DataFrame, overfull: Sequence[int], attempt: int) -> list[Row]:
+    """The range, position and weight of what was drawn from the overfull ranges, in order."""
+    told_apart = _PARTS[: _PARTS_BY_ATTEMPT[attempt]] if attempt < len(_PARTS_BY_ATTEMPT) else _PARTS
+    parts = [(F.col("position")[name] if name in told_apart else F.lit(_LEAST_LONG)).alias(name) for name in _PARTS]
+    # A filter on the range itself would be pushed down through the binary search, and double with every step.
+    weight = F.expr(f"sum(weight) FILTER (WHERE range IN ({', '.join(map(str, overfull))})) AS weight")
+    return sorted(drawn.groupBy("range", *parts).agg(weight).where("weight IS NOT NULL").collect())
 
 
 def _quantiles(sample: Sequence[Row], aim: float) -> Iterator[Position]:
