@@ -17,6 +17,7 @@ from tillhouse.operators.joins import lookup
 from tillhouse.operators.scratch import materialize
 from tillhouse.sources.folders import exists
 
+_CACHE = "digest binary, n_tokens long"
 _PIECE_BYTES = 16 << 20
 
 
@@ -40,23 +41,25 @@ def count_tokens(
     )
 
     spark, folder = docs.sparkSession, f"{cache_folder}/tokenizer={vocabulary.version_digest()}"
-    schema = "digest binary, n_tokens long"
-    stored = spark.read.schema(schema).parquet(*([folder] if exists(spark, folder) else []))
+    stored = spark.read.schema(_CACHE).parquet(*([folder] if exists(spark, folder) else []))
     known = stored.groupBy("digest").agg(F.min("n_tokens").alias("n_tokens"))
     contents = materialize(exemplars(digests, "digest").join(known, "digest", "left"))
 
     counts = contents.where("n_tokens IS NOT NULL").select("digest", "n_tokens", F.lit(True).alias("cached"))
-    misses = materialize(contents.where("n_tokens IS NULL").drop("n_tokens", "copies"))
-    if not misses.isEmpty():
-
-        def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-            count = None
-            for piece in text_pieces(batches, _PIECE_BYTES):
-                count = count or vocabulary.counter()
-                yield {"digest": piece["digest"], "n_tokens": count(piece["text"])}
-
-        texts = exemplar_texts(normalised, misses).select("digest", F.make_valid_utf8("text").alias("text"))
-        encoded = materialize(map_batches(texts, encode, schema))
+    distinct_texts, hits = contents.agg(F.count("*"), F.count("n_tokens")).first()
+    if hits < distinct_texts:
+        misses = materialize(contents.where("n_tokens IS NULL").drop("n_tokens", "copies"))
+        encoded = materialize(_encode(exemplar_texts(normalised, misses, few=2 * hits > distinct_texts), vocabulary))
         encoded.write.mode("append").parquet(folder)
         counts = counts.unionByName(encoded.withColumn("cached", F.lit(False)))
     return lookup(digests, counts, ["digest"]).select("doc_id", "n_bytes", "n_tokens", "cached")
+
+
+def _encode(misses: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        count = None
+        for piece in text_pieces(batches, _PIECE_BYTES):
+            count = count or vocabulary.counter()
+            yield {"digest": piece["digest"], "n_tokens": count(piece["text"])}
+
+    return map_batches(misses.select("digest", F.make_valid_utf8("text").alias("text")), encode, _CACHE)
