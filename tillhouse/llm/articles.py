@@ -71,7 +71,8 @@ class _Page:
         headlines = [(block, slot) for block, slot in self._blocks if slot.path[-1].tag == "h1"]
         titled = {slot.article for _, slot in headlines} - {None}
         rivals = [(block, slot) for block, slot in self._blocks if not titled or slot.article in titled]
-        weights = {container: site.weight(slot) for container, slot in {slot.container: slot for _, slot in rivals}.items()}
+        one_slot_each = {slot.container: slot for _, slot in rivals}
+        weights = {container: site.weight(slot) for container, slot in one_slot_each.items()}
         opening, richest = max(rivals, key=lambda placed: weights[placed[1].container])
 
         # An article that the site has published several times recurs like the template, but is its richest part.
@@ -84,7 +85,7 @@ class _Page:
         before = [(block, slot) for block, slot in own_headlines if block.place <= opening.place and not slot.is_menu]
         self._title, title_slot = (inside[:1] or before[-1:] or [(None, richest)])[0]
 
-        after_title = (slot for block, slot in rivals if self._title and self._title.place <= block.place <= opening.place)
+        after_title = (slot for block, slot in rivals if (self._title or opening).place <= block.place <= opening.place)
         enough = _FAIR_SHARE * weights[richest.container]
         self._core = next((slot for slot in after_title if weights[slot.container] >= enough), richest)
         around_core = self._core.path[: self._core.path.index(self._core.container) + 1]
@@ -92,7 +93,7 @@ class _Page:
 
     def article(self) -> list[str]:
         """The texts from the title to the last that surely belongs, but for the template's and menus between them."""
-        places = [block.place for block, slot in self._blocks if block is self._title or self._surely_belongs(block, slot)]
+        places = [block.place for block, slot in self._blocks if self._surely_belongs(block, slot)]
         if not places:
             return []
         first = self._title.place if self._title and not self._core.article else places[0]
@@ -104,6 +105,8 @@ class _Page:
         ]
 
     def _surely_belongs(self, block: Block, slot: _Slot) -> bool:
+        if block is self._title:
+            return True
         in_article, is_fresh = self._core.article is not None, self._is_fresh(block, slot)
         if self._in_core(slot):
             return is_fresh or (in_article and self._is_running_text(slot) and not slot.is_menu)

@@ -94,7 +94,9 @@ def keep_identified(docs: DataFrame, model: LanguageModel, *, min_score: float =
     that several languages could claim. A model that has learned nothing drops only texts without a letter.
     """
     lettered = docs.where(_has_letter("text"))
-    return restore(_identified(lettered, model).where(F.col("score") >= min_score), docs) if model.automata else lettered
+    if not model.automata:
+        return lettered
+    return restore(_identified(lettered, model).where(F.col("score") >= min_score), docs)
 
 
 def _identified(docs: DataFrame, model: LanguageModel) -> DataFrame:

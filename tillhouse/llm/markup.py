@@ -51,7 +51,7 @@ _MAX_DEPTH = 80
 def read_page(html: str, page: int) -> Node:
     """The wrapper that matches just this page. Its blocks are marked with the number `page`."""
     reader = _Reader(page)
-    tokens = _TOKEN.split(html.removeprefix("﻿"))
+    tokens = _TOKEN.split(html.removeprefix("\N{BYTE ORDER MARK}"))
     for text, _, is_end, tag, attributes in zip(*(tokens[part::5] for part in range(5))):
         if text:
             reader.text(text)
@@ -84,7 +84,7 @@ class _Reader:
 
     def text(self, raw: str) -> None:
         if not self._muted_by:
-            self._parts.append(unescape(_BEYOND_UNICODE.sub("�", raw)) if "&" in raw else raw)
+            self._parts.append(unescape(_BEYOND_UNICODE.sub("\N{REPLACEMENT CHARACTER}", raw)) if "&" in raw else raw)
             self._linked += len(self._parts[-1].strip()) if self._in_link else 0
 
     def start(self, tag: str, attributes: str) -> None:

@@ -27,6 +27,7 @@ _MIN_CODE_BITS = 256
 _BLOCK_BITS = 1 << 23
 _QUERIES_AT_ONCE = 64
 
+_CODED = "code array<long>, scale double, deviation double, along_centre double"
 _FOUND = pa.schema({"query": pa.int64(), "query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
 
@@ -96,8 +97,7 @@ def build_vector_index(embeddings: DataFrame, *, sample_rows: int = 4096, seed:
         for batch in filter(len, batches):
             yield {"vec_id": batch["vec_id"], "vector": batch["vector"], **quantiser.encode(as_matrix(batch["vector"]))}
 
-    scalars = "scale double, deviation double, along_centre double"
-    coded = map_batches(vectors, encode, f"vec_id long, vector {dict(vectors.dtypes)['vector']}, code array<long>, {scalars}")
+    coded = map_batches(vectors, encode, f"vec_id long, vector {dict(vectors.dtypes)['vector']}, {_CODED}")
     return VectorIndex(quantiser, _numbered(coded))
 
 

@@ -34,13 +34,13 @@ def held_out() -> Column:
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place in one of 40 shards of nearly equal bytes, with equal texts next to each other."""
-    records = materialize(
-        read_table(spark, data_dir, "documents").select(
-            "doc_id", text_size("text").alias("size"), F.crc32("text").alias("text_crc32"), F.xxhash64("text").alias("key")
-        )
-    )
+    measures = {"size": text_size("text"), "text_crc32": F.crc32("text"), "key": F.xxhash64("text")}
+    texts = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    records = materialize(texts.withColumns(measures).drop("text"))
     sharded = assign_shards(records, SHARDS, size=F.col("size"), key=F.col("key"), tiebreak=F.col("doc_id"))
-    return sharded.selectExpr("doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard")
+    return sharded.selectExpr(
+        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
+    )
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -86,15 +86,14 @@ def _seeds(texts: DataFrame, cell_occurrences: int) -> DataFrame:
     occurrences = texts.select("serial", F.posexplode("anchors").alias("ordinal", "anchor"))
     repeated = occurrences.groupBy("anchor").count().where("count > 1")
     seed = F.struct("ordinal", F.ceil(F.col("count") / cell_occurrences).alias("cells"))
-    return lookup(occurrences, repeated, ["anchor"], how="inner").groupBy("serial").agg(F.collect_list(seed).alias("seeds"))
+    seeds = lookup(occurrences, repeated, ["anchor"], how="inner")
+    return seeds.groupBy("serial").agg(F.collect_list(seed).alias("seeds"))
 
 
 def _matches(seeded: DataFrame, lengths: _Lengths) -> DataFrame:
     """Per text, the `spans` over which one of its seeds extends to a window's length."""
-    occurrence = "serial long, start long, words_before long, text binary"
-    surroundings = map_batches(
-        seeded.select("serial", "seeds", "text"), partial(_surroundings, lengths), f"anchor long, cells long, {occurrence}"
-    )
+    schema = "anchor long, cells long, serial long, start long, words_before long, text binary"
+    surroundings = map_batches(seeded.select("serial", "seeds", "text"), partial(_surroundings, lengths), schema)
     cells = surroundings.groupBy("anchor", "cells", F.pmod(F.xxhash64("serial", "start"), "cells").alias("cell")).agg(
         F.collect_list(F.struct("serial", "start", "words_before", "text")).alias("occurrences")
     )
@@ -163,7 +162,8 @@ def _extensions(words: Words, words_before: np.ndarray, lengths: _Lengths) -> tu
     leftwards, rightwards = outwards(-steps[1:]), outwards(lengths.anchor + steps[:-1])
     words_after = words.counts - words_before - lengths.anchor
     occurrence, left = np.nonzero((steps <= words_before[:, None]) & (reach - steps <= words_after[:, None]))
-    return occurrence, words_before[occurrence] - left, leftwards[occurrence, left] + rightwards[occurrence, reach - left]
+    both_ways = leftwards[occurrence, left] + rightwards[occurrence, reach - left]
+    return occurrence, words_before[occurrence] - left, both_ways
 
 
 def _extend(lengths: _Lengths, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -206,7 +206,8 @@ def _cut(texts: pa.Array, spans: pa.ListArray) -> Columns:
     # A cut takes the white space after its last word along.
     kept = texts.cast(pa.binary()).to_pylist()
     word_starts = np.append(words.starts, len(words.data))
-    for owner, own in zip(owners[run_starts(owners)], np.split(np.c_[starts, ends], np.flatnonzero(np.diff(owners)) + 1)):
+    spans_by_owner = np.split(np.column_stack([starts, ends]), np.flatnonzero(np.diff(owners)) + 1)
+    for owner, own in zip(owners[run_starts(owners)], spans_by_owner):
         bounds = [0, *(word_starts[own.ravel()] - words.text_starts[owner]), None]
         kept[owner] = b"".join(kept[owner][low:high] for low, high in zip(bounds[0::2], bounds[1::2]))
 

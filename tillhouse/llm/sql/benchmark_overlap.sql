@@ -21,7 +21,7 @@ WITH item_words AS (
 ), hits AS (
     SELECT serial, count(DISTINCT word) AS n_hit, count(DISTINCT item_id) AS n_items,
         string_agg(DISTINCT item_id, ',' ORDER BY item_id) AS item_ids
-    FROM (SELECT serial, item_id, unnest(range(place, place + width)) AS word FROM stretches JOIN phrases USING (width, phrase))
+    FROM (SELECT *, unnest(range(place, place + width)) AS word FROM stretches JOIN phrases USING (width, phrase))
     GROUP BY serial
 )
 SELECT doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit, coalesce(n_items, 0) AS n_items,
