@@ -1,5 +1,6 @@
 """Read and write JSON."""
 
+import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import Column
@@ -9,6 +10,15 @@ from tillhouse.functions.conversion import as_date, as_number
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# Drawn anew by every process, so that no document can contain it.
+_END_MARK = uuid.uuid4().hex[:16]
+
+# A member's bare number that a double may not hold exactly: it has 17 characters or a large exponent.
+_IS_LONG = r"-?[0-9](?:[0-9.]{16}|[0-9.]*+[eE][+-]?[0-9]{2})"
+_LONG_NUMBER = rf"(?={_IS_LONG})-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+(?=\s*[,}}])"
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_UP_TO_LONG_NUMBER = rf'\G((?:{_STRING}|[^":]++|:(?!\s*{_LONG_NUMBER}))*+:\s*+)({_LONG_NUMBER})'
+
 
 def text_schema(paths: Iterable[str]) -> str:
     """The struct type that holds the value at each dotted path as text."""
@@ -24,15 +34,31 @@ def parse_values(text: Column, schema: str) -> Column:
     """Parse JSON text for `sole_object`. Keys are case-sensitive; those outside `schema` are skipped.
 
     Spark's parser stops after the first complete value and would accept `{"a": 1} junk`. The text is
-    therefore parsed as an array element followed by a null, which is only reached if nothing stands
-    between the two.
+    therefore parsed as an array element followed by an end mark, which is only reached if nothing
+    stands between the two.
     """
-    return F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), f"array<{schema}>", _STRICT_JSON)
+    marked_schema = schema.replace("struct<", "struct<_end: string, ", 1).replace(", >", ">")
+    in_array = F.concat(F.lit("["), _with_long_numbers_quoted(text), F.lit(f',{{"_end":"{_END_MARK}"}}]'))
+    return F.from_json(in_array, f"array<{marked_schema}>", _STRICT_JSON)
+
+
+def _with_long_numbers_quoted(text: Column) -> Column:
+    """Spark turns a bare fraction into text by way of a double. In quotes it keeps all its digits."""
+    return F.when(text.rlike(rf":\s*{_IS_LONG}"), F.regexp_replace(text, _UP_TO_LONG_NUMBER, '$1"$2"')).otherwise(text)
 
 
 def sole_object(values: str) -> Column:
     """From a column of `parse_values`, the document; null unless the text was exactly one JSON object."""
-    return F.expr(f"CASE WHEN size({values}) = 2 AND get({values}, 1) IS NULL THEN get({values}, 0) END")
+    return F.expr(f"if(size({values}) = 2 AND get({values}, 1)['_end'] = '{_END_MARK}', get({values}, 0), NULL)")
+
+
+def scalar_text(text: Column, document: str, path: str) -> Column:
+    """The `text` that was read at a path, or null if the document holds an array or an object there.
+
+    Such a value reads just like a string that spells it, so the few texts that begin like one are looked up again.
+    """
+    kind = F.schema_of_variant(F.try_variant_get(F.try_parse_json(document), f"$.{path}", "variant"))
+    return F.when(~(text.startswith("[") | text.startswith("{")) | F.coalesce(kind == "STRING", F.lit(True)), text)
 
 
 def typed(text: Column, sql_type: str) -> Column:

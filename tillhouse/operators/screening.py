@@ -19,5 +19,5 @@ def screen(raw: DataFrame, schema: str = NO_KEYS) -> DataFrame:
 
 
 def documents(raw: DataFrame, schema: str = NO_KEYS) -> DataFrame:
-    """The rows that hold a JSON object, with the parsed `document` in place of the text."""
-    return screen(raw, schema).where("document IS NOT NULL").drop("raw_data")
+    """The rows that hold a JSON object, with the parsed `document`."""
+    return screen(raw, schema).where("document IS NOT NULL")

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.documents import text_schema, typed
+from tillhouse.functions.documents import scalar_text, text_schema, typed
 from tillhouse.operators.latest import latest_per_key
 from tillhouse.operators.screening import documents
 from tillhouse.sources.feeds import Feed, Field
@@ -11,9 +11,13 @@ from tillhouse.sources.feeds import Feed, Field
 
 def field_texts(raw: DataFrame, feed: Feed) -> DataFrame:
     """Every version of every entity, with the feed's fields still as text."""
-    texts = (f"document.{field.path} AS {field.name}" for field in feed.fields)
     parsed = documents(raw, text_schema(field.path for field in feed.fields))
-    return parsed.selectExpr(feed.key.name, *texts, "ingested_at")
+    return parsed.select(feed.key.name, *(_text(field).alias(field.name) for field in feed.fields), "ingested_at")
+
+
+def _text(field: Field) -> Column:
+    text = F.col(f"document.{field.path}")
+    return scalar_text(text, "raw_data", field.path) if field.sql_type == "string" else text
 
 
 def versions(raw: DataFrame, feed: Feed, *, strict: bool = False) -> DataFrame:
