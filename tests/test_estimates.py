@@ -112,6 +112,32 @@ def test_return_scores_keep_up_with_the_category_rate_on_later_orders(spark, dat
         assert squared_error(labels, scores) <= squared_error(labels, baseline) + 0.005
 
 
+@pytest.fixture(scope="module")
+def sample_orders(spark, data_root):
+    enriched = all_queries()["orders_enriched"](spark, str(data_root / "sf0.1"))
+    return materialize(enriched.where("order_date IS NOT NULL"))
+
+
+@pytest.mark.parametrize(
+    "fixed",
+    [{}, {"category": "one"}, dict.fromkeys(["category", "product_id", "product_rating"]), {"customer_id": 1}],
+    ids=["as given", "one category", "no products", "one customer"],
+)
+def test_return_scores_stay_calibrated_where_a_feature_has_one_value(sample_orders, fixed):
+    types = dict(sample_orders.dtypes)
+    rows = sample_orders.withColumns({name: F.lit(value).cast(types[name]) for name, value in fixed.items()})
+    orders = rows.select("order_id", "order_date", "is_returned", "category").toArrow().to_pandas().fillna("(none)")
+    past = orders[orders.order_date < HALF_YEAR_START]
+    scored = orders.merge(return_propensity(rows, HALF_YEAR_START).toArrow().to_pandas())
+    labels, scores = scored.is_returned, scored.return_probability
+    assert enough_to_learn_from(past.is_returned, labels)
+
+    baseline = scored.category.map(past.groupby("category").is_returned.mean()).fillna(past.is_returned.mean())
+    assert area_under_curve(labels, scores) >= area_under_curve(labels, baseline) - 0.02
+    assert squared_error(labels, scores) <= squared_error(labels, baseline) + 0.005
+    assert scores.mean() == pytest.approx(baseline.mean(), abs=0.02)
+
+
 def test_return_scores_do_not_see_the_returns_of_scored_orders(spark, awkward_dir):
     orders = materialize(all_queries()["orders_enriched"](spark, awkward_dir))
     is_scored = F.col("order_date") >= HALF_YEAR_START

@@ -12,9 +12,11 @@ from tillhouse.functions.measures import flag
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.scratch import materialize
 
-# A group's return rate is pulled towards the overall rate as if by this many average orders.
+# A group's return rate is pulled towards the expected one as if by this many average orders.
 _PRIOR_ORDERS = 20
 
+_WITH_A_RECORD = ("product_id", "customer_id")
+
 
 def _score(examples: DataFrame, features: Mapping[str, Column], label: str, name: str) -> DataFrame:
     """Fit on the rows where `is_training`, and return the others with the probability `name`."""
@@ -31,38 +33,55 @@ def _score(examples: DataFrame, features: Mapping[str, Column], label: str, name
 def return_propensity(orders: DataFrame, score_from: date) -> DataFrame:
     """Learn from the enriched orders dated before `score_from`, and score those from then on.
 
-    The features are the amount, the product's rating, and the past return rates of the category, the
-    product and the customer. Rates stand in for one-hot columns, so the model has the same few weights
-    for any catalogue. They come from training orders only, and never from the order itself.
+    The model starts from the category's smoothed return rate. The amount, the product's rating, and how far
+    the product and the customer have exceeded that rate join it if they clearly explain more. Rates stand in
+    for one-hot columns, so the model has the same few weights for any catalogue.
+
+    Training orders fall into two halves, and each is given the product's and the customer's record from the
+    other half. So a record never gives away whether the order itself came back.
     """
-    groups = ("category", "product_id", "customer_id")
     dated = materialize(
-        orders.where("order_date IS NOT NULL").select(
-            "order_id", "order_date", "is_returned", "total_amount", "product_rating", *groups,
-            (F.col("order_date") < score_from).alias("is_training"),
-        )
+        orders.where("order_date IS NOT NULL")
+        .select("order_id", "order_date", "is_returned", "total_amount", "product_rating", "category", *_WITH_A_RECORD)
+        .withColumn("is_training", F.col("order_date") < score_from)
     )
     past = dated.where("is_training")
     overall_rate, usual_rating = past.selectExpr(
         "(count_if(is_returned = 1) + 1) / (count(*) + 2)", "zeroifnull(avg(double(product_rating)))"
     ).first()
+    rate = (F.sum("is_returned") + _PRIOR_ORDERS * overall_rate) / (F.count("*") + _PRIOR_ORDERS)
+    rated = lookup(dated, past.groupBy("category").agg(rate.alias("rate")), ["category"], match_nulls=True)
+    half = F.when(F.col("is_training"), F.pmod(F.xxhash64("order_id"), 2))
+    examples = rated = rated.fillna({"rate": overall_rate}).withColumn("half", half)
 
-    examples, own = dated, flag(F.col("is_training"))
+    excess = F.col("is_returned") - F.col("rate")
     features = {
         "amount": F.expr("log1p(greatest(total_amount, 0))"),
         "rating": F.least(F.coalesce("product_rating", F.lit(usual_rating)), F.lit(5)),
     }
-    for group in groups:
-        record = past.groupBy(group).agg(
-            F.count("*").alias(f"{group}_orders"), F.sum("is_returned").alias(f"{group}_returns")
-        )
+
+    def mean_excess(counted: Column) -> Column:
+        return F.sum(F.when(counted, excess)) / (F.count_if(counted) + _PRIOR_ORDERS)
+
+    for group in _WITH_A_RECORD:
+        seen_from = [mean_excess(counted) for counted in (F.col("half") == 1, F.col("half") == 0, F.lit(True))]
+        record = rated.where("is_training").groupBy(group).agg(F.array(*seen_from).alias(f"{group}_record"))
         examples = lookup(examples, record, [group], match_nulls=True)
-        others = F.zeroifnull(f"{group}_orders") - own
-        returned = F.zeroifnull(f"{group}_returns") - own * F.col("is_returned")
-        rate = (returned + _PRIOR_ORDERS * overall_rate) / (others + _PRIOR_ORDERS)
-        features[group] = F.log(rate / (1 - rate))
-    scored = _score(examples, features, "is_returned", "return_probability")
-    return scored.select("order_id", "order_date", "is_returned", "return_probability")
+        features[group] = F.expr(f"zeroifnull(get({group}_record, int(coalesce(half, 2))))")
+
+    examples = materialize(examples)
+    telling = _explaining(examples.where("is_training"), features, excess)
+    scored = _score(examples, {"category": F.expr("ln(rate / (1 - rate))"), **telling}, "is_returned", "probability")
+    return scored.selectExpr("order_id", "order_date", "is_returned", "probability AS return_probability")
+
+
+def _explaining(training: DataFrame, features: Mapping[str, Column], excess: Column) -> dict[str, Column]:
+    """The features whose correlation with `excess` is three standard errors from none. Others only add noise."""
+    tests = (
+        F.abs(F.covar_pop(value, excess)) * F.sqrt(F.count("*")) > 3 * F.stddev_pop(value) * F.stddev_pop(excess)
+        for value in features.values()
+    )
+    return {name: features[name] for name, is_clear in zip(features, training.agg(*tests).first()) if is_clear}
 
 
 def lapse_risk(orders: DataFrame, train_on: date, score_on: date, horizon_days: int = 180) -> DataFrame:
