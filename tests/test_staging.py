@@ -2,6 +2,7 @@
 
 from datetime import date
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
@@ -22,6 +23,7 @@ NOT_OBJECTS = [
     *("", " ", "null", "[]", '[{"a": 1}]', '"{}"', "12", "<html>Bad gateway</html>"),
     *('{"a": "cut', '{"n": {"c": "cut', '{"n": "text", "a": 1', '{"a": 1,}', '{"n": {"c": tru}, "a": 1}'),
     *('{"a": 1} junk', '{"a": 1}}', '{"a": 1}{"a": 2}', '{"a": 1}, {"a": 2}', '{"a": 1}, null', '{"a": 1}]'),
+    *('{"a": 1},null] junk', '{"a": 1},{"_end": "guess"}] junk', '{"a": 0123456789.0123456789}'),
     *("{'a': 1}", '{"a": NaN}', '{"a": 01}', '{"a": "raw\ttab"}'),
 ]
 
@@ -45,6 +47,22 @@ def test_the_latest_document_counts_whole_and_broken_ones_are_passed_over(spark)
     assert values(staged) == [("o1", 3, None, None, None, None, Decimal("20.00"), at("2025-01-02"))]
 
 
+def test_bare_numbers_keep_all_their_digits_and_text_that_looks_like_one_is_left_alone(spark):
+    text = r'''{"shipping_address": "\": 1.00000000000000000001, \\", "customer_id": 9007199254740993.0,
+        "status":12345678901234567.89 , "product_id": 2.82879384806159e17, "total_amount": 1.00499999999999999999}'''
+    staged = staging_of(spark, {ORDERS: [("o1", text, at("2025-01-01"))]}).view("stg_orders")
+    assert values(staged, "customer_id", "product_id", "total_amount", "status", "shipping_address") == [
+        (9007199254740993, 282879384806159000, Decimal("1.00"), "12345678901234567.89", '": 1.00000000000000000001, \\')
+    ]
+
+
+def test_an_array_or_object_does_not_fit_a_text_column_but_a_string_that_spells_one_does(spark):
+    sent = [["A"], {"a": 1}, [], '["A"]', "{", True]
+    rows = [order(f"o{number}", "2025-01-01", status=status) for number, status in enumerate(sent)]
+    staged = values(staging_of(spark, {ORDERS: rows}).view("stg_orders"), "order_id", "status")
+    assert [status for _, status in staged] == [None, None, None, '["A"]', "{", "true"]
+
+
 def test_strict_staging_stops_at_a_value_that_does_not_fit_but_not_at_a_missing_one(spark):
     def staged(**changes):
         return versions(frame(spark, [order("o1", "2025-01-01", **changes)], ORDERS.schema), ORDERS, strict=True)
@@ -88,6 +106,16 @@ def test_a_warehouse_parses_each_delivery_once(spark, warehouse, tmp_path):
     assert sorted(again.inputFiles()) == sorted(staged.inputFiles())
 
 
+def test_a_reader_sees_the_newest_delivery_without_storing_anything(spark, warehouse, tmp_path):
+    for number in range(2):
+        delivery = write_feeds(tmp_path / str(number), {ORDERS: [order(f"o{number}", "2025-01-01")]})
+        run_ingestion(warehouse, delivery, f"delivery {number}")
+        files = set(Path(warehouse.root).rglob("*"))
+        assert Staging.open(spark, warehouse.root).latest(ORDERS).count() == number + 1
+        assert set(Path(warehouse.root).rglob("*")) == files
+        Staging.over_warehouse(warehouse).versions(ORDERS)
+
+
 def test_a_working_copy_outlives_the_scope_that_first_asks_for_it(spark):
     staging = staging_of(spark, {ORDERS: [order("o1", "2025-01-01")]}).parsed_once()
     with scratch_scope(spark):

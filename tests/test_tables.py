@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tests.builders import frame, values
 from tillhouse.operators.concurrency import together
 from tillhouse.operators.scratch import materialize, scratch_scope
+from tillhouse.sources import tables
 from tillhouse.sources.tables import KeyedTable
 from tillhouse.sources.warehouse import Warehouse
 
@@ -113,6 +114,32 @@ def test_with_an_ordering_column_an_older_row_never_replaces_a_newer(spark, tmp_
     assert values(table.read()) == [(1, 5), (2, 7), (3, 5)]
 
 
+def test_small_merges_are_compacted_among_themselves_and_their_deletions_hold(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["id"], compact_after=3)
+    table.upsert(spark.range(20_000).selectExpr("id", "md5(string(id)) AS text"))
+    (full_copy,) = table.current_folders()
+    for number in range(6):
+        table.upsert(frame(spark, [(number, "new", number % 2 == 0)], "id long, text string, _deleted boolean"))
+    assert table.current_folders()[0] == full_copy and len(table.current_folders()) <= 4
+    assert values(table.read().where("id < 6")) == [(1, "new"), (3, "new"), (5, "new")]
+    assert table.read().count() == 19_997
+
+
+def test_a_sole_writer_lists_its_table_once_however_many_old_writes_there_are(spark, warehouse, monkeypatch):
+    for number in range(1, 10_001):
+        old = Path(warehouse.folder("live", "numbers"), f"{number:09d}-replace-old-0")
+        old.mkdir(parents=True)
+        (old / "_SUCCESS").touch()
+    table = Warehouse(spark, warehouse.root, sole_writer=True).table("live", "numbers")
+    with monkeypatch.context() as unlisted:
+        unlisted.delattr(tables, "glob")
+        unlisted.delattr(tables, "exists")
+        table.replace(spark.range(1), "first")
+        for run_id in ("second", "second"):
+            table.append(table.read(), run_id)
+    assert warehouse.table("live", "numbers").read().count() == 2
+
+
 def test_intermediate_tables_lie_in_the_shared_folder_until_their_scope_ends(spark):
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
     lasting = files_of(materialize(spark.range(1)))

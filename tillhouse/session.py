@@ -40,3 +40,8 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark
+
+
+def is_one_machine(spark: SparkSession) -> bool:
+    """Whether all tasks run inside this process's own JVM."""
+    return spark.sparkContext.master.partition("[")[0] == "local"

@@ -1,5 +1,6 @@
 """Look at folders on whichever file system Spark is configured for."""
 
+from contextlib import closing
 from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
@@ -19,9 +20,23 @@ def exists(spark: SparkSession, location: str) -> bool:
 
 
 def glob(spark: SparkSession, pattern: str) -> list[str]:
-    """The locations that match a pattern, in ascending order."""
+    """The locations that match a pattern, in ascending order. They leave the JVM in one piece."""
     file_system, path = hadoop_path(spark, pattern)
-    return sorted(status.getPath().toString() for status in file_system.globStatus(path) or [])
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.globStatus(path))
+    return sorted(spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\n").split("\n")) if paths else []
+
+
+def folder_size(spark: SparkSession, location: str) -> int:
+    """The bytes of all files below a folder."""
+    file_system, path = hadoop_path(spark, location)
+    return file_system.getContentSummary(path).getLength()
+
+
+def write_text(spark: SparkSession, location: str, text: str) -> None:
+    """Make `text` the content of one small file."""
+    file_system, path = hadoop_path(spark, location)
+    with closing(file_system.create(path, True)) as file:
+        file.write(text.encode())
 
 
 def file_size(spark: SparkSession, uri: str) -> int:

@@ -7,38 +7,44 @@ removed. A table must have one writer at a time.
 """
 
 import hashlib
+import math
 import re
 import uuid
-from collections.abc import Callable, Sequence
-from typing import NamedTuple
+from collections.abc import Callable, Iterator, Sequence
+from itertools import takewhile
+from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.operators.frames import union_all
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.latest import latest_per_key
-from tillhouse.sources.folders import glob
+from tillhouse.sources.folders import exists, folder_size, glob
 
 MAX_WRITES = 32
 
+# A lookup of up to this many keys is put to Parquet, which then reads one small page per key and write.
+_PUSHED_KEYS = 256
+_ROWS_PER_PAGE = 500
+
+Derive = Callable[[DataFrame, int], DataFrame]
+
 
 class Write(NamedTuple):
-    """A write to a table. Once finished, one that `replaces` hides all before it."""
+    """A write to a table. Once finished, it hides the earlier ones from number `hides_from` on."""
 
     number: int
-    replaces: bool
+    hides_from: int
+    run_tag: str
     folder: str
 
 
 def _write_in(folder: str) -> Write:
-    number, kind, *_ = folder.rpartition("/")[2].split("-")
-    return Write(int(number), kind == "replace", folder)
-
-
-def _live(writes: list[Write]) -> list[Write]:
-    return writes[max((place for place, write in enumerate(writes) if write.replaces), default=0) :]
+    number, kind, run_tag, _ = folder.rpartition("/")[2].split("-")
+    hides_from = {"append": number, "replace": 0}.get(kind, kind.removeprefix("merge"))
+    return Write(int(number), int(hides_from), run_tag, folder)
 
 
 def _run_tag(run_id: str) -> str:
@@ -58,13 +64,21 @@ class Table:
         self.spark = spark
         self.folder = folder
         self._written_schema: StructType | None = None
+        self._known_writes: list[Write] | None = None
+
+    def keep_track(self) -> None:
+        """Never list the folder again, because all further writes go through this object, as those of a stream do.
+
+        Writes that compaction has hidden are forgotten, and with them the runs that made them.
+        """
+        self._known_writes = self._live()
 
     def exists(self) -> bool:
-        return bool(self._writes())
+        return self._last_number() > 0
 
     def has_run(self, run_id: str) -> bool:
         """Whether this run has finished its write to the table."""
-        return bool(self._writes(run_id))
+        return bool(self._of_run(run_id))
 
     def append(self, rows: DataFrame, run_id: str | None = None) -> None:
         """Add rows, creating the table if it is missing."""
@@ -74,24 +88,38 @@ class Table:
         """Swap in new contents. Readers see the old rows until all new ones are written."""
         self._write(rows, "replace", run_id)
 
-    def follow(self, source: "Table", derive: Callable[[DataFrame, int], DataFrame]) -> None:
-        """Append what `derive` makes of the rows that an append-only table has gained since the last call.
+    def follow(self, source: "Table", derive: Derive, *, store: bool = True) -> DataFrame:
+        """This table's rows, and what `derive` makes of those that an append-only table has gained since.
 
-        `derive` is also given the number of the newest write among them. This table's write takes the
-        same number, which tells the next call where to begin.
+        `derive` is also given the number of the newest write among them. With `store`, its result is appended
+        under the same number, which tells the next call where to begin.
         """
-        covered = self._last_number()
-        gained = [write for write in source._selected() if write.number > covered]
-        if gained:
-            self._write(derive(source._rows(gained), gained[-1].number), "append", number=gained[-1].number)
+        stored = self._live()
+        covered = stored[-1].number if stored else 0
+        newer = takewhile(lambda write: write.number > covered, source._newest_first())
+        gained = sorted(newer) if stored else source._selected()
+        if not gained:
+            return self._rows(stored)
+        derived = derive(source._rows(gained), gained[-1].number)
+        if not store:
+            return union_all([self._rows(stored), derived]) if stored else derived
+        self._write(derived, "append", number=gained[-1].number)
+        return self.read()
 
     def compact(self, max_writes: int = MAX_WRITES) -> None:
-        """Rewrite the table in one piece if it has come to consist of more than `max_writes`.
+        """Merge the newest writes into one if the table has come to consist of more than `max_writes`.
+
+        A write is merged only once those after it are together as large as it is. So a row is rewritten
+        about as often as the table doubles, and small changes never cause a large copy to be rewritten.
 
         Call it before a run's write, not after: a restart knows the run by that write, so it must stay live.
         """
-        if len(_live(self._writes())) > max_writes:
-            self.replace(self.read().hint("rebalance"))
+        live = self._live()
+        if len(live) <= max_writes:
+            return
+        sizes = [folder_size(self.spark, write.folder) for write in live]
+        first = next((place for place, size in enumerate(sizes) if size <= sum(sizes[place + 1 :])), len(live) - 2)
+        self._write(self._merged(live[first:], is_whole=first == 0), f"merge{live[first].hides_from}")
 
     def read(self) -> DataFrame:
         """The rows as they are now; later writes do not show in the returned DataFrame."""
@@ -108,26 +136,48 @@ class Table:
         """The rows as a run found them when it wrote; none if it created the table."""
         return self._before(run_id, self._rows)
 
+    def current_folders(self) -> list[str]:
+        """The Parquet folders that `read` draws on. A table that is only ever replaced has exactly one."""
+        return [write.folder for write in self._selected()]
+
     def superseded_folders(self) -> list[str]:
         """Replaced and abandoned writes, which new readers do not need, for a retention policy to act on."""
-        live = _live(self._writes())
-        begun = map(_write_in, glob(self.spark, f"{self.folder}/*-*-*-*")) if live else ()
-        return [write.folder for write in begun if write.number <= live[-1].number and write not in live]
+        live = set(self._live())
+        last = max((write.number for write in live), default=0)
+        return [write.folder for write in self._begun() if write.number <= last and write not in live]
 
-    def _writes(self, run_id: str | None = None) -> list[Write]:
-        markers = glob(self.spark, f"{self.folder}/*-*-{_run_tag(run_id) if run_id else '*'}-*/_SUCCESS")
-        return [_write_in(marker.removesuffix("/_SUCCESS")) for marker in markers]
+    def _begun(self) -> list[Write]:
+        if self._known_writes is not None:
+            return self._known_writes
+        return [_write_in(folder) for folder in glob(self.spark, f"{self.folder}/*-*-*-*")]
+
+    def _is_finished(self, write: Write) -> bool:
+        return self._known_writes is not None or exists(self.spark, f"{write.folder}/_SUCCESS")
+
+    def _newest_first(self, below: float = math.inf) -> Iterator[Write]:
+        """The finished writes that no later one hides. The markers of hidden ones are not looked for."""
+        for write in reversed(self._begun()):
+            if write.number < below and self._is_finished(write):
+                yield write
+                below = write.hides_from
+
+    def _live(self, below: float = math.inf) -> list[Write]:
+        return sorted(self._newest_first(below))
+
+    def _of_run(self, run_id: str) -> list[Write]:
+        run_tag = _run_tag(run_id)
+        return [write for write in self._begun() if write.run_tag == run_tag and self._is_finished(write)]
 
     def _before(self, run_id: str, read: Callable[[Sequence[Write]], DataFrame]) -> DataFrame:
         (own,) = self._selected(run_id)
-        earlier = _live([write for write in self._writes() if write.number < own.number])
+        earlier = self._live(below=own.number)
         return read(earlier) if earlier else read([own]).where("false")
 
     def _last_number(self) -> int:
-        return max((write.number for write in self._writes()), default=0)
+        return next((write.number for write in self._newest_first()), 0)
 
     def _selected(self, run_id: str | None = None) -> list[Write]:
-        writes = _live(self._writes(run_id))
+        writes = self._of_run(run_id) if run_id else self._live()
         if not writes:
             of_run = f" of run {run_id!r}" if run_id else ""
             raise FileNotFoundError(f"{self.folder} holds no finished write{of_run}.")
@@ -138,7 +188,13 @@ class Table:
             return
         number = number or self._last_number() + 1
         name = f"{number:09d}-{kind}-{_run_tag(run_id) if run_id else 'unnamed'}-{uuid.uuid4().hex[:8]}"
-        self._writer(rows, number).parquet(f"{self.folder}/{name}")
+        new = _write_in(f"{self.folder}/{name}")
+        self._writer(rows, number).parquet(new.folder)
+        if self._known_writes is not None:
+            self._known_writes = [*(write for write in self._known_writes if write.number < new.hides_from), new]
+
+    def _merged(self, writes: Sequence[Write], *, is_whole: bool) -> DataFrame:
+        return self._rows(writes).hint("rebalance")
 
     def _writer(self, rows: DataFrame, number: int) -> DataFrameWriter:
         self._written_schema = rows.schema
@@ -169,9 +225,8 @@ class ScreenedTable(Table):
         return self._side(self._selected()[-1:], True, schema)
 
     def _side(self, writes: Sequence[Write], rejected: bool, schema: StructType | str) -> DataFrame:
-        folders = {write.folder for write in writes}
-        sides = glob(self.spark, f"{self.folder}/*/rejected={str(rejected).lower()}")
-        return self.spark.read.schema(schema).parquet(*(side for side in sides if side.rpartition("/")[0] in folders))
+        sides = (f"{write.folder}/rejected={str(rejected).lower()}" for write in writes)
+        return self.spark.read.schema(schema).parquet(*(side for side in sides if exists(self.spark, side)))
 
     def _writer(self, rows: DataFrame, number: int) -> DataFrameWriter:
         return super()._writer(rows, number).partitionBy("rejected")
@@ -183,8 +238,8 @@ class ScreenedTable(Table):
 class KeyedTable(Table):
     """A table with one row per key, for merges. Key columns may be null.
 
-    A merge writes only the rows that change; reading lays them over the last full copy. After
-    `compact_after` merges a new full copy is written, which keeps reading cheap. Of a key's rows the
+    A merge writes only the rows that change, sorted by key; reading lays them over the oldest write.
+    Beyond `compact_after` writes the table is compacted, which keeps reading cheap. Of a key's rows the
     one written last counts or, with `newest_by`, the one that is greatest in that column.
     """
 
@@ -209,17 +264,31 @@ class KeyedTable(Table):
             self.append(rows, run_id)
 
     def rows_with(self, wanted: DataFrame, *, before_run: str | None = None) -> DataFrame:
-        """The rows that match one of `wanted`, which holds distinct values of some or all key columns.
+        """The rows that match one of `wanted`, a written table with the first key column and maybe more of them.
 
-        The table is scanned once, and not shuffled unless `wanted` is too large to broadcast.
+        A few keys cost a page each, however large the table is. For more, the table is scanned once, and not
+        shuffled unless `wanted` is too large to broadcast.
         """
         written = self._before(before_run, super()._rows) if before_run else super()._rows(self._selected())
+        leading = [value for (value,) in wanted.select(self.keys[0]).distinct().take(_PUSHED_KEYS + 1)]
+        if len(leading) <= _PUSHED_KEYS:
+            written = written.where(_equals_any(self.keys[0], leading))
         return _visible(self._newest(lookup(written, wanted, wanted.columns, match_nulls=True, how="left_semi")))
 
+    def ever_written(self) -> DataFrame:
+        """A plain scan of the current rows and of those they replaced, for finding keys that are worth a lookup."""
+        return _visible(super()._rows(self._selected()))
+
+    def _merged(self, writes: Sequence[Write], *, is_whole: bool) -> DataFrame:
+        """Deletions are kept for as long as there are older rows for them to hide."""
+        newest = self._newest(super()._rows(writes).repartitionByRange(*self.keys)).drop("_write")
+        return newest.where("NOT _deleted") if is_whole else newest
+
     def _writer(self, rows: DataFrame, number: int) -> DataFrameWriter:
         if "_deleted" not in rows.columns:
             rows = rows.withColumn("_deleted", F.lit(False))
-        return super()._writer(rows.withColumn("_write", F.lit(number)), number)
+        in_order = rows.withColumn("_write", F.lit(number)).sortWithinPartitions(*self.keys)
+        return super()._writer(in_order, number).option("parquet.page.row.count.limit", _ROWS_PER_PAGE)
 
     def _rows(self, writes: Sequence[Write]) -> DataFrame:
         first, *later = writes
@@ -241,3 +310,10 @@ class KeyedTable(Table):
 
 def _visible(keyed_rows: DataFrame) -> DataFrame:
     return keyed_rows.where("NOT _deleted").drop("_write", "_deleted")
+
+
+def _equals_any(column: str, values: Sequence[Any]) -> Column:
+    """A balanced tree of comparisons. Parquet skips pages by those, but by a long IN list only outside its range."""
+    if len(values) < 2:
+        return F.col(column).eqNullSafe(values[0]) if values else F.lit(False)
+    return _equals_any(column, values[::2]) | _equals_any(column, values[1::2])

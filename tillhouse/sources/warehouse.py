@@ -12,11 +12,15 @@ from tillhouse.sources.tables import KeyedTable, ScreenedTable, Table
 
 
 class Warehouse:
-    """Hands out the tables under `root`, which may lie on any file system that Spark can write to."""
+    """Hands out the tables under `root`, which may lie on any file system that Spark can write to.
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    A `sole_writer` promises that nobody else writes to the tables it asks for, so each is listed only once.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, *, sole_writer: bool = False) -> None:
         self.spark = spark
         self.root = root.rstrip("/")
+        self.sole_writer = sole_writer
         self._tables: dict[str, Table] = {}
 
     @classmethod
@@ -54,6 +58,8 @@ class Warehouse:
 
     def _shared[T: Table](self, table: T) -> T:
         """One object per table, so that a reader need not infer the schema that was just written."""
+        if self.sole_writer and table.folder not in self._tables:
+            table.keep_track()
         return self._tables.setdefault(table.folder, table)
 
 

@@ -3,7 +3,7 @@
 import zlib
 from collections.abc import Callable, Collection
 from contextvars import copy_context
-from datetime import date
+from datetime import date, timedelta
 from threading import Lock
 from typing import NamedTuple
 
@@ -33,6 +33,10 @@ class Landed(NamedTuple):
     landing: int | None
     first_load: date | None
 
+    def complete_through(self, last_load: date) -> date:
+        """The last load, up to `last_load`, to which none of these rows belongs."""
+        return min(last_load, self.first_load - timedelta(days=1)) if self.first_load else last_load
+
 
 class _OncePerFeed:
     """Remembers each feed's result. Threads that ask for the same feed wait for the first.
@@ -78,9 +82,9 @@ class Staging:
 
     @classmethod
     def open(cls, spark: SparkSession, location: str) -> "Staging":
-        """`over_warehouse` if there is one at the location, and otherwise `over_folder`."""
+        """For readers: `over_warehouse` without writing to it if there is one, and otherwise `over_folder`."""
         warehouse = Warehouse(spark, location)
-        return cls.over_warehouse(warehouse) if warehouse.exists() else cls.over_folder(spark, location)
+        return cls.over_warehouse(warehouse, store=False) if warehouse.exists() else cls.over_folder(spark, location)
 
     @classmethod
     def over_folder(cls, spark: SparkSession, folder: str) -> "Staging":
@@ -88,11 +92,12 @@ class Staging:
         return cls(spark, lambda feed: spread(read_feed(spark, folder, feed)))
 
     @classmethod
-    def over_warehouse(cls, warehouse: Warehouse) -> "Staging":
+    def over_warehouse(cls, warehouse: Warehouse, *, store: bool = True) -> "Staging":
         """Stage the raw tables that ingestion has landed in a warehouse.
 
         Parsing is the costliest step of all, so its result is kept in a table, and only the deliveries
         that have landed since the last use are added to it. A change of the feed's fields starts a new one.
+        Only jobs should `store`; without it, newer deliveries are parsed whenever they are read.
         """
 
         def parsed(feed: Feed) -> DataFrame:
@@ -100,8 +105,7 @@ class Staging:
                 return _parsed_copy(spread(landed), feed).withColumn("landing", F.lit(landing))
 
             table = warehouse.table("staging", f"{feed.table}_parsed_{zlib.crc32(repr(feed).encode()):08x}")
-            table.follow(warehouse.raw_table(feed), parse)
-            return table.read()
+            return table.follow(warehouse.raw_table(feed), parse, store=store)
 
         return cls(warehouse.spark, lambda feed: warehouse.raw_table(feed).read(), parsed)
 
