@@ -1,11 +1,12 @@
 """The ingestion job: order, retries, restarts and delivery formats."""
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 import pytest
 
-from tests.builders import at, customer, order, product, values, write_feeds
-from tillhouse.plans.ingest import landing_report, run_ingestion
+from tests.builders import at, customer, frame, order, product, values, write_feeds
+from tillhouse.functions.load_times import load_instant
+from tillhouse.plans.ingest import land, landing_report, run_ingestion
 from tillhouse.sources.feeds import CUSTOMERS, FEEDS, INVENTORY, ORDERS, PRODUCTS, RETURNS, read_feed, read_json_lines
 
 
@@ -76,6 +77,22 @@ def test_bare_documents_get_their_id_and_the_present_time(spark, warehouse, tmp_
         (tmp_path / f"{feed.table}.jsonl").write_text(f'{{"{feed.key.path}": "7"}}\nnot a document\n')
     run_ingestion(warehouse, str(tmp_path), "lines", read=read_json_lines)
 
-    is_recent = "localtimestamp() - ingested_at BETWEEN INTERVAL 0 MINUTES AND INTERVAL 10 MINUTES"
+    now = "convert_timezone('America/New_York', localtimestamp())"
+    is_recent = f"{now} - ingested_at BETWEEN INTERVAL 0 MINUTES AND INTERVAL 10 MINUTES"
     assert values(warehouse.raw_table(CUSTOMERS).read().selectExpr("customer_id", is_recent)) == [(7, True)]
     assert values(warehouse.raw_table(ORDERS).side(rejected=True), "order_id", "raw_data") == [(None, "not a document")]
+
+
+@pytest.mark.parametrize(
+    ("zone", "instant", "day"),
+    [
+        ("America/New_York", "2025-07-01 02:00Z", "2025-06-30"),
+        ("America/New_York", "2025-01-16 03:00Z", "2025-01-15"),
+        ("Asia/Tokyo", "2025-01-15 13:00Z", "2025-01-15"),
+    ],
+)
+def test_an_unstamped_delivery_an_hour_before_the_load_is_in_time(spark, warehouse, zone, instant, day):
+    delivered_at, unstamped = datetime.fromisoformat(instant), frame(spark, [("o1", "{}", None)], ORDERS.schema)
+    land(warehouse, ORDERS, unstamped, day, zone=zone, delivered_at=delivered_at)
+    assert values(warehouse.raw_table(ORDERS).read(), "ingested_at") == [(at(day),)]
+    assert load_instant(at(day).date(), zone) - delivered_at == timedelta(hours=1)

@@ -6,12 +6,14 @@ from decimal import Decimal
 import pytest
 
 from tests.awkward_tables import DELIVERY_DAYS
-from tests.builders import customer, goods_return, order, product, staging_of, stock_count, values
+from tests.builders import customer, goods_return, order, product, staging_of, stock_count, values, write_feeds
 from tests.comparison import assert_matches_sql
 from tillhouse.definitions import definition
 from tillhouse.marts import direct
 from tillhouse.marts.dimensions import dim_date
-from tillhouse.marts.incremental import merge_order_fact
+from tillhouse.marts.incremental import merge_order_fact, merged_order_fact
+from tillhouse.plans.ingest import run_ingestion
+from tillhouse.plans.merges import run_merges
 from tillhouse.sources.feeds import CUSTOMERS, INVENTORY, ORDERS, PRODUCTS, RETURNS
 from tillhouse.staging.layer import Staging
 
@@ -40,6 +42,24 @@ def test_an_order_fact_merged_load_by_load_equals_one_built_at_once(spark, wareh
     assert_matches_sql(repeated.drop("merge_action"), definition("fact_orders"), awkward_dir)
 
 
+def test_rows_that_land_after_their_own_load_reach_the_merged_tables(spark, warehouse, tmp_path):
+    deliveries = {
+        29: {ORDERS: [order("o1", "2025-06-29"), order("o2", "2025-06-29 23:30")]},
+        30: {
+            ORDERS: [order("late", "2025-06-01"), order("o1", "2025-06-02", status="OUTDATED")],
+            RETURNS: [goods_return("r1", "2025-06-03")],
+            CUSTOMERS: [customer(1, "2025-06-04")],
+        },
+    }
+    for day, rows in deliveries.items():
+        run_ingestion(warehouse, write_feeds(tmp_path / str(day), rows), str(day))
+        today, yesterday = date(2025, 6, day), date(2025, 6, day - 1)
+        run_merges(Staging.over_warehouse(warehouse), warehouse, today, str(day), since=yesterday)
+
+    merged = merged_order_fact(warehouse).read().where("customer_sk IS NOT NULL AND status = 'PENDING'")
+    assert values(merged, "order_id", "is_returned") == [("late", 0), ("o1", 1), ("o2", 0)]
+
+
 @pytest.fixture(scope="module")
 def wide(spark):
     """Look up a column of the wide table, as a list over the orders o1 to o5."""

@@ -145,6 +145,28 @@ def test_a_load_for_a_day_that_is_already_stored_does_nothing(spark, warehouse):
     assert values(vault.report("earlier", [HUB_CUSTOMER])) == [("hub_customer", 1, 0, 0, 1)]
 
 
+def test_a_rerun_of_a_day_takes_in_what_has_landed_since_without_putting_off_the_next_day(warehouse, deliver):
+    vault, models = Vault(warehouse), [HUB_CUSTOMER, SAT_CUSTOMER]
+    runs = [
+        (20, [customer(1, "2025-01-20", phone="a")]),
+        (20, [customer(1, "2025-01-20 22:30", phone="b"), customer(2, "2025-01-02", phone="x")]),
+        (21, [customer(1, "2025-01-21", phone="c")]),
+        (20, [customer(1, "2025-01-20 22:45", phone="overtaken"), customer(3, "2025-01-20", phone="y")]),
+    ]
+    for number, (day, rows) in enumerate(runs):
+        vault.load(deliver({CUSTOMERS: rows}), f"run {number}", through=january(day), models=models)
+
+    second = timedelta(seconds=1)
+    assert values(vault.read(HUB_CUSTOMER), "customer_bk") == [(1,), (2,), (3,)]
+    assert values(vault.read(SAT_CUSTOMER), "phone", "load_date") == [
+        ("a", load_of(20)),
+        ("b", load_of(20) + second),
+        ("c", load_of(21)),
+        ("x", load_of(20) + second),
+        ("y", load_of(21) + second),
+    ]
+
+
 def test_a_stopped_merge_leaves_the_table_and_a_repeated_one_changes_nothing(spark, warehouse):
     def merge(day, run_id, *documents):
         staged = staging_of(spark, {CUSTOMERS: documents}).latest(CUSTOMERS)

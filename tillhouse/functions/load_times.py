@@ -1,14 +1,32 @@
 """The warehouse's clock: one load a day at 23:00, which sees all rows ingested up to that instant.
 
-Timestamps carry no zone, so nothing here depends on the zone of the session or the machine.
+Timestamps are wall-clock times of the load zone and carry no zone themselves, so nothing here depends on the
+zone of the session or the machine.
 """
 
-from datetime import date
+from datetime import UTC, date, datetime, time, timedelta
+from zoneinfo import ZoneInfo
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 LOAD_HOUR = 23
+LOAD_ZONE = "America/New_York"
+
+
+def as_timestamp(wall_clock: datetime) -> Column:
+    """A literal that no session's zone can shift."""
+    return F.lit(wall_clock.replace(tzinfo=None).isoformat()).cast("timestamp_ntz")
+
+
+def local_time(instant: datetime, zone: str) -> Column:
+    """What the clocks of a zone show at an instant."""
+    return as_timestamp(instant.astimezone(ZoneInfo(zone)))
+
+
+def load_instant(day: date, zone: str) -> datetime:
+    """When a day's load is due, in UTC."""
+    return datetime.combine(day, time(LOAD_HOUR), ZoneInfo(zone)).astimezone(UTC)
 
 
 def load_time(day: date | Column) -> Column:
@@ -16,6 +34,13 @@ def load_time(day: date | Column) -> Column:
     return F.lit(day).cast("timestamp_ntz") + F.expr(f"INTERVAL {LOAD_HOUR} HOURS")
 
 
+def load_after(last_load: datetime, today: date | None) -> datetime:
+    """The next day's load; or, if that is not due by `today`, a supplement one second after the last."""
+    if today and last_load.date() >= today:
+        return last_load + timedelta(seconds=1)
+    return datetime.combine(last_load.date() + timedelta(days=1), time(LOAD_HOUR))
+
+
 def first_load_day(ingested_at: Column) -> Column:
     """The day of the first load at or after `ingested_at`."""
     return (ingested_at + F.expr(f"INTERVAL {24 - LOAD_HOUR} HOURS - INTERVAL 1 MICROSECOND")).cast("date")

@@ -7,11 +7,16 @@ from pyspark.sql import functions as F
 
 from tillhouse.marts.dimensions import dim_date
 from tillhouse.marts.facts import ORDER_FACT_COLUMNS, fact_orders, resolve, with_return_flag
+from tillhouse.operators.concurrency import together
+from tillhouse.operators.frames import union_all
+from tillhouse.operators.joins import narrowed
 from tillhouse.operators.merging import merge, merge_action, merge_outcome
-from tillhouse.sources.feeds import CUSTOMERS, ORDERS, PRODUCTS, RETURNS
+from tillhouse.operators.scratch import materialize
+from tillhouse.sources.feeds import CUSTOMERS, ORDERS, PRODUCTS, RETURNS, Feed
 from tillhouse.sources.tables import KeyedTable
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.staging.layer import Staging
+from tillhouse.staging.models import latest
 
 # Stored rows keep the ids that their document named, known or not. So a customer or product that
 # arrives late is picked up without reading old order documents again.
@@ -28,47 +33,66 @@ def merged_order_fact(warehouse: Warehouse) -> KeyedTable:
 def merge_order_fact(warehouse: Warehouse, staging: Staging, run_id: str, *, since: date | None = None) -> DataFrame:
     """Bring `fact_orders_merged` up to date, and return it with what the run did to each row.
 
-    Only order documents after the load of the day `since`, that of the last merge, are read. Only rows
-    that change are written.
+    The table must already reflect every document up to the load of the day `since`. Later documents tell which
+    orders are affected; only those are compared, and only rows that change are written. Feeds are read several
+    times, so `staging` should be parsed.
     """
     table = merged_order_fact(warehouse)
-    arrived = staging.between_loads(after=since).latest(ORDERS).withColumnsRenamed(_NAMED_IDS)
-    if table.exists():
-        changes = _changes(table.read(), arrived, staging)
-    else:
-        first_build = _as_fact(with_return_flag(arrived, staging.latest(RETURNS)), staging)
-        changes = first_build.withColumn("merge_action", F.lit("inserted"))
-    merge(table, changes, run_id)
+    if not table.exists():
+        flagged = with_return_flag(staging.latest(ORDERS).withColumnsRenamed(_NAMED_IDS), staging.latest(RETURNS))
+        first_build = _as_fact(flagged, staging.ids(CUSTOMERS), staging.ids(PRODUCTS))
+        merge(table, first_build.withColumn("merge_action", F.lit("inserted")), run_id)
+    elif not table.has_run(run_id):
+        merge(table, _changes(table, staging, staging.between_loads(after=since)), run_id)
     return merge_outcome(table, run_id).drop(*_NAMED_IDS.values())
 
 
-def _as_fact(flagged: DataFrame, staging: Staging, *also: str) -> DataFrame:
+def _as_fact(flagged: DataFrame, customers: DataFrame, products: DataFrame, *also: str) -> DataFrame:
     with_ids = flagged.withColumns({key: F.col(named) for key, named in _NAMED_IDS.items()})
-    resolved = resolve(with_ids, staging.ids(CUSTOMERS), staging.ids(PRODUCTS))
-    return fact_orders(resolved, dim_date(staging.spark), *_NAMED_IDS.values(), *also)
+    resolved = resolve(with_ids, customers, products)
+    return fact_orders(resolved, dim_date(flagged.sparkSession), *_NAMED_IDS.values(), *also)
 
 
-def _changes(stored: DataFrame, arrived: DataFrame, staging: Staging) -> DataFrame:
+def _affected_ids(table: KeyedTable, staging: Staging, arrived: Staging) -> DataFrame:
+    """Orders with a new document, those that a changed return names or named, and those that waited for an id."""
+
+    def waited_for(feed: Feed, surrogate_key: str) -> DataFrame:
+        key = feed.key.name
+        waiting = table.ever_written().where(F.isnull(surrogate_key)).withColumnRenamed(_NAMED_IDS[key], key)
+        return narrowed(waiting, materialize(arrived.ids(feed)), key)
+
+    causes = together(
+        staging.spark,
+        lambda: arrived.versions(ORDERS, fields=()),
+        lambda: narrowed(staging.versions(RETURNS), materialize(arrived.ids(RETURNS)), "return_id"),
+        lambda: waited_for(CUSTOMERS, "customer_sk"),
+        lambda: waited_for(PRODUCTS, "product_sk"),
+    )
+    return materialize(union_all(rows.select("order_id") for rows in causes).distinct())
+
+
+def _changes(table: KeyedTable, staging: Staging, arrived: Staging) -> DataFrame:
     """The rows that are new or differ from what `was` stored, each with its `merge_action`."""
     whole_row = F.struct(*_STORED_COLUMNS)
-    known_orders = (
-        stored.select("order_id", whole_row.alias("was"))
-        .join(arrived.select("order_id", F.struct(*_FROM_DOCUMENT).alias("sent")), "order_id", "full")
-        .selectExpr(
-            "order_id",
-            "was",
-            "sent IS NOT NULL AS has_document",
-            *(f"if(sent IS NULL, was.{name}, sent.{name}) AS {name}" for name in _FROM_DOCUMENT),
-        )
-    )
-    may_have_changed = with_return_flag(known_orders, staging.latest(RETURNS)).where(
-        """has_document OR is_returned != was.is_returned
-        OR (was.customer_sk IS NULL AND named_customer_id IS NOT NULL)
-        OR (was.product_sk IS NULL AND named_product_id IS NOT NULL)"""
+    sent = arrived.latest(ORDERS).withColumnsRenamed(_NAMED_IDS)
+    newest = (f"if(sent IS NULL, was.{name}, sent.{name}) AS {name}" for name in _FROM_DOCUMENT)
+    affected = materialize(
+        table.rows_with(_affected_ids(table, staging, arrived))
+        .select("order_id", whole_row.alias("was"))
+        .join(sent.select("order_id", F.struct(*_FROM_DOCUMENT).alias("sent")), "order_id", "full")
+        .selectExpr("order_id", "was", *newest)
     )
+
+    def known_ids(feed: Feed) -> DataFrame:
+        key = feed.key.name
+        return narrowed(staging.versions(feed, ()), affected.withColumnRenamed(_NAMED_IDS[key], key), key).select(key)
+
+    all_returns = staging.versions(RETURNS, ["order_id"])
+    their_return_ids = materialize(narrowed(all_returns, affected, "order_id").select("return_id").distinct())
+    flagged = with_return_flag(affected, latest(narrowed(all_returns, their_return_ids, "return_id"), RETURNS))
     fact_differs = F.struct(*ORDER_FACT_COLUMNS) != F.struct(*(f"was.{name}" for name in ORDER_FACT_COLUMNS))
     return (
-        _as_fact(may_have_changed, staging, "was")
+        _as_fact(flagged, known_ids(CUSTOMERS).distinct(), known_ids(PRODUCTS).distinct(), "was")
         .where(~whole_row.eqNullSafe(F.col("was")))
         .select(*_STORED_COLUMNS, merge_action(F.isnull("was"), fact_differs))
     )

@@ -64,7 +64,7 @@ def fact_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_orders_merge(spark: SparkSession, data_dir: str, *, first_build: date = PREVIOUS_CLOSE) -> DataFrame:
     """An order fact built at an earlier load and then merged up to date, with each row's action."""
-    staging, warehouse = Staging.open(spark, data_dir), Warehouse.temporary(spark)
+    staging, warehouse = Staging.open(spark, data_dir).parsed_once(), Warehouse.temporary(spark)
     merge_order_fact(warehouse, staging.between_loads(through=first_build), "first build")
     return merge_order_fact(warehouse, staging, "merge", since=first_build)
 

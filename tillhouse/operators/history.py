@@ -1,36 +1,35 @@
 """Versioned history: what each daily load sees, which of that is a change, and what held when."""
 
 from collections.abc import Sequence
-from datetime import date, timedelta
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.load_times import first_load_day, load_time
+from tillhouse.functions.load_times import as_timestamp, first_load_day, load_time
 from tillhouse.operators.frames import union_all
+from tillhouse.operators.joins import narrowed
 from tillhouse.operators.latest import latest_per_key
 from tillhouse.operators.running import LastKnown, with_running
 from tillhouse.operators.scratch import materialize
 
 
-def with_load_date(rows: DataFrame, last_load: date | None = None) -> DataFrame:
+def with_load_date(rows: DataFrame, next_load: datetime | None = None) -> DataFrame:
     """Add `load_date`, the first load that sees the row.
 
-    Loads up to the day `last_load` are over, so anything older belongs to the load after it.
+    Loads before `next_load` are over, so anything older belongs to that one.
     """
-    day = first_load_day(F.col("ingested_at"))
-    if last_load:
-        day = F.greatest(day, F.lit(last_load + timedelta(days=1)))
-    return rows.withColumn("load_date", load_time(day))
+    due = load_time(first_load_day(F.col("ingested_at")))
+    return rows.withColumn("load_date", F.greatest(due, as_timestamp(next_load)) if next_load else due)
 
 
-def daily_versions(rows: DataFrame, key: str, last_load: date | None = None) -> DataFrame:
+def daily_versions(rows: DataFrame, key: str, next_load: datetime | None = None) -> DataFrame:
     """Per non-null key and load, the row that the load finds staged, if one arrived for it.
 
     This replays any number of daily loads in one pass. It also leaves at most one row per key and
     day, which is what bounds the windows per key in this module.
     """
-    dated = with_load_date(rows.where(F.isnotnull(key)), last_load)
+    dated = with_load_date(rows.where(F.isnotnull(key)), next_load)
     return latest_per_key(dated, [key, "load_date"], ["ingested_at"])
 
 
@@ -42,7 +41,8 @@ def changes_only(daily: DataFrame, stored: DataFrame | None, key: str, time: str
     """
     rows = daily.withColumn("_incoming", F.lit(True))
     if stored is not None:
-        rows = union_all([rows, stored.select(key, time, *tracked)])
+        rows = materialize(rows)
+        rows = union_all([rows, narrowed(stored.select(key, time, *tracked), rows, key)])
     state = F.struct(*tracked)
     same_as_before = F.lag(state).over(Window.partitionBy(key).orderBy(time)).eqNullSafe(state)
     return rows.withColumn("_same", same_as_before).where("_incoming AND NOT _same").select(*daily.columns)

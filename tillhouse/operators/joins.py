@@ -23,6 +23,15 @@ def lookup(
     return df.join(table.withColumnsRenamed(renamed), F.expr(same_key), how).drop(*renamed.values())
 
 
+def narrowed(stored: DataFrame, written: DataFrame, key: str) -> DataFrame:
+    """The rows of a large table whose `key` occurs in a written one.
+
+    Spark knows the size of a written table before it starts. If the keys are few, it broadcasts them, and the
+    large table is thinned out as it is scanned. An anti or outer join could only broadcast the large side.
+    """
+    return lookup(stored, written.select(key), [key], how="left_semi")
+
+
 def with_presence(df: DataFrame, table: DataFrame, key: str, name: str) -> DataFrame:
     """Add the boolean `name`: whether the row's `key` occurs in `table`, which is unique in it."""
     marked = lookup(df, table.select(key, F.lit(True).alias(name)), [key])

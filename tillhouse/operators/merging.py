@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.scratch import materialize
 from tillhouse.sources.tables import KeyedTable
 
 
@@ -11,11 +12,15 @@ def merge_action(is_new: Column, differs: Column) -> Column:
     return F.when(is_new, "inserted").when(differs, "updated").otherwise("unchanged").alias("merge_action")
 
 
-def changed_rows(incoming: DataFrame, stored: DataFrame | None, key: str, compare: str) -> DataFrame:
-    """The incoming rows, unique in `key`, that are new or differ in `compare`, with their action."""
-    known = (incoming.limit(0) if stored is None else stored).select(key, F.struct(compare).alias("_stored"))
+def changed_rows(incoming: DataFrame, table: KeyedTable, compare: str) -> DataFrame:
+    """The incoming rows, unique in the table's key, that are new or differ in `compare`, with their action."""
+    if not table.exists():
+        return incoming.withColumn("merge_action", F.lit("inserted"))
+    incoming = materialize(incoming)
+    known = table.rows_with(incoming.select(*table.keys)).select(*table.keys, F.struct(compare).alias("_stored"))
     action = merge_action(F.isnull("_stored"), F.col("_stored") != F.struct(compare))
-    return incoming.join(known, key, "left").select(*incoming.columns, action).where("merge_action != 'unchanged'")
+    compared = incoming.join(known, table.keys, "left").select(*incoming.columns, action)
+    return compared.where("merge_action != 'unchanged'")
 
 
 def merge(table: KeyedTable, changes: DataFrame, run_id: str) -> None:

@@ -3,13 +3,14 @@
 import logging
 import time
 from collections.abc import Callable
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.functions.load_times import LOAD_ZONE, local_time
 from tillhouse.operators.concurrency import for_each
 from tillhouse.operators.frames import spread, union_all
 from tillhouse.operators.screening import screen
@@ -21,13 +22,24 @@ log = logging.getLogger(__name__)
 # A feed lands after those that its documents refer to.
 LANDING_ORDER = ((PRODUCTS, CUSTOMERS), (ORDERS,), (RETURNS, INVENTORY))
 
+ReadDelivery = Callable[[SparkSession, str, Feed], DataFrame]
 
-def land(warehouse: Warehouse, feed: Feed, deliveries: DataFrame, run_id: str) -> None:
+
+def land(
+    warehouse: Warehouse,
+    feed: Feed,
+    deliveries: DataFrame,
+    run_id: str,
+    *,
+    zone: str = LOAD_ZONE,
+    delivered_at: datetime | None = None,
+) -> None:
     """Append a feed's deliveries, repeats and all. Rows that are no JSON object are kept apart.
 
-    A row without an ingestion time gets the present one.
+    A row without an ingestion time gets the time in the load `zone` at `delivered_at`, by default now.
     """
-    stamped = deliveries.withColumn("ingested_at", F.coalesce("ingested_at", F.localtimestamp()))
+    arrival = local_time(delivered_at or datetime.now(UTC), zone)
+    stamped = deliveries.withColumn("ingested_at", F.coalesce("ingested_at", arrival))
     judged = screen(stamped).withColumn("rejected", F.isnull("document")).drop("document")
     warehouse.raw_table(feed).append(judged, run_id)
 
@@ -58,7 +70,9 @@ def run_ingestion(
     delivery_dir: str,
     run_id: str,
     *,
-    read: Callable[[SparkSession, str, Feed], DataFrame] = read_feed,
+    read: ReadDelivery = read_feed,
+    zone: str = LOAD_ZONE,
+    delivered_at: datetime | None = None,
     retries: int = 2,
     retry_delay: timedelta = timedelta(minutes=5),
 ) -> DataFrame:
@@ -72,7 +86,8 @@ def run_ingestion(
         for retries_left in range(retries, -1, -1):
             try:
                 if not warehouse.raw_table(feed).has_run(run_id):
-                    land(warehouse, feed, spread(read(warehouse.spark, delivery_dir, feed)), run_id)
+                    delivered = spread(read(warehouse.spark, delivery_dir, feed))
+                    land(warehouse, feed, delivered, run_id, zone=zone, delivered_at=delivered_at)
                 return
             except (PySparkException, Py4JJavaError, OSError) as error:
                 if not retries_left:

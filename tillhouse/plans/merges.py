@@ -6,25 +6,43 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.marts.incremental import merge_order_fact
-from tillhouse.operators.frames import union_all
+from tillhouse.operators.frames import literal_rows, union_all
+from tillhouse.operators.scratch import scratch_scope
+from tillhouse.sources.feeds import CUSTOMERS, ORDERS, PRODUCTS, RETURNS
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.staging.layer import Staging
 from tillhouse.vault.current import merge_current_details
 from tillhouse.vault.models import SATELLITES
 
+_FEEDS = (CUSTOMERS, PRODUCTS, ORDERS, RETURNS)
+_PROGRESS = "through date, landings map<string, int>"
+
 
 def run_merges(
     staging: Staging, warehouse: Warehouse, run_date: date, run_id: str, *, since: date | None = None
 ) -> DataFrame:
     """Merge customers, products and the order fact as the load of `run_date` sees them; count the actions.
 
-    `since` is the day of the last merge. Without it all documents are compared, late landings included.
+    A finished merge records the last load and landings that it saw. The next one reaches back as far as the oldest
+    row that has landed since, however late. Raw tables outside a warehouse have no numbered landings: all their
+    documents are compared, unless `since` promises that those up to that day's load have all been merged.
     """
-    seen = staging.between_loads(through=run_date)
-    merged = {}
-    for satellite in SATELLITES:
-        arrived = seen.between_loads(after=since).latest(satellite.feed)
-        merged[f"{satellite.name}_current"] = merge_current_details(warehouse, satellite, arrived, run_date, run_id)
-    merged["fact_orders_merged"] = merge_order_fact(warehouse, seen, run_id, since=since)
+    begun, finished = (warehouse.table("marts", name) for name in ("merge_begun", "merge_finished"))
+    last_load, landings = finished.read().first() if finished.exists() else (None, {})
+    through = max(run_date, last_load or run_date)
+    landed = {feed.table: staging.landed_after(feed, landings.get(feed.table)) for feed in _FEEDS}
+    if None not in landed.values():
+        since = last_load and min(new.complete_through(last_load) for new in landed.values())
+        landings |= {table: new.landing for table, new in landed.items() if new.landing}
+    # Noted before anything is merged, so that a restart cannot claim landings that its finished tables never saw.
+    begun.replace(literal_rows(staging.spark, [{"through": str(through), "landings": landings}], _PROGRESS), run_id)
+
+    seen, merged = staging.between_loads(through=through), {}
+    with scratch_scope(staging.spark):
+        for satellite in SATELLITES:
+            arrived = seen.between_loads(after=since).latest(satellite.feed)
+            merged[f"{satellite.name}_current"] = merge_current_details(warehouse, satellite, arrived, through, run_id)
+        merged["fact_orders_merged"] = merge_order_fact(warehouse, seen, run_id, since=since)
+    finished.replace(begun.written_by(run_id), run_id)
     actions = union_all(rows.select(F.lit(name).alias("table_name"), "merge_action") for name, rows in merged.items())
     return actions.groupBy("table_name", "merge_action").agg(F.count("*").alias("row_count"))

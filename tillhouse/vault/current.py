@@ -38,7 +38,7 @@ def merge_current_details(
         load_time(load_day).alias("load_date"),
         satellite.hash_diff(),
     )
-    merge(table, changed_rows(incoming, table.read_if_exists(), key, "hash_diff"), run_id)
+    merge(table, changed_rows(incoming, table, "hash_diff"), run_id)
     return merge_outcome(table, run_id)
 
 

@@ -2,12 +2,12 @@
 
 import logging
 from collections.abc import Sequence
-from datetime import date, timedelta
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.load_times import load_time
+from tillhouse.functions.load_times import load_after
 from tillhouse.operators.concurrency import for_each
 from tillhouse.operators.frames import union_all
 from tillhouse.operators.latest import latest_per_key
@@ -22,9 +22,9 @@ log = logging.getLogger(__name__)
 _WAVES = (Hub, Link | Satellite, Snapshot)
 
 
-def _progress(stored: DataFrame, model: HistoryModel) -> tuple[date | None, int | None]:
+def _progress(stored: DataFrame, model: HistoryModel) -> tuple[datetime | None, int | None]:
     """The last load and the last landing that added rows to a table."""
-    return stored.agg(F.max(model.start).cast("date"), F.max("landing")).first()
+    return stored.agg(F.max(model.start), F.max("landing")).first()
 
 
 class Vault:
@@ -33,6 +33,7 @@ class Vault:
     A table's own rows say which load and which landing it has seen last, so there is no bookkeeping to
     get out of step. A load reads only the documents since then, reaching back as far as the oldest that
     has newly landed. Rows that landed after their own load had run are thus taken up by the next one.
+    If that is a rerun of the same day, it is a supplement, dated one second after the load before it.
 
     Raw tables outside a warehouse have no numbered landings. All their documents are compared, unless
     `on_time` promises that none has landed after its load.
@@ -63,18 +64,20 @@ class Vault:
         run_id: str,
         *,
         through: date | None = None,
+        run_date: date | None = None,
         models: Sequence[HistoryModel] = HISTORY_MODELS,
     ) -> None:
         """Catch up on the daily loads up to the day `through`, or on all for which there are rows.
 
-        Tables that this run has finished are skipped, so a stopped run is simply started again.
+        Late rows are never put off beyond `run_date`, which is `through` by default. Tables that this run has
+        finished are skipped, so a stopped run is simply started again.
         """
         unfinished = [model for model in models if not self.table(model).has_run(run_id)]
         for wave in _WAVES:
             for_each(
                 self.warehouse.spark,
                 (model for model in unfinished if isinstance(model, wave)),
-                lambda model: self._load_table(model, staging, through, run_id),
+                lambda model: self._load_table(model, staging, through, run_date or through, run_id),
             )
 
     def report(self, run_id: str, models: Sequence[HistoryModel] = HISTORY_MODELS) -> DataFrame:
@@ -100,19 +103,23 @@ class Vault:
             "count_if(next_is_new AND NOT is_new) AS rows_closed",
         )
 
-    def _load_table(self, model: HistoryModel, staging: Staging, through: date | None, run_id: str) -> None:
+    def _load_table(
+        self, model: HistoryModel, staging: Staging, through: date | None, run_date: date | None, run_id: str
+    ) -> None:
         table = self.table(model)
         stored = table.read_if_exists()
         last_load, landing = (None, None) if stored is None else _progress(stored, model)
-        if through and last_load and last_load >= through:
-            return
         landed = staging.landed_after(model.feed, landing)
-        after = last_load and self._complete_through(last_load, landed)
+        after = next_load = None
+        if last_load:
+            after, next_load = self._complete_through(last_load.date(), landed), load_after(last_load, run_date)
+            # A rerun of an earlier day must not take that day's versions for the newest.
+            through = through and max(through, last_load.date())
         versions = staging.between_loads(after, through).versions(model.feed, model.fields)
         if isinstance(model, Link):
-            rows = model.new_rows(self._with_waiting(model, versions), self._parents(model, through), stored, last_load)
+            rows = model.new_rows(self._with_waiting(model, versions), self._parents(model, through), stored, next_load)
         else:
-            rows = model.new_rows(versions, stored, last_load)
+            rows = model.new_rows(versions, stored, next_load)
         if landed and landed.landing:
             landing = landed.landing
         table.append(rows.withColumn("landing", F.lit(landing).cast("int")), run_id)
@@ -122,7 +129,7 @@ class Vault:
         """The last load up to which a table is known to have seen every document."""
         if landed is None:
             return last_load if self.on_time else None
-        return min(last_load, landed.first_load - timedelta(days=1)) if landed.first_load else last_load
+        return landed.complete_through(last_load)
 
     def _with_waiting(self, link: Link, versions: DataFrame) -> DataFrame:
         """Add the versions that the last load set aside, in the same write as its pairs, for want of a parent.
@@ -136,4 +143,4 @@ class Vault:
 
     def _parents(self, link: Link, through: date | None) -> DataFrame:
         hub = self.read(link.parent)
-        return hub.where(F.col("load_date") <= load_time(through)) if through else hub
+        return hub.where(F.col("load_date").cast("date") <= through) if through else hub

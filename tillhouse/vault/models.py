@@ -1,13 +1,13 @@
 """What a load adds to each history table.
 
 Each model turns typed document versions into the rows to append, given what is `stored` (None before
-the first load) and the day of the last stored load. The versions may span any number of daily loads:
+the first load) and the time of the next load after it. The versions may span any number of daily loads:
 loading days together gives the same rows as loading them one by one. Stored rows never change; the
 end of a version is derived from the start of the next when the table is read.
 """
 
 from dataclasses import dataclass
-from datetime import date
+from datetime import datetime
 from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame
@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.hashing import hash_diff, hash_key
 from tillhouse.operators.history import changes_only, daily_versions, with_end, with_load_date
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import lookup, narrowed
 from tillhouse.operators.latest import latest_per_key
+from tillhouse.operators.scratch import materialize
 from tillhouse.sources.feeds import CUSTOMERS, ORDERS, PRODUCTS, Feed
 from tillhouse.vocabulary import MASTER_DATA_SOURCE, ORDER_SOURCE
 
@@ -53,7 +54,10 @@ class HistoryModel:
 
 
 def _not_yet_stored(rows: DataFrame, stored: Stored, key: str) -> DataFrame:
-    return rows if stored is None else rows.join(stored.select(key), key, "left_anti").select(*rows.columns)
+    if stored is None:
+        return rows
+    rows = materialize(rows)
+    return rows.join(narrowed(stored.select(key), rows, key), key, "left_anti").select(*rows.columns)
 
 
 @dataclass(frozen=True)
@@ -77,10 +81,10 @@ class Hub(HistoryModel):
             F.lit(self.record_source).alias("record_source"),
         )
 
-    def new_rows(self, versions: DataFrame, stored: Stored = None, last_load: date | None = None) -> DataFrame:
+    def new_rows(self, versions: DataFrame, stored: Stored = None, next_load: datetime | None = None) -> DataFrame:
         identified = versions.where(F.isnotnull(self.id))
         first_seen = identified.groupBy(self.id).agg(F.min("ingested_at").alias("ingested_at"))
-        return _not_yet_stored(self.register(with_load_date(first_seen, last_load)), stored, self.business_key)
+        return _not_yet_stored(self.register(with_load_date(first_seen, next_load)), stored, self.business_key)
 
 
 @dataclass(frozen=True)
@@ -99,8 +103,8 @@ class Satellite(HistoryModel):
     def hash_diff(self) -> Column:
         return hash_diff(self.tracked, null_as_empty=self.null_as_empty).alias("hash_diff")
 
-    def new_rows(self, versions: DataFrame, stored: Stored = None, last_load: date | None = None) -> DataFrame:
-        changes = self._changes(versions, stored, last_load)
+    def new_rows(self, versions: DataFrame, stored: Stored = None, next_load: datetime | None = None) -> DataFrame:
+        changes = self._changes(versions, stored, next_load)
         return changes.drop(self.id).withColumn("record_source", F.lit(self.hub.record_source))
 
     def as_read(self, stored: DataFrame) -> DataFrame:
@@ -111,8 +115,8 @@ class Satellite(HistoryModel):
         """Each entity's id and open version, from all its documents, without storing the history."""
         return latest_per_key(self._changes(versions, None, None), [self.hub.hash_key], [self.start])
 
-    def _changes(self, versions: DataFrame, stored: Stored, last_load: date | None) -> DataFrame:
-        hashed = daily_versions(versions, self.id, last_load).select(
+    def _changes(self, versions: DataFrame, stored: Stored, next_load: datetime | None) -> DataFrame:
+        hashed = daily_versions(versions, self.id, next_load).select(
             hash_key(self.id).alias(self.hub.hash_key), self.id, *self.attributes, self.start, self.hash_diff()
         )
         return changes_only(hashed, stored, self.hub.hash_key, self.start, ["hash_diff"])
@@ -131,8 +135,8 @@ class Snapshot(HistoryModel):
     def versioned_by(self) -> str:
         return self.id
 
-    def new_rows(self, versions: DataFrame, stored: Stored = None, last_load: date | None = None) -> DataFrame:
-        daily = daily_versions(versions, self.id, last_load).withColumnRenamed("load_date", self.start)
+    def new_rows(self, versions: DataFrame, stored: Stored = None, next_load: datetime | None = None) -> DataFrame:
+        daily = daily_versions(versions, self.id, next_load).withColumnRenamed("load_date", self.start)
         return changes_only(daily, stored, self.id, self.start, self.tracked).select(
             *versions.columns,
             hash_diff([self.id, self.start], null_as_empty=False, separator="|").alias("scd_id"),
@@ -171,11 +175,11 @@ class Link(HistoryModel):
         return f"version struct<{ids}, ingested_at timestamp_ntz>"
 
     def new_rows(
-        self, versions: DataFrame, parent_hub: DataFrame, stored: Stored = None, last_load: date | None = None
+        self, versions: DataFrame, parent_hub: DataFrame, stored: Stored = None, next_load: datetime | None = None
     ) -> DataFrame:
         """The pairs to add and, marked `rejected`, the current versions that still wait for their parent."""
         known = parent_hub.selectExpr(f"{self.parent.business_key} AS {self.parent.id}", "load_date AS known_from")
-        named = lookup(daily_versions(versions, self.id, last_load), known, [self.parent.id])
+        named = lookup(daily_versions(versions, self.id, next_load), known, [self.parent.id])
         paired = F.expr("known_from IS NOT NULL AND (until IS NULL OR known_from < until)")
         waits = F.expr("known_from IS NULL AND until IS NULL") & F.isnotnull(self.parent.id)
         rows = (
