@@ -4,9 +4,12 @@ import re
 from datetime import date
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from tillhouse.marts import direct
+from tests.builders import customer, order, product, staging_of
+from tillhouse.marts import direct, wide
+from tillhouse.marts.incremental import merge_order_fact
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.scratch import materialize
 from tillhouse.quality.column_tests import run_column_tests
@@ -14,11 +17,17 @@ from tillhouse.quality.declared_tests import STAGING_TESTS
 from tillhouse.quality.rules import evaluate
 from tillhouse.quality.suites import suites_as_of
 from tillhouse.sources.delimited import good_rows, read_archived_lines
-from tillhouse.sources.feeds import ORDERS
+from tillhouse.sources.feeds import CUSTOMERS, INVENTORY, ORDERS, PRODUCTS
 from tillhouse.staging.layer import Staging
 from tillhouse.stores.layouts import SALES
+from tillhouse.vault.loading import Vault
 
 AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+SCALED_DOWN = {
+    "spark.sql.shuffle.partitions": "32",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64KB",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64KB",
+}
 
 
 @pytest.fixture
@@ -66,6 +75,60 @@ def test_the_wide_table_gathers_nothing_in_one_task_and_broadcasts_only_the_cale
     assert re.search("Range|FileScan", broadcast).group() == "Range"
 
 
+def test_the_wide_table_shuffles_its_orders_three_times_and_splits_hot_keys(spark, plan_of, configure):
+    hot = "if(id % 3 = 0, 1, id % 500)"
+    orders = spark.range(0, 60_000, 1, 8).selectExpr(
+        "md5(string(id)) AS order_id",
+        f"{hot} AS customer_id",
+        f"{hot} AS product_id",
+        f"date_add('2024-01-01', int({hot})) AS order_date",
+        *("'PENDING' AS status", "decimal(id % 99) AS total_amount", "0 AS is_returned"),
+        *("date(NULL) AS return_date", "'' AS return_reason", "0.0 AS refund_amount"),
+    )
+    known = {CUSTOMERS: [customer(1, "2024-01-01")], PRODUCTS: [product(1, "2024-01-01")]}
+    star = direct.star(staging_of(spark, known))
+    configure(AS_IF_LARGE | SCALED_DOWN)
+    context = wide.Context(star.customers, star.products, star.calendar, star.staging.latest(INVENTORY))
+    table = wide.wide_orders(materialize(orders), context)
+    assert table.toArrow().num_rows == 60_000
+
+    # Orders are the left side of every join, so the plan lists their path first, down to their scan.
+    path_of_orders = plan_of(table).partition("FileScan")[0]
+    assert path_of_orders.count("Exchange") == 3 and "_slice" in path_of_orders
+    assert path_of_orders.count("skew=true") == 2
+
+
+def test_later_loads_and_merges_narrow_what_is_stored_before_any_shuffle(
+    spark, warehouse, data_root, plan_of, configure, monkeypatch
+):
+    def load(staging, run_id, since=None):
+        Vault(warehouse, on_time=True).load(staging, run_id)
+        merge_order_fact(warehouse, staging, run_id, since=since)
+
+    load(Staging.over_folder(spark, str(data_root / "sf0.01")).parsed_once(), "all")
+    written, write = [], DataFrameWriter.parquet
+
+    def noting(writer, path):
+        written.append(writer._df)
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting)
+    configure({"spark.sql.autoBroadcastJoinThreshold": "8KB"})
+    one_day = {CUSTOMERS: [customer(1, "2025-08-01")], ORDERS: [order("new", "2025-08-01")]}
+    load(staging_of(spark, one_day), "one day", since=date(2025, 7, 31))
+
+    narrowed = set()
+    for lines in (plan_of(df).splitlines() for df in written):
+        for place, line in enumerate(lines):
+            stored = re.search(r"FileScan.*/(hub_order|lnk_\w+|sat_customer\w+|customer_snapshot|fact_\w+)/", line)
+            # The link's rejected side holds the versions that still wait for a product, which are input to the load.
+            if stored and "rejected=true" not in line:
+                first_step = next(above for above in lines[place::-1] if re.search("Exchange|Join", above))
+                assert re.search("BroadcastHashJoin.*LeftSemi", first_step)
+                narrowed.add(stored[1])
+    assert len(narrowed) == 5
+
+
 def test_a_suite_takes_one_scan_and_one_more_per_unique_column(staging, plan_of):
     plan = plan_of(evaluate(staging.working_copy(ORDERS), suites_as_of(date(2025, 6, 30))["stg_orders"]))
     assert plan.count("FileScan") == 2
@@ -83,12 +146,7 @@ def test_a_report_on_delimited_lines_converts_only_its_own_columns(spark, awkwar
 
 def test_a_hot_key_is_split_when_an_aggregate_is_joined_back(spark, plan_of, configure):
     rows = materialize(spark.range(0, 240_000, 1, 8).selectExpr("if(rand(1) < 1 / 3, 0, id) AS key", "uuid() AS text"))
-    scaled_down = {
-        "spark.sql.shuffle.partitions": "32",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64KB",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64KB",
-    }
-    configure(AS_IF_LARGE | scaled_down)
+    configure(AS_IF_LARGE | SCALED_DOWN)
     total = lookup(rows, rows.groupBy("key").count(), ["key"]).agg(F.sum("count"), F.max("text"))
     total.collect()
     assert "skew=true" in plan_of(total)

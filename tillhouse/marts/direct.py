@@ -36,7 +36,7 @@ def fact_orders(staging: Staging) -> DataFrame:
 def fact_returns(staging: Staging) -> DataFrame:
     """The return fact."""
     known = staging.ids(CUSTOMERS), staging.ids(PRODUCTS), dim_date(staging.spark)
-    return facts.fact_returns(staging.latest(RETURNS), staging.latest(ORDERS), *known)
+    return facts.fact_returns(staging.working_copy(RETURNS), staging.latest(ORDERS), *known)
 
 
 def fact_inventory(staging: Staging) -> DataFrame:

@@ -52,10 +52,15 @@ def with_return_flag(orders: DataFrame, returns: DataFrame) -> DataFrame:
     return _with_one_return(orders, returns.select("order_id").distinct())
 
 
-def with_latest_return(orders: DataFrame, returns: DataFrame) -> DataFrame:
-    """Add `is_returned` and the most recent return. An undated one is the most recent; the id breaks ties."""
+def latest_returns(returns: DataFrame) -> DataFrame:
+    """Each order's most recent return. An undated one is the most recent; the id breaks ties."""
     latest = latest_per_key(returns, ["order_id"], ["return_date", "return_id"])
-    return _with_one_return(orders, latest.select("order_id", "return_date", "return_reason", "refund_amount"))
+    return latest.select("order_id", "return_date", "return_reason", "refund_amount")
+
+
+def with_latest_return(orders: DataFrame, returns: DataFrame) -> DataFrame:
+    """Add `is_returned` and the most recent return."""
+    return _with_one_return(orders, latest_returns(returns))
 
 
 def _with_one_return(orders: DataFrame, per_order: DataFrame) -> DataFrame:
@@ -72,7 +77,9 @@ def fact_returns(
     returns: DataFrame, orders: DataFrame, customers: DataFrame, products: DataFrame, calendar: DataFrame
 ) -> DataFrame:
     """One row per staged return, with reason flags. The product is that of the return's order."""
-    resolved = resolve(lookup(returns, orders.select("order_id", "product_id"), ["order_id"]), customers, products)
+    # Distinct ids have no hot key, so this plain join may use the partitioning that staged orders already have.
+    returned = orders.join(returns.select("order_id").distinct(), "order_id").select("order_id", "product_id")
+    resolved = resolve(lookup(returns, returned, ["order_id"]), customers, products)
     return _with_keys(resolved, calendar, "return_date", "customer", "product").select(
         "return_id",
         "order_id",

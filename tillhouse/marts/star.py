@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from tillhouse.marts import facts, wide
 from tillhouse.marts.dimensions import dim_date
+from tillhouse.operators.joins import lookup
 from tillhouse.operators.scratch import materialize
 from tillhouse.sources.feeds import INVENTORY, ORDERS, RETURNS
 from tillhouse.staging.layer import Staging
@@ -41,6 +42,19 @@ class Star:
             case _:
                 return dict(zip(DIMENSIONS, dimensions))[name]
 
+    def wide_orders_over(self, orders: DataFrame, returns: DataFrame, stock_counts: DataFrame) -> DataFrame:
+        """The wide table from the three stored facts, which may be older than staging."""
+
+        def with_id(fact: DataFrame, entity: str, dimension: DataFrame) -> DataFrame:
+            key = f"{entity}_sk"
+            return lookup(fact, dimension.selectExpr(f"{entity}_hk AS {key}", f"{entity}_id"), [key]).drop(key)
+
+        named = with_id(with_id(orders, "customer", self.customers), "product", self.products)
+        resolved = named.drop("date_key", "revenue").join(facts.latest_returns(returns), "order_id", "left")
+        counts = with_id(stock_counts, "product", self.products)
+        context = wide.Context(self.customers, self.products, self.calendar, counts)
+        return wide.wide_orders(materialize(resolved), context)
+
     def _resolved_orders(self) -> DataFrame:
         """The staged orders with their latest return and with unknown ids nulled, written once."""
         with self._orders_lock:

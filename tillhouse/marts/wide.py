@@ -56,10 +56,13 @@ class Context(NamedTuple):
         return described.join(stock, "product_id", "left")
 
 
-def _with_day_and_tier(orders: DataFrame, context: Context) -> DataFrame:
+def _with_day(rows: DataFrame, context: Context) -> DataFrame:
     parts = (f"{part} AS order_{part}" for part in ("year", "month", "month_name", "quarter", "day_name"))
-    dated = with_calendar(orders, context.calendar, "order_date", *parts, "is_weekend AS is_weekend_order")
-    return dated.withColumn("order_value_tier", value_tier(F.col("total_amount")))
+    return with_calendar(rows, context.calendar, "order_date", *parts, "is_weekend AS is_weekend_order")
+
+
+def _with_tier(orders: DataFrame) -> DataFrame:
+    return orders.withColumn("order_value_tier", value_tier(F.col("total_amount")))
 
 
 def orders_enriched(orders: DataFrame, context: Context) -> DataFrame:
@@ -67,7 +70,7 @@ def orders_enriched(orders: DataFrame, context: Context) -> DataFrame:
     for details in (context.product_details(), context.customer_details()):
         key, *described_by = details.columns
         orders = null_unless_known(orders, details, key, described_by)
-    return _with_day_and_tier(orders, context).select(*DETAIL_COLUMNS, "order_value_tier")
+    return _with_tier(_with_day(orders, context)).select(*DETAIL_COLUMNS, "order_value_tier")
 
 
 def _customer_side(orders: DataFrame, context: Context) -> tuple[DataFrame, dict[str, Column]]:
@@ -93,7 +96,7 @@ def wide_orders(orders: DataFrame, context: Context) -> DataFrame:
 
     `orders` is a written table of resolved orders with their latest return. Every measure is computed
     from it at its own grain (customer, product, product and day, category and month). Order rows are
-    sorted once, for the customer's history, and only widen in the last joins.
+    shuffled three times: for the customer's history, and to meet their customer and their product's day.
     """
     (per_customer, segment_columns), per_product, rows, growth = together(
         orders.sparkSession,
@@ -102,8 +105,8 @@ def wide_orders(orders: DataFrame, context: Context) -> DataFrame:
         lambda: customers.with_order_history(orders),
         lambda: materialize(products.category_month_growth(orders, context.products, context.calendar)),
     )
-    rows = lookup(rows, products.rolling_revenue(orders), products.PRODUCT_DAY, match_nulls=True)
-    rows = lookup(rows, per_product, ["product_id"], match_nulls=True)
+    product_days = lookup(products.rolling_revenue(orders), per_product, ["product_id"], match_nulls=True)
+    product_days = lookup(_with_day(product_days, context), growth, products.CATEGORY_MONTH)
     rows = lookup(rows, per_customer, ["customer_id"], match_nulls=True)
-    rows = lookup(_with_day_and_tier(rows, context), growth, products.CATEGORY_MONTH)
-    return rows.withColumns(segment_columns).select(*DETAIL_COLUMNS, *MEASURE_COLUMNS)
+    rows = lookup(rows, product_days, products.PRODUCT_DAY, match_nulls=True)
+    return _with_tier(rows).withColumns(segment_columns).select(*DETAIL_COLUMNS, *MEASURE_COLUMNS)
