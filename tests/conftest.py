@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.awkward_tables import write_awkward_tables
+from tillhouse.operators import slicing
 from tillhouse.session import build_session
 from tillhouse.sources.warehouse import Warehouse
 
@@ -50,6 +51,20 @@ def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
 
 
+@pytest.fixture
+def cuts_made(monkeypatch: pytest.MonkeyPatch) -> list[int]:
+    """Slice keys from five rows on, and note the number of cuts of each plan that does."""
+    made, count_cuts = [], slicing.count_cuts
+
+    def noting(df, position, cuts, name, **options):
+        made.append(len(cuts))
+        return count_cuts(df, position, cuts, name, **options)
+
+    monkeypatch.setattr(slicing, "_MIN_SLICE_ROWS", 5)
+    monkeypatch.setattr(slicing, "count_cuts", noting)
+    return made
+
+
 @pytest.fixture
 def configure(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]:
     """Change settings of the session for one test."""

@@ -141,6 +141,27 @@ def test_a_batch_that_was_stored_but_not_committed_is_not_counted_again(spark, a
     assert values(raw.read().union(raw.side(rejected=True))) == sorted(read_rows(awkward_dir, ORDERS))
 
 
+def test_a_replayed_batch_that_was_already_stored_still_moves_the_state_on(spark, awkward_dir, tmp_path):
+    replay = Replay(spark, DailyRevenue, awkward_dir, tmp_path)
+    replay.deliver(0, 1)
+    job = replay.catch_up(files_per_batch=1)
+    for commit in (tmp_path / "warehouse" / "checkpoints" / job.name / "commits").glob("*1*"):
+        commit.unlink()
+    replay.catch_up()
+    replay.deliver(*range(2, DELIVERIES))
+    replay.assert_complete(replay.catch_up())
+    assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+
+
+def test_the_history_of_a_hot_customer_is_sliced(spark, awkward_dir, tmp_path, cuts_made):
+    replay = Replay(spark, CustomerHistory, awkward_dir, tmp_path)
+    for numbers in ((0, 1), (2, 3)):
+        replay.deliver(*numbers)
+        job = replay.catch_up()
+    replay.assert_complete(job)
+    assert len(cuts_made) == 3 and min(cuts_made) > 3
+
+
 def test_a_running_stream_takes_up_files_as_they_arrive(warehouse, tmp_path):
     inbox, job = tmp_path / "inbox", DailyRevenue(warehouse)
     write_feed(inbox / ORDERS.table / "1.parquet", ORDERS, [order("o1", "2025-01-01")])

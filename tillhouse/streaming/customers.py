@@ -8,15 +8,20 @@ from tillhouse.operators.joins import lookup
 from tillhouse.operators.running import Following, Previous, Sum, with_running
 from tillhouse.operators.scratch import materialize
 from tillhouse.sources.feeds import CUSTOMERS
+from tillhouse.sources.tables import Table
 from tillhouse.staging.models import versions
-from tillhouse.streaming.job import StreamJob
+from tillhouse.streaming.job import LAYER, StreamJob
+from tillhouse.streaming.state import version_revisions
 from tillhouse.vault.models import CUSTOMER_SNAPSHOT
 
+_IN_TIME = (["customer_id"], ["valid_from"])
+
 
 class CustomerHistory(StreamJob):
     """Opens a version for every change of a customer's e-mail, street address or phone.
 
-    Batches must follow `ingested_at`; a row no newer than the customer's open version adds nothing.
+    As in the vault, versions are only appended; their numbers and ends follow from each other when they are read.
+    Batches must follow `ingested_at`; a row no newer than the customer's latest adds nothing.
     """
 
     name = "customer_history"
@@ -24,22 +29,28 @@ class CustomerHistory(StreamJob):
     keys = ("customer_id", "version_no")
     tracked = CUSTOMER_SNAPSHOT.tracked
 
-    def store(self, run_id: str, customers: DataFrame) -> None:
-        identified = versions(customers, CUSTOMERS).where("customer_id IS NOT NULL")
-        # Summing `step` numbers the versions: a new one adds 1, a stored one brings its own number.
-        steps = identified.selectExpr("customer_id", *self.tracked, "ingested_at AS valid_from", "1L AS step")
-        rows = materialize(steps.distinct())
-        if self.table.exists():
-            rows = self._after_open_versions(rows)
-        contact, in_time = F.struct(*self.tracked), (["customer_id"], ["valid_from"])
-        compared = with_running(rows, *in_time, before=Previous(contact))
-        openings = materialize(compared.where(~contact.eqNullSafe(F.col("before"))).drop("before"))
-        history = with_running(openings, *in_time, version_no=Sum("step"), valid_to=Following("valid_from"))
-        self.table.upsert(history.select(*self.keys, *self.tracked, "valid_from", "valid_to"), run_id)
-
-    def _after_open_versions(self, rows: DataFrame) -> DataFrame:
-        """The open versions of the batch's customers, and the batch's rows that are newer."""
-        still_open = self.table.rows_with(rows.select("customer_id").distinct()).where("valid_to IS NULL")
-        dated = lookup(rows, still_open.selectExpr("customer_id", "valid_from AS open_since"), ["customer_id"])
-        newer = dated.where("open_since IS NULL OR valid_from > open_since").drop("open_since")
-        return materialize(union_all([newer, still_open.withColumnRenamed("version_no", "step").drop("valid_to")]))
+    @property
+    def table(self) -> Table:
+        return self.warehouse.table(LAYER, self.name)
+
+    def changes(self, customers: DataFrame) -> DataFrame:
+        """The batch's rows, and for each of its customers one with the latest version `before` it."""
+        sent = versions(customers, CUSTOMERS.only(self.tracked)).withColumnRenamed("ingested_at", "valid_from")
+        known = version_revisions(customers, CUSTOMERS, *self.tracked).where("before IS NOT NULL").drop("after")
+        return union_all([sent, known]).where("customer_id IS NOT NULL")
+
+    def store(self, run_id: str, changes: DataFrame) -> None:
+        sent = changes.where("before IS NULL").drop("before").distinct()
+        known = changes.where("before IS NOT NULL").select("customer_id", "before")
+        newer = lookup(sent, known, ["customer_id"]).where("before IS NULL OR valid_from > before.ingested_at")
+        contact = F.struct(*self.tracked)
+        compared = with_running(materialize(newer), *_IN_TIME, previous=Previous(contact))
+        last_contact = F.coalesce("previous", F.col("before").dropFields("ingested_at"))
+        openings = compared.where(~contact.eqNullSafe(last_contact))
+        self.table.compact()
+        self.table.append(openings.select("customer_id", *self.tracked, "valid_from"), run_id)
+
+    def read(self) -> DataFrame:
+        openings = self.table.read().withColumn("step", F.lit(1))
+        history = with_running(openings, *_IN_TIME, version_no=Sum("step"), valid_to=Following("valid_from"))
+        return history.select(*self.keys, *self.tracked, "valid_from", "valid_to")

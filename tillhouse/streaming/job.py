@@ -7,13 +7,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillhouse.functions.load_times import LOAD_ZONE
 from tillhouse.operators.frames import union_all
 from tillhouse.operators.scratch import materialize, scratch_scope
 from tillhouse.sources.feeds import Feed, stream_feed
-from tillhouse.sources.folders import glob
+from tillhouse.sources.folders import exists
 from tillhouse.sources.tables import KeyedTable, Table
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.staging.models import latest, versions
+from tillhouse.streaming.state import state_settings
 
 LAYER = "live"
 
@@ -21,8 +22,8 @@ LAYER = "live"
 class StreamJob(ABC):
     """Keeps the table `name` of the live layer up to date from streams of the raw `feeds`.
 
-    No row is ever too late, so no watermark could bound Spark's state store. What a job has to remember
-    lies in tables instead: executors hold nothing between batches, and the cluster can change in size.
+    A job works out its `changes` in the stream, where it can remember a little about each key, and then has to
+    `store` them without scanning its table. No row is ever too late, so nothing is forgotten.
 
     Each batch writes under its own run id. When Spark replays a batch after a stop, the tables that
     already have it skip the write, so no row is lost or doubled.
@@ -32,17 +33,23 @@ class StreamJob(ABC):
     feeds: ClassVar[tuple[Feed, ...]]
     keys: ClassVar[tuple[str, ...]]
     newest_by: ClassVar[str | None] = None
+    keeps_state: ClassVar[bool] = True
 
-    def __init__(self, warehouse: Warehouse) -> None:
+    def __init__(self, warehouse: Warehouse, zone: str = LOAD_ZONE) -> None:
         self.warehouse = warehouse
+        self.zone = zone
 
     @property
     def table(self) -> Table:
         return self.warehouse.keyed_table(LAYER, self.name, self.keys, self.newest_by)
 
     @abstractmethod
-    def store(self, run_id: str, *raw: DataFrame) -> None:
-        """Apply a batch, given as the raw rows of each feed. `table` must be written last."""
+    def changes(self, *raw: DataFrame) -> DataFrame:
+        """The stream of what there is to store, from the raw stream of each feed."""
+
+    def store(self, run_id: str, changes: DataFrame) -> None:
+        """Apply a batch of `changes`. `table` must be written last."""
+        self.table.upsert(changes, run_id)
 
     def read(self) -> DataFrame:
         """The table as of the last finished batch."""
@@ -51,17 +58,19 @@ class StreamJob(ABC):
     def start(self, *raw: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume. Runs a batch `every` so often ("1 minute"), or else until it has caught up."""
         checkpoint = self.warehouse.folder("checkpoints", self.name)
-        if self.table.exists() and not glob(self.warehouse.spark, checkpoint):
+        if self.table.exists() and not exists(self.warehouse.spark, checkpoint):
             raise FileNotFoundError(f"{checkpoint} is gone, so new batches would be taken for ones already stored.")
-        tagged = (rows.withColumn("feed", F.lit(feed.table)) for feed, rows in zip(self.feeds, raw, strict=True))
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return (
-            union_all(tagged)
-            .writeStream.option("checkpointLocation", checkpoint)
-            .trigger(**trigger)
-            .foreachBatch(self._on_batch)
-            .start()
-        )
+        writer = type(self)(Warehouse(self.warehouse.spark, self.warehouse.root, sole_writer=True), self.zone)
+        changes = self.changes(*raw)
+        with state_settings(changes.sparkSession):
+            return (
+                changes.writeStream.outputMode("update")
+                .option("checkpointLocation", checkpoint)
+                .trigger(**trigger)
+                .foreachBatch(writer._on_batch)
+                .start()
+            )
 
     def follow(self, inbox: str, *, every: str | None = None, files_per_batch: int | None = None) -> StreamingQuery:
         """`start` on the files that are delivered to `<inbox>/<feed>`."""
@@ -69,19 +78,13 @@ class StreamJob(ABC):
         streams = (stream_feed(spark, inbox, feed, files_per_batch=files_per_batch) for feed in self.feeds)
         return self.start(*streams, every=every)
 
-    def remember(self, feed: Feed, raw: DataFrame, run_id: str) -> KeyedTable:
-        """Merge a batch into the job's own table of the feed's latest versions, and return that table."""
-        seen = self.warehouse.keyed_table(LAYER, f"{self.name}_{feed.table}", [feed.key.name], "ingested_at")
-        seen.upsert(latest(versions(raw, feed.without_long_text()), feed), run_id)
-        return seen
-
-    def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
+    def _on_batch(self, changes: DataFrame, batch_id: int) -> None:
         run_id = f"{self.name} batch {batch_id}"
-        if self.table.has_run(run_id):
-            return
-        raw = (batch.where(F.col("feed") == feed.table).select(*feed.columns) for feed in self.feeds)
         with scratch_scope(self.warehouse.spark):
-            self.store(run_id, *raw)
+            # State moves on as a batch is computed. That has to happen once and in full, even in a replay.
+            changes = materialize(changes) if self.keeps_state else changes
+            if not self.table.has_run(run_id):
+                self.store(run_id, changes)
 
 
 def added_to(totals: KeyedTable, amounts: DataFrame) -> DataFrame:

@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import flag, money_or_zero
 from tillhouse.operators.frames import union_all
-from tillhouse.operators.scratch import materialize
 from tillhouse.operators.screening import documents
 from tillhouse.plans.ingest import land
 from tillhouse.sources.feeds import ORDERS
 from tillhouse.sources.tables import Table
 from tillhouse.staging.models import latest, versions
 from tillhouse.streaming.job import LAYER, StreamJob, added_to
+from tillhouse.streaming.state import changed, version_revisions, with_turn
 from tillhouse.vault.models import HUB_ORDER
 from tillhouse.vocabulary import ORDER_STATUSES, PLAUSIBLE_AMOUNTS
 
@@ -22,9 +22,13 @@ class OrderLanding(StreamJob):
     name = "order_feed_health"
     feeds = (ORDERS,)
     keys = ("ingest_date",)
+    keeps_state = False
 
-    def store(self, run_id: str, orders: DataFrame) -> None:
-        land(self.warehouse, ORDERS, orders, run_id)
+    def changes(self, orders: DataFrame) -> DataFrame:
+        return orders
+
+    def store(self, run_id: str, changes: DataFrame) -> None:
+        land(self.warehouse, ORDERS, changes, run_id, zone=self.zone)
         raw = self.warehouse.raw_table(ORDERS)
         landed = versions(raw.written_by(run_id), ORDERS.without_long_text()).withColumn("landed", F.lit(True))
         rejected = raw.side(rejected=True, run_id=run_id).select("ingested_at", F.lit(False).alias("landed"))
@@ -49,15 +53,19 @@ class OrderLanding(StreamJob):
 
 
 class OrderStaging(StreamJob):
-    """Keeps each order's latest version. Apart from compaction, a batch costs its own rows only."""
+    """Keeps each order's latest version. The table itself lets the newest win, so there is nothing to remember."""
 
     name = "stg_orders"
     feeds = (ORDERS,)
     keys = ("order_id",)
     newest_by = "ingested_at"
+    keeps_state = False
+
+    def changes(self, orders: DataFrame) -> DataFrame:
+        return versions(orders, ORDERS)
 
-    def store(self, run_id: str, orders: DataFrame) -> None:
-        self.table.upsert(latest(versions(orders, ORDERS), ORDERS), run_id)
+    def store(self, run_id: str, changes: DataFrame) -> None:
+        self.table.upsert(latest(changes, ORDERS), run_id)
 
 
 class OrderHub(StreamJob):
@@ -71,15 +79,13 @@ class OrderHub(StreamJob):
     def table(self) -> Table:
         return self.warehouse.table(LAYER, self.name)
 
-    def store(self, run_id: str, orders: DataFrame) -> None:
+    def changes(self, orders: DataFrame) -> DataFrame:
+        seen = documents(orders).groupBy("order_id").agg(F.min("ingested_at").alias("load_date"))
+        return HUB_ORDER.register(with_turn(seen, "order_id", "load_date").where("turn = 1"))
+
+    def store(self, run_id: str, changes: DataFrame) -> None:
         self.table.compact()
-        rows = HUB_ORDER.register(documents(orders).groupBy("order_id").agg(F.min("ingested_at").alias("load_date")))
-        if self.table.exists():
-            # An anti join could only broadcast the hub. Narrowing it first lets Spark broadcast the batch instead.
-            seen = materialize(rows)
-            known = self.table.read().join(seen, "order_bk", "left_semi")
-            rows = seen.join(known, "order_bk", "left_anti").select(*seen.columns)
-        self.table.append(rows, run_id)
+        self.table.append(changes, run_id)
 
 
 class DailyRevenue(StreamJob):
@@ -89,14 +95,13 @@ class DailyRevenue(StreamJob):
     feeds = (ORDERS,)
     keys = ("order_date", "status")
 
-    def store(self, run_id: str, orders: DataFrame) -> None:
-        counted = self.remember(ORDERS, orders, run_id)
-        arrived = counted.written_by(run_id)
-        before = counted.rows_with(arrived.select("order_id"), before_run=run_id)
-        now = latest(union_all([before, arrived]), ORDERS)
-        totals = added_to(self.table, union_all([self._shares(now, 1), self._shares(before, -1)]))
-        self.table.upsert(totals.withColumn("_deleted", F.col("order_count") == 0), run_id)
-
-    def _shares(self, orders: DataFrame, sign: int) -> DataFrame:
-        revenue = money_or_zero(F.col("total_amount") * sign)
-        return orders.select(*self.keys, F.lit(sign).cast("bigint").alias("order_count"), revenue.alias("revenue"))
+    def changes(self, orders: DataFrame) -> DataFrame:
+        return (
+            changed(version_revisions(orders, ORDERS, *self.keys, "total_amount"))
+            .selectExpr("stack(2, 1, after, -1, before) AS (sign, version)")
+            .where("version IS NOT NULL")
+            .select("sign", "version.*")
+            .groupBy(*self.keys)
+            .agg(F.sum("sign").alias("order_count"), money_or_zero(F.expr("sum(sign * total_amount)")).alias("revenue"))
+            .withColumn("_deleted", F.col("order_count") == 0)
+        )

@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.concurrency import together
-from tillhouse.operators.joins import lookup, with_presence
+from tillhouse.operators.frames import union_all
+from tillhouse.operators.joins import lookup
 from tillhouse.operators.scratch import materialize
 from tillhouse.sources.feeds import ORDERS, RETURNS
-from tillhouse.streaming.job import StreamJob
+from tillhouse.staging.models import versions
+from tillhouse.streaming.job import LAYER, StreamJob
+from tillhouse.streaming.state import changed, revisions, version_revisions
 
 _ORDER_COLUMNS = ("customer_id", "product_id", "order_date", "total_amount")
 _RETURN_COLUMNS = ("return_date", "return_reason", "refund_amount")
@@ -16,33 +18,50 @@ _RETURN_COLUMNS = ("return_date", "return_reason", "refund_amount")
 class ReturnedOrders(StreamJob):
     """Keeps each return's latest version beside that of its order.
 
-    A stream-to-stream join could not take a match back when either side is corrected. So both sides
-    are kept in tables, and each batch matches anew just the returns that it affects.
+    A stream-to-stream join could not take a match back when either side is corrected. Instead, a return touches
+    the state of its order, which brings that order into the batch. Only when an order changes after a return
+    has named it are its returns looked up, in a table that is sorted by order.
     """
 
     name = "returned_orders"
     feeds = (ORDERS, RETURNS)
     keys = ("return_id",)
 
-    def store(self, run_id: str, raw_orders: DataFrame, raw_returns: DataFrame) -> None:
-        orders, returns = together(
-            self.warehouse.spark,
-            lambda: self.remember(ORDERS, raw_orders, run_id),
-            lambda: self.remember(RETURNS, raw_returns, run_id),
-        )
-        marked = with_presence(returns.read(), returns.written_by(run_id), "return_id", "was_sent")
-        marked = with_presence(marked, orders.written_by(run_id), "order_id", "order_was_sent")
-        affected = materialize(
-            marked.where("was_sent OR order_was_sent").select("return_id", "order_id", *_RETURN_COLUMNS)
+    def changes(self, raw_orders: DataFrame, raw_returns: DataFrame) -> DataFrame:
+        """One row per changed return, with the order that it `moved_from`; and one per order that the batch touches."""
+        version = F.struct("ingested_at", F.struct(*_ORDER_COLUMNS).alias("details")).alias("version")
+        sent = versions(raw_orders, ORDERS.only(_ORDER_COLUMNS)).select("order_id", version)
+        named = versions(raw_returns, RETURNS.only(["order_id"])).select("order_id").dropna()
+        known = F.expr("struct(max(version) AS version, bool_or(version IS NULL) AS is_named)")
+        orders = revisions(union_all([sent, named]), "order_id", known).where("after.is_named")
+        returns = changed(version_revisions(raw_returns, RETURNS, "order_id", *_RETURN_COLUMNS))
+        return union_all(
+            [
+                returns.selectExpr("return_id", "after.*", "nullif(before.order_id, after.order_id) AS moved_from"),
+                orders.selectExpr(
+                    "order_id",
+                    "after.version.details",
+                    "before.is_named AND before.version.details IS DISTINCT FROM after.version.details AS is_corrected",
+                ),
+            ]
         )
 
-        their_orders = orders.rows_with(affected.select("order_id").distinct())
-        matched = lookup(affected, their_orders, ["order_id"]).select(
+    def store(self, run_id: str, changes: DataFrame) -> None:
+        orders, returns = changes.where("return_id IS NULL"), changes.where("return_id IS NOT NULL")
+        sent = returns.select("order_id", "return_id", *_RETURN_COLUMNS)
+        arrivals = sent.where("order_id IS NOT NULL").withColumn("_deleted", F.lit(False))
+        departures = returns.selectExpr("moved_from AS order_id", "return_id", "true AS _deleted").dropna()
+        by_order = self.warehouse.keyed_table(LAYER, f"{self.name}_by_order", ["order_id", "return_id"])
+        by_order.upsert(union_all([arrivals, departures]), run_id)
+
+        of_corrected = by_order.rows_with(materialize(orders.where("is_corrected").select("order_id")))
+        matched = lookup(union_all([sent, of_corrected]).distinct(), orders.select("order_id", "details"), ["order_id"])
+        rows = matched.select(
             "return_id",
             "order_id",
-            *_ORDER_COLUMNS,
+            "details.*",
             *_RETURN_COLUMNS,
-            F.datediff("return_date", "order_date").alias("days_to_return"),
-            F.isnull("ingested_at").alias("_deleted"),
+            F.datediff("return_date", "details.order_date").alias("days_to_return"),
+            F.isnull("details").alias("_deleted"),
         )
-        self.table.upsert(matched, run_id)
+        self.table.upsert(rows, run_id)

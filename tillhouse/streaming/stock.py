@@ -1,42 +1,61 @@
 """Live stock levels from the stream of counts."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.labels import stock_flags
 from tillhouse.operators.frames import union_all
-from tillhouse.operators.joins import lookup
 from tillhouse.operators.latest import latest_per_key
 from tillhouse.operators.scratch import materialize
 from tillhouse.sources.feeds import INVENTORY
-from tillhouse.streaming.job import StreamJob
+from tillhouse.streaming.job import LAYER, StreamJob
+from tillhouse.streaming.state import changed, version_revisions
+
+_SHELF = ("product_id", "warehouse_location")
+_RECENCY = ("snapshot_date", "snapshot_id")
 
 
 class WarehouseStock(StreamJob):
     """Keeps the most recent count of each product in each warehouse (a shelf), with its stock flags.
 
-    A correction can move a count to another shelf, where it uncovers an older one. So all counts are
-    kept, and each batch picks anew for the shelves that its counts are on or were leading.
+    A correction withdraws a count from its shelf and places it anew. Each shelf's state is its most recent
+    entry. Only if that is a withdrawal are the counts below it looked up, in a table that is sorted by shelf.
     """
 
     name = "warehouse_stock"
     feeds = (INVENTORY,)
-    keys = ("product_id", "warehouse_location")
-
-    def store(self, run_id: str, raw_counts: DataFrame) -> None:
-        shelf = list(self.keys)
-        counts = self.remember(INVENTORY, raw_counts, run_id)
-        changed = counts.written_by(run_id)
-        touched = [changed.select(*shelf).dropna()]
-        if self.table.exists():
-            touched.append(self.table.read().join(changed, "snapshot_id", "left_semi").select(*shelf))
-        shelves = materialize(union_all(touched).distinct())
-
-        candidates = lookup(counts.read().where("snapshot_date IS NOT NULL"), shelves, shelf, how="left_semi")
-        levels = shelves.join(latest_per_key(candidates, shelf, ["snapshot_date", "snapshot_id"]), shelf, "left")
+    keys = _SHELF
+
+    def changes(self, raw_counts: DataFrame) -> DataFrame:
+        """The entry for each place that a changed count takes or leaves; and, as `is_top`, that of its shelf."""
+
+        def entry(version: str, *, withdrawn: bool) -> Column:
+            shelf = (f"{version}.{name}" for name in _SHELF)
+            rank = (f"{version}.snapshot_date", "snapshot_id", f"{version}.ingested_at")
+            return F.struct(*shelf, *rank, F.lit(withdrawn).alias("_deleted"), f"{version}.stock_level")
+
+        place = F.when(~F.col("is_top"), F.struct(*(f"entry.{name}" for name in _RECENCY)))
+        return (
+            changed(version_revisions(raw_counts, INVENTORY, *_SHELF, "snapshot_date", "stock_level"))
+            .select(F.explode(F.array(entry("before", withdrawn=True), entry("after", withdrawn=False))).alias("entry"))
+            .where(" AND ".join(f"entry.{name} IS NOT NULL" for name in (*_SHELF, "snapshot_date")))
+            .withColumn("is_top", F.explode(F.lit([True, False])))
+            .groupBy(*(f"entry.{name}" for name in _SHELF), "is_top", place.alias("place"))
+            .agg(F.max("entry").alias("entry"))
+            .select("is_top", "entry.*")
+            .drop("ingested_at")
+        )
+
+    def store(self, run_id: str, changes: DataFrame) -> None:
+        counts = self.warehouse.keyed_table(LAYER, f"{self.name}_counts", [*_SHELF, *_RECENCY])
+        counts.upsert(changes.where("NOT is_top").drop("is_top"), run_id)
+
+        uncovered = materialize(changes.where("is_top AND _deleted").select(*_SHELF))
+        next_best = uncovered.join(latest_per_key(counts.rows_with(uncovered), _SHELF, _RECENCY), list(_SHELF), "left")
+        levels = union_all([changes.where("is_top AND NOT _deleted"), next_best])
         self.table.upsert(
             levels.withColumns(stock_flags(F.col("stock_level"))).select(
-                *shelf,
+                *_SHELF,
                 "snapshot_id",
                 "snapshot_date",
                 "stock_level",
