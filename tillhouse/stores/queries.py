@@ -7,6 +7,7 @@ from tillhouse.operators.frames import union_all
 from tillhouse.sources.delimited import Layout, bad_lines, good_rows, read_archived_lines
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.stores import reports
+from tillhouse.stores.baskets import basket_affinity
 from tillhouse.stores.layouts import DATES, ITEMS, LAYOUTS, RETURNS, SALES
 from tillhouse.stores.loading import skipped_lines, store_table
 
@@ -45,3 +46,8 @@ def store_category_month_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def store_item_return_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each store item's sold quantity that came back."""
     return reports.item_return_rates(*_loaded(spark, data_dir, SALES, RETURNS))
+
+
+def store_basket_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Support, confidence and lift of the store items that are bought together."""
+    return basket_affinity(*_loaded(spark, data_dir, SALES))
