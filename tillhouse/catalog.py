@@ -63,7 +63,7 @@ def all_tables(staging: Staging, warehouse: Warehouse) -> dict[tuple[str, str],
     for layer, names in TABLES_BY_LAYER.items():
         for name in names:
             readers[layer, name] = partial(read_table, staging, warehouse, name)
-    for name in ("validation_results", "column_test_results", "orders_quarantined"):
+    for name in ("validation_results", "validation_history", "column_test_results", "orders_quarantined"):
         readers["staging", name] = warehouse.table("staging", name).read
     readers["staging", "orders_accepted"] = accepted_orders(warehouse).read
     for satellite in SATELLITES:

@@ -1,6 +1,9 @@
 """Which tables the transform job keeps in each layer, and how to read them."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.marts.star import MART_TABLES
 from tillhouse.quality.checkpoints import read_quarantine
@@ -15,6 +18,7 @@ TABLES_BY_LAYER = {
     "marts": (CUSTOMER_SNAPSHOT.name, *MART_TABLES),
 }
 LAYERS = tuple(TABLES_BY_LAYER)
+MODELS = (*TABLES_BY_LAYER["vault"], *TABLES_BY_LAYER["marts"])
 
 _HISTORY_BY_NAME = {model.name: model for model in HISTORY_MODELS}
 
@@ -33,3 +37,11 @@ def written_table(staging: Staging, warehouse: Warehouse, name: str) -> DataFram
     if name in STAGING_VIEWS:
         return staging.working_copy(STAGING_VIEWS[name])
     return read_table(staging, warehouse, name)
+
+
+def stored_tables(spark: SparkSession, location: str) -> Callable[[str], DataFrame] | None:
+    """`read_table` for the warehouse at a location, without writing to it; None if there are only raw tables."""
+    warehouse = Warehouse(spark, location)
+    if not warehouse.exists():
+        return None
+    return partial(read_table, Staging.over_warehouse(warehouse, store=False), warehouse)

@@ -35,12 +35,25 @@ WITH pairs (source_table, target_table, staged_key, stored_key, differs) AS (
         'stg_orders', 'wide_orders', s.order_id, t.order_id,
         (s.order_date, s.status, s.total_amount) IS DISTINCT FROM (t.order_date, t.status, t.total_amount)
     FROM stg_orders AS s FULL JOIN wide_orders AS t ON s.order_id = t.order_id
+    UNION ALL
+    SELECT
+        'stg_customers', 'customer_snapshot', s.customer_id::TEXT, t.customer_id::TEXT,
+        (s.email, s.shipping_address, s.phone) IS DISTINCT FROM (t.email, t.shipping_address, t.phone)
+    FROM stg_customers AS s
+    FULL JOIN (FROM customer_snapshot WHERE valid_to IS NULL) AS t ON s.customer_id = t.customer_id
+    UNION ALL
+    SELECT
+        'stock_counts', 'fact_inventory', s.snapshot_id, t.snapshot_id,
+        (s.snapshot_date, s.warehouse_location, s.stock_level)
+        IS DISTINCT FROM (t.snapshot_date, t.warehouse_location, t.stock_level)
+    FROM stock_counts AS s FULL JOIN fact_inventory AS t ON s.snapshot_id = t.snapshot_id
 ),
 declared (source_table, target_table) AS (
     VALUES
         ('stg_customers', 'hub_customer'), ('stg_products', 'hub_product'), ('stg_orders', 'hub_order'),
         ('stg_customers', 'dim_customer'), ('stg_products', 'dim_product'),
-        ('stg_orders', 'fact_orders'), ('stg_returns', 'fact_returns'), ('stg_orders', 'wide_orders')
+        ('stg_orders', 'fact_orders'), ('stg_returns', 'fact_returns'), ('stg_orders', 'wide_orders'),
+        ('stg_customers', 'customer_snapshot'), ('stock_counts', 'fact_inventory')
 )
 SELECT
     source_table,

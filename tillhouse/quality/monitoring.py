@@ -12,27 +12,38 @@ from tillhouse.functions.load_times import first_load_day
 from tillhouse.operators.frames import union_all
 from tillhouse.quality.column_tests import ReadTable
 from tillhouse.sources.feeds import FEEDS, Feed
-from tillhouse.vault.models import SAT_CUSTOMER, SAT_PRODUCT
+from tillhouse.vault.models import CUSTOMER_SNAPSHOT, SAT_CUSTOMER, SAT_PRODUCT
 
 
 class Handover(NamedTuple):
-    """A table that should hold one row per non-null `key` of a staging table, with equal `columns`."""
+    """A table that should hold one row per non-null `key` of a staging table, with equal `columns`.
+
+    Of a table with history, only the rows that meet the condition `current` are compared.
+    """
 
     source: str
     target: str
     key: str
     columns: Sequence[str] = ()
     target_key: str | None = None
+    current: str = "true"
+
 
+# Stock counts are staged like the other feeds, but have no view.
+STAGED_COUNTS = "stock_counts"
 
 HANDOVERS = (
     Handover("stg_customers", "hub_customer", "customer_id", target_key="customer_bk"),
     Handover("stg_products", "hub_product", "product_id", target_key="product_bk"),
     Handover("stg_orders", "hub_order", "order_id", target_key="order_bk"),
+    Handover(
+        "stg_customers", "customer_snapshot", "customer_id", CUSTOMER_SNAPSHOT.tracked, current="valid_to IS NULL"
+    ),
     Handover("stg_customers", "dim_customer", "customer_id", SAT_CUSTOMER.attributes),
     Handover("stg_products", "dim_product", "product_id", SAT_PRODUCT.attributes),
     Handover("stg_orders", "fact_orders", "order_id", ("order_date", "status", "total_amount")),
     Handover("stg_returns", "fact_returns", "return_id", ("order_id", "return_date", "return_reason", "refund_amount")),
+    Handover(STAGED_COUNTS, "fact_inventory", "snapshot_id", ("snapshot_date", "warehouse_location", "stock_level")),
     Handover("stg_orders", "wide_orders", "order_id", ("order_date", "status", "total_amount")),
 )
 
@@ -75,7 +86,8 @@ def reconcile(read_table: ReadTable, handovers: Sequence[Handover] = HANDOVERS)
 def _reconcile_one(read_table: ReadTable, handover: Handover) -> DataFrame:
     values = F.struct(*handover.columns).alias("values")
     staged = read_table(handover.source).select(F.col(handover.key).alias("key"), values).where("key IS NOT NULL")
-    stored = read_table(handover.target).select(F.col(handover.target_key or handover.key).alias("key"), values)
+    target = read_table(handover.target).where(handover.current)
+    stored = target.select(F.col(handover.target_key or handover.key).alias("key"), values)
     return (
         union_all([staged.withColumn("is_staged", F.lit(True)), stored.withColumn("is_staged", F.lit(False))])
         .groupBy("key")

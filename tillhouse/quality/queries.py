@@ -1,5 +1,6 @@
-"""Quality queries over a warehouse or a folder of raw tables."""
+"""Quality queries. On a warehouse they check its stored tables; on a folder of raw tables they first build them."""
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,9 +10,11 @@ from tillhouse.marts.dimensions import dim_date
 from tillhouse.operators.concurrency import for_each, together
 from tillhouse.operators.scratch import materialize
 from tillhouse.periods import REPORT_DATE
+from tillhouse.plans.layers import stored_tables
 from tillhouse.quality.checkpoints import CHECKPOINTS, read_quarantine, run_checkpoint
 from tillhouse.quality.column_tests import ReadTable, accepted_values, failing_values, run_column_tests
 from tillhouse.quality.declared_tests import DIMENSION_TESTS, FACT_TESTS, STAGING_TESTS, VAULT_TESTS
+from tillhouse.quality.history import backfill_history
 from tillhouse.quality.monitoring import delivery_volumes
 from tillhouse.quality.rules import checked_columns, evaluate
 from tillhouse.quality.suites import suites_as_of
@@ -39,14 +42,24 @@ def _staged_tables(staging: Staging) -> ReadTable:
     return lambda name: staging.working_copy(STAGING_VIEWS[name])
 
 
-def _mart_tables(staging: Staging, as_of: date) -> ReadTable:
-    """The checked columns of the tables of the marts checkpoint, written."""
-    star, suites = direct.star(staging), suites_as_of(as_of)
+def _mart_report(
+    spark: SparkSession, data_dir: str, name: str, build: Callable[[Staging], DataFrame], as_of: date
+) -> DataFrame:
+    if stored := stored_tables(spark, data_dir):
+        return evaluate(stored(name), suites_as_of(as_of)[name])
+    return _suite_report(name, build(Staging.over_folder(spark, data_dir)), as_of)
+
+
+def _mart_tables(spark: SparkSession, data_dir: str, as_of: date) -> ReadTable:
+    """At least the checked columns of the tables of the marts checkpoint, written."""
+    if stored := stored_tables(spark, data_dir):
+        return stored
+    star, suites = direct.star(Staging.over_folder(spark, data_dir)), suites_as_of(as_of)
 
     def written(name: str) -> DataFrame:
         return materialize(checked_columns(star.table(name), suites[name]))
 
-    return for_each(staging.spark, CHECKPOINTS["marts_checkpoint"], written).__getitem__
+    return for_each(spark, CHECKPOINTS["marts_checkpoint"], written).__getitem__
 
 
 def suite_stg_products(spark: SparkSession, data_dir: str, *, as_of: date = REPORT_DATE) -> DataFrame:
@@ -71,17 +84,17 @@ def suite_stg_returns(spark: SparkSession, data_dir: str, *, as_of: date = REPOR
 
 def suite_fact_orders(spark: SparkSession, data_dir: str, *, as_of: date = REPORT_DATE) -> DataFrame:
     """Check the order fact: grain, dimension keys, statuses, revenue, freshness, history and volume."""
-    return _suite_report("fact_orders", direct.fact_orders(Staging.open(spark, data_dir)), as_of)
+    return _mart_report(spark, data_dir, "fact_orders", direct.fact_orders, as_of)
 
 
 def suite_fact_returns(spark: SparkSession, data_dir: str, *, as_of: date = REPORT_DATE) -> DataFrame:
     """Check the return fact: grain, customer keys, reasons, refund limits and freshness."""
-    return _suite_report("fact_returns", direct.fact_returns(Staging.open(spark, data_dir)), as_of)
+    return _mart_report(spark, data_dir, "fact_returns", direct.fact_returns, as_of)
 
 
 def suite_wide_orders(spark: SparkSession, data_dir: str, *, as_of: date = REPORT_DATE) -> DataFrame:
     """Check the wide table: grain, lookups, measures, labels, ranges and freshness."""
-    return _suite_report("wide_orders", direct.wide_orders(Staging.open(spark, data_dir)), as_of)
+    return _mart_report(spark, data_dir, "wide_orders", direct.wide_orders, as_of)
 
 
 def staging_checkpoint_run(spark: SparkSession, data_dir: str, *, as_of: date = REPORT_DATE) -> DataFrame:
@@ -92,7 +105,7 @@ def staging_checkpoint_run(spark: SparkSession, data_dir: str, *, as_of: date =
 
 def marts_checkpoint_run(spark: SparkSession, data_dir: str, *, as_of: date = REPORT_DATE) -> DataFrame:
     """The verdict on the two facts and the wide table, after quarantining the rules that failed."""
-    tables = _mart_tables(Staging.open(spark, data_dir), as_of)
+    tables = _mart_tables(spark, data_dir, as_of)
     return run_checkpoint(Warehouse.temporary(spark), "marts_checkpoint", tables, as_of, f"checks {as_of}")
 
 
@@ -102,12 +115,17 @@ def quarantine_log(spark: SparkSession, data_dir: str, *, as_of: date = REPORT_D
     _, marts = together(
         spark,
         lambda: run_checkpoint(warehouse, "staging_checkpoint", _staged_tables(staging), as_of),
-        lambda: _mart_tables(staging, as_of),
+        lambda: _mart_tables(spark, data_dir, as_of),
     )
     run_checkpoint(warehouse, "marts_checkpoint", marts, as_of)
     return read_quarantine(warehouse)
 
 
+def quality_history_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How every staging rule stood at every daily load, and since when it had been failing."""
+    return backfill_history(Staging.open(spark, data_dir), Warehouse.temporary(spark))
+
+
 def column_tests_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome of each column test of the staging tables."""
     return run_column_tests(STAGING_TESTS, _staged(spark, data_dir))
@@ -115,6 +133,8 @@ def column_tests_staging(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def column_tests_vault(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome of each column test of the hubs, the satellites and the link."""
+    if stored := stored_tables(spark, data_dir):
+        return run_column_tests(VAULT_TESTS, stored)
     vault = Vault(Warehouse.temporary(spark))
     vault.load(Staging.open(spark, data_dir).parsed_once(), "all loads", models=VAULT_MODELS)
     return run_column_tests(VAULT_TESTS, {model.name: vault.read(model) for model in VAULT_MODELS}.__getitem__)
@@ -122,6 +142,8 @@ def column_tests_vault(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def column_tests_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome of each column test of the three dimensions."""
+    if stored := stored_tables(spark, data_dir):
+        return run_column_tests(DIMENSION_TESTS, stored)
     staging = Staging.open(spark, data_dir)
     tables = {
         "dim_customer": direct.dim_customer(staging),
@@ -133,7 +155,8 @@ def column_tests_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def column_tests_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome of each column test of the three facts."""
-    return run_column_tests(FACT_TESTS, direct.star(Staging.open(spark, data_dir)).table)
+    tables = stored_tables(spark, data_dir) or direct.star(Staging.over_folder(spark, data_dir)).table
+    return run_column_tests(FACT_TESTS, tables)
 
 
 def staging_test_failures(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,7 +21,7 @@ SAMPLE_SIZE = 20
 
 _FINDING_TYPES = {"unexpected": "bigint", "observed": "double", "observed_date": "date"}
 
-Bound = float | date | None
+Bound = float | date | Column | None
 
 
 @dataclass(frozen=True)

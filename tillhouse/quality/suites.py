@@ -3,6 +3,8 @@
 from calendar import monthrange
 from datetime import date
 
+from pyspark.sql import Column
+
 from tillhouse.marts.dimensions import CALENDAR_START
 from tillhouse.quality.rules import (
     Rule,
@@ -42,6 +44,11 @@ def _key(column: str) -> list[Rule]:
 
 def suites_as_of(run_date: date) -> dict[str, list[Rule]]:
     """The rules for each table. Bounds on freshness and on the depth of history follow the run date."""
+    return staging_suites(run_date) | _mart_suites(run_date)
+
+
+def staging_suites(run_date: date | Column) -> dict[str, list[Rule]]:
+    """The rules for the staging tables. To judge many days at once, the run date may be a column."""
     return {
         "stg_products": [
             exists("product_id"),
@@ -76,6 +83,11 @@ def suites_as_of(run_date: date) -> dict[str, list[Rule]]:
             between("refund_amount", *PLAUSIBLE_AMOUNTS),
             latest("return_date", run_date),
         ],
+    }
+
+
+def _mart_suites(run_date: date) -> dict[str, list[Rule]]:
+    return {
         "fact_orders": [
             *_key("order_id"),
             *map(not_null, ["customer_sk", "product_sk"]),

@@ -13,6 +13,7 @@ from tillhouse.marts.facts import latest_stock, with_return_flag
 from tillhouse.operators.joins import null_unless_known
 from tillhouse.operators.scratch import materialize
 from tillhouse.periods import PREVIOUS_CLOSE, REPORT_DATE
+from tillhouse.plans.layers import stored_tables
 from tillhouse.reports import customers, fulfilment, returns, revenue, stock
 from tillhouse.sources.feeds import CUSTOMERS, INVENTORY, ORDERS, RETURNS
 from tillhouse.staging.layer import Staging
@@ -36,7 +37,10 @@ def revenue_restatement(spark: SparkSession, data_dir: str, *, earlier_load: dat
 
 
 def daily_sales_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The date dimension with each day's orders, returned orders and revenue, quiet days included."""
+    """The date dimension with each day's orders, returned orders and revenue, quiet days included.
+
+    Orders without a date, or dated outside the calendar, have no day to count on and are left out.
+    """
     staging = Staging.open(spark, data_dir)
     return revenue.sales_calendar(with_return_flag(staging.latest(ORDERS), staging.latest(RETURNS)), dim_date(spark))
 
@@ -61,7 +65,9 @@ def return_reason_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def warehouse_stock_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often stock was out, low or healthy, per warehouse and month."""
-    return stock.warehouse_health(direct.fact_inventory(Staging.open(spark, data_dir)))
+    if stored := stored_tables(spark, data_dir):
+        return stock.warehouse_health(stored("fact_inventory"))
+    return stock.warehouse_health(direct.fact_inventory(Staging.over_folder(spark, data_dir)))
 
 
 def low_stock_demand(spark: SparkSession, data_dir: str, *, as_of: date = REPORT_DATE) -> DataFrame:
@@ -78,7 +84,9 @@ def customer_rfm_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def segment_revenue_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dashboard over the wide table, built from just the columns of it that are needed."""
+    """The dashboard over the wide table: the stored one of a warehouse, or else just the columns that are needed."""
+    if stored := stored_tables(spark, data_dir):
+        return customers.segment_mix(stored("wide_orders"))
     staging = Staging.open(spark, data_dir)
     placed = staging.latest(ORDERS).select("order_id", "customer_id", "order_date", "total_amount")
     flagged = with_return_flag(placed, staging.latest(RETURNS))
