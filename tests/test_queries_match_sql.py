@@ -7,7 +7,7 @@ from tests.comparison import assert_matches_sql, start_checks
 from tillhouse.catalog import all_queries, purpose
 from tillhouse.definitions import definition
 
-# Estimates, learned models and samples have tests of their own.
+# Estimates, learned models, samples and the published catalogue have tests of their own.
 WITHOUT_SQL = {
     "approx_category_buyers",
     "approx_rfm_cut_points",
@@ -15,6 +15,7 @@ WITHOUT_SQL = {
     "customer_rfm_clusters",
     "order_return_propensity",
     "quarantine_log",
+    "warehouse_publish_run",
 }
 EXACT_QUERIES = [name for name in all_queries() if name not in WITHOUT_SQL]
 
@@ -58,5 +59,11 @@ def test_empty_tables(request, on_empty_tables, name):
     on_empty_tables[request.node.nodeid].result()
 
 
+@pytest.mark.parametrize("name", ["wide_orders", "orders_address_at_order_time", "orders_price_at_order_time"])
+def test_with_hot_keys_sliced_as_in_large_tables(spark, awkward_dir, cuts_made, name):
+    assert_matches_sql(all_queries()[name](spark, awkward_dir), definition(name), awkward_dir)
+    assert max(cuts_made) > 3
+
+
 def test_every_query_says_what_it_returns():
     assert all(purpose(query).endswith(".") for query in all_queries().values())

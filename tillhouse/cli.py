@@ -2,6 +2,7 @@
 
 import inspect
 import logging
+import uuid
 from argparse import ArgumentParser, ArgumentTypeError, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 from datetime import date, timedelta
@@ -11,14 +12,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.catalog import STREAM_JOBS, all_queries, purpose, run_statement
+from tillhouse.functions.load_times import LOAD_ZONE
+from tillhouse.marts.star import MART_TABLES
 from tillhouse.operators.scratch import materialize
 from tillhouse.plans.ingest import run_ingestion
-from tillhouse.plans.layers import LAYERS, written_table
+from tillhouse.plans.layers import LAYERS, MODELS, written_table
 from tillhouse.plans.merges import run_merges
+from tillhouse.plans.nightly import run_nightly
+from tillhouse.plans.publish import publish_warehouse
 from tillhouse.plans.transform import TransformRun
 from tillhouse.quality.checkpoints import CHECKPOINTS, run_checkpoint
 from tillhouse.quality.column_tests import failing_values, run_column_tests
 from tillhouse.quality.declared_tests import TESTS_BY_LAYER
+from tillhouse.quality.history import backfill_history
 from tillhouse.quality.triage import screen_orders
 from tillhouse.session import build_session
 from tillhouse.sources.feeds import read_feed, read_json_lines
@@ -40,6 +46,7 @@ def ingest(spark: SparkSession, args: Namespace) -> int:
         args.deliveries,
         args.run_id,
         read=DELIVERY_FORMATS[args.format],
+        zone=args.load_zone,
         retry_delay=timedelta(seconds=args.retry_delay),
     )
     _show(report.orderBy("table_name", "ingest_date"))
@@ -48,11 +55,39 @@ def ingest(spark: SparkSession, args: Namespace) -> int:
 
 def transform(spark: SparkSession, args: Namespace) -> int:
     """Build and check staging, the vault and the marts, as the load of the run date sees the raw rows."""
-    run_id = args.run_id or f"transform {args.run_date}"
-    run = TransformRun(*_open(spark, args), args.run_date, run_id, through=args.run_date)
+    run_id = args.run_id or (f"rebuild {uuid.uuid4()}" if args.model else f"transform {args.run_date}")
+    run = TransformRun(*_open(spark, args, to_load=True), args.run_date, run_id, through=args.run_date)
     if args.gated:
         return _verdict(run.run_gated(args.layer or LAYERS), "outcome = 'failed'")
-    _show(run.run(args.layer or LAYERS, column_tests=args.column_tests))
+    _show(run.rebuild(args.model) if args.model else run.run(args.layer or LAYERS, column_tests=args.column_tests))
+    return OK
+
+
+def nightly(spark: SparkSession, args: Namespace) -> int:
+    """Land a delivery, then take everything that has landed through all layers and their checks."""
+    warehouse, read = Warehouse(spark, args.warehouse), DELIVERY_FORMATS[args.format]
+    _show(run_nightly(warehouse, args.deliveries, args.run_date, args.run_id, zone=args.load_zone, read=read))
+    return OK
+
+
+def publish(spark: SparkSession, args: Namespace) -> int:
+    """Copy all layers to plain Parquet for other tools, and print the lasting address of each table."""
+    for (layer, name), address in publish_warehouse(*_open(spark, args), args.target).items():
+        print(f"{layer}_{name}\t{address}")
+    return OK
+
+
+def locate(spark: SparkSession, args: Namespace) -> int:
+    """Print the Parquet folder that holds each mart table until it is next replaced."""
+    for name in MART_TABLES:
+        print(name, *Warehouse(spark, args.warehouse).table("marts", name).current_folders(), sep="\t")
+    return OK
+
+
+def backfill(spark: SparkSession, args: Namespace) -> int:
+    """Record how each staging rule stood at every past load, and show how often it failed."""
+    failures = backfill_history(*_open(spark, args)).where("NOT success")
+    _show(failures.groupBy("source_table", "rule_no", "rule", "column_name").count().orderBy("source_table", "rule_no"))
     return OK
 
 
@@ -83,15 +118,16 @@ def screen(spark: SparkSession, args: Namespace) -> int:
 
 def merge(spark: SparkSession, args: Namespace) -> int:
     """Merge what has changed into the order fact and the current customers and products, without a rebuild."""
-    staging, warehouse = _open(spark, args)
-    _show(run_merges(staging, warehouse, args.run_date, f"merge {args.run_date}", since=args.since))
+    staging, warehouse = _open(spark, args, to_load=True)
+    _show(run_merges(staging, warehouse, args.run_date, args.run_id or f"merge {uuid.uuid4()}", since=args.since))
     return OK
 
 
 def reconcile(spark: SparkSession, args: Namespace) -> int:
-    """Compare the hubs and marts with staging as of the run date; fails if rows are missing or surplus."""
+    """Compare the hubs and marts with staging as of the run date; fails if rows are missing, surplus or stale."""
     run = TransformRun(*_open(spark, args), args.run_date, "reconcile", through=args.run_date)
-    return _verdict(materialize(run.reconcile()), "missing_keys > 0 OR surplus_rows > 0")
+    is_stale = "differing_keys > 0 AND NOT startswith(target_table, 'dim_')"
+    return _verdict(materialize(run.reconcile()), f"missing_keys > 0 OR surplus_rows > 0 OR ({is_stale})")
 
 
 def bulk_load(spark: SparkSession, args: Namespace) -> int:
@@ -102,7 +138,7 @@ def bulk_load(spark: SparkSession, args: Namespace) -> int:
 
 def stream(spark: SparkSession, args: Namespace) -> int:
     """Keep a table of the live layer up to date from the files that arrive in an inbox."""
-    job = STREAM_JOBS[args.name](Warehouse(spark, args.warehouse))
+    job = STREAM_JOBS[args.name](Warehouse(spark, args.warehouse), args.load_zone)
     job.follow(args.inbox, every=args.every, files_per_batch=args.files_per_batch).awaitTermination()
     return OK
 
@@ -125,10 +161,12 @@ def superseded(spark: SparkSession, args: Namespace) -> int:
     return OK
 
 
-def _open(spark: SparkSession, args: Namespace) -> tuple[Staging, Warehouse]:
+def _open(spark: SparkSession, args: Namespace, *, to_load: bool = False) -> tuple[Staging, Warehouse]:
+    """Only the jobs that load the warehouse add to its parsed rows."""
     warehouse = Warehouse(spark, args.warehouse)
-    staging = Staging.over_folder(spark, args.raw).parsed_once() if args.raw else Staging.over_warehouse(warehouse)
-    return staging, warehouse
+    if args.raw:
+        return Staging.over_folder(spark, args.raw).parsed_once(), warehouse
+    return Staging.over_warehouse(warehouse, store=to_load), warehouse
 
 
 def _show(report: DataFrame) -> None:
@@ -180,6 +218,10 @@ def build_parser() -> ArgumentParser:
     raw = _shared_option("--raw", help="read raw tables from this folder instead of the warehouse")
     run_date = _shared_option("--run-date", required=True, type=date.fromisoformat, help="the day, as YYYY-MM-DD")
     output = _shared_option("--output", help="write the result as Parquet to this new folder instead of printing it")
+    zone = _shared_option("--load-zone", default=LOAD_ZONE, help="the zone of all ingestion times (%(default)s)")
+    delivery = _shared_option("--deliveries", required=True, help="the folder that holds <feed>.<format>")
+    delivery.add_argument("--run-id", required=True, help="names the delivery; one that has landed never lands again")
+    delivery.add_argument("--format", choices=DELIVERY_FORMATS, default="parquet")
 
     def command(handler: Callable[[SparkSession, Namespace], int], *shared: ArgumentParser) -> ArgumentParser:
         summary = inspect.getdoc(handler)
@@ -193,17 +235,21 @@ def build_parser() -> ArgumentParser:
         own.set_defaults(handler=handler)
         return own
 
-    own = command(ingest, warehouse)
-    own.add_argument("--deliveries", required=True, help="the folder that holds <feed>.<format>")
-    own.add_argument("--run-id", required=True, help="names the delivery; one that has landed never lands again")
-    own.add_argument("--format", choices=DELIVERY_FORMATS, default="parquet")
+    own = command(ingest, warehouse, delivery, zone)
     own.add_argument("--retry-delay", type=float, default=300, metavar="SECONDS")
 
     own = command(transform, warehouse, run_date, raw)
     own.add_argument("--run-id", help="by default the run date, so that starting again resumes the run")
     own.add_argument("--layer", choices=LAYERS, action="append", help="build only this layer; may be repeated")
     own.add_argument("--column-tests", action="store_true", help="also run and record the column tests")
-    own.add_argument("--gated", action="store_true", help="stop after a layer that fails a blocking column test")
+    mode = own.add_mutually_exclusive_group()
+    mode.add_argument("--gated", action="store_true", help="stop after a layer that fails a blocking column test")
+    mode.add_argument("--model", choices=MODELS, action="append", help="build only this table; may be repeated")
+
+    command(nightly, warehouse, delivery, run_date, zone)
+    command(publish, warehouse, raw).add_argument("--target", required=True, help="the folder to publish to")
+    command(locate, warehouse)
+    command(backfill, warehouse, raw)
 
     own = command(checkpoint, warehouse, run_date, raw)
     own.add_argument("name", choices=CHECKPOINTS)
@@ -217,7 +263,12 @@ def build_parser() -> ArgumentParser:
     command(screen, warehouse, raw)
 
     own = command(merge, warehouse, run_date, raw)
-    own.add_argument("--since", type=date.fromisoformat, help="the day of the last merge, to skip what it has seen")
+    own.add_argument("--run-id", help="by default a new one, since merging again is harmless")
+    own.add_argument(
+        "--since",
+        type=date.fromisoformat,
+        help="with --raw: promise that all rows up to this day's load are merged; a warehouse knows what is new",
+    )
 
     command(reconcile, warehouse, run_date, raw)
 
@@ -225,7 +276,7 @@ def build_parser() -> ArgumentParser:
     own.add_argument("--files", required=True, help="the folder that holds one folder per table")
     own.add_argument("--line-end", choices=LINE_ENDS, default="lf")
 
-    own = command(stream, warehouse)
+    own = command(stream, warehouse, zone)
     own.add_argument("name", choices=STREAM_JOBS)
     own.add_argument("--inbox", required=True, help="the folder that holds one folder of Parquet files per feed")
     own.add_argument("--every", help="keep running, with a batch this often ('1 minute'); else stop when caught up")

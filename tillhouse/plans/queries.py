@@ -4,15 +4,31 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.operators.frames import union_all
+from tillhouse.operators.scratch import scratch_folder
 from tillhouse.periods import PREVIOUS_CLOSE, REPORT_DATE
 from tillhouse.plans.ingest import run_ingestion
-from tillhouse.plans.layers import LAYERS
+from tillhouse.plans.layers import LAYERS, read_table
+from tillhouse.plans.publish import CATALOGUE, publish_warehouse, read_published
 from tillhouse.plans.transform import TransformRun
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.staging.layer import Staging
 from tillhouse.vault.loading import Vault
 from tillhouse.vault.models import HUBS
 
+# Requests that catch up piece by piece, and the columns in which each table shows a customer or product to be unknown.
+_REBUILD_REQUESTS = (
+    ("fact_inventory",),
+    ("fact_orders",),
+    ("wide_orders", "fact_orders", "dim_customer", "sat_customer_details", "hub_customer"),
+)
+_REFERENCES = {
+    **dict.fromkeys(["hub_customer", "sat_customer_details", "dim_customer", "dim_product"], (None, None)),
+    **dict.fromkeys(["fact_orders", "fact_returns"], ("customer_sk", "product_sk")),
+    "fact_inventory": (None, "product_sk"),
+    "wide_orders": ("customer_id", "product_id"),
+}
+
 
 def _first_run(spark: SparkSession, data_dir: str, run_date: date) -> TransformRun:
     staging = Staging.open(spark, data_dir).parsed_once()
@@ -49,3 +65,29 @@ def vault_incremental_run(spark: SparkSession, data_dir: str, *, first_run_throu
     vault.load(staging, "second run", models=HUBS)
     vault.load(staging, "second run")
     return vault.report("second run")
+
+
+def model_rebuild_run(spark: SparkSession, data_dir: str, *, built_through: date = PREVIOUS_CLOSE) -> DataFrame:
+    """Bring an older warehouse up to date a few models at a time; rows and unknown keys after each request."""
+    staging, warehouse = Staging.open(spark, data_dir).parsed_once(), Warehouse.temporary(spark)
+    TransformRun(staging, warehouse, built_through, "first build", through=built_through).run()
+
+    def state_of(name: str, request_no: int, requested: tuple[str, ...]) -> DataFrame:
+        unknown = [f"count_if({column} IS NULL)" if column else "bigint(NULL)" for column in _REFERENCES[name]]
+        figures = read_table(staging, warehouse, name).selectExpr(
+            str(request_no), f"'{name}'", str(name in requested), "count(*)", *unknown
+        )
+        return figures.toDF("request_no", "table_name", "rebuilt", "row_count", "no_customer", "no_product")
+
+    states = []
+    for request_no, requested in enumerate(_REBUILD_REQUESTS, start=1):
+        TransformRun(staging, warehouse, REPORT_DATE, f"request {request_no}").rebuild(requested)
+        states += [state_of(name, request_no, requested) for name in _REFERENCES]
+    return union_all(states)
+
+
+def warehouse_publish_run(spark: SparkSession, data_dir: str, *, run_date: date = REPORT_DATE) -> DataFrame:
+    """Build all layers and publish them for outside readers; the catalogue of the published columns."""
+    run = _first_run(spark, data_dir, run_date)
+    run.run()
+    return read_published(spark, publish_warehouse(run.staging, run.warehouse, scratch_folder(spark))[CATALOGUE])

@@ -2,7 +2,7 @@
 
 import logging
 from collections import Counter
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -13,15 +13,16 @@ from tillhouse.marts.star import DIMENSIONS, FACTS, Star
 from tillhouse.operators.concurrency import for_each
 from tillhouse.operators.frames import literal_rows, union_all
 from tillhouse.operators.scratch import scratch_scope
-from tillhouse.plans.layers import LAYERS, TABLES_BY_LAYER, written_table
+from tillhouse.plans.layers import LAYERS, MODELS, TABLES_BY_LAYER, written_table
 from tillhouse.quality.checkpoints import run_checkpoint
 from tillhouse.quality.column_tests import run_column_tests
 from tillhouse.quality.declared_tests import TESTS_BY_LAYER
-from tillhouse.quality.monitoring import reconcile
+from tillhouse.quality.monitoring import STAGED_COUNTS, reconcile
+from tillhouse.sources.feeds import INVENTORY
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.staging.layer import STAGING_VIEWS, Staging
 from tillhouse.vault.loading import Vault
-from tillhouse.vault.models import CUSTOMER_SNAPSHOT, SAT_CUSTOMER, SAT_PRODUCT, VAULT_MODELS
+from tillhouse.vault.models import HISTORY_MODELS, SAT_CUSTOMER, SAT_PRODUCT
 
 log = logging.getLogger(__name__)
 
@@ -51,6 +52,7 @@ class TransformRun:
         self, staging: Staging, warehouse: Warehouse, run_date: date, run_id: str, *, through: date | None = None
     ) -> None:
         self.spark = warehouse.spark
+        self.all_staged = staging
         self.staging = staging.between_loads(through=through)
         self.warehouse = warehouse
         self.vault = Vault(warehouse)
@@ -69,7 +71,7 @@ class TransformRun:
             if column_tests:
                 self.test(layer)
             self.check(layer)
-        return self._row_counts(layers)
+        return self._row_counts([name for layer in layers for name in TABLES_BY_LAYER[layer]])
 
     def run_gated(self, layers: Sequence[str] = LAYERS) -> DataFrame:
         """Like `run`, but a column test that ends in an error leaves all later layers untouched.
@@ -91,8 +93,21 @@ class TransformRun:
     def build(self, layer: str) -> None:
         """Publish the layer's views, or load or replace its tables."""
         log.info("Run %s builds layer %s", self.run_id, layer)
-        with scratch_scope(self.spark):
-            {"staging": self._publish_views, "vault": self._load_vault, "marts": self._build_marts}[layer]()
+        if layer == "staging":
+            for_each(self.spark, STAGING_VIEWS, self.staging.publish)
+        else:
+            self._build_models(TABLES_BY_LAYER[layer])
+
+    def rebuild(self, names: Collection[str]) -> DataFrame:
+        """Build just the named vault and mart tables, each after those that it reads, and count their rows.
+
+        What a named table reads and is not named is taken as stored. All other tables are left alone, and one
+        that fails keeps its earlier rows.
+        """
+        if unknown := sorted(set(names) - set(MODELS)):
+            raise ValueError(f"There is no model named {', '.join(unknown)}.")
+        self._build_models(names)
+        return self._row_counts(names)
 
     def check(self, layer: str) -> DataFrame | None:
         """Run the layer's checkpoint, if it has one. Failed rules go to quarantine and stop nothing."""
@@ -114,14 +129,14 @@ class TransformRun:
 
     def reconcile(self) -> DataFrame:
         """Compare the stored hubs and marts with staging, key by key."""
-        return reconcile(self._written)
+        return reconcile(lambda name: self.staging.latest(INVENTORY) if name == STAGED_COUNTS else self._written(name))
 
     def _written(self, name: str) -> DataFrame:
         return written_table(self.staging, self.warehouse, name)
 
-    def _row_counts(self, layers: Sequence[str]) -> DataFrame:
+    def _row_counts(self, names: Collection[str]) -> DataFrame:
         """One aggregation for all tables. A row that counts for nothing keeps an empty table in the report."""
-        tables = [(layer, name) for layer in layers for name in TABLES_BY_LAYER[layer]]
+        tables = [(layer, name) for layer in LAYERS for name in TABLES_BY_LAYER[layer] if name in names]
         labels = ({"layer": layer, "table_name": name} for layer, name in tables)
         stored = (
             self._written(name).selectExpr(f"'{layer}' AS layer", f"'{name}' AS table_name", "true AS is_stored")
@@ -130,30 +145,35 @@ class TransformRun:
         rows = union_all([literal_rows(self.spark, labels, "layer string, table_name string"), *stored])
         return rows.groupBy("layer", "table_name").agg(F.count("is_stored").alias("row_count"))
 
-    def _publish_views(self) -> None:
-        for_each(self.spark, STAGING_VIEWS, self.staging.publish)
-
-    def _load_vault(self) -> None:
-        self.vault.load(self.staging, self.run_id, through=self.through, models=VAULT_MODELS)
+    def _build_models(self, names: Collection[str]) -> None:
+        def named(*candidates: str) -> list[str]:
+            return [name for name in candidates if name in names]
 
-    def _build_marts(self) -> None:
-        self.vault.load(self.staging, self.run_id, through=self.through, models=[CUSTOMER_SNAPSHOT])
-        dimensions = self._replace_marts(DIMENSIONS, self._dimension)
-        star = Star(self.staging, dimensions["dim_customer"], dimensions["dim_product"])
-        self._replace_marts((*FACTS, "wide_orders"), star.table)
+        history = [model for model in HISTORY_MODELS if model.name in names]
+        with scratch_scope(self.spark):
+            self.vault.load(self.all_staged, self.run_id, through=self.through, run_date=self.run_date, models=history)
+            self._replace_marts(named(*DIMENSIONS), self._dimension)
+            if not named(*FACTS, "wide_orders"):
+                return
+            star = Star(self.staging, self._written("dim_customer"), self._written("dim_product"))
+            if named(*FACTS) == list(FACTS):
+                # New facts say what staging says, so the wide table need not wait for them.
+                self._replace_marts(named(*FACTS, "wide_orders"), star.table)
+            else:
+                self._replace_marts(named(*FACTS), star.table)
+                self._replace_marts(named("wide_orders"), lambda _: star.wide_orders_over(*map(self._written, FACTS)))
 
     def _dimension(self, name: str) -> DataFrame:
         if name == "dim_customer":
             return dim_customer(self.vault.open_versions(SAT_CUSTOMER))
         return dim_product(self.vault.open_versions(SAT_PRODUCT)) if name == "dim_product" else dim_date(self.spark)
 
-    def _replace_marts(self, names: Sequence[str], build: Callable[[str], DataFrame]) -> dict[str, DataFrame]:
-        def replace(name: str) -> DataFrame:
+    def _replace_marts(self, names: Sequence[str], build: Callable[[str], DataFrame]) -> None:
+        def replace(name: str) -> None:
             table = self.warehouse.table("marts", name)
             if not table.has_run(self.run_id):
                 rows, day = build(name), _SORTED_BY.get(name)
                 table.replace(rows.sortWithinPartitions(day) if day else rows, self.run_id)
                 log.info("Replaced %s", name)
-            return table.read()
 
-        return for_each(self.spark, names, replace)
+        for_each(self.spark, names, replace)
