@@ -61,6 +61,12 @@ def test_texts_without_letters_or_in_an_unknown_script_are_rejected(spark, model
     assert keep_identified(docs.limit(0), model).isEmpty()
 
 
+def test_a_language_with_hardly_any_text_does_not_win_by_its_cheap_phrases(spark):
+    uneven = learn_languages(frame(spark, [("ka", prose(1, 5000)), ("tiny", "A."), ("small", "kato mine")], LABELLED))
+    found = identify_languages(texts(spark, [(seed, prose(seed, 8)) for seed in range(2, 50)]), uneven)
+    assert set(values(found, "lang_pred")) == {("ka",)}
+
+
 def test_a_tie_goes_to_the_first_name(spark):
     twins = learn_languages(frame(spark, [("b", prose(1, 50)), ("a", prose(1, 50))], LABELLED))
     (found,) = identify_languages(texts(spark, [(1, prose(1, 20))]), twins).collect()

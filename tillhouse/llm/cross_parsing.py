@@ -4,6 +4,7 @@ After Ziv and Merhav, "A Measure of Relative Entropy Between Individual Sequence
 of the reference accepts exactly its substrings, so following it until it fails yields the longest match.
 """
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,6 +17,9 @@ LANE_BYTES = 256
 PASSAGE_BREAK = b"\n"
 _PADDING = b"\0"
 
+# What it takes to state a phrase's length, on top of its place in the reference.
+_LENGTH_BITS = 4
+
 _ROOT = 0
 _PADDING_SYMBOL, _UNKNOWN_SYMBOL = 0, 1
 
@@ -71,6 +75,18 @@ class SuffixAutomaton:
     edges: np.ndarray
     reference_bytes: int
 
+    @property
+    def phrase_bits(self) -> float:
+        """What it takes to name one phrase. It rises with the reference's length, as the phrases themselves do."""
+        return math.log2(self.reference_bytes) + _LENGTH_BITS
+
+    def bits(self, lanes: np.ndarray) -> np.ndarray:
+        """What it takes to name each lane's phrases, and to spell out the bytes that the reference lacks."""
+        is_unknown = np.ones(256, dtype=bool)
+        is_unknown[self.edges[:, 1]] = is_unknown[_PADDING[0]] = False
+        unknown = np.frombuffer(lanes.tobytes().translate(is_unknown.tobytes()), dtype=np.uint8).reshape(lanes.shape)
+        return self.phrase_bits * self.phrases(lanes) + 8 * unknown.sum(axis=0, dtype=np.uint16)
+
     def phrases(self, lanes: np.ndarray) -> np.ndarray:
         """The number of longest matches in each lane. A byte that the reference lacks is a phrase of its own."""
         symbol_of_byte, table = self._steps()

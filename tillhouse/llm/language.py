@@ -34,17 +34,16 @@ class LanguageModel:
     automata: dict[str, SuffixAutomaton]
 
     def predict(self, texts: pa.Array) -> Columns:
-        """The cheapest language for each text, and its odds against the others and against spelling out the bytes."""
-        folded = fold(texts)
+        """The cheapest language for each text, and its odds against the others and against one phrase per byte."""
+        folded, automata = fold(texts), list(self.automata.values())
         lanes, owners = lay_out(folded)
-        bits = [
-            np.bincount(owners, automaton.phrases(lanes), len(folded)) * math.log2(automaton.reference_bytes + 1)
-            for automaton in self.automata.values()
-        ]
-        with_plain = np.array([*bits, [8 * len(text) for text in folded]])
-        odds = np.exp2((with_plain.min(axis=0) - with_plain) / _BITS_PER_DOUBLING)
-        winners = pa.array(list(self.automata)).take(np.argmin(bits, axis=0))
-        return {"lang_pred": winners, "score": odds[:-1].max(axis=0) / odds.sum(axis=0)}
+        bits = [np.bincount(owners, automaton.bits(lanes), len(folded)) for automaton in automata]
+        winners = np.argmin(bits, axis=0)
+        unexplained = [automata[winner].phrase_bits * len(text) for winner, text in zip(winners, folded)]
+        rivals = np.array([*bits, unexplained])
+        odds = np.exp2((rivals.min(axis=0) - rivals) / _BITS_PER_DOUBLING)
+        names = pa.array(list(self.automata))
+        return {"lang_pred": names.take(winners), "score": odds[:-1].max(axis=0) / odds.sum(axis=0)}
 
 
 def learn_languages(labelled: DataFrame, *, passages: int = 700, max_languages: int = 200) -> LanguageModel:
