@@ -5,7 +5,6 @@ costs the logarithm of the reference's length, which makes references of differe
 language that needs the fewest phrases by that measure wins. Prediction is one pass without a shuffle.
 """
 
-import math
 from dataclasses import dataclass
 
 import numpy as np

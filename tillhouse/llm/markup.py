@@ -26,12 +26,16 @@ _ENDS["tr"] = {"td", "th", "tr"}
 
 # Words by which sites commonly name the class, id or role of what is not the article.
 _FURNITURE_WORDS = frozenset(
-    "ad ads adsense advert advertisement advertising adverts alert alertdialog aside banner breadcrumb breadcrumbs"
-    " comment commentlist comments complementary consent contentinfo cookie cookies copyright dialog disqus footer"
-    " gdpr header login masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo"
-    " related replies reply share sharing sidebar signup social sponsor sponsored subscribe toolbar topbar".split()
+    "ad ads adsense advert advertisement advertising adverts alert alertdialog announcement aside banner breadcrumb"
+    " breadcrumbs comment commentlist comments complementary consent contentinfo cookie cookies copyright dialog"
+    " disclaimer disqus foot footer gdpr header login masthead menu modal nav navbar navigation newsletter notice"
+    " pager pagination popup promo recommended related replies reply share sharing side sidebar signup social"
+    " sponsor sponsored subscribe toolbar topbar trending".split()
 )
 
+# Words by which they name the article itself.
+_ARTICLE_WORDS = frozenset({"article", "entry", "post", "story"})
+
 _TOKEN = re.compile(
     r"""<!--(?:-?>|.*?(?:-->|\Z))
       | <(script|style|title|textarea|noscript|iframe)(?=[\s/>])(?:[^>]*/>|.*?(?:</\1\s*>|\Z))
@@ -67,10 +71,13 @@ def _element(tag: str, attributes: str, in_article: bool) -> Node:
     """The node for a start tag. What is hidden counts as furniture, and an article's own header does not."""
     given = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes)}
     names = _MODIFIER.sub("", " ".join(given.get(key, "") for key in ("class", "id", "role")))
-    cues = {word.lower() for word in _NAME_WORD.findall(names)} & _FURNITURE_WORDS | {tag} & (FURNITURE_TAGS | {"form"})
+    words = {word.lower() for word in _NAME_WORD.findall(names)}
+    cues = (words & _FURNITURE_WORDS) | ({tag} & {*FURNITURE_TAGS, "form"})
+    if in_article or words & _ARTICLE_WORDS:
+        cues.discard("header")
     first_name = re.sub("[0-9]+", "0", "".join(names.split()[:1]))
     hidden = "hidden" in given or _INVISIBLE.search(given.get("style", "")) is not None
-    return Node(tag, first_name, hidden or bool(cues - {"header"} if in_article else cues))
+    return Node(tag, first_name, hidden or bool(cues))
 
 
 class _Reader:
@@ -95,12 +102,13 @@ class _Reader:
             while (innermost := self._stack[-1][0]) == "p" or innermost in HEADINGS or innermost in _ENDS.get(tag, ()):
                 self._pop()
             plain = not attributes and tag not in FURNITURE_TAGS and tag != "form"
-            self._push(Node(tag) if plain else _element(tag, attributes, self._open["article"] > 0))
+            in_article = self._open["article"] + self._open["main"] > 0
+            self._push(Node(tag) if plain else _element(tag, attributes, in_article))
         elif tag == "a":
             self._in_link = "href" in attributes.lower()
         elif not (self._muted_by or tag in _VOID or tag in ("html", "body") or attributes.endswith("/")):
             in_code = self._open["pre"] > 0
-            if tag in _CONTROLS or attributes and not in_code and _element(tag, attributes, True).furniture:
+            if tag in _CONTROLS or (attributes and not in_code and _element(tag, attributes, True).furniture):
                 self._muted_by, self._muted_at = tag, len(self._stack)
 
     def end(self, tag: str) -> None:
@@ -131,8 +139,9 @@ class _Reader:
     def _push(self, node: Node) -> None:
         """Open an element. Beyond the greatest depth only furniture gets a node, and the rest shares its parent's."""
         parent = self._stack[-1][1]
-        is_kept = len(self._stack) < _MAX_DEPTH or node.furniture and not parent.furniture
-        parent.children += [node] if is_kept else []
+        is_kept = len(self._stack) < _MAX_DEPTH or (node.furniture and not parent.furniture)
+        if is_kept:
+            parent.children.append(node)
         self._stack.append((node.tag, node if is_kept else parent))
         self._open[node.tag] += 1
 

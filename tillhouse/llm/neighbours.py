@@ -5,7 +5,7 @@ are kept. Together with three scalars they give an unbiased estimate of any inne
 error. Only vectors whose bound reaches the best exact scores so far are scored exactly.
 
 A search meets each block of queries with each block of the index. Blocks have a fixed size, so neither side
-is broadcast or passes through the driver, and equal vectors cannot crowd one task.
+is broadcast or collected, and equal vectors cannot crowd one task.
 """
 
 import math

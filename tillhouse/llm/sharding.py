@@ -19,7 +19,7 @@ from tillhouse.operators.frames import literal_rows
 from tillhouse.operators.scratch import materialize
 from tillhouse.operators.slicing import count_cuts
 
-# A range should be quick to sort, but their number, and with it the sample on the driver, stays bounded.
+# A range should be quick to sort, but their number, and with it the collected sample, stays bounded.
 _RANGE_BYTES = 64 << 20
 _MAX_RANGES = 1 << 16
 _SAMPLES_PER_RANGE = 12

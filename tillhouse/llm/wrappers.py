@@ -132,7 +132,8 @@ def pattern(wrapper: Node) -> str:
     """The wrapper's content as a regular expression over `<tag>`, `</tag>`, `#fixed` text and `#slot`."""
     groups: list[list[Node]] = []
     for child in wrapper.children:
-        groups += [] if child.joined and groups else [[]]
+        if not (child.joined and groups):
+            groups.append([])
         groups[-1].append(child)
 
     def term(node: Node, chances: int) -> str:
