@@ -159,7 +159,8 @@ class Table:
         for write in reversed(self._begun()):
             if write.number < below and self._is_finished(write):
                 yield write
-                below = write.hides_from
+                if write.hides_from < write.number:
+                    below = write.hides_from
 
     def _live(self, below: float = math.inf) -> list[Write]:
         return sorted(self._newest_first(below))
