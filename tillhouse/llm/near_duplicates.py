@@ -32,6 +32,7 @@ _MAX_CENTRES = 256
 
 # A node in a bucket. Of its `size` shingles, a partner that it has to meet there lacks at least `private`.
 _MEMBER = ("bucket", "crowded", "node", "mates", "size", "private")
+_EDGE = ["leaf", "hub"]
 
 
 @dataclass(frozen=True)
@@ -123,11 +124,11 @@ def _components(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> Da
     for passes in count():
         centres = _centres(members, min(_SMALL_BUCKET**passes, _MAX_CENTRES))
         edges = _star_edges(members, centres, similarity)
-        new_edges = edges.join(union_all(compared), ["low", "high"], "anti") if compared else edges
+        new_edges = edges.join(union_all(compared), _EDGE, "anti") if compared else edges
         compared.append(materialize(_confirm(new_edges, sets, similarity)))
-        links = compared[-1].where("linked").select("high", "low")
+        links = compared[-1].where("linked").select(*_EDGE)
         if not links.isEmpty():
-            components = connected_components(links.union(components), "high", "low")
+            components = connected_components(links.union(components), *_EDGE)
 
         waiting = members.join(centres.where("NOT crowded"), ["bucket", "node"], "anti")
         members = materialize(_unsettled(waiting, components, similarity))
@@ -185,31 +186,34 @@ def _star_edges(members: DataFrame, centres: DataFrame, similarity: Similarity)
     """The distinct edges from each centre to those of its bucket that are in another component and could be similar.
 
     Of the centres of its crowded buckets a node meets only the best, since it is dealt anew if that fails.
+    An edge's `hub` is the end with more mates, and its `leaf` the other.
     """
-    hubs = centres.select("bucket", F.struct("node", "mates", "size", "private", "label").alias("centre"))
+    stars = centres.select("bucket", F.struct("node", "mates", "size", "private", "label").alias("centre"))
     most_shared = F.expr("least(size - private, centre.size - centre.private)")
     could_link = similarity.reached(most_shared, F.expr("size + centre.size") - most_shared)
     return (
-        lookup(members, hubs, ["bucket"], how="inner")
+        lookup(members, stars, ["bucket"], how="inner")
         .where(F.expr("label != centre.label") & could_link)
-        .groupBy("node", F.expr("if(crowded, NULL, centre.node)"))
-        .agg(F.expr("max_by(centre.node, struct(centre.mates, -centre.node)) AS partner"))
-        .selectExpr("least(node, partner) AS low", "greatest(node, partner) AS high")
+        .groupBy(F.struct("mates", "node").alias("own"), F.expr("if(crowded, NULL, centre.node)"))
+        .agg(F.max(F.struct("centre.mates", "centre.node")).alias("partner"))
+        .selectExpr("least(own, partner).node AS leaf", "greatest(own, partner).node AS hub")
         .distinct()
     )
 
 
 def _confirm(edges: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Whether each edge's ends are `linked`, by their full sets."""
-    for end in ("low", "high"):
+    """Whether each edge's ends are `linked`, by their full sets.
+
+    The leaves' sets are joined first. By their bytes Spark then sees how much work a hub has, and splits it.
+    """
+    for end in _EDGE:
         edges = lookup(edges, sets.selectExpr(f"node AS {end}", f"shingles AS {end}_set"), [end], how="inner")
     counted = edges.selectExpr(
-        "low",
-        "high",
-        "bigint(size(array_intersect(low_set, high_set))) AS shared",
-        "bigint(size(low_set)) + size(high_set) AS sizes",
+        *_EDGE,
+        "bigint(size(array_intersect(leaf_set, hub_set))) AS shared",
+        "bigint(size(leaf_set)) + size(hub_set) AS sizes",
     )
-    return counted.select("low", "high", similarity.reached(F.col("shared"), F.expr("sizes - shared")).alias("linked"))
+    return counted.select(*_EDGE, similarity.reached(F.col("shared"), F.expr("sizes - shared")).alias("linked"))
 
 
 def _unsettled(waiting: DataFrame, components: DataFrame, similarity: Similarity) -> DataFrame:
