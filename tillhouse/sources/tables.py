@@ -25,9 +25,8 @@ from tillhouse.sources.folders import exists, folder_size, glob
 
 MAX_WRITES = 32
 
-# A lookup of up to this many keys is put to Parquet, which then reads one small page per key and write.
+# A lookup of up to this many keys is put to Parquet, which then reads one page per key and write.
 _PUSHED_KEYS = 256
-_ROWS_PER_PAGE = 500
 
 Derive = Callable[[DataFrame, int], DataFrame]
 
@@ -252,11 +251,13 @@ class KeyedTable(Table):
         *,
         newest_by: str | None = None,
         compact_after: int = MAX_WRITES,
+        rows_per_page: int = 2000,
     ) -> None:
         super().__init__(spark, folder)
         self.keys = list(keys)
         self.newest_by = newest_by
         self.compact_after = compact_after
+        self.rows_per_page = rows_per_page
 
     def upsert(self, rows: DataFrame, run_id: str | None = None) -> None:
         """Insert or replace rows, which are unique in the key. A true `_deleted` drops the key instead."""
@@ -289,7 +290,7 @@ class KeyedTable(Table):
         if "_deleted" not in rows.columns:
             rows = rows.withColumn("_deleted", F.lit(False))
         in_order = rows.withColumn("_write", F.lit(number)).sortWithinPartitions(*self.keys)
-        return super()._writer(in_order, number).option("parquet.page.row.count.limit", _ROWS_PER_PAGE)
+        return super()._writer(in_order, number).option("parquet.page.row.count.limit", self.rows_per_page)
 
     def _rows(self, writes: Sequence[Write]) -> DataFrame:
         first, *later = writes

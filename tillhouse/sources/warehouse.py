@@ -39,9 +39,9 @@ class Warehouse:
         """A table that runs append to or replace."""
         return self._shared(Table(self.spark, self.folder(layer, name)))
 
-    def keyed_table(self, layer: str, name: str, keys: Sequence[str], newest_by: str | None = None) -> KeyedTable:
-        """A table that runs merge into."""
-        return self._shared(KeyedTable(self.spark, self.folder(layer, name), keys, newest_by=newest_by))
+    def keyed_table(self, layer: str, name: str, keys: Sequence[str], **options: object) -> KeyedTable:
+        """A table that runs merge into, with the options of `KeyedTable`."""
+        return self._shared(KeyedTable(self.spark, self.folder(layer, name), keys, **options))
 
     def screened_table(self, layer: str, name: str, schema: StructType | str) -> ScreenedTable:
         """A table that keeps rejected rows apart."""

@@ -1,6 +1,7 @@
 """What all streaming jobs share: a checkpoint in the warehouse, and batches that are safe to replay."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 from typing import ClassVar
 
 from pyspark.sql import DataFrame
@@ -41,7 +42,11 @@ class StreamJob(ABC):
 
     @property
     def table(self) -> Table:
-        return self.warehouse.keyed_table(LAYER, self.name, self.keys, self.newest_by)
+        return self.warehouse.keyed_table(LAYER, self.name, self.keys, newest_by=self.newest_by)
+
+    def lookup_table(self, suffix: str, keys: Sequence[str]) -> KeyedTable:
+        """A further table of the job, in pages so small that looking up a key reads little else."""
+        return self.warehouse.keyed_table(LAYER, f"{self.name}_{suffix}", keys, rows_per_page=50)
 
     @abstractmethod
     def changes(self, *raw: DataFrame) -> DataFrame:

@@ -51,7 +51,7 @@ class ReturnedOrders(StreamJob):
         sent = returns.select("order_id", "return_id", *_RETURN_COLUMNS)
         arrivals = sent.where("order_id IS NOT NULL").withColumn("_deleted", F.lit(False))
         departures = returns.selectExpr("moved_from AS order_id", "return_id", "true AS _deleted").dropna()
-        by_order = self.warehouse.keyed_table(LAYER, f"{self.name}_by_order", ["order_id", "return_id"])
+        by_order = self.lookup_table("by_order", ["order_id", "return_id"])
         by_order.upsert(union_all([arrivals, departures]), run_id)
 
         of_corrected = by_order.rows_with(materialize(orders.where("is_corrected").select("order_id")))

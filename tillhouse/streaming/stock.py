@@ -47,7 +47,7 @@ class WarehouseStock(StreamJob):
         )
 
     def store(self, run_id: str, changes: DataFrame) -> None:
-        counts = self.warehouse.keyed_table(LAYER, f"{self.name}_counts", [*_SHELF, *_RECENCY])
+        counts = self.lookup_table("counts", [*_SHELF, *_RECENCY])
         counts.upsert(changes.where("NOT is_top").drop("is_top"), run_id)
 
         uncovered = materialize(changes.where("is_top AND _deleted").select(*_SHELF))
