@@ -6,12 +6,15 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-PIECE_BYTES = 2 << 20
+PIECE_BYTES = 3 << 20
+
+# Spark's default of 64 MB is held several times over by each task, outside the JVM's heap and in Python.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
 
 # What a row costs besides its text. It bounds the number of short texts in a piece.
 _ROW_BYTES = 256
@@ -37,13 +40,21 @@ def text_pieces(batches: Iterator[pa.RecordBatch], limit: int = PIECE_BYTES) ->
     return (batch[piece] for batch in batches for piece in _pieces(batch["text"], limit))
 
 
+def _prefer_small_batches(spark: SparkSession) -> None:
+    """Unless the session has a limit of its own. It stays set, because results are computed when they are read."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
 def map_batches(df: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterator[Columns]], schema: str) -> DataFrame:
     """`mapInArrow` for a function that yields plain arrays or lists by column name."""
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def typed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (pa.record_batch(dict(columns), schema=arrow_schema) for columns in work(batches))
+        yield from (pa.record_batch(dict(columns), schema=arrow_schema) for columns in work(batches))
+        pa.default_memory_pool().release_unused()
 
+    _prefer_small_batches(df.sparkSession)
     return df.mapInArrow(typed, schema)
 
 
@@ -55,7 +66,7 @@ def map_pieces(
 
 
 def text_function(
-    work: Callable[..., Columns], schema: str, piece_bytes: int = PIECE_BYTES
+    spark: SparkSession, work: Callable[..., Columns], schema: str, piece_bytes: int = PIECE_BYTES
 ) -> Callable[..., Column]:
     """A column function that gives one struct per text. `work` gets a piece of each argument, the texts first."""
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
@@ -67,6 +78,7 @@ def text_function(
         ]
         return pa.concat_batches(results).to_struct_array()
 
+    _prefer_small_batches(spark)
     return F.arrow_udf(piecewise, schema)
 
 

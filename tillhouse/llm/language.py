@@ -20,7 +20,7 @@ from tillhouse.operators.frames import literal_rows
 UNDETERMINED = "und"
 
 _PASSAGE_CHARACTERS = 200
-_PIECE_BYTES = 8 << 20
+_PIECE_BYTES = 6 << 20
 
 # Phrases are far from independent evidence. Odds double with this many bits, not with every one.
 _BITS_PER_DOUBLING = 8
@@ -100,7 +100,7 @@ def keep_identified(docs: DataFrame, model: LanguageModel, *, min_score: float =
 def _identified(docs: DataFrame, model: LanguageModel) -> DataFrame:
     verdict = F.struct(F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
     if model.automata:
-        predict = text_function(model.predict, "lang_pred string, score double", _PIECE_BYTES)
+        predict = text_function(docs.sparkSession, model.predict, "lang_pred string, score double", _PIECE_BYTES)
         verdict = F.when(_has_letter("text"), predict(F.make_valid_utf8("text"))).otherwise(verdict)
     return set_aside(docs, verdict=verdict).select("*", "verdict.*")
 

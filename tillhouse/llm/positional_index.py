@@ -25,7 +25,7 @@ from tillhouse.llm.rows import keyed_texts
 from tillhouse.llm.words import ALPHANUMERIC, Words, distinct, merge_spans, ranges
 from tillhouse.operators.scratch import scratch_folder
 
-_SEGMENT_BYTES = 4 << 20
+_SEGMENT_BYTES = 6 << 20
 _SEGMENT = (
     "documents array<struct<doc_id long, fingerprint long, n_words long>>,"
     " terms array<binary>, frequencies array<int>, postings binary"

@@ -75,7 +75,7 @@ def remove_repeats(
     by_digest = texts.join(partial_repeats, "serial", "left").select("digest", spans).where("spans IS NOT NULL")
     by_row = lookup(anchored.select(*ROW_KEY, "digest").distinct(), by_digest, ["digest"], how="inner")
 
-    cut = text_function(_cut, f"text string, n_words long, n_removed long, repeats {_SPANS}")
+    cut = text_function(docs.sparkSession, _cut, f"text string, n_words long, n_removed long, repeats {_SPANS}")
     marked = lookup(with_row_key(docs), by_row, ROW_KEY, match_nulls=True)
     cleaned = marked.withColumn("cut", cut("text", "spans")).drop("text").select("*", "cut.*")
     return restore(cleaned, docs, "doc_id", "text", "n_words", "n_removed", "repeats")

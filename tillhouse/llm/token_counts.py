@@ -5,6 +5,7 @@ Counting joins digests, encodes one copy of each text that the cache lacks, and
 """
 
 from collections.abc import Callable, Iterator
+from itertools import batched
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -18,7 +19,9 @@ from tillhouse.operators.scratch import materialize
 from tillhouse.sources.folders import exists
 
 _CACHE = "digest binary, n_tokens long"
-_PIECE_BYTES = 16 << 20
+
+# The more texts are counted together, the more of their words repeat and need no encoding.
+_PIECES_AT_ONCE = 8
 
 
 def count_tokens(
@@ -58,7 +61,7 @@ def count_tokens(
 def _encode(misses: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         count = None
-        for piece in text_pieces(batches, _PIECE_BYTES):
+        for piece in map(pa.concat_batches, batched(text_pieces(batches), _PIECES_AT_ONCE)):
             count = count or vocabulary.counter()
             yield {"digest": piece["digest"], "n_tokens": count(piece["text"])}
 
