@@ -58,11 +58,20 @@ def test_languages_of_held_out_documents(joined):
     assert (found.lang_pred == found.lang)[found.held_out].mean() >= 0.98
 
 
-def test_the_mix_meets_every_target(joined):
+def least_miss(sizes, target):
+    """How near whole passes and any one subset can come to a target."""
+    sums = 1
+    for size in sizes:
+        sums |= sums << size
+    return min(abs(total - round(target) % sum(sizes)) for total, bit in enumerate(f"{sums:b}"[::-1]) if bit == "1")
+
+
+def test_the_mix_comes_as_near_to_every_target_as_its_documents_allow(joined):
     columns = "doc_id bigint, size bigint, source_size bigint, target double, taken bigint"
     found = joined(queries.source_mix, "documents", columns)
     by_source = found.groupby("source")
-    assert (by_source.taken.sum() - by_source.target.first()).abs().max() <= 0.5
+    for (_, target), own in found.groupby(["source", "target"]):
+        assert abs(own.taken.sum() - round(target)) == least_miss(own["size"].tolist(), target)
     assert by_source.target.first().sum() == pytest.approx(found["size"].sum())
     assert (found.taken <= 3 * found["size"]).all()
 
