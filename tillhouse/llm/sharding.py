@@ -9,7 +9,7 @@ work spreads over the cluster however few shards there are. Everything runs in t
 import json
 from collections import Counter
 from collections.abc import Iterator, Sequence
-from itertools import count, groupby
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
@@ -19,7 +19,7 @@ from tillhouse.operators.frames import literal_rows
 from tillhouse.operators.scratch import materialize
 from tillhouse.operators.slicing import count_cuts
 
-# A range should be quick to sort, but their number, and with it the collected sample, stays bounded.
+# A range should be quick to sort, but their number, and with it the sample, stays bounded.
 _RANGE_BYTES = 64 << 20
 _MAX_RANGES = 1 << 16
 _SAMPLES_PER_RANGE = 12
@@ -74,8 +74,8 @@ def assign_shards(
             # Only repeats of one row are left. Their numbers are stored, so that every pass sees the same ones.
             numbered = F.col("position").withField("copy", F.monotonically_increasing_id())
             placed = sizes = materialize(placed.withColumn("position", numbered))
-        sample = _sample(_with_range(_drawn(sizes, aim, attempt), splitters), overfull, attempt)
-        splitters = sorted({*splitters, *_quantiles(sample, aim)})
+        sample = _with_range(_drawn(sizes, aim, attempt), splitters)
+        splitters = sorted({*splitters, *_quantiles(sample, overfull, aim, attempt)})
         ranges = _measure(sizes, splitters)
 
     layout = literal_rows(records.sparkSession, _deal(ranges, shards, total), "range int, shard int, first_slot long")
@@ -112,24 +112,20 @@ def _drawn(sizes: DataFrame, aim: float, attempt: int) -> DataFrame:
     return sizes.where(draw * spacing < F.col("size")).withColumn("weight", F.greatest("size", F.lit(round(spacing))))
 
 
-def _sample(drawn: DataFrame, overfull: Sequence[int], attempt: int) -> list[Row]:
-    """The range, position and weight of what was drawn from the overfull ranges, in order."""
+def _quantiles(drawn: DataFrame, overfull: Sequence[int], aim: float, attempt: int) -> Iterator[Position]:
+    """The drawn positions at which the weight within an overfull range passes a multiple of `aim`."""
     told_apart = _PARTS[: _PARTS_BY_ATTEMPT[attempt]] if attempt < len(_PARTS_BY_ATTEMPT) else _PARTS
     parts = [(F.col("position")[name] if name in told_apart else F.lit(_LEAST_LONG)).alias(name) for name in _PARTS]
     # A filter on the range itself would be pushed down through the binary search, and double with every step.
     weight = F.expr(f"sum(weight) FILTER (WHERE range IN ({', '.join(map(str, overfull))})) AS weight")
-    return sorted(drawn.groupBy("range", *parts).agg(weight).where("weight IS NOT NULL").collect())
-
-
-def _quantiles(sample: Sequence[Row], aim: float) -> Iterator[Position]:
-    """The sampled positions at which a range would grow beyond `aim`."""
-    for _, of_one_range in groupby(sample, key=lambda drawn: drawn["range"]):
-        filled = 0
-        for _, *position, weight in of_one_range:
-            if filled and filled + weight > aim:
-                yield tuple(position)
-                filled = 0
-            filled += weight
+    quantiles = (
+        drawn.groupBy("range", *parts)
+        .agg(weight)
+        .where("weight IS NOT NULL")
+        .withColumn("before", F.sum("weight").over(Window.partitionBy("range").orderBy(*_PARTS)) - F.col("weight"))
+        .where(f"before > 0 AND ceil((before + weight) / {aim}D) > ceil(before / {aim}D)")
+    )
+    return map(tuple, quantiles.select(*_PARTS).collect())
 
 
 def _deal(ranges: Sequence[Row], shards: int, total: int) -> Iterator[dict[str, int]]:
