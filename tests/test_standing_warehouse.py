@@ -75,7 +75,8 @@ def test_a_row_lost_from_the_snapshot_or_the_stock_fact_is_reported(standing):
 def test_checks_and_reports_read_the_stored_tables_and_write_nothing(spark, standing, tmp_path):
     fact = standing.table("marts", "fact_orders")
     fact.replace(fact.read().union(fact.read()))
-    run_ingestion(standing, write_feeds(tmp_path / "more", {ORDERS: [order("new", "2025-07-01", status="LOST")]}), "more")
+    more = {ORDERS: [order("new", "2025-07-01", status="LOST")]}
+    run_ingestion(standing, write_feeds(tmp_path / "more", more), "more")
     before = files_below(standing.root)
 
     def result_of(name):

@@ -8,7 +8,6 @@ copies stay untouched for those who are still reading them. So any Spark session
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillhouse.operators.concurrency import for_each
 from tillhouse.operators.frames import union_all
