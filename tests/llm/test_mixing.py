@@ -66,6 +66,18 @@ def test_capped_sources_pass_their_excess_on_and_every_target_is_met(spark):
     assert values(plan(reversed(rows))) == sorted(map(tuple, found))
 
 
+@pytest.mark.parametrize("doc_id", ["id", "if(id % 3 = 0, NULL, id DIV 4)"], ids=["unique ids", "shared ids"])
+def test_targets_are_met_although_rows_change_places_between_passes(spark, configure, doc_id):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    rows = spark.range(3000).repartition("id")
+    docs = rows.selectExpr(f"{doc_id} AS doc_id", "string(id % 2) AS source", "1 + id DIV 4 % 250 AS words")
+    planned = plan_mix(docs, weights(spark, ("0", 2.0), ("1", 1.0)), size=F.col("words"))
+
+    configure({"spark.sql.shuffle.partitions": "3"})
+    taken = planned.groupBy("source").agg(F.sum(F.col("size") * F.col("copies")))
+    assert values(taken) == [("0", 251_000), ("1", 125_500)]
+
+
 def test_odd_rows_and_clashing_columns(spark):
     rows = [
         *[(7, "same", "one\ttwo")] * 50,

@@ -47,8 +47,8 @@ def plan_mix(
 
     Null is a source like any other. A source without a positive weight gets nothing, and repeated weights add
     up. A size that is null or negative counts as 0; such documents come along in whole passes only. Null and
-    repeated ids are separate documents, told apart by their place in the input. No documents give no rows.
-    Columns with the four new names are replaced, and all others are kept.
+    repeated ids are separate documents; where they also agree in source and size, their place in the input
+    decides their draw. No documents give no rows. Columns with the four new names are replaced; others are kept.
     """
     planned = _planned(docs, weights, size, share, max_epochs, seed)
     return restore(planned, docs, "size", "source_size", "target", "copies")
@@ -63,11 +63,8 @@ def mix_sources(
 
 
 def _planned(docs: DataFrame, weights: DataFrame, size: Column, share: float, max_epochs: int, seed: int) -> DataFrame:
-    draw = F.struct(
-        F.xxhash64(F.lit(seed), "doc_id").alias("by_id"), F.xxhash64(F.monotonically_increasing_id()).alias("by_place")
-    )
-    drawn = set_aside(docs, source=F.col("source"), size=F.greatest(size.cast("long"), F.lit(0)), draw=draw)
-    draws = materialize(drawn.select(*_CLASS, "draw", F.shiftright("draw.by_id", 64 - _LOT_BITS).alias("lot")))
+    drawn, draws = _draw(docs, size, seed)
+    draws = draws.select(*_CLASS, "draw", F.shiftright("draw", 64 - _LOT_BITS).alias("lot"))
     lots = materialize(draws.groupBy(*_CLASS, "lot").agg(F.count("*").alias("documents")))
     classes = lots.groupBy(*_CLASS).agg(F.sum("documents").alias("documents"))
 
@@ -77,6 +74,23 @@ def _planned(docs: DataFrame, weights: DataFrame, size: Column, share: float, ma
     return decided.withColumn("copies", F.col("epochs") + flag(F.col("draw") <= F.col("cutoff")))
 
 
+def _draw(docs: DataFrame, size: Column, seed: int) -> tuple[DataFrame, DataFrame]:
+    """The documents with `source`, `size` and a `draw` of their own, and a stored table of those three.
+
+    A draw follows from the id, so every pass over the input sees the same one. Rows that share an id are told
+    apart by their place instead, which can change from pass to pass; if there are any, the input is stored.
+    """
+    by_id = F.xxhash64(F.lit(seed), "doc_id")
+    drawn = set_aside(docs, source=F.col("source"), size=F.greatest(size.cast("long"), F.lit(0)), draw=by_id)
+    draws = materialize(drawn.groupBy(*_CLASS, "draw").count())
+    shared = draws.where("count > 1")
+    if shared.isEmpty():
+        return drawn, draws
+    apart = F.expr("if(count > 1, xxhash64(draw, monotonically_increasing_id()), draw)")
+    stored = materialize(_attach(drawn, shared, [*_CLASS, "draw"]).withColumn("draw", apart).drop("count"))
+    return stored, stored
+
+
 def _attach(drawn: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
     table_bytes = table.agg(F.sum(F.zeroifnull(F.octet_length("source")) + 64)).first()[0] or 0
     return lookup(drawn, F.broadcast(table) if table_bytes <= _BROADCAST_BYTES else table, on, match_nulls=True)
