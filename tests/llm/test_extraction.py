@@ -134,6 +134,29 @@ def test_markup(html, text):
     assert main_texts(wrapper_of([html])) == [text]
 
 
+@pytest.mark.parametrize(
+    "inline",
+    [
+        "<span class='ad'><span>Buy</span> now</span>",
+        "<svg><svg></svg><text>label</text></svg>",
+        "<a href=/x hidden>secret</a>",
+        "<a class='sponsored' href=/y/>Buy <b>now</b></a>",
+        "<a class='ad' href=/y>never closed<a href=/z></a>",
+        "<template><p>first</p><p>second</p></template>",
+    ],
+)
+def test_furniture_within_a_paragraph_goes_whole(inline):
+    assert main_texts(wrapper_of([f"<article><p>before {inline} after</p></article>"])) == ["before after"]
+
+
+def test_an_id_that_spells_a_heading_does_not_make_it_furniture():
+    first, second = prose(1, 30), prose(2, 30)
+    html = f"""<article><h1>Title</h1><h2 id="related-work">Related work</h2><p>{first}</p>
+        <section id="side-effects"><h2>Side effects</h2><p>{second}</p></section>
+        <section id="related-posts"><p>{prose(3, 30)}</p></section><h3 id="comments">2 replies</h3></article>"""
+    assert main_texts(wrapper_of([html])) == [f"Title\nRelated work\n{first}\nSide effects\n{second}"]
+
+
 def test_a_dominant_host_small_hosts_and_odd_rows(spark):
     cases = [(seed, f"https://BIG.example/{seed}", *page("meaningless", seed)) for seed in range(300)]
     cases += [(seed, f"http://user@small.example:80/?{seed}", *page("bare", seed)) for seed in range(300, 305)]

@@ -18,7 +18,7 @@ _BLOCKS = HEADINGS | FURNITURE_TAGS | frozenset(
 )
 _BREAKS = frozenset({"br", "hr"})
 _VOID = frozenset("area base col embed img input link meta param source track wbr".split())
-_CONTROLS = frozenset("audio button canvas datalist label object select svg template video".split())
+_CONTROLS = frozenset("audio button canvas datalist label object select svg video".split())
 
 # The open elements that a start tag ends, besides paragraphs and headings.
 _ENDS = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}}
@@ -36,9 +36,18 @@ _FURNITURE_WORDS = frozenset(
 # Words by which they name the article itself.
 _ARTICLE_WORDS = frozenset({"article", "entry", "post", "story"})
 
+# Words that they add to a name to say what kind of box it is, or where.
+_LAYOUT_WORDS = _ARTICLE_WORDS | frozenset(
+    "area articles bar block bottom box buttons container content form heading left link links list main page posts"
+    " reader right section site slot stories thread title top user widget wrap wrapper".split()
+)
+
+# Elements whose id is often made from their heading, as in "related-work", so that links can point at them.
+_LINK_TARGETS = HEADINGS | {"a", "section"}
+
 _TOKEN = re.compile(
     r"""<!--(?:-?>|.*?(?:-->|\Z))
-      | <(script|style|title|textarea|noscript|iframe)(?=[\s/>])(?:[^>]*/>|.*?(?:</\1\s*>|\Z))
+      | <(script|style|title|textarea|template|noscript|iframe)(?=[\s/>])(?:[^>]*/>|.*?(?:</\1\s*>|\Z))
       | <(/?)([a-z][^\s/>]*)((?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*+)>?
       | <[!?/][^>]*>?""",
     re.DOTALL | re.IGNORECASE | re.VERBOSE,
@@ -47,6 +56,7 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _NAME_WORD = re.compile(r"(?<![0-9])[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _MODIFIER = re.compile(r"(?:^|(?<=[\s_-]))(?:has|no|with|tag|category)[-_]\S*")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_MAY_MARK_FURNITURE = re.compile(r"(?:class|id|role|style)\s*=|hidden", re.IGNORECASE)
 _BEYOND_UNICODE = re.compile(r"&#[0-9]{100,};?")
 
 _MAX_DEPTH = 80
@@ -67,11 +77,17 @@ def read_page(html: str, page: int) -> Node:
     return reader.finish()
 
 
+def _name_words(names: str) -> set[str]:
+    return {word.lower() for word in _NAME_WORD.findall(names)}
+
+
 def _element(tag: str, attributes: str, in_article: bool) -> Node:
     """The node for a start tag. What is hidden counts as furniture, and an article's own header does not."""
     given = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes)}
+    if tag in _LINK_TARGETS and _name_words(given.get("id", "")) - _FURNITURE_WORDS - _LAYOUT_WORDS:
+        del given["id"]
     names = _MODIFIER.sub("", " ".join(given.get(key, "") for key in ("class", "id", "role")))
-    words = {word.lower() for word in _NAME_WORD.findall(names)}
+    words = _name_words(names)
     cues = (words & _FURNITURE_WORDS) | ({tag} & {*FURNITURE_TAGS, "form"})
     if in_article or words & _ARTICLE_WORDS:
         cues.discard("header")
@@ -87,7 +103,7 @@ class _Reader:
         self._open: Counter[str] = Counter()
         self._parts: list[str] = []
         self._linked, self._in_link = 0, False
-        self._muted_by, self._muted_at = "", 0
+        self._muted_by, self._muted_at, self._muted_depth = "", 0, 0
 
     def text(self, raw: str) -> None:
         if not self._muted_by:
@@ -105,11 +121,12 @@ class _Reader:
             in_article = self._open["article"] + self._open["main"] > 0
             self._push(Node(tag) if plain else _element(tag, attributes, in_article))
         elif tag == "a":
+            # Links do not nest, so a new one ends the last.
+            self.end(tag)
             self._in_link = "href" in attributes.lower()
-        elif not (self._muted_by or tag in _VOID or tag in ("html", "body") or attributes.endswith("/")):
-            in_code = self._open["pre"] > 0
-            if tag in _CONTROLS or (attributes and not in_code and _element(tag, attributes, True).furniture):
-                self._muted_by, self._muted_at = tag, len(self._stack)
+            self._start_inline(tag, attributes)
+        elif not (tag in _VOID or tag in ("html", "body") or attributes.endswith("/")):
+            self._start_inline(tag, attributes)
 
     def end(self, tag: str) -> None:
         if tag in _BLOCKS:
@@ -120,8 +137,10 @@ class _Reader:
                 self._pop()
         elif tag == "a":
             self._in_link = False
-        elif tag == self._muted_by:
-            self._muted_by = ""
+        if tag == self._muted_by:
+            self._muted_depth -= 1
+            if not self._muted_depth:
+                self._muted_by = ""
 
     def finish(self) -> Node:
         self._end_block()
@@ -130,6 +149,15 @@ class _Reader:
             self._pop()
         return root
 
+    def _start_inline(self, tag: str, attributes: str) -> None:
+        """Mute controls and furniture up to their own end tag, or else to the end of the block around them."""
+        if self._muted_by:
+            self._muted_depth += tag == self._muted_by
+            return
+        is_marked = not self._open["pre"] and _MAY_MARK_FURNITURE.search(attributes)
+        if tag in _CONTROLS or (is_marked and _element(tag, attributes, True).furniture):
+            self._muted_by, self._muted_at, self._muted_depth = tag, len(self._stack), 1
+
     def _end_block(self) -> None:
         if text := " ".join("".join(self._parts).split()):
             self._stack[-1][1].children.append(Node(TEXT, blocks=[Block(self._page, self._blocks, text, self._linked)]))
