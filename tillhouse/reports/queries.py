@@ -1,34 +1,33 @@
-"""Report queries over a warehouse or a folder of raw tables."""
+"""Report queries over a warehouse or a folder of raw tables.
+
+They read the stored marts where there are any, unless they need what no mart keeps: the earlier versions of
+orders, or the ids of unknown customers.
+"""
 
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tillhouse.functions.labels import value_tier
 from tillhouse.marts import direct
-from tillhouse.marts.customers import lifetime_metrics, with_order_segments
+from tillhouse.marts.customers import lifetime_metrics
 from tillhouse.marts.dimensions import dim_date
-from tillhouse.marts.facts import latest_stock, with_return_flag
-from tillhouse.operators.joins import null_unless_known
-from tillhouse.operators.scratch import materialize
 from tillhouse.periods import PREVIOUS_CLOSE, REPORT_DATE
-from tillhouse.plans.layers import stored_tables
 from tillhouse.reports import customers, fulfilment, returns, revenue, stock
-from tillhouse.sources.feeds import CUSTOMERS, INVENTORY, ORDERS, RETURNS
+from tillhouse.reports.inputs import report_inputs
+from tillhouse.sources.feeds import ORDERS
 from tillhouse.staging.layer import Staging
 
 
 def category_product_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole catalogue ranked within each category, with revenue shares and tiers."""
-    staging = Staging.open(spark, data_dir)
-    return revenue.product_leaderboard(staging.latest(ORDERS), direct.dim_product(staging))
+    inputs = report_inputs(spark, data_dir)
+    return revenue.product_leaderboard(inputs.product_orders(), inputs.products())
 
 
 def category_month_net_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue after refunds per category and month of ordering."""
-    staging = Staging.open(spark, data_dir)
-    return revenue.net_revenue(staging.latest(ORDERS), staging.latest(RETURNS), direct.dim_product(staging))
+    inputs = report_inputs(spark, data_dir)
+    return revenue.net_revenue(inputs.product_orders(), inputs.returns(), inputs.products())
 
 
 def revenue_restatement(spark: SparkSession, data_dir: str, *, earlier_load: date = PREVIOUS_CLOSE) -> DataFrame:
@@ -41,8 +40,7 @@ def daily_sales_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Orders without a date, or dated outside the calendar, have no day to count on and are left out.
     """
-    staging = Staging.open(spark, data_dir)
-    return revenue.sales_calendar(with_return_flag(staging.latest(ORDERS), staging.latest(RETURNS)), dim_date(spark))
+    return revenue.sales_calendar(report_inputs(spark, data_dir).flagged_orders(), dim_date(spark))
 
 
 def order_fulfilment_times(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,58 +50,45 @@ def order_fulfilment_times(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def orders_with_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every order paired with each of its returns; orders without any stay."""
-    staging = Staging.open(spark, data_dir)
-    return returns.order_return_pairs(staging.latest(ORDERS), staging.working_copy(RETURNS))
+    inputs = report_inputs(spark, data_dir)
+    return returns.order_return_pairs(inputs.product_orders(), inputs.written_returns())
 
 
 def return_reason_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Returns and refunds by reason, per category and quarter."""
-    staging = Staging.open(spark, data_dir)
-    staged = staging.latest(RETURNS), staging.latest(ORDERS)
-    return returns.reason_breakdown(*staged, direct.dim_product(staging), dim_date(spark))
+    inputs = report_inputs(spark, data_dir)
+    return returns.reason_breakdown(inputs.returns(), inputs.product_orders(), inputs.products(), dim_date(spark))
 
 
 def warehouse_stock_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often stock was out, low or healthy, per warehouse and month."""
-    if stored := stored_tables(spark, data_dir):
-        return stock.warehouse_health(stored("fact_inventory"))
-    return stock.warehouse_health(direct.fact_inventory(Staging.over_folder(spark, data_dir)))
+    return stock.warehouse_health(report_inputs(spark, data_dir).stock_counts())
 
 
 def low_stock_demand(spark: SparkSession, data_dir: str, *, as_of: date = REPORT_DATE) -> DataFrame:
     """The restocking list: products that are low, with their recent orders and revenue."""
-    staging = Staging.open(spark, data_dir)
-    counted = latest_stock(staging.latest(INVENTORY), "product_id")
-    return stock.restocking_list(counted, direct.dim_product(staging), staging.latest(ORDERS), as_of)
+    inputs = report_inputs(spark, data_dir)
+    return stock.restocking_list(inputs.latest_stock(), inputs.products(), inputs.product_orders(), as_of)
 
 
 def customer_rfm_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """One segment per customer, for campaigns."""
-    orders = direct.orders_by(Staging.open(spark, data_dir), CUSTOMERS)
-    return customers.campaign_segments(lifetime_metrics(orders))
+    return customers.campaign_segments(lifetime_metrics(report_inputs(spark, data_dir).customer_orders()))
 
 
 def segment_revenue_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dashboard over the wide table: the stored one of a warehouse, or else just the columns that are needed."""
-    if stored := stored_tables(spark, data_dir):
-        return customers.segment_mix(stored("wide_orders"))
-    staging = Staging.open(spark, data_dir)
-    placed = staging.latest(ORDERS).select("order_id", "customer_id", "order_date", "total_amount")
-    flagged = with_return_flag(placed, staging.latest(RETURNS))
-    located = materialize(null_unless_known(flagged, direct.dim_customer(staging), "customer_id", ["country"]))
-    tiered = with_order_segments(located).withColumn("order_value_tier", value_tier(F.col("total_amount")))
-    return customers.segment_mix(tiered)
+    """Orders, customers, returns and revenue by country, customer segment and value tier."""
+    return customers.segment_mix(report_inputs(spark, data_dir).segmented_orders())
 
 
 def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each month's new customers order again in the months after, and what they spend."""
-    return customers.cohort_retention(direct.orders_by(Staging.open(spark, data_dir), CUSTOMERS))
+    return customers.cohort_retention(report_inputs(spark, data_dir).customer_orders())
 
 
 def approx_rfm_cut_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate quartile boundaries of customers' recency, frequency and revenue."""
-    orders = direct.orders_by(Staging.open(spark, data_dir), CUSTOMERS)
-    return customers.approximate_cut_points(lifetime_metrics(orders))
+    return customers.approximate_cut_points(lifetime_metrics(report_inputs(spark, data_dir).customer_orders()))
 
 
 def approx_category_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
