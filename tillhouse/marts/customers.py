@@ -5,6 +5,8 @@ unknown. Those orders form one group, which has dates and a mean like any other
 or order total, since it is not one person.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -46,11 +48,19 @@ def with_revenue_rank(metrics: DataFrame) -> DataFrame:
     return lookup(metrics, ranked, ["customer_lifetime_value"], match_nulls=True)
 
 
-def with_order_history(orders: DataFrame, *, timeline: bool = True, totals: bool = True) -> DataFrame:
+def with_order_history(
+    orders: DataFrame,
+    *,
+    timeline: bool = True,
+    totals: bool = True,
+    per_customer: DataFrame | None = None,
+    widen: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
     """Add to each written order where it stands among its customer's, by date (undated last), then by id.
 
     The `timeline` is its number, the days since the previous order and the date of the next. The
-    `totals` are revenue and returned orders so far; they need `is_returned`.
+    `totals` are revenue and returned orders so far; they need `is_returned`. The columns of `per_customer`,
+    which may have a row for the unknown group too, are added in the same shuffle. For `widen`, see `with_running`.
     """
     measures: dict[str, Measure] = {}
     finishing: dict[str, Column] = {}
@@ -64,7 +74,14 @@ def with_order_history(orders: DataFrame, *, timeline: bool = True, totals: bool
     if totals:
         measures.update(customer_running_revenue=Sum("total_amount"), customer_running_return_count=Sum("is_returned"))
         finishing["customer_running_revenue"] = money(F.col("customer_running_revenue"))
-    in_sequence = with_running(orders, CUSTOMER, [*nulls_last("order_date"), "order_id"], **measures)
+    by_date = [*nulls_last("order_date"), "order_id"]
+    if per_customer is None:
+        in_sequence = with_running(orders, CUSTOMER, by_date, widen=widen, **measures)
+    else:
+        keys = {"_customer": F.zeroifnull("customer_id"), "_is_unknown": F.isnull("customer_id")}
+        rows, per_key = (table.withColumns(keys).drop("customer_id") for table in (orders, per_customer))
+        in_sequence = with_running(rows, list(keys), by_date, per_key=per_key, widen=widen, **measures)
+        in_sequence = in_sequence.withColumn("customer_id", F.expr("if(_is_unknown, NULL, _customer)")).drop(*keys)
     return in_sequence.withColumns(finishing).drop("previous_order_date")
 
 
@@ -75,9 +92,8 @@ def order_segment_columns(orders: DataFrame, metrics: DataFrame) -> dict[str, Co
     customer's orders can fall on both sides of a boundary. `orders` should be a written table.
     """
     rated = lookup(orders.select("customer_id", "order_id"), metrics, CUSTOMER, match_nulls=True, how="inner")
-    frequency, monetary = ntiles(
-        rated, ["customer_total_orders", "customer_lifetime_value"], "order_id", 4, counts=(metrics, "order_rows")
-    )
+    scores = ["customer_total_orders", "customer_lifetime_value"]
+    frequency, monetary = ntiles(rated, scores, "order_id", 4, counts=(metrics, "order_rows"), counted_by=CUSTOMER)
     return {
         "customer_frequency_quartile": frequency,
         "customer_monetary_quartile": monetary,

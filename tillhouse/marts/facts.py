@@ -12,7 +12,7 @@ from tillhouse.functions.hashing import hash_key
 from tillhouse.functions.labels import stock_flags
 from tillhouse.functions.measures import flag
 from tillhouse.marts.dimensions import with_calendar
-from tillhouse.operators.joins import lookup, null_unless_known
+from tillhouse.operators.joins import lookup, lookup_sparse, null_strays, null_unless_known
 from tillhouse.operators.latest import latest_per_key
 
 ORDER_FACT_COLUMNS = (
@@ -41,6 +41,18 @@ def resolve(rows: DataFrame, customers: DataFrame, products: DataFrame) -> DataF
     return null_unless_known(null_unless_known(rows, customers, "customer_id"), products, "product_id")
 
 
+def resolve_written(rows: DataFrame, written: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+    """`resolve` for rows whose ids are those of a `written` table. Only the distinct ids are shuffled."""
+    return null_strays(null_strays(rows, customers, "customer_id", written), products, "product_id", written)
+
+
+def resolve_orders(orders: DataFrame, returns: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+    """Written orders, resolved, with `is_returned` and the most recent of their written returns."""
+    per_order = latest_returns(returns).withColumn("is_returned", F.lit(1))
+    flagged = lookup_sparse(orders, per_order, ["order_id"], returns).fillna({"is_returned": 0})
+    return resolve_written(flagged, orders, customers, products)
+
+
 def _with_keys(resolved: DataFrame, calendar: DataFrame, day: str, *entities: str) -> DataFrame:
     """Add `date_key`, and `<entity>_sk` for each entity."""
     dated = with_calendar(resolved, calendar, day, "date_key")
@@ -79,7 +91,17 @@ def fact_returns(
     """One row per staged return, with reason flags. The product is that of the return's order."""
     # Distinct ids have no hot key, so this plain join may use the partitioning that staged orders already have.
     returned = orders.join(returns.select("order_id").distinct(), "order_id").select("order_id", "product_id")
-    resolved = resolve(lookup(returns, returned, ["order_id"]), customers, products)
+    return _return_fact(resolve(lookup(returns, returned, ["order_id"]), customers, products), calendar)
+
+
+def fact_returns_of(returns: DataFrame, resolved: DataFrame, customers: DataFrame, calendar: DataFrame) -> DataFrame:
+    """`fact_returns` from written returns and what `resolve_orders` has made with them."""
+    returned = resolved.where("is_returned = 1").select("order_id", "product_id")
+    with_product = lookup(returns, returned, ["order_id"])
+    return _return_fact(null_strays(with_product, customers, "customer_id", returns), calendar)
+
+
+def _return_fact(resolved: DataFrame, calendar: DataFrame) -> DataFrame:
     return _with_keys(resolved, calendar, "return_date", "customer", "product").select(
         "return_id",
         "order_id",

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from tillhouse.marts import facts, wide
 from tillhouse.marts.dimensions import dim_date
+from tillhouse.operators.concurrency import for_each
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.scratch import materialize
 from tillhouse.sources.feeds import INVENTORY, ORDERS, RETURNS
@@ -34,7 +35,8 @@ class Star:
             case "fact_orders":
                 return facts.fact_orders(self._resolved_orders(), self.calendar)
             case "fact_returns":
-                return facts.fact_returns(staged(RETURNS), self._resolved_orders(), *dimensions)
+                returns = self.staging.working_copy(RETURNS)
+                return facts.fact_returns_of(returns, self._resolved_orders(), self.customers, self.calendar)
             case "fact_inventory":
                 return facts.fact_inventory(staged(INVENTORY), self.products, self.calendar)
             case "wide_orders":
@@ -59,6 +61,9 @@ class Star:
         """The staged orders with their latest return and with unknown ids nulled, written once."""
         with self._orders_lock:
             if self._orders is None:
-                orders = facts.with_latest_return(self.staging.latest(ORDERS), self.staging.latest(RETURNS))
-                self._orders = materialize(facts.resolve(orders, self.customers, self.products))
+                self._orders = materialize(self._resolve_orders())
             return self._orders
+
+    def _resolve_orders(self) -> DataFrame:
+        orders, returns = for_each(self.staging.spark, (ORDERS, RETURNS), self.staging.working_copy).values()
+        return facts.resolve_orders(orders.drop("ingested_at"), returns, self.customers, self.products)

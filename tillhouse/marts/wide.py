@@ -13,7 +13,7 @@ from tillhouse.marts import customers, products
 from tillhouse.marts.dimensions import with_calendar
 from tillhouse.marts.facts import latest_stock
 from tillhouse.operators.concurrency import together
-from tillhouse.operators.joins import lookup, null_unless_known
+from tillhouse.operators.joins import lookup, lookup_narrow, null_unless_known
 from tillhouse.operators.scratch import materialize
 
 # The published columns, in their published order.
@@ -36,6 +36,11 @@ MEASURE_COLUMNS = """
     customer_segment order_value_tier product_performance_tier
 """.split()
 
+# A product's details are sent to its orders once per period of this many days. Undated orders have a day to themselves.
+_PERIOD_DAYS = 512
+_DAY_NUMBER = f"coalesce(unix_date(order_date), {2**31 - 1})"
+_PERIOD = f"{_DAY_NUMBER} DIV {_PERIOD_DAYS} AS _period"
+
 
 class Context(NamedTuple):
     """What orders are enriched from: the three dimensions and the staged stock counts."""
@@ -91,22 +96,32 @@ def _product_side(orders: DataFrame, context: Context) -> DataFrame:
     return materialize(ranked.drop("order_count", "returned_orders", "product_total_revenue"))
 
 
+def _with_product(rows: DataFrame, orders: DataFrame, per_product: DataFrame) -> DataFrame:
+    """Add the product's columns and its rolling revenue over the written `orders`, in one shuffle of the rows."""
+    rolling = "product_30d_rolling_revenue"
+    by_day = F.expr(f"map_from_entries(collect_list(({_DAY_NUMBER}, {rolling}))) AS {rolling}")
+    periods = products.rolling_revenue(orders).groupBy("product_id", F.expr(_PERIOD)).agg(by_day)
+    periods = lookup(periods, per_product, ["product_id"], match_nulls=True)
+    rows = lookup(rows.selectExpr("*", _PERIOD), periods, ["product_id", "_period"], match_nulls=True)
+    return rows.withColumn(rolling, F.try_element_at(rolling, F.expr(_DAY_NUMBER))).drop("_period")
+
+
 def wide_orders(orders: DataFrame, context: Context) -> DataFrame:
     """The enriched orders with lifetime measures, running totals, ranks, trends and segments.
 
     `orders` is a written table of resolved orders with their latest return. Every measure is computed
     from it at its own grain (customer, product, product and day, category and month). Order rows are
-    shuffled three times: for the customer's history, and to meet their customer and their product's day.
+    shuffled to meet their product, and then their customer, whose wider columns thus never travel with them.
+    It takes a third shuffle only if the categories' months cannot be broadcast.
     """
-    (per_customer, segment_columns), per_product, rows, growth = together(
+    (per_customer, segment_columns), per_product, growth = together(
         orders.sparkSession,
         lambda: _customer_side(orders, context),
         lambda: _product_side(orders, context),
-        lambda: customers.with_order_history(orders),
         lambda: materialize(products.category_month_growth(orders, context.products, context.calendar)),
     )
-    product_days = lookup(products.rolling_revenue(orders), per_product, ["product_id"], match_nulls=True)
-    product_days = lookup(_with_day(product_days, context), growth, products.CATEGORY_MONTH)
-    rows = lookup(rows, per_customer, ["customer_id"], match_nulls=True)
-    rows = lookup(rows, product_days, products.PRODUCT_DAY, match_nulls=True)
+    rows = customers.with_order_history(
+        orders, per_customer=per_customer, widen=lambda sliced: _with_product(sliced, orders, per_product)
+    )
+    rows = lookup_narrow(_with_day(rows, context), growth, products.CATEGORY_MONTH)
     return _with_tier(rows).withColumns(segment_columns).select(*DETAIL_COLUMNS, *MEASURE_COLUMNS)

@@ -15,9 +15,10 @@ Result = TypeVar("Result")
 
 def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run the actions at once and return their results. A failure is raised after all have ended."""
-    inherit = inheritable_thread_target(spark)
+    # Each thread needs a copy of the local properties to itself, since Spark keeps the running query's id there.
+    inheriting = [inheritable_thread_target(spark)(action) for action in actions]
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
-        futures = [pool.submit(copy_context().run, inherit(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, action) for action in inheriting]
     return [future.result() for future in futures]
 
 

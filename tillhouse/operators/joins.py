@@ -5,6 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.frames import union_all
+from tillhouse.operators.scratch import materialize
+
+# Up to this many rows of a few narrow columns are sent to every executor, to spare a larger table its shuffle.
+MAX_BROADCAST_ROWS = 2_000_000
+
+# A sieve has at most this many words of 64 bits. With four million keys, it lets 6 percent of all others through.
+_SIEVE_WORDS = 1 << 20
+
 
 def lookup(
     df: DataFrame, table: DataFrame, on: Sequence[str], *, match_nulls: bool = False, how: str = "left"
@@ -23,6 +32,40 @@ def lookup(
     return df.join(table.withColumnsRenamed(renamed), F.expr(same_key), how).drop(*renamed.values())
 
 
+def lookup_narrow(df: DataFrame, written: DataFrame, on: Sequence[str]) -> DataFrame:
+    """`lookup` in a written table of a few narrow columns, which is broadcast up to `MAX_BROADCAST_ROWS`.
+
+    A session that has turned broadcasts off gets none.
+    """
+    turned_off = df.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+    if turned_off or written.count() > MAX_BROADCAST_ROWS:
+        return lookup(df, written, on)
+    added = (name for name in written.columns if name not in on)
+    return df.join(F.broadcast(written), list(on), "left").select(*df.columns, *added)
+
+
+def sift(df: DataFrame, table: DataFrame, on: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows of `df` whose key may occur in `table`, and those whose key surely does not; neither is shuffled.
+
+    The table's keys are hashed into a sieve of bounded size, so more keys only let more rows through in vain.
+    Keys must have the same types on both sides, and null is a key like any other.
+    """
+    hashed = f"xxhash64({', '.join(f'`{key}`' for key in on)})"
+    word, bit = F.expr(f"pmod(shiftright({hashed}, 6), {_SIEVE_WORDS})"), F.expr(f"shiftleft(1L, int({hashed} & 63))")
+    sieve = F.broadcast(table.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits")))
+    is_set = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
+    return df.join(sieve, is_set, "left_semi"), df.join(sieve, is_set, "left_anti")
+
+
+def lookup_sparse(written: DataFrame, table: DataFrame, on: Sequence[str], keys_in: DataFrame) -> DataFrame:
+    """A one-to-one left join in which few rows have a match. Only those that may have one are shuffled.
+
+    `keys_in` is a written table that holds every key of `table`.
+    """
+    candidates, others = sift(written, keys_in, on)
+    return union_all([candidates.join(table, list(on), "left"), others])
+
+
 def narrowed(stored: DataFrame, written: DataFrame, key: str) -> DataFrame:
     """The rows of a large table whose `key` occurs in a written one.
 
@@ -42,3 +85,14 @@ def null_unless_known(df: DataFrame, table: DataFrame, key: str, columns: Sequen
     """Replace each value of `key` that `table` lacks by null, and add the table's given `columns`."""
     found = lookup(df, table.select(key, F.col(key).alias("_known"), *columns), [key])
     return found.withColumn(key, F.col("_known")).drop("_known")
+
+
+def null_strays(df: DataFrame, table: DataFrame, key: str, keys_in: DataFrame) -> DataFrame:
+    """`null_unless_known` by way of the values that `table` lacks; while those are few, `df` is not shuffled.
+
+    `keys_in` is a written table that holds every key of `df`.
+    """
+    used = keys_in.select(key).where(F.isnotnull(key)).distinct()
+    strays = materialize(used.join(table.select(key), key, "left_anti").withColumn("_is_stray", F.lit(True)))
+    marked = lookup_narrow(df, strays, [key])
+    return marked.withColumn(key, F.when(F.isnull("_is_stray"), F.col(key))).drop("_is_stray")

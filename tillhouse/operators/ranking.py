@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import flag
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import lookup, sift
 from tillhouse.operators.scratch import materialize
 from tillhouse.operators.slicing import nulls_last, slice_hot_keys
 
@@ -79,7 +79,13 @@ def tiles_by_value(df: DataFrame, value: str, name: str, tiles: int) -> DataFram
 
 
 def ntiles(
-    rows: DataFrame, values: Sequence[str], tiebreak: str, tiles: int, *, counts: tuple[DataFrame, str] | None = None
+    rows: DataFrame,
+    values: Sequence[str],
+    tiebreak: str,
+    tiles: int,
+    *,
+    counts: tuple[DataFrame, str] | None = None,
+    counted_by: Sequence[str] = (),
 ) -> list[Column]:
     """For each of `values`, an expression equal to NTILE(tiles) OVER (ORDER BY value NULLS LAST, tiebreak).
 
@@ -87,10 +93,11 @@ def ntiles(
     tile then follows from comparing it with them. `tiebreak` must be unique in `rows` and not null.
 
     `counts` may name an aggregate of `rows` that has the values, and its column of row counts. It saves
-    one pass over `rows`.
+    one pass over `rows`. If they take their values from it by a join, `counted_by` may name the keys of that
+    join, which then only the rows near the start of a tile enter.
     """
     expressions, tie = [F.lit(1)] * len(values), F.col(tiebreak)
-    for measure, first_value, first_tie in _first_rows_of_tiles(rows, values, tiebreak, tiles, counts):
+    for measure, first_value, first_tie in _first_rows_of_tiles(rows, values, tiebreak, tiles, counts, counted_by):
         value = F.col(values[measure])
         greater = F.lit(False) if first_value is None else value.isNull() | (value > first_value)
         expressions[measure] += flag(greater | (value.eqNullSafe(first_value) & (tie >= first_tie)))
@@ -98,7 +105,12 @@ def ntiles(
 
 
 def _first_rows_of_tiles(
-    rows: DataFrame, values: Sequence[str], tiebreak: str, tiles: int, counts: tuple[DataFrame, str] | None
+    rows: DataFrame,
+    values: Sequence[str],
+    tiebreak: str,
+    tiles: int,
+    counts: tuple[DataFrame, str] | None,
+    counted_by: Sequence[str],
 ) -> list[Row]:
     """The index in `values`, the value and the tiebreak of the row that opens each tile after the first.
 
@@ -126,6 +138,8 @@ def _first_rows_of_tiles(
     # Stated on the value columns, the first filter reaches whichever table they come from.
     near_a_start = reduce(or_, (_band(measures[measure]).eqNullSafe(band) for measure, band, _ in starts))
     in_band = [(F.col("_measure") == measure) & F.col("_band").eqNullSafe(band) for measure, band, _ in starts]
+    if counted_by:
+        rows, _ = sift(rows, summary.where(near_a_start), counted_by)
     candidates = materialize(stacked(rows.where(near_a_start), F.col(tiebreak)).where(reduce(or_, in_band)))
     places = F.array(*(F.when(band, start["_place"]) for band, start in zip(in_band, starts)))
     first_rows = _rows_at(candidates, ["_measure", "_band"], [*nulls_last("_value"), tiebreak], places)

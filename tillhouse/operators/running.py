@@ -7,16 +7,17 @@ wherever the cuts fall, and the rows are still shuffled only once.
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.slicing import slice_hot_keys
+from tillhouse.operators.slicing import Slices, slice_hot_keys
 
 _UP_TO_HERE = (Window.unboundedPreceding, 0)
 _BEFORE_HERE = (Window.unboundedPreceding, -1)
+_WHOLE_KEY = -1
 
 
 class Measure(ABC):
@@ -114,26 +115,47 @@ def with_running(
     order_by: Sequence[Column | str],
     *,
     slice_rows: int | None = None,
+    per_key: DataFrame | None = None,
+    widen: Callable[[DataFrame], DataFrame] | None = None,
     **measures: Measure,
 ) -> DataFrame:
     """Add each measure, taken over the rows of a key in ascending order, nulls first.
 
     Null keys form one group, and `order_by` must not tie within a key. A few columns of `df` are read
     again to find and sum up the slices, so it should be a written table.
+
+    The other columns of `per_key`, a table that is unique in the keys, are added without another shuffle
+    of the rows. A null key finds nothing there. `widen` may add columns to the rows on their way to the window;
+    unlike steps that are part of `df`, it runs only once.
     """
     slices, one_slice = slice_hot_keys(df, keys, order_by, slice_rows), [*keys, "_slice"]
-    in_order = Window.partitionBy(*one_slice).orderBy(*order_by)
-    partial = slices.rows.withColumns({name: measure.within(in_order) for name, measure in measures.items()})
+    group = list(keys) if slices.hot_rows is None else one_slice
+    in_order = Window.partitionBy(*group).orderBy(*order_by)
+    rows = slices.rows.drop("_position").fillna({"_slice": _WHOLE_KEY})
+    rows = widen(rows) if widen else rows
+    partial = rows.withColumns({name: measure.within(in_order) for name, measure in measures.items()})
+    added = [] if per_key is None else [name for name in per_key.columns if name not in keys]
+    if added:
+        partial = partial.join(_per_slice(per_key, keys, slices), group, "left")
     if slices.hot_rows is None:
         partial = partial.withColumns({f"_carried_{name}": F.lit(None) for name in measures})
     else:
         partial = lookup(partial, F.broadcast(_handover(slices.hot_rows, keys, measures)), one_slice, match_nulls=True)
     return partial.select(
-        *df.columns,
+        *rows.drop("_slice").columns,
+        *added,
         *(measure.combine(F.col(name), F.col(f"_carried_{name}")).alias(name) for name, measure in measures.items()),
     )
 
 
+def _per_slice(per_key: DataFrame, keys: Sequence[str], slices: Slices) -> DataFrame:
+    """Each key's row, once for each of its slices."""
+    if slices.hot_rows is None:
+        return per_key
+    of_hot_keys = F.broadcast(slices.hot_rows.select(*keys, "_slice").distinct())
+    return lookup(per_key, of_hot_keys, keys).fillna({"_slice": _WHOLE_KEY})
+
+
 def _handover(hot_rows: DataFrame, keys: Sequence[str], measures: dict[str, Measure]) -> DataFrame:
     """What each slice of a hot key takes from the others: at most twice `MAX_CUTS` rows."""
     summaries = hot_rows.groupBy(*keys, "_slice").agg(
