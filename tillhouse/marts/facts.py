@@ -124,12 +124,17 @@ def fact_inventory(counts: DataFrame, products: DataFrame, calendar: DataFrame)
     )
 
 
-def latest_stock(counts: DataFrame, product_key: str) -> DataFrame:
+def latest_counts(counts: DataFrame, product_key: str) -> DataFrame:
     """Each product's most recent count, from staged counts or the stock fact.
 
     An undated count is the most recent; the id breaks ties.
     """
-    latest = latest_per_key(counts.where(F.isnotnull(product_key)), [product_key], ["snapshot_date", "snapshot_id"])
+    return latest_per_key(counts.where(F.isnotnull(product_key)), [product_key], ["snapshot_date", "snapshot_id"])
+
+
+def latest_stock(counts: DataFrame, product_key: str) -> DataFrame:
+    """The `latest_counts` as each product's stock, with stock flags."""
+    latest = latest_counts(counts, product_key)
     return latest.withColumns(stock_flags(F.col("stock_level"))).selectExpr(
         product_key,
         "snapshot_id",

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from tillhouse.marts import facts, wide
 from tillhouse.marts.dimensions import dim_date
 from tillhouse.operators.concurrency import for_each
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import lookup, lookup_sparse
 from tillhouse.operators.scratch import materialize
 from tillhouse.sources.feeds import INVENTORY, ORDERS, RETURNS
 from tillhouse.staging.layer import Staging
@@ -16,6 +16,9 @@ DIMENSIONS = ("dim_customer", "dim_product", "dim_date")
 FACTS = ("fact_orders", "fact_returns", "fact_inventory")
 MART_TABLES = (*DIMENSIONS, *FACTS, "wide_orders")
 
+# Bookkeeping in the stored order fact: the ids behind its keys, which would take two shuffles to look up again.
+ORDER_FACT_IDS = ("customer_id", "product_id")
+
 
 class Star:
     """Builds any mart table from staging and the written customer and product dimensions."""
@@ -44,6 +47,13 @@ class Star:
             case _:
                 return dict(zip(DIMENSIONS, dimensions))[name]
 
+    def to_store(self, name: str, *, alone: bool = False) -> DataFrame:
+        """`table` with its bookkeeping. A table that is built `alone` writes nothing for others to share."""
+        if name != "fact_orders":
+            return self.table(name)
+        orders = self._resolve_orders() if alone else self._resolved_orders()
+        return facts.fact_orders(orders, self.calendar, *ORDER_FACT_IDS)
+
     def wide_orders_over(self, orders: DataFrame, returns: DataFrame, stock_counts: DataFrame) -> DataFrame:
         """The wide table from the three stored facts, which may be older than staging."""
 
@@ -51,9 +61,13 @@ class Star:
             key = f"{entity}_sk"
             return lookup(fact, dimension.selectExpr(f"{entity}_hk AS {key}", f"{entity}_id"), [key]).drop(key)
 
-        named = with_id(with_id(orders, "customer", self.customers), "product", self.products)
-        resolved = named.drop("date_key", "revenue").join(facts.latest_returns(returns), "order_id", "left")
-        counts = with_id(stock_counts, "product", self.products)
+        rows = lookup_sparse(orders.drop("date_key", "revenue"), facts.latest_returns(returns), ["order_id"], returns)
+        if set(ORDER_FACT_IDS) <= set(orders.columns):
+            named = rows.drop("customer_sk", "product_sk")
+            resolved = facts.resolve_written(named, orders, self.customers, self.products)
+        else:
+            resolved = with_id(with_id(rows, "customer", self.customers), "product", self.products)
+        counts = with_id(facts.latest_counts(stock_counts, "product_sk"), "product", self.products)
         context = wide.Context(self.customers, self.products, self.calendar, counts)
         return wide.wide_orders(materialize(resolved), context)
 

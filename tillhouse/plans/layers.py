@@ -5,7 +5,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.marts.star import MART_TABLES
+from tillhouse.marts.star import MART_TABLES, ORDER_FACT_IDS
 from tillhouse.quality.checkpoints import read_quarantine
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.staging.layer import STAGING_VIEWS, Staging
@@ -29,6 +29,8 @@ def read_table(staging: Staging, warehouse: Warehouse, name: str) -> DataFrame:
         return staging.view(name)
     if name in _HISTORY_BY_NAME:
         return Vault(warehouse).read(_HISTORY_BY_NAME[name])
+    if name == "fact_orders":
+        return warehouse.table("marts", name).read().drop(*ORDER_FACT_IDS)
     return read_quarantine(warehouse) if name == "quarantine_log" else warehouse.table("marts", name).read()
 
 

@@ -4,6 +4,7 @@ import logging
 from collections import Counter
 from collections.abc import Callable, Collection, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -158,10 +159,13 @@ class TransformRun:
             star = Star(self.staging, self._written("dim_customer"), self._written("dim_product"))
             if named(*FACTS) == list(FACTS):
                 # New facts say what staging says, so the wide table need not wait for them.
-                self._replace_marts(named(*FACTS, "wide_orders"), star.table)
+                self._replace_marts(named(*FACTS, "wide_orders"), star.to_store)
             else:
-                self._replace_marts(named(*FACTS), star.table)
-                self._replace_marts(named("wide_orders"), lambda _: star.wide_orders_over(*map(self._written, FACTS)))
+                self._replace_marts(named(*FACTS), partial(star.to_store, alone="fact_returns" not in names))
+                self._replace_marts(named("wide_orders"), lambda _: star.wide_orders_over(*self._stored_facts()))
+
+    def _stored_facts(self) -> list[DataFrame]:
+        return [self.warehouse.table("marts", name).read() for name in FACTS]
 
     def _dimension(self, name: str) -> DataFrame:
         if name == "dim_customer":

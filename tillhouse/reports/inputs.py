@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.labels import value_tier
 from tillhouse.marts import direct, facts
 from tillhouse.marts.customers import with_order_segments
-from tillhouse.marts.star import MART_TABLES
+from tillhouse.marts.star import MART_TABLES, ORDER_FACT_IDS
 from tillhouse.operators.joins import null_unless_known
 from tillhouse.operators.scratch import materialize
 from tillhouse.sources.feeds import CUSTOMERS, INVENTORY, ORDERS, RETURNS
@@ -38,7 +38,7 @@ class StoredInputs:
 
     def flagged_orders(self) -> DataFrame:
         """Orders with `is_returned`."""
-        return self._mart("fact_orders")
+        return self._mart("fact_orders").drop(*ORDER_FACT_IDS)
 
     def segmented_orders(self) -> DataFrame:
         """Orders with `is_returned`, their value tier, and their customer's id, country and segment."""

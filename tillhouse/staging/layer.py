@@ -119,7 +119,10 @@ class Staging:
         """Only the rows that the load of `through` sees and the load of `after` did not.
 
         Other documents are dropped unparsed, and files of parsed rows outside the range are not read.
+        Without bounds it is this staging itself, so that several runs share its working copies.
         """
+        if not (after or through):
+            return self
 
         def in_range(rows: DataFrame) -> DataFrame:
             rows = rows.where(F.col("load_day") > after) if after else rows
