@@ -69,13 +69,13 @@ class Star:
             resolved = with_id(with_id(rows, "customer", self.customers), "product", self.products)
         counts = with_id(facts.latest_counts(stock_counts, "product_sk"), "product", self.products)
         context = wide.Context(self.customers, self.products, self.calendar, counts)
-        return wide.wide_orders(materialize(resolved), context)
+        return wide.wide_orders(materialize(resolved, dense=True), context)
 
     def _resolved_orders(self) -> DataFrame:
         """The staged orders with their latest return and with unknown ids nulled, written once."""
         with self._orders_lock:
             if self._orders is None:
-                self._orders = materialize(self._resolve_orders())
+                self._orders = materialize(self._resolve_orders(), dense=True)
             return self._orders
 
     def _resolve_orders(self) -> DataFrame:

@@ -41,7 +41,7 @@ def changes_only(daily: DataFrame, stored: DataFrame | None, key: str, time: str
     """
     rows = daily.withColumn("_incoming", F.lit(True))
     if stored is not None:
-        rows = materialize(rows)
+        rows = materialize(rows, dense=True)
         rows = union_all([rows, narrowed(stored.select(key, time, *tracked), rows, key)])
     state = F.struct(*tracked)
     same_as_before = F.lag(state).over(Window.partitionBy(key).orderBy(time)).eqNullSafe(state)

@@ -14,7 +14,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.session import is_one_machine
-from tillhouse.sources.folders import hadoop_path
+from tillhouse.sources.folders import DENSE_PARQUET, hadoop_path
 
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
@@ -57,14 +57,17 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         file_system.cancelDeleteOnExit(path)
 
 
-def _write_and_read(df: DataFrame, folder: str) -> DataFrame:
-    df.write.mode("append").parquet(folder)
+def _write_and_read(df: DataFrame, folder: str, **options: str) -> DataFrame:
+    df.write.mode("append").options(**options).parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute `df` now, once, and return a DataFrame that reads the result."""
-    return _write_and_read(df, scratch_folder(df.sparkSession))
+def materialize(df: DataFrame, *, dense: bool = False) -> DataFrame:
+    """Compute `df` now, once, and return a DataFrame that reads the result.
+
+    A `dense` result is compressed like a warehouse's tables, and any other by the session's own codec.
+    """
+    return _write_and_read(df, scratch_folder(df.sparkSession), **(DENSE_PARQUET if dense else {}))
 
 
 def materialize_only(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:

@@ -14,7 +14,7 @@ from tillhouse.operators.frames import union_all
 from tillhouse.plans.layers import TABLES_BY_LAYER, read_table
 from tillhouse.sources.folders import write_text
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.staging.layer import Staging
+from tillhouse.staging.layer import STAGING_VIEWS, Staging
 
 CATALOGUE = ("catalogue", "columns")
 
@@ -34,8 +34,15 @@ def publish_warehouse(staging: Staging, warehouse: Warehouse, target: str) -> di
         write_text(spark, address, folder)
         return address
 
+    def rows_of(name: str) -> DataFrame:
+        feed = STAGING_VIEWS.get(name)
+        # Only a view with long text has to go back to the documents.
+        if feed and feed == feed.without_long_text():
+            return staging.latest(feed)
+        return read_table(staging, warehouse, name)
+
     tables = [(layer, name) for layer, names in TABLES_BY_LAYER.items() for name in names]
-    addresses = for_each(spark, tables, lambda table: publish(*table, read_table(staging, warehouse, table[1])))
+    addresses = for_each(spark, tables, lambda table: publish(*table, rows_of(table[1])))
     described = for_each(spark, tables, lambda table: _columns(*table, read_published(spark, addresses[table])))
     return addresses | {CATALOGUE: publish(*CATALOGUE, union_all(described.values()))}
 

@@ -6,6 +6,9 @@ from urllib.parse import unquote
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+# Ids and hash keys are hex text, which Spark's default, Snappy, leaves at nearly its full size. This halves it.
+DENSE_PARQUET = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
+
 
 def hadoop_path(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that holds `location`, and the location as a path on it."""

@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 from tillhouse.operators.frames import union_all
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.latest import latest_per_key
-from tillhouse.sources.folders import exists, folder_size, glob
+from tillhouse.sources.folders import DENSE_PARQUET, exists, folder_size, glob
 
 MAX_WRITES = 32
 
@@ -198,7 +198,7 @@ class Table:
 
     def _writer(self, rows: DataFrame, number: int) -> DataFrameWriter:
         self._written_schema = rows.schema
-        return rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        return rows.write.options(**DENSE_PARQUET).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
 
     def _rows(self, writes: Sequence[Write]) -> DataFrame:
         reader = self.spark.read.schema(self._written_schema) if self._written_schema else self.spark.read

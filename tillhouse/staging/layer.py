@@ -78,7 +78,7 @@ class Staging:
         self.spark = spark
         self.raw = _OncePerFeed(raw)
         self._parsed = parsed and _OncePerFeed(parsed)
-        self._working_copy = _OncePerFeed(lambda feed: materialize(self.latest(feed)))
+        self._working_copy = _OncePerFeed(lambda feed: materialize(self.latest(feed), dense=True))
 
     @classmethod
     def open(cls, spark: SparkSession, location: str) -> "Staging":
@@ -113,7 +113,7 @@ class Staging:
         """The same rows, parsed into an intermediate table on first use, for jobs that read them often."""
         if self._parsed:
             return self
-        return Staging(self.spark, self.raw, lambda feed: materialize(_parsed_copy(self.raw(feed), feed)))
+        return Staging(self.spark, self.raw, lambda feed: materialize(_parsed_copy(self.raw(feed), feed), dense=True))
 
     def between_loads(self, after: date | None = None, through: date | None = None) -> "Staging":
         """Only the rows that the load of `through` sees and the load of `after` did not.

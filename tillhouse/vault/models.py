@@ -56,7 +56,7 @@ class HistoryModel:
 def _not_yet_stored(rows: DataFrame, stored: Stored, key: str) -> DataFrame:
     if stored is None:
         return rows
-    rows = materialize(rows)
+    rows = materialize(rows, dense=True)
     return rows.join(narrowed(stored.select(key), rows, key), key, "left_anti").select(*rows.columns)
 
 
