@@ -54,6 +54,15 @@ def slice_hot_keys(
     return Slices(rows, rows.where(is_hot))
 
 
+def gathered(written: DataFrame, key: str) -> DataFrame:
+    """The rows partitioned by `key`, so that all windows and groups that include it share this one shuffle.
+
+    With a hot key they are left as they are, and each of those steps thins the key out before its own shuffle.
+    """
+    is_even = slice_hot_keys(written.select(key), [key], []).hot_rows is None
+    return written.repartition(key) if is_even else written
+
+
 def _sample_cuts(placed: DataFrame, key_hash: Column, slice_rows: int | None) -> tuple[list[int], list[str]]:
     """The hashes of the hot keys, and their sorted cuts as JSON, spaced evenly through a bounded sample."""
     total_rows = placed.count()

@@ -130,7 +130,8 @@ class TransformRun:
 
     def reconcile(self) -> DataFrame:
         """Compare the stored hubs and marts with staging, key by key."""
-        return reconcile(lambda name: self.staging.latest(INVENTORY) if name == STAGED_COUNTS else self._written(name))
+        counts = self.staging.working_copy(INVENTORY)
+        return reconcile(lambda name: counts if name == STAGED_COUNTS else self._written(name))
 
     def _written(self, name: str) -> DataFrame:
         return written_table(self.staging, self.warehouse, name)

@@ -1,6 +1,6 @@
 """Watch the warehouse as a whole: whether the feeds keep coming, and whether the layers agree."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import date
 from typing import NamedTuple
 
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.labels import first_match
 from tillhouse.functions.load_times import first_load_day
 from tillhouse.operators.frames import union_all
+from tillhouse.operators.slicing import gathered
 from tillhouse.quality.column_tests import ReadTable
 from tillhouse.sources.feeds import FEEDS, Feed
 from tillhouse.vault.models import CUSTOMER_SNAPSHOT, SAT_CUSTOMER, SAT_PRODUCT
@@ -79,29 +80,39 @@ def reconcile(read_table: ReadTable, handovers: Sequence[Handover] = HANDOVERS)
     """Per handover, the staged keys that the target lacks or holds with other values, and its surplus rows.
 
     A dimension differs, by design, where only an attribute that its satellite does not track has changed.
+    `read_table` should hand out written tables, since their keys are sampled first.
     """
-    return union_all(_reconcile_one(read_table, handover) for handover in handovers)
-
-
-def _reconcile_one(read_table: ReadTable, handover: Handover) -> DataFrame:
-    values = F.struct(*handover.columns).alias("values")
-    staged = read_table(handover.source).select(F.col(handover.key).alias("key"), values).where("key IS NOT NULL")
-    target = read_table(handover.target).where(handover.current)
-    stored = target.select(F.col(handover.target_key or handover.key).alias("key"), values)
-    return (
-        union_all([staged.withColumn("is_staged", F.lit(True)), stored.withColumn("is_staged", F.lit(False))])
-        .groupBy("key")
-        .agg(
-            F.expr("count_if(is_staged) AS staged"),
-            F.expr("count_if(NOT is_staged) AS stored"),
-            F.expr("min(values) != max(values) AS differs"),
+    by_source: dict[tuple[str, str], list[Handover]] = {}
+    for handover in handovers:
+        by_source.setdefault((handover.source, handover.key), []).append(handover)
+    return union_all(_reconcile_source(read_table, alike) for alike in by_source.values())
+
+
+def _reconcile_source(read_table: ReadTable, handovers: Sequence[Handover]) -> DataFrame:
+    """All handovers of one source and key. Each row of the source and its targets is shuffled once."""
+    source, key = handovers[0].source, handovers[0].key
+
+    def side(number: int, rows: DataFrame, own_key: str, columns: Iterable[str]) -> DataFrame:
+        return rows.select(F.lit(number).alias("_side"), F.col(own_key).alias("_key"), *columns)
+
+    compared = dict.fromkeys(column for handover in handovers for column in handover.columns)
+    sides = [side(0, read_table(source), key, compared).where("_key IS NOT NULL")]
+    per_key, reports = [F.expr("count_if(_side = 0) AS staged")], []
+    for number, handover in enumerate(handovers, start=1):
+        target = read_table(handover.target).where(handover.current)
+        sides.append(side(number, target, handover.target_key or key, handover.columns))
+        values = F.when(F.col("_side").isin(0, number), F.struct(*handover.columns))
+        differs = F.min(values) != F.max(values) if handover.columns else F.lit(False)
+        per_key += [F.expr(f"count_if(_side = {number}) AS stored_{number}"), differs.alias(f"differs_{number}")]
+        reports.append(
+            f"""struct(
+                '{source}' AS source_table,
+                '{handover.target}' AS target_table,
+                count_if(staged > 0) AS staged_keys,
+                count_if(staged > 0 AND stored_{number} = 0) AS missing_keys,
+                count_if(staged > 0 AND differs_{number}) AS differing_keys,
+                zeroifnull(sum(greatest(stored_{number} - staged, 0))) AS surplus_rows
+            )"""
         )
-        .selectExpr(
-            f"'{handover.source}' AS source_table",
-            f"'{handover.target}' AS target_table",
-            "count_if(staged > 0) AS staged_keys",
-            "count_if(stored = 0) AS missing_keys",
-            "count_if(staged > 0 AND differs) AS differing_keys",
-            "zeroifnull(sum(greatest(stored - staged, 0))) AS surplus_rows",
-        )
-    )
+    keys = gathered(union_all(sides), "_key").groupBy("_key").agg(*per_key)
+    return keys.selectExpr(f"array({', '.join(reports)}) AS reports").select(F.inline("reports"))
