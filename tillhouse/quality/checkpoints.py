@@ -67,7 +67,7 @@ def run_checkpoint(
 
     def report_on(name: str) -> DataFrame:
         labels = {"source_table": name, "checkpoint": checkpoint, "run_date": run_date, "run_id": run_id}
-        findings = evaluate(read_table(name), suites[name])
+        findings = evaluate(read_table(name), suites[name], is_written=True)
         return findings.withColumns({key: F.lit(value) for key, value in labels.items()})
 
     if not results.has_run(write_id):

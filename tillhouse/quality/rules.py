@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.documents import json_value
 from tillhouse.functions.measures import exact_mean, flag
 from tillhouse.operators.frames import union_all
+from tillhouse.operators.joins import sift
 
 WHOLE_TABLE = "N/A"
 SAMPLE_SIZE = 20
@@ -160,6 +161,16 @@ def repeated_values(table: DataFrame, column: str) -> DataFrame:
     return counted.where("sharing_rows > 1")
 
 
+def _may_repeat(written: DataFrame, column: str) -> DataFrame:
+    """A column without most values that occur once. Text is sifted by its hashes, which are cheaper to shuffle."""
+    values = written.select(column).where(F.isnotnull(column))
+    if values.dtypes != [(column, "string")]:
+        return values
+    hashed = values.withColumn("_hash", F.xxhash64(column))
+    candidates, _ = sift(hashed, repeated_values(hashed, "_hash"), ["_hash"])
+    return candidates
+
+
 def _applies(rule: Rule, table: DataFrame) -> bool:
     return rule.column == WHOLE_TABLE or rule.column in table.columns
 
@@ -169,11 +180,12 @@ def checked_columns(table: DataFrame, suite: Sequence[Rule]) -> DataFrame:
     return table.select(*(name for name in table.columns if any(rule.column == name for rule in suite)))
 
 
-def evaluate(table: DataFrame, suite: Sequence[Rule]) -> DataFrame:
+def evaluate(table: DataFrame, suite: Sequence[Rule], *, is_written: bool = False) -> DataFrame:
     """One row per rule: `rule_no`, `rule`, `column_name`, `success` and what was found.
 
     All rules share one aggregation, which shuffles a single row per task; only a uniqueness rule needs
     a pass of its own, over its one column. A rule about a missing column fails, and stops no other.
+    If the table `is_written`, such a column is read twice, so that only values whose hash repeats are shuffled.
     """
 
     def report_row(number: int, rule: Rule) -> Column:
@@ -193,7 +205,8 @@ def evaluate(table: DataFrame, suite: Sequence[Rule]) -> DataFrame:
     shared, reports = {}, []
     for number, rule in enumerate(suite, start=1):
         if isinstance(rule, UniqueRule) and _applies(rule, table):
-            reports.append(report(repeated_values(table, rule.column), {number: rule}))
+            candidates = _may_repeat(table, rule.column) if is_written else table
+            reports.append(report(repeated_values(candidates, rule.column), {number: rule}))
         else:
             shared[number] = rule
     if shared:

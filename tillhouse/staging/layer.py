@@ -109,6 +109,11 @@ class Staging:
 
         return cls(warehouse.spark, lambda feed: warehouse.raw_table(feed).read(), parsed)
 
+    @property
+    def is_parsed(self) -> bool:
+        """Whether `versions` reads a written copy, so that another look at a column costs little."""
+        return self._parsed is not None
+
     def parsed_once(self) -> "Staging":
         """The same rows, parsed into an intermediate table on first use, for jobs that read them often."""
         if self._parsed:

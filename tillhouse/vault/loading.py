@@ -11,6 +11,7 @@ from tillhouse.functions.load_times import load_after
 from tillhouse.operators.concurrency import for_each
 from tillhouse.operators.frames import union_all
 from tillhouse.operators.latest import latest_per_key
+from tillhouse.operators.slicing import gathered
 from tillhouse.sources.tables import Table
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.staging.layer import Landed, Staging
@@ -116,9 +117,14 @@ class Vault:
             # A rerun of an earlier day must not take that day's versions for the newest.
             through = through and max(through, last_load.date())
         versions = staging.between_loads(after, through).versions(model.feed, model.fields)
+        # For a load of the whole history, it pays to look at the keys first and then to shuffle only once.
+        in_bulk = after is None and staging.is_parsed
         if isinstance(model, Link):
-            rows = model.new_rows(self._with_waiting(model, versions), self._parents(model, through), stored, next_load)
+            versions, parents = self._with_waiting(model, versions), self._parents(model, through)
+            rows = model.new_rows(versions, parents, stored, next_load, in_bulk=in_bulk)
         else:
+            if in_bulk and model.versioned_by:
+                versions = gathered(versions.where(F.isnotnull(model.id)), model.id)
             rows = model.new_rows(versions, stored, next_load)
         if landed and landed.landing:
             landing = landed.landing

@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.hashing import hash_diff, hash_key
 from tillhouse.operators.history import changes_only, daily_versions, with_end, with_load_date
-from tillhouse.operators.joins import lookup, narrowed
+from tillhouse.operators.joins import lookup, lookup_narrow, narrowed
 from tillhouse.operators.latest import latest_per_key
 from tillhouse.operators.scratch import materialize
+from tillhouse.operators.slicing import gathered
 from tillhouse.sources.feeds import CUSTOMERS, ORDERS, PRODUCTS, Feed
 from tillhouse.vocabulary import MASTER_DATA_SOURCE, ORDER_SOURCE
 
@@ -113,13 +114,15 @@ class Satellite(HistoryModel):
 
     def open_versions(self, versions: DataFrame) -> DataFrame:
         """Each entity's id and open version, from all its documents, without storing the history."""
-        return latest_per_key(self._changes(versions, None, None), [self.hub.hash_key], [self.start])
+        return latest_per_key(self._changes(versions, None, None), [self.id], [self.start])
 
     def _changes(self, versions: DataFrame, stored: Stored, next_load: datetime | None) -> DataFrame:
         hashed = daily_versions(versions, self.id, next_load).select(
             hash_key(self.id).alias(self.hub.hash_key), self.id, *self.attributes, self.start, self.hash_diff()
         )
-        return changes_only(hashed, stored, self.hub.hash_key, self.start, ["hash_diff"])
+        # Stored rows have only the hash. Without them the id serves, by which the versions may be partitioned already.
+        key = self.id if stored is None else self.hub.hash_key
+        return changes_only(hashed, stored, key, self.start, ["hash_diff"])
 
 
 @dataclass(frozen=True)
@@ -175,11 +178,23 @@ class Link(HistoryModel):
         return f"version struct<{ids}, ingested_at timestamp_ntz>"
 
     def new_rows(
-        self, versions: DataFrame, parent_hub: DataFrame, stored: Stored = None, next_load: datetime | None = None
+        self,
+        versions: DataFrame,
+        parent_hub: DataFrame,
+        stored: Stored = None,
+        next_load: datetime | None = None,
+        *,
+        in_bulk: bool = False,
     ) -> DataFrame:
-        """The pairs to add and, marked `rejected`, the current versions that still wait for their parent."""
+        """The pairs to add and, marked `rejected`, the current versions that still wait for their parent.
+
+        `in_bulk` is for many written versions, which are then read again to save two of their three shuffles.
+        """
         known = parent_hub.selectExpr(f"{self.parent.business_key} AS {self.parent.id}", "load_date AS known_from")
-        named = lookup(daily_versions(versions, self.id, next_load), known, [self.parent.id])
+        if in_bulk:
+            named = self._named_in_bulk(versions, known, next_load)
+        else:
+            named = lookup(daily_versions(versions, self.id, next_load), known, [self.parent.id])
         paired = F.expr("known_from IS NOT NULL AND (until IS NULL OR known_from < until)")
         waits = F.expr("known_from IS NULL AND until IS NULL") & F.isnotnull(self.parent.id)
         rows = (
@@ -199,6 +214,20 @@ class Link(HistoryModel):
         )
         return _not_yet_stored(rows, stored, self.hash_key)
 
+    def _named_in_bulk(self, versions: DataFrame, known: DataFrame, next_load: datetime | None) -> DataFrame:
+        """The daily versions with `known_from`. Only parents that come late or never are looked up.
+
+        Any other was there before its first child, which has the same effect as coming with each child's own load.
+        """
+        parent = self.parent.id
+        first_named = with_load_date(versions, next_load).groupBy(parent).agg(
+            F.expr("if(count(load_date) = count(*), min(load_date), NULL) AS named_from")
+        )
+        late = first_named.join(known, parent, "left").where("(known_from <= named_from) IS NOT TRUE")
+        late = materialize(late.selectExpr(parent, "known_from", "true AS is_late"))
+        named = lookup_narrow(daily_versions(gathered(versions, self.id), self.id, next_load), late, [parent])
+        return named.withColumn("known_from", F.expr(f"if(is_late OR {parent} IS NULL, known_from, load_date)"))
+
 
 HUB_CUSTOMER = Hub("hub_customer", CUSTOMERS, "customer_hk", "customer_bk", MASTER_DATA_SOURCE)
 HUB_PRODUCT = Hub("hub_product", PRODUCTS, "product_hk", "product_bk", MASTER_DATA_SOURCE)
