@@ -1,5 +1,7 @@
 """Feed texts to array code in pieces of a few megabytes, so that a task's memory does not follow its input."""
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterator, Mapping
 from typing import Any
 
@@ -13,8 +15,13 @@ from pyspark.sql.types import StructType
 
 PIECE_BYTES = 3 << 20
 
-# Spark's default of 64 MB is held several times over by each task, outside the JVM's heap and in Python.
-_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
+_SMALL_BUFFERS = {
+    # Spark's default of 64 MB is held several times over by each task, outside the JVM's heap and in Python.
+    "spark.sql.execution.arrow.maxBytesPerBatch": 4 << 20,
+    # Vectored reads of a mounted folder run in a pool of threads without a limit. Each thread keeps a buffer
+    # outside the heap that is as large as the largest column chunk of text it has ever read.
+    "parquet.hadoop.vectored.io.enabled": False,
+}
 
 # What a row costs besides its text. It bounds the number of short texts in a piece.
 _ROW_BYTES = 256
@@ -40,10 +47,22 @@ def text_pieces(batches: Iterator[pa.RecordBatch], limit: int = PIECE_BYTES) ->
     return (batch[piece] for batch in batches for piece in _pieces(batch["text"], limit))
 
 
-def _prefer_small_batches(spark: SparkSession) -> None:
-    """Unless the session has a limit of its own. It stays set, because results are computed when they are read."""
-    if spark.conf.get(_BATCH_SETTING, None) is None:
-        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+def release_memory() -> None:
+    """Hand the memory of freed arrays back to the system.
+
+    Arrow and glibc keep it for reuse, and Spark keeps its Python workers. It would count against the executor
+    through all later stages, also those that run no Python.
+    """
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(ctypes.c_size_t(0))
+
+
+def prefer_small_buffers(spark: SparkSession) -> None:
+    """Unless the session has settings of its own. They stay set, because results are computed when they are read."""
+    for key, value in _SMALL_BUFFERS.items():
+        if spark.conf.get(key, None) is None and spark.conf.get(f"spark.hadoop.{key}", None) is None:
+            spark.conf.set(key, value)
 
 
 def map_batches(df: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterator[Columns]], schema: str) -> DataFrame:
@@ -52,9 +71,9 @@ def map_batches(df: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterat
 
     def typed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from (pa.record_batch(dict(columns), schema=arrow_schema) for columns in work(batches))
-        pa.default_memory_pool().release_unused()
+        release_memory()
 
-    _prefer_small_batches(df.sparkSession)
+    prefer_small_buffers(df.sparkSession)
     return df.mapInArrow(typed, schema)
 
 
@@ -76,9 +95,10 @@ def text_function(
             pa.record_batch(dict(work(*(argument[piece] for argument in arguments))), schema=arrow_schema)
             for piece in _pieces(arguments[0], piece_bytes)
         ]
+        release_memory()
         return pa.concat_batches(results).to_struct_array()
 
-    _prefer_small_batches(spark)
+    prefer_small_buffers(spark)
     return F.arrow_udf(piecewise, schema)
 
 

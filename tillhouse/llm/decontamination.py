@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.positional_index import build_positional_index, find_passages, indexed_documents
 from tillhouse.llm.rows import ROW_KEY, without_rows
-from tillhouse.operators.scratch import materialize_only
+from tillhouse.operators.scratch import compacted, materialize_only
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, *, window: int = 10, slack: int = 0) -> DataFrame:
@@ -37,7 +37,7 @@ def remove_contaminated(docs: DataFrame, benchmark: DataFrame, *, window: int =
 
     def contaminated() -> DataFrame:
         matches = find_passages(build_positional_index(docs), benchmark, window=window, slack=slack)
-        return matches.select(*ROW_KEY).distinct()
+        return compacted(matches.select(*ROW_KEY).distinct(), matches.count())
 
     return without_rows(docs, materialize_only(docs.sparkSession, contaminated))
 

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.llm.batches import Columns, text_function
+from tillhouse.llm.batches import Columns, prefer_small_buffers, text_function
 from tillhouse.llm.cross_parsing import PASSAGE_BREAK, SuffixAutomaton, automaton_edges, fold, lay_out
 from tillhouse.llm.rows import restore, set_aside
 from tillhouse.operators.frames import literal_rows
@@ -52,6 +52,7 @@ def learn_languages(labelled: DataFrame, *, passages: int = 700, max_languages:
     passages of 200 characters, drawn by hash from anywhere in about as many texts. Rows teach nothing if their
     label is null or `und` or their text has no letter; repeated texts count once.
     """
+    prefer_small_buffers(labelled.sparkSession)
     texts = labelled.select("lang", "text").where((F.col("lang") != UNDETERMINED) & _has_letter("text"))
     census = texts.groupBy("lang").agg(F.approx_count_distinct("text").alias("texts"))
     languages = census.orderBy(F.desc("texts"), "lang").limit(max_languages).collect()

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.measures import flag
 from tillhouse.llm.rows import restore, set_aside
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.scratch import materialize
+from tillhouse.operators.scratch import compacted, materialize
 
 # This much of a budget is left to the knapsack. The rest is taken from all lengths in proportion.
 _KNAPSACK_TOKENS = 1 << 16
@@ -63,18 +63,19 @@ def mix_sources(
 
 
 def _planned(docs: DataFrame, weights: DataFrame, size: Column, share: float, max_epochs: int, seed: int) -> DataFrame:
-    drawn, draws = _draw(docs, size, seed)
+    doc_count = docs.count()
+    drawn, draws = _draw(docs, doc_count, size, seed)
     draws = draws.select(*_CLASS, "draw", F.shiftright("draw", 64 - _LOT_BITS).alias("lot"))
-    lots = materialize(draws.groupBy(*_CLASS, "lot").agg(F.count("*").alias("documents")))
+    lots = materialize(compacted(draws.groupBy(*_CLASS, "lot").agg(F.count("*").alias("documents")), doc_count))
     classes = lots.groupBy(*_CLASS).agg(F.sum("documents").alias("documents"))
 
     targets = _targets(classes, weights, share, max_epochs)
-    cutoffs = materialize(_cutoffs(draws, lots, _quotas(classes, targets, seed)))
+    cutoffs = materialize(compacted(_cutoffs(draws, lots, _quotas(classes, targets, seed)), lots.count()))
     decided = _attach(_attach(drawn, targets, ["source"]), cutoffs, _CLASS)
     return decided.withColumn("copies", F.col("epochs") + flag(F.col("draw") <= F.col("cutoff")))
 
 
-def _draw(docs: DataFrame, size: Column, seed: int) -> tuple[DataFrame, DataFrame]:
+def _draw(docs: DataFrame, doc_count: int, size: Column, seed: int) -> tuple[DataFrame, DataFrame]:
     """The documents with `source`, `size` and a `draw` of their own, and a stored table of those three.
 
     A draw follows from the id, so every pass over the input sees the same one. Rows that share an id are told
@@ -82,7 +83,7 @@ def _draw(docs: DataFrame, size: Column, seed: int) -> tuple[DataFrame, DataFram
     """
     by_id = F.xxhash64(F.lit(seed), "doc_id")
     drawn = set_aside(docs, source=F.col("source"), size=F.greatest(size.cast("long"), F.lit(0)), draw=by_id)
-    draws = materialize(drawn.groupBy(*_CLASS, "draw").count())
+    draws = materialize(compacted(drawn.groupBy(*_CLASS, "draw").count(), doc_count))
     shared = draws.where("count > 1")
     if shared.isEmpty():
         return drawn, draws

@@ -23,8 +23,8 @@ from tillhouse.llm.minhash import band_buckets, shingle_sets, signatures
 from tillhouse.llm.rows import ROW_KEY, exemplar_texts, exemplars, keyed_texts, restore, with_row_key, without_rows
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.frames import union_all
-from tillhouse.operators.joins import lookup
-from tillhouse.operators.scratch import materialize, materialize_only
+from tillhouse.operators.joins import lookup, lookup_narrow
+from tillhouse.operators.scratch import compacted, materialize, materialize_only
 
 # Two passes settle any bucket of up to this many nodes. Larger ones are crowded.
 _SMALL_BUCKET = 8
@@ -58,7 +58,8 @@ def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()
     texts under one id are different documents. A null id comes after all others, so it names a group only
     where no member has an id. No documents give no rows. Other columns are ignored.
     """
-    named = _grouped(docs, similarity).select("doc_id", "n_shingles", F.col("first.doc_id").alias("component_id"))
+    grouped = _grouped(docs, _signed(docs, similarity), similarity)
+    named = grouped.select("doc_id", "n_shingles", F.col("first.doc_id").alias("component_id"))
     return named.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
@@ -67,7 +68,9 @@ def remove_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(
 
     def surplus_keys() -> DataFrame:
         leads = F.expr("doc_id <=> first.doc_id AND fingerprint = first.fingerprint").alias("leads")
-        return _grouped(docs, similarity).groupBy(*ROW_KEY, leads).count().where("NOT leads OR count > 1")
+        signed = _signed(docs, similarity)
+        counted = _grouped(docs, signed, similarity).groupBy(*ROW_KEY, leads).count()
+        return compacted(counted.where("NOT leads OR count > 1"), signed.count())
 
     surplus = materialize_only(docs.sparkSession, surplus_keys)
     repeated_leaders = surplus.where("leads").select(*ROW_KEY)
@@ -77,8 +80,8 @@ def remove_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(
     return without_rows(docs, surplus).union(restore(their_rows.dropDuplicates(ROW_KEY), docs))
 
 
-def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """Per document: its row key, `n_shingles`, and the row key `first` of its group."""
+def _signed(docs: DataFrame, similarity: Similarity) -> DataFrame:
+    """A stored table of each document's row key, `n_shingles`, the `digest` of its set, and its `buckets`."""
 
     def sign(piece: pa.RecordBatch) -> Columns:
         sets = shingle_sets(piece["text"], similarity.shingle_words)
@@ -92,7 +95,11 @@ def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
         }
 
     schema = "doc_id long, fingerprint long, n_shingles long, digest binary, buckets array<long>"
-    signed = materialize(map_pieces(keyed_texts(docs), sign, schema))
+    return materialize(map_pieces(keyed_texts(docs), sign, schema))
+
+
+def _grouped(docs: DataFrame, signed: DataFrame, similarity: Similarity) -> DataFrame:
+    """Per document: its row key, `n_shingles`, and the row key `first` of its group."""
     distinct_sets = exemplars(signed.where("n_shingles > 0"), "digest", "n_shingles", "buckets")
     nodes = materialize(distinct_sets.withColumn("node", F.monotonically_increasing_id()))
 
@@ -112,9 +119,15 @@ def _components(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> Da
     """`node` and `component` for the nodes that are linked to a lesser one."""
     in_buckets = nodes.select("node", F.explode("buckets").alias("bucket"))
     shared = in_buckets.groupBy("bucket").count().where("count > 1")
-    sharing = materialize(lookup(in_buckets, shared, ["bucket"], how="inner"))
-    sets = _full_sets(docs, nodes, sharing, similarity)
-    members = materialize(
+    node_count = nodes.count()
+    sharing = materialize(compacted(lookup(in_buckets, shared, ["bucket"], how="inner"), node_count))
+    sets = _full_sets(docs, materialize(compacted(_candidates(nodes, sharing), node_count)), similarity)
+    member_count = sharing.count()
+
+    def stored(narrow: DataFrame) -> DataFrame:
+        return materialize(compacted(narrow, member_count))
+
+    members = stored(
         lookup(sharing, sets.drop("shingles"), ["node"])
         .withColumns({"crowded": F.col("count") > _SMALL_BUCKET, "private": F.lit(0)})
         .selectExpr(*_MEMBER, "node AS label", "true AS outside")
@@ -125,23 +138,31 @@ def _components(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> Da
         centres = _centres(members, min(_SMALL_BUCKET**passes, _MAX_CENTRES))
         edges = _star_edges(members, centres, similarity)
         new_edges = edges.join(union_all(compared), _EDGE, "anti") if compared else edges
-        compared.append(materialize(_confirm(new_edges, sets, similarity)))
+        compared.append(stored(_confirm(new_edges, sets, similarity)))
         links = compared[-1].where("linked").select(*_EDGE)
         if not links.isEmpty():
-            components = connected_components(links.union(components), *_EDGE)
+            links = links.union(components)
+            components = connected_components(links, *_EDGE, link_count=links.count())
 
         waiting = members.join(centres.where("NOT crowded"), ["bucket", "node"], "anti")
-        members = materialize(_unsettled(waiting, components, similarity))
+        members = stored(_unsettled(waiting, components, similarity))
         if passes == 0 and not members.where("crowded").isEmpty():
-            dealt_anew = _by_rarest_shingles(members.where("crowded"), sets, similarity)
-            waiting = materialize(union_all([members.where("NOT crowded"), dealt_anew]))
-            members = materialize(_unsettled(waiting, components, similarity))
+            crowded = stored(members.where("crowded").select("node", "crowded").distinct())
+            dealt_anew = _by_rarest_shingles(lookup_narrow(sets, crowded, ["node"]).where("crowded"), similarity)
+            waiting = stored(union_all([members.where("NOT crowded"), dealt_anew]))
+            members = stored(_unsettled(waiting, components, similarity))
         if members.where("outside").isEmpty():
             return components
 
 
-def _full_sets(docs: DataFrame, nodes: DataFrame, sharing: DataFrame, similarity: Similarity) -> DataFrame:
-    """For each node that shares a bucket: its `mates` over all buckets, its `shingles` and their number `size`.
+def _candidates(nodes: DataFrame, sharing: DataFrame) -> DataFrame:
+    """The exemplar of each node that shares a bucket, and its `mates` over all buckets."""
+    mates = sharing.groupBy("node").agg(F.sum(F.col("count") - 1).alias("mates"))
+    return nodes.select("node", *ROW_KEY, "repeated").join(mates, "node")
+
+
+def _full_sets(docs: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
+    """For each of the stored `candidates`: its `node` and `mates`, its `shingles` and their number `size`.
 
     Reading those texts again is cheaper than storing the sets of all.
     """
@@ -152,19 +173,17 @@ def _full_sets(docs: DataFrame, nodes: DataFrame, sharing: DataFrame, similarity
         shingles = lists(np.concatenate(sets).view(np.int64), sizes)
         return {"node": piece["node"], "mates": piece["mates"], "size": sizes, "shingles": shingles}
 
-    candidates = sharing.groupBy("node").agg(F.sum(F.col("count") - 1).alias("mates"))
-    wanted = materialize(nodes.select("node", *ROW_KEY, "repeated").join(candidates, "node"))
-    texts = exemplar_texts(docs, wanted, few=True).select("node", "mates", "text")
+    texts = exemplar_texts(docs, candidates, few=True).select("node", "mates", "text")
     return materialize(map_pieces(texts, shingle, "node long, mates long, size long, shingles array<long>"))
 
 
-def _by_rarest_shingles(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """The members' nodes in one bucket for each of their rarest shingles.
+def _by_rarest_shingles(sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """The sets' nodes in one bucket for each of their rarest shingles.
 
     With all sets in order of rarity, two similar ones share a shingle near their beginning (Xiao et al., 2008).
     They need only meet in the bucket of the first, so there the shingles before it count as `private`.
     """
-    held = sets.join(members.select("node").distinct(), "node").withColumn("bucket", F.explode("shingles"))
+    held = sets.withColumn("bucket", F.explode("shingles"))
     holders = held.groupBy("bucket").agg(F.count("*").alias("holders"))
     place = F.row_number().over(Window.partitionBy("node").orderBy("holders", "bucket"))
     return (

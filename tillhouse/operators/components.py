@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.scratch import materialize
+from tillhouse.operators.scratch import compacted, materialize
 
 
 def _least_neighbours(edges: DataFrame) -> DataFrame:
@@ -34,17 +34,22 @@ def _small_star(edges: DataFrame) -> DataFrame:
     )
 
 
-def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
+def connected_components(links: DataFrame, left: str, right: str, *, link_count: int | None = None) -> DataFrame:
     """Map `node` to `component`, the least node that it is connected to.
 
     The least node of a component, like a node without links, has no row: it stands for itself.
+    Where the `link_count` is known, each pass is stored in no more files than that many edges need.
     """
-    edges = materialize(
+
+    def stored(edges: DataFrame) -> DataFrame:
+        return materialize(edges if link_count is None else compacted(edges, link_count))
+
+    edges = stored(
         links.where(F.col(left) != F.col(right))
         .select(F.greatest(left, right).alias("high"), F.least(left, right).alias("low"))
         .distinct()
     )
     while True:
-        edges = materialize(_small_star(_large_star(edges)))
+        edges = stored(_small_star(_large_star(edges)))
         if edges.where("moved").isEmpty():
             return edges.selectExpr("high AS node", "low AS component")

@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.session import is_one_machine
 from tillhouse.sources.folders import DENSE_PARQUET, hadoop_path
 
+_NARROW_ROWS_PER_FILE = 1 << 16
+
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
@@ -70,6 +72,15 @@ def materialize(df: DataFrame, *, dense: bool = False) -> DataFrame:
     return _write_and_read(df, scratch_folder(df.sparkSession), **(DENSE_PARQUET if dense else {}))
 
 
+def compacted(narrow: DataFrame, rows: int) -> DataFrame:
+    """A table of a few narrow columns, dealt out to as many files as about that many `rows` need.
+
+    Written straight from a shuffle it can have a file per partition, however few its rows, and each file costs
+    buffers in its writer and all its readers. Unlike `coalesce`, this leaves the step before it all of its tasks.
+    """
+    return narrow.repartition(rows // _NARROW_ROWS_PER_FILE + 1)
+
+
 def materialize_only(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
     """Materialize what `build` returns, and free the intermediate tables that it made on the way."""
     folder = scratch_folder(spark)
