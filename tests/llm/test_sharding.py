@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import values
 from tests.llm.corpora import WORDLESS, keeps_clashing_columns, prose, texts, with_clashing_columns
+from tests.plans import plan_text
 from tillhouse.llm.sharding import assign_shards, text_size, write_shards
 
 ORDINARY = [(number, prose(number, 1 + number % 40)) for number in range(3000)]
@@ -67,3 +68,13 @@ def test_written_shards_follow_the_slots(spark, tmp_path):
         files = sorted(folder.glob("*/*.parquet"))
         slots = [slot for file in files for slot in pq.read_table(file)["slot"].to_pylist()]
         assert 40 < len(slots) < 60 and slots == list(range(len(slots)))
+
+
+def test_the_plan_stays_short_with_thousands_of_ranges(spark):
+    sharded = shard(texts(spark, ORDINARY), 40)
+    assert len(plan_text(sharded)) < 30_000
+    found = sharded.collect()
+    assert_even_and_gapless(found, ORDINARY, 40)
+    picked = sharded.where("shard = 3 AND slot < 5")
+    assert len(plan_text(picked)) < 30_000
+    assert values(picked) == sorted(tuple(row) for row in found if row.shard == 3 and row.slot < 5)

@@ -78,7 +78,8 @@ def assign_shards(
         splitters = sorted({*splitters, *_quantiles(sample, overfull, aim, attempt)})
         ranges = _measure(sizes, splitters)
 
-    layout = literal_rows(records.sparkSession, _deal(ranges, shards, total), "range int, shard int, first_slot long")
+    dealt = _deal(ranges, shards, total)
+    layout = literal_rows(records.sparkSession, dealt, "range int, shard int, first_slot long", in_plan=False)
     place_in_range = F.row_number().over(Window.partitionBy("range").orderBy("position")) - 1
     sharded = _with_range(placed, splitters).join(F.broadcast(layout), "range", "left")
     return restore(sharded.withColumn("slot", F.col("first_slot") + place_in_range), records, "shard", "slot")
@@ -96,7 +97,8 @@ def write_shards(sharded: DataFrame, folder: str, rows_per_file: int = 100_000)
 
 
 def _with_range(placed: DataFrame, splitters: Sequence[Position]) -> DataFrame:
-    return count_cuts(placed, "position", [json.dumps(dict(zip(_PARTS, each))) for each in splitters], "range")
+    cuts = [json.dumps(dict(zip(_PARTS, each))) for each in splitters]
+    return count_cuts(placed, "position", cuts, "range", in_plan=False)
 
 
 def _measure(sizes: DataFrame, splitters: Sequence[Position]) -> list[Row]:

@@ -5,7 +5,7 @@ from collections.abc import Iterable, Mapping
 from functools import reduce
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.sources.folders import file_size
@@ -13,15 +13,32 @@ from tillhouse.sources.folders import file_size
 # Files below this size are parsed in less time than a shuffle takes to start.
 _WORTH_SPREADING_BYTES = 1 << 20
 
+# A constant whose JSON is no longer than this is not worth a subquery.
+_LITERAL_CHARACTERS = 1 << 13
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack DataFrames by column name; a column that one of them lacks is null in its rows."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
 
 
-def literal_rows(spark: SparkSession, rows: Iterable[Mapping[str, Any]], schema: str) -> DataFrame:
+def json_constant(spark: SparkSession, text: str, schema: str, *, in_plan: bool = True, **options: str) -> Column:
+    """The value that a JSON text spells. Unless `in_plan`, a long one is a subquery over one local row.
+
+    Spark prints a literal in full whenever it adapts a plan, and keeps the text of its last thousand plans.
+    The subquery's row is not printed, and takes no job.
+    """
+    constant = F.from_json(F.lit(text), schema, options)
+    if in_plan or len(text) <= _LITERAL_CHARACTERS:
+        return constant
+    return spark.sql("VALUES (0)").select(constant.alias("constant")).scalar()
+
+
+def literal_rows(
+    spark: SparkSession, rows: Iterable[Mapping[str, Any]], schema: str, *, in_plan: bool = True
+) -> DataFrame:
     """A few declared rows as a constant in the plan, without starting Python workers."""
-    constant = F.from_json(F.lit(json.dumps(list(rows))), f"array<struct<{schema}>>")
+    constant = json_constant(spark, json.dumps(list(rows)), f"array<struct<{schema}>>", in_plan=in_plan)
     return spark.range(0, 1, 1, 1).select(F.inline(constant))
 
 

@@ -13,7 +13,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.session import is_one_machine
+from tillhouse.session import is_one_machine, release_jvm_memory
 from tillhouse.sources.folders import DENSE_PARQUET, hadoop_path
 
 _NARROW_ROWS_PER_FILE = 1 << 16
@@ -61,6 +61,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 def _write_and_read(df: DataFrame, folder: str, **options: str) -> DataFrame:
     df.write.mode("append").options(**options).parquet(folder)
+    release_jvm_memory(df.sparkSession)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 

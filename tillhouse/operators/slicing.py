@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import flag
+from tillhouse.operators.frames import json_constant
 
 # Slices grow with the table so that it never takes more than about this many cuts.
 MAX_CUTS = 20_000
@@ -84,11 +85,18 @@ def _sample_cuts(placed: DataFrame, key_hash: Column, slice_rows: int | None) ->
 
 
 def count_cuts(
-    df: DataFrame, position: str, cuts_as_json: Sequence[str], name: str, *, where: Column | None = None
+    df: DataFrame,
+    position: str,
+    cuts_as_json: Sequence[str],
+    name: str,
+    *,
+    where: Column | None = None,
+    in_plan: bool = True,
 ) -> DataFrame:
     """Add `name`: how many of the sorted cuts lie at or before the struct `position`; null unless `where` holds.
 
-    This is a binary search with one projection per halving.
+    This is a binary search with one projection per halving. Without `in_plan`, many cuts do not lengthen the
+    plan's text, but `name` must not be filtered on: that would double the subqueries with every step.
     """
     # Parsed cuts have nullable fields. Giving positions the same type up front spares a cast per comparison.
     cut_type, found = df.schema[position].dataType.simpleString(), F.col(name)
@@ -96,6 +104,7 @@ def count_cuts(
     rows = df.withColumns({position: F.col(position).cast(cut_type), name: none_yet})
     for power in reversed(range(len(cuts_as_json).bit_length())):
         middles = ",".join(cuts_as_json[2**power - 1 :: 2 ** (power + 1)])
-        middle = F.get(F.from_json(F.lit(f"[{middles}]"), f"array<{cut_type}>", _EXACT_TIMES), found)
+        parsed = json_constant(df.sparkSession, f"[{middles}]", f"array<{cut_type}>", in_plan=in_plan, **_EXACT_TIMES)
+        middle = F.get(parsed, found)
         rows = rows.withColumn(name, 2 * found + flag(middle <= F.col(position)))
     return rows

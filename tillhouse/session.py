@@ -1,7 +1,11 @@
 """A Spark session with the settings that suit these jobs. Results do not depend on them."""
 
 from collections.abc import Mapping
+from contextlib import suppress
+from functools import partial
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 
 # Settings that have to be made before the session starts.
@@ -31,6 +35,9 @@ PREFERRED_SETTINGS = {
     "spark.sql.codegen.maxFields": "50",
 }
 
+_TRIM_COMMAND = "systemTrimNativeHeap"
+_COMMAND_SIGNATURE = ("javax.management.ObjectName", "java.lang.String", "[Ljava.lang.Object;", "[Ljava.lang.String;")
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create the session. Leave `master` unset under spark-submit."""
@@ -45,3 +52,22 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 def is_one_machine(spark: SparkSession) -> bool:
     """Whether all tasks run inside this process's own JVM."""
     return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def release_jvm_memory(spark: SparkSession) -> None:
+    """Have the session's own JVM hand the memory that it has freed outside its heap back to the system.
+
+    Planning and compiling a query takes such memory in many threads, and glibc keeps it in a pool for each few of
+    them. Over a job of many steps that adds up to hundreds of megabytes. A JVM without the command is left as it is.
+    """
+    java, new_array = partial(getattr, spark._jvm), spark.sparkContext._gateway.new_array
+    kinds, arguments = new_array(java("java.lang.Class"), 4), new_array(java("java.lang.Object"), 4)
+    find_class = java("java.lang.Class").forName
+    for place, kind in enumerate(_COMMAND_SIGNATURE):
+        kinds[place] = find_class(kind)
+    arguments[0] = java("javax.management.ObjectName")("com.sun.management:type=DiagnosticCommand")
+    arguments[1] = _TRIM_COMMAND
+    # The class behind this interface is not exported, so Py4J cannot call it directly.
+    run_command = find_class("javax.management.MBeanServer").getMethod("invoke", kinds)
+    with suppress(Py4JJavaError, PySparkException):
+        run_command.invoke(java("java.lang.management.ManagementFactory").getPlatformMBeanServer(), arguments)
